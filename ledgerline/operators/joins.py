@@ -1,0 +1,40 @@
+"""Join strategy for looking up dimension rows from the sales stream.
+
+Dimension tables grow with the data, so they are broadcast only when their size
+is proven small: the caller passes an upper bound on the rows of the lookup
+side (for a table built from a changelog, the number of records in the log is
+such a bound and costs only a metadata count). Beyond the bound the join is left
+to Catalyst as a shuffle join; adaptive execution then splits any partition that
+a hot key (one salesman with a large share of the sales) makes oversized.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a lookup side that may be broadcast. Dimension rows are narrow (a key,
+# an id, a name of at most a few hundred bytes, two timestamps), so this keeps a
+# broadcast well under a hundred megabytes.
+DEFAULT_BROADCAST_ROWS = 250_000
+
+
+@dataclass(frozen=True)
+class LookupSide:
+    """A dimension table to join to, with a proven upper bound on its row count."""
+
+    df: DataFrame
+    max_rows: int | None = None
+
+    def for_join(self, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+        if self.max_rows is not None and self.max_rows <= broadcast_rows:
+            return F.broadcast(self.df)
+        return self.df
+
+
+def lookup_join(facts: DataFrame, side: LookupSide, on: Column, how: str = "inner",
+                broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``facts`` to a dimension side, broadcasting it only when its bound allows."""
+    return facts.join(side.for_join(broadcast_rows), on, how)
