@@ -9,8 +9,9 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions.json_fields import (
     decimal_value,
@@ -65,10 +66,6 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def _field(obj: Column, name: str) -> Column:
-    return obj[name]
-
-
 def published_sales(requests: DataFrame) -> DataFrame:
     """Sale requests as unkeyed sale records; fields by exact camelCase name, nothing validated."""
     reqs = distinct_requests(requests).where(F.col("path") == SALE_PATH)
@@ -129,7 +126,7 @@ def _rename_keys(node):
     return node
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _snake_case_json(bodies: pd.Series) -> pd.Series:
     """Rename object field names at every depth; a small per-row helper over Arrow batches."""
 
