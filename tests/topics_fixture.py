@@ -35,8 +35,8 @@ class Topics:
         self.rows[table].append((key, value, topic, partition, offset, at(minutes), 0))
         return self
 
-    def sale(self, minutes, salesman_id, product_id, price, partition=0, raw=None, key=None):
-        value = raw if raw is not None else (
+    def sale(self, minutes, salesman_id, product_id, price, partition=0, raw=None, key=None, null_value=False):
+        value = None if null_value else raw if raw is not None else (
             '{"salesman_id": %s, "product_id": %s, "price": %s}' % (salesman_id, product_id, price)
         )
         return self._add("sale_topic", "sales", key, value, minutes, partition)
