@@ -1,3 +1,51 @@
-"""Streaming jobs (filled in below)."""
-def process_sales_stream(spark, base): raise NotImplementedError
-stream_enrich = stream_summary = stream_board = stream_updates = process_sales_stream
+"""Streaming jobs, one function per question, each taking (spark, topics folder).
+
+Each runs the sales stream over everything available (``availableNow``) in a
+fresh run folder under the shared checkpoint folder and returns the served
+table it keeps, read back as a batch DataFrame.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .pipeline import SalesStreamJob
+
+
+def _run(spark: SparkSession, base: str) -> SalesStreamJob:
+    return SalesStreamJob.fresh(spark, base).run_available()
+
+
+def process_sales_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The whole flow as streams; returns the salesman summary table it keeps."""
+    return _run(spark, base).summaries()
+
+
+def stream_enrich(spark: SparkSession, base: str) -> DataFrame:
+    """The enriched sales log written by the stream."""
+    job = SalesStreamJob.fresh(spark, base)
+    job.start_enrich().awaitTermination()
+    return job.enriched_log()
+
+
+def stream_summary(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base).summaries()
+
+
+def stream_board(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base).boards()
+
+
+def stream_updates(spark: SparkSession, base: str) -> DataFrame:
+    """Every summary and board row published per micro-batch, tagged with its kind and batch id."""
+    job = _run(spark, base)
+    summaries = job.summary_updates().select(
+        F.lit("summary").alias("kind"), "batch_id", F.col("id").cast("string").alias("key"),
+        F.to_json(F.struct("id", "name", "sales_count", "total_amount_sales", "avg_amount_sales")).alias("value"),
+    )
+    boards = job.board_updates().select(
+        F.lit("board").alias("kind"), "batch_id", F.col("product_id").cast("string").alias("key"),
+        F.to_json(F.struct("product_id", "rank", "price", "salesman_id", "salesman_name", "product_name")).alias("value"),
+    )
+    return summaries.unionByName(boards)
