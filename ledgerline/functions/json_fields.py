@@ -17,8 +17,8 @@ LONG_MAX = 2**63 - 1
 # A price must stay below this magnitude.
 PRICE_LIMIT = 10**16
 
-# One JSON object, surrounded by white space only; line breaks are allowed inside.
-_OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
+# White space allowed around a JSON document.
+_JSON_SPACE = " \t\r\n"
 
 def parse_object(value: Column, fields: list[str]) -> Column:
     """Parse ``value`` as one JSON object and pull out ``fields`` as VARIANT.
@@ -30,7 +30,9 @@ def parse_object(value: Column, fields: list[str]) -> Column:
     """
     schema = ", ".join([f"`{f}` variant" for f in fields] + ["`_corrupt` string"])
     parsed = F.from_json(value, schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    ok = value.rlike(_OBJECT_TEXT) & parsed.isNotNull() & parsed["_corrupt"].isNull()
+    # The parser stops after the first object; text after it makes the record not one object.
+    ends_object = F.rtrim(value, F.lit(_JSON_SPACE)).endswith("}")
+    ok = parsed.isNotNull() & parsed["_corrupt"].isNull() & ends_object
     return F.when(ok, parsed)
 
 
@@ -52,26 +54,31 @@ def decimal_value(v: Column) -> Column:
     return F.when(~json_text(v).isin("true", "false"), F.try_variant_get(v, "$", "decimal(38,18)"))
 
 
-def whole_number(v: Column) -> Column:
-    """A 64-bit id written as a number, as quoted digits or with a zero fraction (12, "12", 12.0).
+def whole_number_of(d: Column) -> Column:
+    """The 64-bit id held by an exact decimal ``d`` (see ``decimal_value``); null unless whole and in range.
 
-    Null when the field is absent, null, fractional, out of range or not numeric.
+    Accepts ids written as numbers, quoted digits or with a zero fraction (12, "12", 12.0).
     """
-    d = decimal_value(v)
-    ok = d.isNotNull() & (d == F.floor(d)) & d.between(F.lit(LONG_MIN), F.lit(LONG_MAX))
+    ok = (d == F.floor(d)) & d.between(F.lit(LONG_MIN), F.lit(LONG_MAX))
     return F.when(ok, d.cast("bigint"))
 
 
-def cent_amount(v: Column) -> Column:
-    """A price: a number or numeric text that is a whole number of cents below 10^16 in size.
-
-    Returns decimal(18,2), or null when the value is not an accepted price.
-    """
-    d = decimal_value(v)
-    ok = d.isNotNull() & (d * 100 == F.floor(d * 100)) & (F.abs(d) < F.lit(PRICE_LIMIT))
+def cent_amount_of(d: Column) -> Column:
+    """The price held by an exact decimal ``d``: a whole number of cents below 10^16 in size, as decimal(18,2)."""
+    ok = (d * 100 == F.floor(d * 100)) & (F.abs(d) < F.lit(PRICE_LIMIT))
     return F.when(ok, d.cast("decimal(18,2)"))
 
 
+def whole_number(v: Column) -> Column:
+    """A 64-bit id from a variant field; null when absent, null, fractional, out of range or not numeric."""
+    return whole_number_of(decimal_value(v))
+
+
+def cent_amount(v: Column) -> Column:
+    """A price from a variant field as decimal(18,2); null when it is not an accepted price."""
+    return cent_amount_of(decimal_value(v))
+
+
 def is_string(v: Column) -> Column:
     return json_text(v).startswith('"')
 

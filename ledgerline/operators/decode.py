@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json_fields import (
-    cent_amount,
+    cent_amount_of,
+    decimal_value,
     is_present,
     parse_object,
     string_or_null,
     text_value,
     whole_number,
+    whole_number_of,
     written_scale,
 )
 
@@ -78,28 +80,38 @@ def sale_fields(records: DataFrame) -> DataFrame:
     the optimizer into the parser's input, copying the JSON parse into the
     predicate once per reference.
     """
-    obj = parse_object(F.col("value"), SALE_FIELDS)
-    df = records.withColumn("_obj", obj)
-    present = [is_present(F.col("_obj")[f]) for f in SALE_FIELDS]
-    sid = whole_number(F.col("_obj")["salesman_id"])
-    pid = whole_number(F.col("_obj")["product_id"])
-    price = cent_amount(F.col("_obj")["price"])
-    all_present = present[0] & present[1] & present[2]
+    # Staged projections: the parse and each field's exact value are computed once
+    # per row and referenced by name, instead of being re-evaluated in every check.
+    df = records.withColumn("_obj", parse_object(F.col("value"), SALE_FIELDS))
+    df = df.select(
+        *records.columns,
+        F.col("_obj").isNull().alias("_bad_json"),
+        *[is_present(F.col("_obj")[f]).alias(f"_has_{f}") for f in SALE_FIELDS],
+        *[decimal_value(F.col("_obj")[f]).alias(f"_d_{f}") for f in SALE_FIELDS],
+    )
+    df = df.select(
+        *records.columns, "_bad_json", *[f"_has_{f}" for f in SALE_FIELDS],
+        whole_number_of(F.col("_d_salesman_id")).alias("salesman_id"),
+        whole_number_of(F.col("_d_product_id")).alias("product_id"),
+        cent_amount_of(F.col("_d_price")).alias("price"),
+    )
+    all_present = F.col("_has_salesman_id") & F.col("_has_product_id") & F.col("_has_price")
+    bad_number = F.col("salesman_id").isNull() | F.col("product_id").isNull() | F.col("price").isNull()
     rc = REASON_CODES
     reason = (
         F.when(F.col("value").isNull(), F.lit(rc[NULL_VALUE]))
-        .when(F.col("_obj").isNull(), F.lit(rc[BAD_JSON]))
+        .when(F.col("_bad_json"), F.lit(rc[BAD_JSON]))
         .when(~all_present, F.lit(rc[MISSING_FIELD]))
-        .when(sid.isNull() | pid.isNull() | price.isNull(), F.lit(rc[BAD_NUMBER]))
+        .when(bad_number, F.lit(rc[BAD_NUMBER]))
         .otherwise(F.lit(0))
     )
     return df.select(
         *records.columns,
-        sid.alias("salesman_id"),
-        pid.alias("product_id"),
-        price.alias("price"),
+        "salesman_id",
+        "product_id",
+        "price",
         written_scale(F.col("value"), "price").alias("price_scale"),
-        (F.col("value").isNotNull() & F.col("_obj").isNull()).alias("corrupt"),
+        (F.col("value").isNotNull() & F.col("_bad_json")).alias("corrupt"),
         reason.alias("reason_code"),
     )
 
