@@ -124,34 +124,39 @@ def dimension_fields(records: DataFrame) -> DataFrame:
     null_key, bad_json, missing_field, bad_number, bad_type). A null value with a
     key is a delete and is not rejected.
     """
-    obj = parse_object(F.col("value"), DIMENSION_FIELDS)
-    df = records.withColumn("_obj", obj)
-    id_v = F.col("_obj")["id"]
-    name_v = F.col("_obj")["name"]
-    ident = whole_number(id_v)
+    df = records.withColumn("_obj", parse_object(F.col("value"), DIMENSION_FIELDS))
+    df = df.select(
+        *records.columns,
+        F.col("_obj").isNull().alias("_bad_json"),
+        is_present(F.col("_obj")["id"]).alias("_has_id"),
+        whole_number(F.col("_obj")["id"]).alias("_id"),
+        string_or_null(F.col("_obj")["name"]).alias("_name_ok"),
+        text_value(F.col("_obj")["name"]).alias("_name"),
+    )
     rc = REASON_CODES
     payload_problem = (
-        F.when(F.col("_obj").isNull(), F.lit(rc[BAD_JSON]))
-        .when(~is_present(id_v), F.lit(rc[MISSING_FIELD]))
-        .when(ident.isNull(), F.lit(rc[BAD_NUMBER]))
-        .when(~string_or_null(name_v), F.lit(rc[BAD_TYPE]))
+        F.when(F.col("_bad_json"), F.lit(rc[BAD_JSON]))
+        .when(~F.col("_has_id"), F.lit(rc[MISSING_FIELD]))
+        .when(F.col("_id").isNull(), F.lit(rc[BAD_NUMBER]))
+        .when(~F.col("_name_ok"), F.lit(rc[BAD_TYPE]))
         .otherwise(F.lit(0))
     )
+    df = df.select(*records.columns, "_id", "_name", payload_problem.alias("_problem"))
     kind = (
         F.when(F.col("value").isNull(), F.lit(KIND_CODES[DELETE]))
-        .when(payload_problem == 0, F.lit(KIND_CODES[UPSERT]))
+        .when(F.col("_problem") == 0, F.lit(KIND_CODES[UPSERT]))
         .otherwise(F.lit(KIND_CODES[INVALID]))
     )
     reason = (
         F.when(F.col("key").isNull(), F.lit(rc[NULL_KEY]))
-        .when(F.col("value").isNotNull(), payload_problem)
+        .when(F.col("value").isNotNull(), F.col("_problem"))
         .otherwise(F.lit(0))
     )
-    upsert = kind == KIND_CODES[UPSERT]
+    upsert = F.col("value").isNotNull() & (F.col("_problem") == 0)
     return df.select(
         *records.columns,
         kind.alias("kind_code"),
-        F.when(upsert, ident).alias("id"),
-        F.when(upsert, text_value(name_v)).alias("name"),
+        F.when(upsert, F.col("_id")).alias("id"),
+        F.when(upsert, F.col("_name")).alias("name"),
         reason.alias("reason_code"),
     )

@@ -48,14 +48,15 @@ class SalesData:
     def spread_topic(self, name: str) -> DataFrame:
         """A topic ready for decoding on every core.
 
-        Large inputs already arrive as many file splits and are decoded where
-        they are read. An input that yields fewer splits than the cluster has
-        cores (a single big row group) is first hash-partitioned by record id,
-        which the de-duplicating aggregate then reuses instead of shuffling again.
+        Large inputs arrive as many files and are decoded where they are read.
+        An input of fewer files than the cluster has cores (one file may hold a
+        single large row group, which Parquet cannot split) is first
+        hash-partitioned by record id, which the de-duplicating aggregate then
+        reuses instead of shuffling again.
         """
         df = self.topic(name)
         cores = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        if len(df.inputFiles()) < cores:
             df = df.repartition(cores, *topics.RECORD_ID)
         return df
 
@@ -103,7 +104,7 @@ class SalesData:
 
     def _decoded_dimension(self, name: str) -> DataFrame:
         cols = ["key", "value", "topic", "timestamp", "kind_code", "id", "name", "reason_code"]
-        d = topics.distinct_records(decode.dimension_fields(self.topic(name)), cols)
+        d = topics.distinct_records(decode.dimension_fields(self.spread_topic(name)), cols)
         return d.withColumn("kind", decode.kind_text(F.col("kind_code"))).withColumn(
             "reason", decode.reason_text(F.col("reason_code"))
         )
