@@ -117,36 +117,41 @@ def latest_rows(published: DataFrame, key: str) -> DataFrame:
 
 # ---- board state ------------------------------------------------------------------
 
-def _entry_key(e: dict) -> tuple:
-    return (e["ts"], e["partition"], e["offset"])
+_ENTRY_COLUMNS = ["price", "ts", "partition", "offset", "salesman_id", "salesman_name", "product_name"]
 
 
 def _merge_board(product_id, batches, state: GroupState):
-    """Fold a micro-batch of one product's sales into its board (at most three entries)."""
-    entries = json.loads(state.get[0]) if state.exists else []
-    for e in entries:
-        e["price"] = Decimal(e["price"])
+    """Fold a micro-batch of one product's sales into its board (at most three entries).
+
+    Candidates are the kept entries plus the batch's sales; per price the
+    earliest sale in (timestamp, partition, offset) order holds it, and the
+    three lowest prices stay. A late sale can take over a price from a kept
+    entry, and an evicted price can never return, so the result does not
+    depend on how sales are split into batches. Groups are small, so plain
+    Python over column lists beats building pandas frames per group.
+    """
+    held: dict = {}
+    if state.exists:
+        for price, *rest in json.loads(state.get[0]):
+            held[Decimal(price)] = tuple(rest)
     for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            entries.append({
-                "price": Decimal(row.price), "ts": int(row.ts), "partition": int(row.partition),
-                "offset": int(row.offset), "salesman_id": None if pd.isna(row.salesman_id) else int(row.salesman_id),
-                "salesman_name": row.salesman_name, "product_name": row.product_name,
-            })
-    held: dict[Decimal, dict] = {}
-    for e in entries:
-        cur = held.get(e["price"])
-        if cur is None or _entry_key(e) < _entry_key(cur):
-            held[e["price"]] = e
-    board = [held[p] for p in sorted(held)][:BOARD_SIZE]
-    state.update((json.dumps([{**e, "price": str(e["price"])} for e in board]),))
+        for price, *rest in zip(*(pdf[c].tolist() for c in _ENTRY_COLUMNS)):
+            cur = held.get(price)
+            if cur is None or rest[:3] < list(cur[:3]):
+                held[price] = tuple(rest)
+    prices = sorted(held)[:BOARD_SIZE]
+    board = [(p, *held[p]) for p in prices]
+    state.update((json.dumps([
+        [str(p), int(ts), int(part), int(off), None if sid is None or sid != sid else int(sid), sn, pn]
+        for p, ts, part, off, sid, sn, pn in board
+    ]),))
     yield pd.DataFrame({
         "product_id": [product_id[0]] * len(board),
         "rank": list(range(1, len(board) + 1)),
-        "price": [e["price"] for e in board],
-        "salesman_id": [e["salesman_id"] for e in board],
-        "salesman_name": [e["salesman_name"] for e in board],
-        "product_name": [e["product_name"] for e in board],
+        "price": [b[0] for b in board],
+        "salesman_id": [b[4] for b in board],
+        "salesman_name": [b[5] for b in board],
+        "product_name": [b[6] for b in board],
     })
 
 
@@ -172,7 +177,11 @@ class SalesStreamJob:
         spark = batch.sparkSession
         if _exists(spark, join_path(self.path("log"), f"batch_id={batch_id}", "_SUCCESS")):
             return
-        decoded = decode.sale_fields(batch)
+        # A micro-batch has one partition per topic partition; spread it by record
+        # id so decoding uses every core, and the de-duplicating aggregate below
+        # reuses this partitioning instead of shuffling again.
+        spread = batch.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *topics.RECORD_ID)
+        decoded = decode.sale_fields(spread)
         cols = ["timestamp", "salesman_id", "product_id", "price", "reason_code", "topic", "value"]
         records = topics.distinct_records(decoded, cols)
         # Records at or below a partition's high-water mark were logged by an earlier batch.
