@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json_fields import id_text
 from ..sources.topics import sale_order, sale_seq
+from .running import running_min
 
 BOARD_COLUMNS = ["product_id", "rank", "price", "salesman_id", "salesman_name", "product_name"]
 ENTRY_FIELDS = ["salesman_id", "product_id", "salesman_name", "product_name", "price"]
@@ -115,15 +116,23 @@ def product_leader(enriched: DataFrame, ascending: bool = True) -> DataFrame:
     )
 
 
-def _running_lead(enriched: DataFrame) -> DataFrame:
-    """Each sale with the leader of its product group over the sales up to and including it."""
-    w = (
-        Window.partitionBy("product_id")
-        .orderBy(*sale_order())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _running_lead(enriched: DataFrame, with_previous: bool = False) -> DataFrame:
+    """Each sale with the leader of its product group over the sales up to and including it.
+
+    The leader is the smallest (price, timestamp, partition, offset) so far; the
+    running minimum is taken chunk by chunk of each product's time line (see
+    ``running``), so a hot product is spread over many tasks.
+    """
+    item = F.struct(
+        F.col("price").alias("price"), F.col("timestamp").alias("ts"), F.col("partition").alias("partition"),
+        F.col("offset").alias("offset"), F.col("product_name").alias("product_name"),
     )
-    lead = F.min_by(F.struct("product_name", "price", "partition", "offset"), _leader_order(True)).over(w)
-    return enriched.select("partition", "offset", "timestamp", "product_id", lead.alias("lead"))
+    base = enriched.select("partition", "offset", "timestamp", "product_id", "price", "product_name")
+    led = running_min(base, "product_id", item, with_previous=with_previous)
+    cols = ["partition", "offset", "timestamp", "product_id", F.col("_min").alias("lead")]
+    if with_previous:
+        cols.append(F.col("_prev_min").alias("prev_lead"))
+    return led.select(*cols)
 
 
 def running_leader_rows(enriched: DataFrame) -> DataFrame:
@@ -149,11 +158,8 @@ def leader_changes(enriched: DataFrame) -> DataFrame:
     The group's first sale always counts; a later sale at the same lowest price
     changes nothing because the earlier sale keeps the lead.
     """
-    leads = _running_lead(enriched)
-    w = Window.partitionBy("product_id").orderBy(*sale_order())
-    leader_id = F.struct(F.col("lead.partition"), F.col("lead.offset"))
-    flagged = leads.withColumn("_prev", F.lag(leader_id).over(w))
-    changed = flagged.where(F.col("_prev").isNull() | (F.col("_prev") != leader_id))
+    leads = _running_lead(enriched, with_previous=True)
+    changed = leads.where(F.col("prev_lead").isNull() | (F.col("prev_lead") != F.col("lead")))
     return changed.select(
         "product_id",
         "partition",

@@ -7,11 +7,12 @@ partial row per input partition in the shuffle, not one row per sale.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.decimals import ceil_average, ceil_average_at
-from ..sources.topics import sale_order, sale_seq
+from ..sources.topics import sale_seq
+from .running import running_count_sum
 
 SUMMARY_COLUMNS = ["id", "name", "sales_count", "total_amount_sales", "avg_amount_sales"]
 
@@ -79,23 +80,23 @@ def latest_name(enriched: DataFrame, key: str = "salesman_id") -> DataFrame:
 
 
 def running_summary(enriched: DataFrame, keep_time: bool = False) -> DataFrame:
-    """After each sale, its salesman's summary so far, named after this sale."""
-    w = (
-        Window.partitionBy("salesman_id")
-        .orderBy(*sale_order())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = enriched.select(
+    """After each sale, its salesman's summary so far, named after this sale.
+
+    Computed chunk by chunk of each salesman's time line (see ``running``), so a
+    salesman with a large share of the sales is spread over many tasks.
+    """
+    base = enriched.select("partition", "offset", "timestamp", "salesman_id", "salesman_name", "price")
+    running = running_count_sum(base, "salesman_id", "price")
+    total = F.col("_sum").cast("decimal(28,2)")
+    return running.select(
         "partition",
         "offset",
         *(["timestamp"] if keep_time else []),
         F.col("salesman_id").alias("id"),
         F.col("salesman_name").alias("name"),
-        F.count(F.lit(1)).over(w).alias("sales_count"),
-        F.sum("price").over(w).cast("decimal(28,2)").alias("total_amount_sales"),
-    )
-    return running.withColumn(
-        "avg_amount_sales", ceil_average(F.col("total_amount_sales"), F.col("sales_count"))
+        F.col("_count").alias("sales_count"),
+        total.alias("total_amount_sales"),
+        ceil_average(total, F.col("_count")).alias("avg_amount_sales"),
     )
 
 

@@ -270,6 +270,20 @@ FROM checked
 WHERE NOT (s_known AND s_pre IS NULL AND s_kind = 'upsert' AND p_known AND p_pre IS NULL AND p_kind = 'upsert')
 """
 
+LEADER_CHANGES = _BASE + """
+, led AS (
+  SELECT product_id, "partition", "offset", ts,
+         arg_min_null(product_name, (price, ts, "partition", "offset")) OVER w AS description,
+         min(price) OVER w AS price,
+         arg_min_null(("partition", "offset"), (price, ts, "partition", "offset")) OVER w AS lead_id
+  FROM as_of
+  WINDOW w AS (PARTITION BY product_id ORDER BY ts, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT product_id, "partition", "offset", price, description FROM (
+  SELECT *, lag(lead_id) OVER (PARTITION BY product_id ORDER BY ts, "partition", "offset") AS prev FROM led
+) WHERE prev IS NULL OR prev <> lead_id
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "scan_sales": SCAN_SALES,
@@ -289,6 +303,7 @@ BY_QUERY = {
     "product_board_desc": PRODUCT_BOARD_DESC,
     "product_leader": PRODUCT_LEADER,
     "unmatched_sales": UNMATCHED_SALES,
+    "leader_changes": LEADER_CHANGES,
     "report_summaries": SUMMARY_AS_OF_HISTORY,
     "materialize_summaries": SUMMARY_AS_OF_HISTORY,
     "report_boards": HISTORY_BOARD,
