@@ -20,22 +20,31 @@ PRICE_LIMIT = 10**16
 # White space allowed around a JSON document.
 _JSON_SPACE = " \t\r\n"
 
-def parse_object(value: Column, fields: list[str]) -> Column:
-    """Parse ``value`` as one JSON object and pull out ``fields`` as VARIANT.
+def parse_fields(value: Column, fields: list[str]) -> Column:
+    """Parse ``value`` as JSON and pull out ``fields`` as VARIANT, with a ``_corrupt`` marker.
 
-    The result is null when the text is not one JSON object (null, empty,
-    truncated, an array, a bare scalar). Field names match case-sensitively,
-    unknown fields are skipped, and a missing field gives a null variant while a
-    JSON ``null`` gives a variant holding null.
+    Field names match case-sensitively, unknown fields are skipped, and a
+    missing field gives a null variant while a JSON ``null`` gives a variant
+    holding null. Use ``one_object`` on the result, kept in its own column so
+    the parse runs once per row.
     """
     schema = ", ".join([f"`{f}` variant" for f in fields] + ["`_corrupt` string"])
-    parsed = F.from_json(value, schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    return F.from_json(value, schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+
+
+def one_object(parsed: Column, value: Column) -> Column:
+    """``parsed`` when ``value`` is one JSON object, else null (null, empty, truncated, array, scalar)."""
     # The parser stops after the first object; text after it makes the record not one object.
     ends_object = F.rtrim(value, F.lit(_JSON_SPACE)).endswith("}")
     ok = parsed.isNotNull() & parsed["_corrupt"].isNull() & ends_object
     return F.when(ok, parsed)
 
 
+def parse_object(value: Column, fields: list[str]) -> Column:
+    """``parse_fields`` and ``one_object`` in one expression, for columns read once."""
+    return one_object(parse_fields(value, fields), value)
+
+
 def json_text(v: Column) -> Column:
     """The JSON text of a variant value: its first character tells its type."""
     return F.to_json(v)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json_fields import id_text
 from ..sources.topics import sale_order, sale_seq
-from .running import running_min
+from .running import DEFAULT_CHUNK_SECONDS, chunk_of, running_min
 
 BOARD_COLUMNS = ["product_id", "rank", "price", "salesman_id", "salesman_name", "product_name"]
 ENTRY_FIELDS = ["salesman_id", "product_id", "salesman_name", "product_name", "price"]
@@ -211,55 +211,116 @@ def merge_boards(existing: DataFrame, batch: DataFrame, n: int = 3) -> DataFrame
     return rank_board(firsts, n)
 
 
+_BOARD_TYPE = ENTRY_TYPE
+_CHUNK_BOARD_SCHEMA = f"product_id bigint, _chunk bigint, board {_BOARD_TYPE}"
 _STATE_SCHEMA = (
-    "product_id bigint, timestamp timestamp, partition int, offset bigint, "
-    "high_sales array<struct<salesman_id:bigint,product_id:bigint,salesman_name:string,"
-    "product_name:string,price:decimal(18,2)>>"
+    f"product_id bigint, _chunk bigint, timestamp timestamp, partition int, offset bigint, board {_BOARD_TYPE}"
 )
 
 
-def _board_states(pdf: pd.DataFrame, n: int = 3) -> pd.DataFrame:
-    """Walk first-sale-per-price rows in sale order, emitting the board after each entry."""
+def _entry(row) -> dict:
+    return {
+        "salesman_id": row.salesman_id, "product_id": row.product_id, "salesman_name": row.salesman_name,
+        "product_name": row.product_name, "price": row.price,
+    }
+
+
+def _insert(board: list, entry: dict, n: int) -> list | None:
+    """The board after offering a first sale at a new price; None when the price does not enter."""
+    if len(board) == n and not entry["price"] < board[-1]["price"]:
+        return None
+    return sorted(board + [entry], key=lambda e: e["price"])[:n]
+
+
+def _chunk_end_boards(pdf: pd.DataFrame, n: int) -> pd.DataFrame:
+    """Per product: the board at the end of each chunk, from each chunk's own lowest prices.
+
+    The input holds at most n rows per chunk, so a group is bounded by the
+    number of chunks in the time line, not by the product's sales.
+    """
+    pdf = pdf.sort_values(["_chunk", "timestamp", "partition", "offset"], kind="stable")
+    board: list = []
+    out = []
+    for chunk, rows in pdf.groupby("_chunk", sort=True):
+        for row in rows.drop(columns=["_chunk"]).itertuples(index=False):
+            board = _insert(board, _entry(row), n) or board
+        out.append((int(rows["product_id"].iloc[0]), int(chunk), list(board)))
+    return pd.DataFrame(out, columns=["product_id", "_chunk", "board"])
+
+
+def _chunk_states(pdf: pd.DataFrame, n: int) -> pd.DataFrame:
+    """Per (product, chunk): the board after each first sale that enters it, from the carried-in board."""
     pdf = pdf.sort_values(["timestamp", "partition", "offset"], kind="stable")
-    board: list[dict] = []
+    first = pdf.iloc[0]
+    product, chunk, carried = int(first["product_id"]), int(first["_chunk"]), first["carry"]
+    board = [dict(e) for e in carried] if carried is not None else []
     out = []
-    for row in pdf.itertuples(index=False):
-        if len(board) == n and not row.price < board[-1]["price"]:
-            continue
-        entry = {
-            "salesman_id": row.salesman_id,
-            "product_id": row.product_id,
-            "salesman_name": row.salesman_name,
-            "product_name": row.product_name,
-            "price": row.price,
-        }
-        board = sorted(board + [entry], key=lambda e: e["price"])[:n]
-        out.append((row.product_id, row.timestamp, row.partition, row.offset, list(board)))
-    return pd.DataFrame(out, columns=["product_id", "timestamp", "partition", "offset", "high_sales"])
-
-
-def running_board(enriched: DataFrame, n: int = 3) -> DataFrame:
+    for row in pdf.drop(columns=["_chunk", "carry"]).itertuples(index=False):
+        nxt = _insert(board, _entry(row), n)
+        if nxt is not None:
+            board = nxt
+            out.append((product, chunk, row.timestamp, row.partition, row.offset, list(board)))
+    return pd.DataFrame(out, columns=["product_id", "_chunk", "timestamp", "partition", "offset", "board"])
+
+
+def running_board(enriched: DataFrame, n: int = 3, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """After each sale, its product's whole board as it then stood.
 
-    The board changes only when a sale brings a new price into it, and only a
-    first sale at its price can do so. Board states are therefore computed over
-    the first-sale-per-price rows of each product (one pass per product over its
-    distinct prices, not over its sales), and every sale then picks up the latest
-    state at or before it with a running ``last`` over the product's time line.
+    The board changes only when a first sale at a new price enters it. Each
+    product's time line is cut into chunks (as for running leaders), and:
+
+    1. first-sale-per-price rows are trimmed to the n lowest per chunk, and one
+       pass per product over those rows gives the board at the end of every
+       chunk -- bounded by the number of chunks;
+    2. every chunk holding sales takes the end board of the latest earlier chunk
+       as its carried-in board (a running ``last`` over the chunk rows);
+    3. one pass per (product, chunk) over the chunk's first sales that can still
+       enter (priced below the carried-in board's last entry) gives the boards
+       inside the chunk;
+    4. each sale picks up the latest board at or before it within its chunk.
+
+    No step holds more than one chunk of one product.
     """
     firsts = distinct_price_first(enriched).select(
         "product_id", "price", "timestamp", "partition", "offset", "salesman_id", "salesman_name", "product_name"
+    ).withColumn("_chunk", chunk_of(F.col("timestamp"), chunk_seconds))
+    in_chunk = Window.partitionBy("product_id", "_chunk").orderBy("price")
+    tops = firsts.withColumn("_r", F.row_number().over(in_chunk)).where(F.col("_r") <= n).drop("_r")
+    ends = tops.groupBy("product_id").applyInPandas(lambda pdf: _chunk_end_boards(pdf, n), _CHUNK_BOARD_SCHEMA)
+
+    sale_chunks = enriched.select("product_id", chunk_of(F.col("timestamp"), chunk_seconds).alias("_chunk")).distinct()
+    marks = sale_chunks.select("product_id", "_chunk", F.lit(None).cast(_BOARD_TYPE).alias("board"),
+                               F.lit(0).alias("_end"))
+    chunk_line = marks.unionByName(ends.withColumn("_end", F.lit(1)))
+    before = Window.partitionBy("product_id").orderBy("_chunk", "_end").rowsBetween(Window.unboundedPreceding, 0)
+    carry = chunk_line.withColumn("carry", F.last("board", ignorenulls=True).over(before)).where(F.col("_end") == 0)
+    carry = carry.select("product_id", "_chunk", "carry")
+
+    limit = F.when(F.size("carry") >= n, F.element_at("carry", n)["price"])
+    candidates = firsts.join(carry, ["product_id", "_chunk"]).where(limit.isNull() | (F.col("price") < limit))
+    states = candidates.groupBy("product_id", "_chunk").applyInPandas(
+        lambda pdf: _chunk_states(pdf, n), _STATE_SCHEMA
+    )
+    opening = carry.select(
+        "product_id", "_chunk", F.lit(None).cast("timestamp").alias("timestamp"),
+        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
+        F.col("carry").alias("board"),
     )
-    states = firsts.groupBy("product_id").applyInPandas(lambda pdf: _board_states(pdf, n), _STATE_SCHEMA)
     sales = enriched.select(
-        "product_id", "timestamp", "partition", "offset",
-        F.lit(None).cast(ENTRY_TYPE).alias("high_sales"), F.lit(1).alias("_row"),
+        "product_id", chunk_of(F.col("timestamp"), chunk_seconds).alias("_chunk"), "timestamp", "partition",
+        "offset", F.lit(None).cast(_BOARD_TYPE).alias("board"),
+    )
+    timeline = (
+        opening.withColumn("_row", F.lit(0))
+        .unionByName(states.withColumn("_row", F.lit(0)))
+        .unionByName(sales.withColumn("_row", F.lit(1)))
     )
-    timeline = states.withColumn("_row", F.lit(0)).unionByName(sales)
     w = (
-        Window.partitionBy("product_id")
-        .orderBy(*sale_order(), "_row")
+        Window.partitionBy("product_id", "_chunk")
+        .orderBy(F.col("timestamp").asc_nulls_first(), "partition", "offset", "_row")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    filled = timeline.withColumn("board", F.last("high_sales", ignorenulls=True).over(w))
-    return filled.where(F.col("_row") == 1).select("partition", "offset", "product_id", F.col("board").alias("high_sales"))
+    filled = timeline.withColumn("_board", F.last("board", ignorenulls=True).over(w))
+    return filled.where(F.col("_row") == 1).select(
+        "partition", "offset", "product_id", F.col("_board").alias("high_sales")
+    )

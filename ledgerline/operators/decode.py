@@ -15,7 +15,8 @@ from ..functions.json_fields import (
     cent_amount_of,
     decimal_value,
     is_present,
-    parse_object,
+    one_object,
+    parse_fields,
     string_or_null,
     text_value,
     whole_number,
@@ -82,7 +83,8 @@ def sale_fields(records: DataFrame) -> DataFrame:
     """
     # Staged projections: the parse and each field's exact value are computed once
     # per row and referenced by name, instead of being re-evaluated in every check.
-    df = records.withColumn("_obj", parse_object(F.col("value"), SALE_FIELDS))
+    df = records.withColumn("_parsed", parse_fields(F.col("value"), SALE_FIELDS))
+    df = df.withColumn("_obj", one_object(F.col("_parsed"), F.col("value")))
     df = df.select(
         *records.columns,
         F.col("_obj").isNull().alias("_bad_json"),
@@ -124,7 +126,8 @@ def dimension_fields(records: DataFrame) -> DataFrame:
     null_key, bad_json, missing_field, bad_number, bad_type). A null value with a
     key is a delete and is not rejected.
     """
-    df = records.withColumn("_obj", parse_object(F.col("value"), DIMENSION_FIELDS))
+    df = records.withColumn("_parsed", parse_fields(F.col("value"), DIMENSION_FIELDS))
+    df = df.withColumn("_obj", one_object(F.col("_parsed"), F.col("value")))
     df = df.select(
         *records.columns,
         F.col("_obj").isNull().alias("_bad_json"),
