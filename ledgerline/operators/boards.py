@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.json_fields import id_text
-from ..sources.topics import sale_order, sale_seq
+from ..sources.topics import first_in_order, sale_order, sale_seq
 from .running import DEFAULT_CHUNK_SECONDS, chunk_of, running_min
 
 BOARD_COLUMNS = ["product_id", "rank", "price", "salesman_id", "salesman_name", "product_name"]
@@ -42,7 +42,7 @@ def distinct_price_first(enriched: DataFrame) -> DataFrame:
     Prices compare by value, so 500 equals 500.0.
     """
     agg = enriched.groupBy("product_id", "price").agg(
-        F.min_by(
+        first_in_order(
             F.struct("partition", "offset", "timestamp", "salesman_id", "salesman_name", "product_name"),
             sale_seq(),
         ).alias("first")
@@ -107,7 +107,7 @@ def product_leader(enriched: DataFrame, ascending: bool = True) -> DataFrame:
     A single aggregate: the head of the board needs no ranking.
     """
     agg = enriched.groupBy("product_id").agg(
-        F.min_by(F.struct("product_name", "price"), _leader_order(ascending)).alias("lead")
+        first_in_order(F.struct("product_name", "price"), _leader_order(ascending)).alias("lead")
     )
     return agg.select(
         id_text(F.col("product_id")).alias("id"),
@@ -202,7 +202,7 @@ def merge_boards(existing: DataFrame, batch: DataFrame, n: int = 3) -> DataFrame
     )
     both = old.unionByName(new)
     held = both.groupBy("product_id", "price").agg(
-        F.min_by(
+        first_in_order(
             F.struct("salesman_id", "salesman_name", "product_name"),
             F.struct("_src", "_ts", "_p", "_o"),
         ).alias("e")

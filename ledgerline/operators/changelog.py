@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.topics import last_in_order
 from .decode import DELETE, UPSERT
 
 # Kind of the span before a key's first record.
@@ -31,14 +32,14 @@ def live_versions(decoded: DataFrame) -> DataFrame:
 def latest_by_key(decoded: DataFrame) -> DataFrame:
     """The live table: each key's last record in (offset, partition) order, kept if it is an upsert.
 
-    One aggregate with ``max_by``; partial aggregation keeps one candidate per key
+    One aggregate of the latest record; partial aggregation keeps one candidate per key
     per input partition before the shuffle. Keys compare as exact text.
     """
     last = (
         live_versions(decoded)
         .groupBy("key")
         .agg(
-            F.max_by(
+            last_in_order(
                 F.struct("kind", "id", "name", "offset"),
                 F.struct("offset", "partition"),
             ).alias("v")

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.topics import sale_order
+from ..sources.topics import last_in_order, sale_order
 
 # Width of a chunk of a key's time line. At the expected rates a chunk of the
 # hottest key holds a few hundred megabytes of rows even at very large scale.
@@ -50,9 +50,8 @@ def running_count_sum(df: DataFrame, key: str, value: str, seconds: int = DEFAUL
     rows = _chunked(df, key, seconds)
     upto = _in_chunk(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_c", F.count(F.lit(1)).over(upto)).withColumn("_s", F.sum(value).over(upto))
-    chunks = _chunked(df, key, seconds).groupBy(key, "_chunk").agg(
-        F.count(F.lit(1)).alias("_cc"), F.sum(value).alias("_cs")
-    )
+    # The rows are partitioned by (key, chunk) now, so the chunk totals need no further shuffle.
+    chunks = rows.groupBy(key, "_chunk").agg(F.max("_c").alias("_cc"), last_in_order(F.col("_s"), F.col("_c")).alias("_cs"))
     carry = chunks.select(
         key, "_chunk",
         F.sum("_cc").over(_before_chunk(key)).alias("_pc"),
@@ -78,9 +77,7 @@ def running_min(df: DataFrame, key: str, item: Column, seconds: int = DEFAULT_CH
     rows = rows.withColumn("_m", F.min("_item").over(upto))
     if with_previous:
         rows = rows.withColumn("_pm", F.lag("_m").over(_in_chunk(key)))
-    chunks = _chunked(df, key, seconds).withColumn("_item", item).groupBy(key, "_chunk").agg(
-        F.min("_item").alias("_cm")
-    )
+    chunks = rows.groupBy(key, "_chunk").agg(F.min("_m").alias("_cm"))
     carry = chunks.select(key, "_chunk", F.min("_cm").over(_before_chunk(key)).alias("_carry"))
     out = rows.join(carry, [key, "_chunk"])
     cols = [*df.columns, F.least(F.col("_m"), F.col("_carry")).alias("_min")]

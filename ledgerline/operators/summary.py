@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.decimals import ceil_average, ceil_average_at
-from ..sources.topics import sale_seq
+from ..sources.topics import last_in_order, sale_seq
 from .running import running_count_sum
 
 SUMMARY_COLUMNS = ["id", "name", "sales_count", "total_amount_sales", "avg_amount_sales"]
@@ -24,7 +24,7 @@ def _total(price: Column) -> Column:
 def summarize(enriched: DataFrame, key: str = "salesman_id", name: str = "salesman_name") -> DataFrame:
     """One row per group with at least one sale: name of its last sale, count, total, average."""
     agg = enriched.groupBy(key).agg(
-        F.max_by(F.col(name), sale_seq()).alias("name"),
+        last_in_order(F.col(name), sale_seq()).alias("name"),
         F.count(F.lit(1)).alias("sales_count"),
         _total(F.col("price")).alias("total_amount_sales"),
     )
@@ -69,7 +69,7 @@ def average_at_written_scale(enriched: DataFrame, key: str = "salesman_id") -> D
 def latest_name(enriched: DataFrame, key: str = "salesman_id") -> DataFrame:
     """Per group, the name on its most recent sale (kept when null) and that sale's id."""
     agg = enriched.groupBy(key).agg(
-        F.max_by(F.struct("salesman_name", "partition", "offset"), sale_seq()).alias("last")
+        last_in_order(F.struct("salesman_name", "partition", "offset"), sale_seq()).alias("last")
     )
     return agg.select(
         F.col(key).alias("id"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json_fields import id_text
 from ..operators import boards, quality, summary
+from ..sources.topics import last_in_order
 from .flow import SalesData
 from .storage import fresh_folder, join_path
 
@@ -56,7 +57,7 @@ def leader_changelog(enriched: DataFrame) -> DataFrame:
 def _latest_value(log: DataFrame) -> DataFrame:
     seq = F.struct(F.col("sale_timestamp").alias("ts"), F.col("sale_partition").alias("p"),
                    F.col("sale_offset").alias("o"))
-    return log.groupBy("key").agg(F.max_by("value", seq).alias("value"))
+    return log.groupBy("key").agg(last_in_order(F.col("value"), seq).alias("value"))
 
 
 def leaders_from_changelog(log: DataFrame) -> DataFrame:

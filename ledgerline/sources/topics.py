@@ -67,5 +67,19 @@ def sale_order(prefix: str = "") -> list[Column]:
 
 
 def sale_seq(prefix: str = "") -> Column:
-    """The sale order as one comparable struct, for min_by / max_by."""
+    """The sale order as one comparable struct."""
     return F.struct(*[c.alias(n) for c, n in zip(sale_order(prefix), ["ts", "p", "o"])])
+
+
+def last_in_order(value: Column, order: Column) -> Column:
+    """Aggregate: ``value`` of the row with the greatest ``order`` (which must be unique in the group).
+
+    Written as ``max`` over a struct whose first field is the order, which plans
+    as an ordinary aggregate that Spark can recognise and reuse across a plan.
+    """
+    return F.max(F.struct(order.alias("k"), value.alias("v")))["v"]
+
+
+def first_in_order(value: Column, order: Column) -> Column:
+    """Aggregate: ``value`` of the row with the smallest ``order`` (unique in the group)."""
+    return F.min(F.struct(order.alias("k"), value.alias("v")))["v"]

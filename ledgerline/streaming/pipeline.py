@@ -231,7 +231,7 @@ class SalesStreamJob:
     def start_summary(self, available_now: bool = True) -> StreamingQuery:
         seq = F.struct(F.col("timestamp").alias("ts"), F.col("partition").alias("p"), F.col("offset").alias("o"))
         agg = self.log_stream().groupBy("salesman_id").agg(
-            F.max_by("salesman_name", seq).alias("name"),
+            topics.last_in_order(F.col("salesman_name"), seq).alias("name"),
             F.count(F.lit(1)).alias("sales_count"),
             F.sum("price").cast("decimal(28,2)").alias("total_amount_sales"),
         )
