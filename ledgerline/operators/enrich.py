@@ -88,12 +88,14 @@ def _upserts(timeline: LookupSide, prefix: str) -> LookupSide:
     return LookupSide(df, timeline.max_rows)
 
 
-def enrich_as_of(sales: DataFrame, salesman_timeline: LookupSide, product_timeline: LookupSide) -> DataFrame:
+def enrich_as_of(sales: DataFrame, salesman_timeline: LookupSide, product_timeline: LookupSide,
+                 after_salesman=None) -> DataFrame:
     """Each sale with the salesman and product versions in force at the sale's timestamp.
 
     The version timelines tile each key's time line into disjoint spans, so the
     equi-join on key plus a span condition yields at most one version per sale:
-    a sort-merge or broadcast hash join, never a cross product.
+    a sort-merge or broadcast hash join, never a cross product. ``after_salesman``
+    may wrap the sales that found their salesman (to observe that stage).
     """
     extra = [c for c in sales.columns if c not in SALE_COLUMNS]
     s = _upserts(salesman_timeline, "s_")
@@ -103,6 +105,8 @@ def enrich_as_of(sales: DataFrame, salesman_timeline: LookupSide, product_timeli
         sales, s,
         (id_text(F.col("salesman_id")) == F.col("s_key")) & in_force(ts, F.col("s_valid_from"), F.col("s_valid_to")),
     )
+    if after_salesman is not None:
+        joined = after_salesman(joined)
     joined = lookup_join(
         joined, p,
         (id_text(F.col("product_id")) == F.col("p_key")) & in_force(ts, F.col("p_valid_from"), F.col("p_valid_to")),

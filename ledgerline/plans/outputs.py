@@ -111,11 +111,25 @@ class FlowOutputs:
         nested = boards.board_arrays(boards.product_board(enriched))
         return _write(nested, self.path("boards"))
 
+    def enriched_log(self, data: SalesData) -> DataFrame:
+        """The point-in-time enriched sales, written once and read back by every output."""
+        return _write(data.enriched(as_of=True), self.path("enriched"))
+
+    def publish_summary_changelog(self, enriched: DataFrame) -> DataFrame:
+        """Write the summary changelog (one record per enriched sale) and read it back."""
+        return _write(summary_changelog(enriched), self.path("summary_changelog"))
+
+    def publish_leader_changelog(self, enriched: DataFrame) -> DataFrame:
+        """Write the leader changelog (one record per enriched sale) and read it back."""
+        return _write(leader_changelog(enriched), self.path("leader_changelog"))
+
     def serve(self, data: SalesData) -> Served:
-        """Materialise the summary and leader changelogs into tables."""
-        enriched = data.enriched(as_of=True)
-        summaries = materialize_summary_table(summary_changelog(enriched), self.path("summaries"))
-        leaders = materialize_leader_table(leader_changelog(enriched), self.path("leaders"))
+        """Publish both changelogs from the enriched log and materialise them into tables."""
+        enriched = self.enriched_log(data)
+        summary_log = self.publish_summary_changelog(enriched)
+        leader_log = self.publish_leader_changelog(enriched)
+        summaries = materialize_summary_table(summary_log, self.path("summaries"))
+        leaders = materialize_leader_table(leader_log, self.path("leaders"))
         return Served(summaries, leaders)
 
     def backfill(self, data: SalesData) -> Served:
@@ -127,7 +141,7 @@ class FlowOutputs:
         """
         # The enriched log is written once and every table reads it back, as the
         # streaming job's aggregates read its enriched log.
-        enriched = _write(data.enriched(as_of=True), self.path("enriched"))
+        enriched = self.enriched_log(data)
         summaries = _write(summary.summarize(enriched), self.path("summaries"))
         leaders = _write(boards.product_leader(enriched), self.path("leaders"))
         nested = self.write_boards(enriched)

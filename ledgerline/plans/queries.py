@@ -7,7 +7,7 @@ and return what they wrote, read back from disk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json_fields import id_text
@@ -213,14 +213,16 @@ def sink_leader_changelog(spark: SparkSession, base: str) -> DataFrame:
 
 
 def materialize_leaders(spark: SparkSession, base: str) -> DataFrame:
+    """The leader table rebuilt from the published leader changelog, kept on disk."""
     out = FlowOutputs.fresh(spark, "leaders")
-    log = leader_changelog(SalesData(spark, base).enriched(as_of=True))
+    log = out.publish_leader_changelog(out.enriched_log(SalesData(spark, base)))
     return materialize_leader_table(log, out.path("leaders"))
 
 
 def materialize_summaries(spark: SparkSession, base: str) -> DataFrame:
+    """The summary table rebuilt from the published summary changelog, kept on disk."""
     out = FlowOutputs.fresh(spark, "summaries")
-    log = summary_changelog(SalesData(spark, base).enriched(as_of=True))
+    log = out.publish_summary_changelog(out.enriched_log(SalesData(spark, base)))
     return materialize_summary_table(log, out.path("summaries"))
 
 
@@ -271,25 +273,35 @@ def serve_reports(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows at each stage of the sales flow, counted by the flow itself while it writes its enriched log.
+
+    Sale-side stages are observed (``DataFrame.observe``) on the one pass that
+    writes the log; the dimension record counts come from their own aggregate.
+    Every enriched sale updates one summary and one board, so both update counts
+    equal the enriched count.
+    """
     d = SalesData(spark, base)
-    with_salesman = enrich.enrich_as_of(d.sales, d.salesman_timeline_side(), d.product_timeline_side())
-    salesman_only = d.sales.join(
-        d.salesman_timeline_side().for_join().where(F.col("kind") == "upsert").select(
-            F.col("key").alias("_k"), F.col("valid_from").alias("_f"), F.col("valid_to").alias("_t")
-        ),
-        (id_text(F.col("salesman_id")) == F.col("_k")) & changelog.in_force(F.col("timestamp"), F.col("_f"), F.col("_t")),
+    observed: dict[str, Observation] = {}
+
+    def watch(df: DataFrame, name: str) -> DataFrame:
+        observed[name] = Observation(name)
+        return df.observe(observed[name], F.count(F.lit(1)).alias("rows"))
+
+    records = watch(d.decoded_sales, "sale_records")
+    sales = watch(enrich.valid_sales(records), "valid_sales")
+    enriched = enrich.enrich_as_of(
+        sales, d.salesman_timeline_side(), d.product_timeline_side(),
+        after_salesman=lambda df: watch(df, "sales_with_salesman"),
     )
-    enriched = with_salesman
-    return quality.stage_counts([
-        ("sale_records", d.sale_records),
-        ("salesman_records", d.salesman_records),
-        ("product_records", d.product_records),
-        ("valid_sales", d.sales),
-        ("sales_with_salesman", salesman_only),
-        ("enriched_sales", enriched),
-        ("summary_updates", enriched),
-        ("leader_updates", enriched),
-    ])
+    enriched = watch(enriched.select(*enrich.ENRICHED_COLUMNS), "enriched_sales")
+    enriched.write.mode("overwrite").parquet(FlowOutputs.fresh(spark, "stages").path("enriched"))
+    counts = {name: obs.get["rows"] for name, obs in observed.items()}
+    counts["salesman_records"] = d.salesman_records.count()
+    counts["product_records"] = d.product_records.count()
+    counts["summary_updates"] = counts["leader_updates"] = counts["enriched_sales"]
+    order = ["sale_records", "salesman_records", "product_records", "valid_sales", "sales_with_salesman",
+             "enriched_sales", "summary_updates", "leader_updates"]
+    return spark.createDataFrame([(name, int(counts[name])) for name in order], "stage string, rows bigint")
 
 
 # ---- ingest ----------------------------------------------------------------------------------
