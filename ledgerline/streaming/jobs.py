@@ -30,11 +30,13 @@ def stream_enrich(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_summary(spark: SparkSession, base: str) -> DataFrame:
-    return _run(spark, base).summaries()
+    """Salesman summaries kept by the streaming aggregate over the enriched log."""
+    return SalesStreamJob.fresh(spark, base).run_available(board=False).summaries()
 
 
 def stream_board(spark: SparkSession, base: str) -> DataFrame:
-    return _run(spark, base).boards()
+    """Product boards kept by the stateful board operator over the enriched log."""
+    return SalesStreamJob.fresh(spark, base).run_available(summary=False).boards()
 
 
 def stream_updates(spark: SparkSession, base: str) -> DataFrame:

@@ -269,14 +269,13 @@ class SalesStreamJob:
         return q
 
     # ---- lifecycle ---------------------------------------------------------
-    def run_available(self) -> "SalesStreamJob":
-        """Process everything available now: enrich first, then both aggregates over the log."""
+    def run_available(self, summary: bool = True, board: bool = True) -> "SalesStreamJob":
+        """Process everything available now: enrich first, then the chosen aggregates over the log."""
         prepare_session(self.spark)
         self.start_enrich().awaitTermination()
-        summary_q = self.start_summary()
-        board_q = self.start_board()
-        summary_q.awaitTermination()
-        board_q.awaitTermination()
+        started = ([self.start_summary()] if summary else []) + ([self.start_board()] if board else [])
+        for q in started:
+            q.awaitTermination()
         return self
 
     def start_continuous(self) -> list[StreamingQuery]:
