@@ -284,6 +284,113 @@ SELECT product_id, "partition", "offset", price, description FROM (
 ) WHERE prev IS NULL OR prev <> lead_id
 """
 
+# A fixed instant used by the as-of and incremental queries.
+_CUTOFF = "TIMESTAMPTZ '2026-05-01 00:00:00+00'"
+
+SUMMARY_BEFORE_CUTOFF = _summary_sql(f"(SELECT * FROM as_of WHERE ts < {_CUTOFF})")
+BOARD_BEFORE_CUTOFF = _board_sql(f"(SELECT * FROM as_of WHERE ts < {_CUTOFF})", True)
+
+PRODUCT_LEADER_DESC = _BASE + """
+SELECT CAST(product_id AS VARCHAR) AS id,
+       arg_min_null(product_name, (-price, ts, "partition", "offset")) AS description,
+       max(price) AS price
+FROM enriched GROUP BY product_id
+"""
+
+LEADER_REPORT_DESC = _BASE + """
+SELECT row_number() OVER (ORDER BY price DESC, id ASC) AS position, id, description, price FROM (
+  SELECT CAST(product_id AS VARCHAR) AS id,
+         arg_min_null(product_name, (-price, ts, "partition", "offset")) AS description,
+         max(price) AS price
+  FROM as_of GROUP BY product_id
+)
+"""
+
+SUMMARY_OF_SALESMAN_101 = f"SELECT * FROM ({SUMMARY_AS_OF_HISTORY}) WHERE id = 101"
+
+BOARD_OF_PRODUCT_501 = f"""
+SELECT rank, price, salesman_id, salesman_name, product_id, product_name, rank = 1 AS first
+FROM ({HISTORY_BOARD}) WHERE CAST(product_id AS VARCHAR) = '501'
+"""
+
+SALESMAN_RECORDS = _BASE + """
+SELECT key, kind, CASE WHEN kind = 'upsert' THEN id END AS id, CASE WHEN kind = 'upsert' THEN name END AS name,
+       "partition", "offset", ts AS "timestamp"
+FROM dims WHERE topic = 'salesmen' AND key IS NOT NULL
+"""
+
+REKEYED_SALES = _BASE + """
+SELECT "partition", "offset", CAST(salesman_id AS VARCHAR) AS key, salesman_id, product_id, price FROM sales
+"""
+
+DEDUPED_RECORDS = """
+SELECT any_value(key) AS key, any_value(value) AS value, any_value(topic) AS topic, "partition", "offset",
+       any_value(CAST("timestamp" AS TIMESTAMPTZ)) AS "timestamp", any_value("timestampType") AS "timestampType",
+       count(*) AS repeats
+FROM sale_topic GROUP BY "partition", "offset"
+"""
+
+DECODED_FIELDS = _BASE + """
+SELECT "partition", "offset",
+       CASE WHEN is_obj THEN sid END AS salesman_id, CASE WHEN is_obj THEN pid END AS product_id,
+       CASE WHEN is_obj THEN price END AS price, value IS NOT NULL AND NOT is_obj AS corrupt
+FROM sale_checked
+"""
+
+REJECTED = _BASE + """
+SELECT 'sales' AS topic, "partition", "offset", reason, value FROM sale_status WHERE reason IS NOT NULL
+UNION ALL
+SELECT topic, "partition", "offset",
+  CASE WHEN key IS NULL THEN 'null_key'
+       WHEN NOT is_obj THEN 'bad_json'
+       WHEN t_id IS NULL OR t_id = 'NULL' THEN 'missing_field'
+       WHEN NOT (d_id = floor(d_id) AND d_id BETWEEN -9223372036854775808 AND 9223372036854775807) OR d_id IS NULL
+            THEN 'bad_number'
+       WHEN NOT (t_name IS NULL OR t_name IN ('NULL', 'VARCHAR')) THEN 'bad_type'
+  END AS reason, value
+FROM dim_fields
+WHERE key IS NULL OR (value IS NOT NULL AND NOT (
+  is_obj AND t_id IS NOT NULL AND t_id <> 'NULL' AND d_id = floor(d_id)
+  AND d_id BETWEEN -9223372036854775808 AND 9223372036854775807 AND (t_name IS NULL OR t_name IN ('NULL', 'VARCHAR'))))
+"""
+
+AVERAGE_AT_WRITTEN_SCALE = _BASE + r"""
+, scaled AS (
+  SELECT e.salesman_id, e.price,
+         length(regexp_extract(s.value, '"price"\s*:\s*"?\s*-?[0-9]*(?:\.([0-9]*))?', 1)) AS scale
+  FROM enriched e JOIN sale_fields s USING ("partition", "offset")
+),
+agg AS (
+  SELECT salesman_id AS id, count(*) AS n, CAST(sum(price) * 100 AS HUGEINT) AS cents, CAST(max(scale) AS INTEGER) AS s
+  FROM scaled GROUP BY salesman_id
+),
+units AS (
+  SELECT id, n, s,
+         CASE WHEN s <= 2 THEN cents ELSE cents * CAST(pow(10, s - 2) AS HUGEINT) END AS num,
+         CASE WHEN s <= 2 THEN n * CAST(pow(10, 2 - s) AS HUGEINT) ELSE n END AS den
+  FROM agg
+)
+SELECT id, n AS sales_count, s AS avg_scale,
+       CAST((num // den + CASE WHEN num % den > 0 THEN 1 ELSE 0 END) / pow(10, s) AS DECIMAL(18, 2)) AS avg_amount_sales
+FROM units
+"""
+
+PRODUCT_KEY_GROUPS = _BASE + """
+SELECT id, count(*) AS n_keys, list(key ORDER BY key) AS keys, list(name ORDER BY key) AS names
+FROM latest WHERE topic = 'products' GROUP BY id HAVING count(*) >= 2
+"""
+
+KEYED_LINES = r"""
+WITH t AS (SELECT path, line_no, regexp_replace(line, '\r$', '') AS l FROM console_lines),
+kept AS (SELECT * FROM t WHERE NOT regexp_matches(l, '^\s*$') AND NOT regexp_matches(l, '^\s*#'))
+SELECT path, line_no, regexp_extract(path, '^console/([^/]+)/', 1) AS topic,
+  CASE WHEN NOT regexp_matches(l, '^\s*\{') AND strpos(l, '|') > 0 THEN split_part(l, '|', 1) END AS key,
+  CASE WHEN regexp_matches(l, '^\s*\{') THEN l
+       WHEN strpos(l, '|') > 0 THEN substr(l, strpos(l, '|') + 1) END AS value,
+  regexp_matches(l, '^\s*\{') OR strpos(l, '|') > 0 AS ok
+FROM kept
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "scan_sales": SCAN_SALES,
@@ -304,6 +411,23 @@ BY_QUERY = {
     "product_leader": PRODUCT_LEADER,
     "unmatched_sales": UNMATCHED_SALES,
     "leader_changes": LEADER_CHANGES,
+    "salesman_summary_as_of": SUMMARY_BEFORE_CUTOFF,
+    "product_board_as_of": BOARD_BEFORE_CUTOFF,
+    "incremental_summary_merge": SUMMARY_AS_OF_HISTORY,
+    "incremental_board_merge": HISTORY_BOARD,
+    "product_leader_desc": PRODUCT_LEADER_DESC,
+    "report_leaders_desc": LEADER_REPORT_DESC,
+    "report_summary_by_id": SUMMARY_OF_SALESMAN_101,
+    "report_board_by_id": BOARD_OF_PRODUCT_501,
+    "scan_salesmen": SALESMAN_RECORDS,
+    "rekey_sales": REKEYED_SALES,
+    "dedupe_replayed_records": DEDUPED_RECORDS,
+    "json_decode": DECODED_FIELDS,
+    "rejected_records": REJECTED,
+    "average_at_written_scale": AVERAGE_AT_WRITTEN_SCALE,
+    "product_key_groups": PRODUCT_KEY_GROUPS,
+    "ingest_keyed_lines": KEYED_LINES,
+
     "report_summaries": SUMMARY_AS_OF_HISTORY,
     "materialize_summaries": SUMMARY_AS_OF_HISTORY,
     "report_boards": HISTORY_BOARD,
