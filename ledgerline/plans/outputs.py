@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json_fields import id_text
-from ..operators import boards, quality, summary
+from ..operators import boards, quality, reports, summary
 from ..sources.topics import last_in_order
 from .flow import SalesData
 from .storage import fresh_folder, join_path
@@ -87,11 +87,31 @@ def materialize_summary_table(log: DataFrame, path: str) -> DataFrame:
 
 @dataclass
 class Served:
+    """The served tables, read from disk, with the report questions asked of them."""
+
     summaries: DataFrame
     leaders: DataFrame
     boards: DataFrame | None = None
     rejected: DataFrame | None = None
 
+    def leader_report(self) -> DataFrame:
+        return reports.leader_report(self.leaders)
+
+    def summary_of(self, salesman_id: int) -> DataFrame:
+        return reports.summary_by_id(self.summaries, salesman_id)
+
+    def board_of(self, product_key: str) -> DataFrame:
+        if self.boards is None:
+            raise ValueError("no board table in this run")
+        return reports.board_by_key(boards.flatten_boards(self.boards), product_key)
+
+    def register(self, prefix: str = "sales_") -> None:
+        """Expose the tables to SQL report queries as temporary views."""
+        self.summaries.createOrReplaceTempView(prefix + "summaries")
+        self.leaders.createOrReplaceTempView(prefix + "leaders")
+        if self.boards is not None:
+            self.boards.createOrReplaceTempView(prefix + "boards")
+
 
 @dataclass(frozen=True)
 class FlowOutputs:
@@ -130,7 +150,8 @@ class FlowOutputs:
         leader_log = self.publish_leader_changelog(enriched)
         summaries = materialize_summary_table(summary_log, self.path("summaries"))
         leaders = materialize_leader_table(leader_log, self.path("leaders"))
-        return Served(summaries, leaders)
+        nested = self.write_boards(enriched)
+        return Served(summaries, leaders, nested)
 
     def backfill(self, data: SalesData) -> Served:
         """Rebuild every output from the full history: summaries, leaders, boards and rejects.

@@ -269,7 +269,8 @@ def serve_reports(spark: SparkSession, base: str) -> DataFrame:
     """Materialise both changelogs into tables and answer the leader report from the leader table."""
     out = FlowOutputs.fresh(spark, "serve")
     served = out.serve(SalesData(spark, base))
-    return reports.leader_report(served.leaders)
+    served.register()
+    return served.leader_report()
 
 
 def stage_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -69,6 +69,27 @@ def topic_stream(spark: SparkSession, base: str, name: str, max_files: int | Non
     return df.withColumn("timestamp", F.col("timestamp").cast("timestamp"))
 
 
+def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
+    """A topic read from Kafka with the same columns as the topic tables (key and value as text).
+
+    Needs the spark-sql-kafka package on the cluster; ``SalesStreamJob`` takes
+    any stream of these columns through ``source``.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+    )
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    df = reader.load()
+    return df.select(
+        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+        "topic", "partition", "offset", "timestamp", "timestampType",
+    )
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -163,6 +184,7 @@ class SalesStreamJob:
     topics_dir: str
     folder: str
     max_files_per_trigger: int | None = None
+    source: DataFrame | None = None
     queries: list[StreamingQuery] = field(default_factory=list)
 
     @staticmethod
@@ -217,7 +239,9 @@ class SalesStreamJob:
         publish_once(enriched, self.path("log"), batch_id)
 
     def start_enrich(self, available_now: bool = True) -> StreamingQuery:
-        stream = topic_stream(self.spark, self.topics_dir, topics.SALES, self.max_files_per_trigger)
+        stream = self.source
+        if stream is None:
+            stream = topic_stream(self.spark, self.topics_dir, topics.SALES, self.max_files_per_trigger)
         writer = stream.writeStream.foreachBatch(self._enrich_batch).option(
             "checkpointLocation", self.path("checkpoints/enrich")
         )

@@ -94,3 +94,17 @@ def test_running_board_and_changes(spark, base):
     assert boards[9] == [D("1200.00"), D("9000.00"), D("90000.00")]
     changes = sorted((r.product_id, r.offset) for r in queries.leader_changes(spark, base).collect())
     assert changes == [(1, 0), (1, 3), (6, 6), (6, 7)]
+
+
+def test_served_tables_answer_reports(spark, base):
+    from ledgerline.plans.flow import SalesData
+    from ledgerline.plans.outputs import FlowOutputs
+
+    served = FlowOutputs.fresh(spark, "golden-serve").serve(SalesData(spark, base))
+    assert [r.sales_count for r in served.summary_of(2).collect()] == [3]
+    assert served.summary_of(42).count() == 0
+    assert [(r.rank, r.price) for r in served.board_of("6").orderBy("rank").collect()] == [
+        (1, D("1200.00")), (2, D("9000.00")), (3, D("90000.00"))]
+    assert served.board_of("06").count() == 0
+    served.register("golden_")
+    assert spark.sql("SELECT count(*) AS n FROM golden_summaries").first().n == 5
