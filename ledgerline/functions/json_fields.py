@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .shipping import ship_with_tasks
+
 # Bounds of a signed 64-bit id.
 LONG_MIN = -(2**63)
 LONG_MAX = 2**63 - 1
@@ -120,3 +122,6 @@ def id_text(c: Column) -> Column:
 def snake_case_name(name: str) -> str:
     """camelCase to snake_case: each upper-case ASCII letter becomes '_' plus its lower case."""
     return "".join("_" + ch.lower() if "A" <= ch <= "Z" else ch for ch in name)
+
+
+ship_with_tasks(__name__)

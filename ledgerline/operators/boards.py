@@ -25,9 +25,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.json_fields import id_text
+from ..functions.shipping import ship_with_tasks
 from ..sources.topics import first_in_order, sale_order, sale_seq
 from .running import DEFAULT_CHUNK_SECONDS, chunk_of, running_min
 
+ship_with_tasks(__name__)
+
 BOARD_COLUMNS = ["product_id", "rank", "price", "salesman_id", "salesman_name", "product_name"]
 ENTRY_FIELDS = ["salesman_id", "product_id", "salesman_name", "product_name", "price"]
 ENTRY_TYPE = (

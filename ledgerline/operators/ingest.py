@@ -20,6 +20,9 @@ from ..functions.json_fields import (
     snake_case_name,
     whole_number,
 )
+from ..functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Publishing-API paths and the topic each one feeds.
 SALE_PATH = "/sales/sale"

@@ -36,12 +36,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.decimals import ceil_average
+from ..functions.shipping import ship_with_tasks
 from ..operators import changelog, decode, enrich
 from ..operators.joins import LookupSide
 from ..plans.flow import SalesData, prepare_session
 from ..plans.storage import fresh_folder, join_path
 from ..sources import topics
 
+ship_with_tasks(__name__)
+
 ENRICHED_SCHEMA = (
     "partition int, offset bigint, timestamp timestamp, salesman_id bigint, product_id bigint, "
     "salesman_name string, product_name string, price decimal(18,2)"
