@@ -125,6 +125,19 @@ def publish_once(df: DataFrame, folder: str, batch_id: int) -> bool:
     return True
 
 
+def _published_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids whose folders under ``folder`` are completely published."""
+    fs, p = _hadoop_fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return ids
+
+
 def read_published(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All published batches of a folder, with their ``batch_id``."""
     if not _exists(spark, folder):
@@ -210,10 +223,7 @@ class SalesStreamJob:
         cols = ["timestamp", "salesman_id", "product_id", "price", "reason_code", "topic", "value"]
         records = topics.distinct_records(decoded, cols)
         # Records at or below a partition's high-water mark were logged by an earlier batch.
-        seen = read_published(spark, self.path("progress"), "partition int, max_offset bigint")
-        if batch_id > 0:
-            seen = seen.where(F.col("batch_id") < batch_id)
-        marks = seen.groupBy("partition").agg(F.max("max_offset").alias("_mark"))
+        marks = self._marks_before(spark, batch_id).withColumnRenamed("max_offset", "_mark")
         fresh = records.join(F.broadcast(marks), "partition", "left").where(
             F.col("_mark").isNull() | (F.col("offset") > F.col("_mark"))
         ).drop("_mark")
@@ -224,6 +234,18 @@ class SalesStreamJob:
         finally:
             fresh.unpersist()
 
+    def _marks_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Per-partition offset marks published by the latest batch before ``batch_id``.
+
+        One row per topic partition: a proven bound, so the marks are broadcast.
+        """
+        schema = "partition int, max_offset bigint"
+        folder = self.path("progress")
+        earlier = [b for b in _published_batches(spark, folder) if b < batch_id]
+        if not earlier:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(join_path(folder, f"batch_id={max(earlier)}"))
+
     def _publish_batch(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
         dims = SalesData(spark, self.topics_dir)
         sales = fresh.where(F.col("reason_code") == 0).select(*enrich.SALE_COLUMNS)
@@ -235,7 +257,12 @@ class SalesStreamJob:
         rejected = fresh.where(F.col("reason_code") != 0).select(
             "topic", "partition", "offset", decode.reason_text(F.col("reason_code")).alias("reason"), "value"
         )
-        progress = fresh.groupBy("partition").agg(F.max("offset").alias("max_offset"))
+        # Marks are cumulative, so the next batch reads one small folder, however long the stream runs.
+        progress = (
+            fresh.select("partition", F.col("offset").alias("max_offset"))
+            .unionByName(self._marks_before(spark, batch_id))
+            .groupBy("partition").agg(F.max("max_offset").alias("max_offset"))
+        )
         publish_once(rejected, self.path("rejected"), batch_id)
         publish_once(progress, self.path("progress"), batch_id)
         # The log goes last: its marker is what tells a replayed batch it is done.

@@ -74,3 +74,18 @@ def test_replayed_batch_writes_nothing(spark, scratch):
         os.remove(crc)
     SalesStreamJob(spark, scratch, state).start_enrich().awaitTermination()
     assert job.enriched_log().count() == before
+
+
+def test_copies_in_a_later_batch_count_once(spark, scratch):
+    import pyarrow as pa
+
+    src = data_dir("sf0.001")
+    files = _split_sales(src, scratch, 3)
+    # Redeliver the first file's first hundred records inside the last file.
+    first = pq.read_table(files[0]).slice(0, 100)
+    last = pq.read_table(files[2])
+    pq.write_table(pa.concat_tables([last, first.cast(last.schema)]), files[2])
+    _release(files, scratch)
+    job = SalesStreamJob(spark, scratch, os.path.join(scratch, "state"), max_files_per_trigger=1).run_available()
+    assert _same(job.summaries(), queries.report_summaries(spark, src))
+    assert _same(job.boards(), queries.report_boards(spark, src))
