@@ -119,7 +119,8 @@ def product_leader(enriched: DataFrame, ascending: bool = True) -> DataFrame:
     )
 
 
-def _running_lead(enriched: DataFrame, with_previous: bool = False) -> DataFrame:
+def _running_lead(enriched: DataFrame, with_previous: bool = False,
+                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Each sale with the leader of its product group over the sales up to and including it.
 
     The leader is the smallest (price, timestamp, partition, offset) so far; the
@@ -131,16 +132,16 @@ def _running_lead(enriched: DataFrame, with_previous: bool = False) -> DataFrame
         F.col("offset").alias("offset"), F.col("product_name").alias("product_name"),
     )
     base = enriched.select("partition", "offset", "timestamp", "product_id", "price", "product_name")
-    led = running_min(base, "product_id", item, with_previous=with_previous)
+    led = running_min(base, "product_id", item, chunk_seconds, with_previous=with_previous)
     cols = ["partition", "offset", "timestamp", "product_id", F.col("_min").alias("lead")]
     if with_previous:
         cols.append(F.col("_prev_min").alias("prev_lead"))
     return led.select(*cols)
 
 
-def running_leader_rows(enriched: DataFrame) -> DataFrame:
+def running_leader_rows(enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """After each sale, the current leader of its product group, with the sale's timestamp."""
-    return _running_lead(enriched).select(
+    return _running_lead(enriched, chunk_seconds=chunk_seconds).select(
         "partition",
         "offset",
         "timestamp",
@@ -150,18 +151,18 @@ def running_leader_rows(enriched: DataFrame) -> DataFrame:
     )
 
 
-def running_leader(enriched: DataFrame) -> DataFrame:
+def running_leader(enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """After each sale, the current leader of its product group, emitted even when unchanged."""
-    return running_leader_rows(enriched).drop("timestamp")
+    return running_leader_rows(enriched, chunk_seconds).drop("timestamp")
 
 
-def leader_changes(enriched: DataFrame) -> DataFrame:
+def leader_changes(enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Each sale after which its product's leader sale differs from the one before.
 
     The group's first sale always counts; a later sale at the same lowest price
     changes nothing because the earlier sale keeps the lead.
     """
-    leads = _running_lead(enriched, with_previous=True)
+    leads = _running_lead(enriched, with_previous=True, chunk_seconds=chunk_seconds)
     changed = leads.where(F.col("prev_lead").isNull() | (F.col("prev_lead") != F.col("lead")))
     return changed.select(
         "product_id",

@@ -19,6 +19,8 @@ The result equals the plain window exactly.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,24 @@ from ..sources.topics import last_in_order, sale_order
 DEFAULT_CHUNK_SECONDS = 600
 
 
+# Rows a chunk may hold if a single key had every row of the input.
+ROWS_PER_CHUNK = 2_000_000
+
+
+def chunk_width(records: int, first, last, rows_per_chunk: int = ROWS_PER_CHUNK) -> int:
+    """Chunk width in seconds for ``records`` rows stamped between ``first`` and ``last``.
+
+    Sized for the worst case, one key holding every row spread over the span,
+    so no chunk of any key exceeds about ``rows_per_chunk`` rows at that rate.
+    Small inputs get one chunk per key, which is the plain window.
+    """
+    if first is None or last is None:
+        return DEFAULT_CHUNK_SECONDS
+    span = max(1, math.ceil((last - first).total_seconds()) + 1)
+    chunks = max(1, math.ceil(records / rows_per_chunk))
+    return max(1, math.ceil(span / chunks))
+
+
 def chunk_of(ts: Column, seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")
 

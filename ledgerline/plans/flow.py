@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import changelog, decode, enrich
+from ..operators import changelog, decode, enrich, running
 from ..operators.joins import LookupSide
 from ..sources import topics
 
@@ -159,6 +159,17 @@ class SalesData:
     def product_timeline_side(self) -> LookupSide:
         return LookupSide(self.product_timeline, 2 * self.product_rows_bound)
 
+    @cached_property
+    def chunk_seconds(self) -> int:
+        """Width of the time chunks used by running aggregates, sized from the sales topic.
+
+        One small job reads the record count and the timestamp range of the topic.
+        """
+        row = self.topic(topics.SALES).agg(
+            F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")
+        ).first()
+        return running.chunk_width(row["n"], row["lo"], row["hi"])
+
     # ---- enriched sales ----------------------------------------------------
     @cached_property
     def enriched_latest(self) -> DataFrame:

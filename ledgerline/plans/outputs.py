@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json_fields import id_text
 from ..operators import boards, quality, reports, summary
+from ..operators.running import DEFAULT_CHUNK_SECONDS
 from ..sources.topics import last_in_order
 from .flow import SalesData
 from .storage import fresh_folder, join_path
@@ -28,9 +29,9 @@ SUMMARY_VALUE_SCHEMA = (
 LEADER_VALUE_SCHEMA = "id string, description string, price decimal(18,2)"
 
 
-def summary_changelog(enriched: DataFrame) -> DataFrame:
+def summary_changelog(enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """After each sale, its salesman's new summary keyed by salesman id (null name left out)."""
-    running = summary.running_summary(enriched, keep_time=True)
+    running = summary.running_summary(enriched, keep_time=True, chunk_seconds=chunk_seconds)
     value = F.to_json(F.struct(*summary.SUMMARY_COLUMNS))
     return running.select(
         F.col("partition").alias("sale_partition"),
@@ -41,9 +42,9 @@ def summary_changelog(enriched: DataFrame) -> DataFrame:
     )
 
 
-def leader_changelog(enriched: DataFrame) -> DataFrame:
+def leader_changelog(enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """After each sale, its product's current leader keyed by product id."""
-    lead = boards.running_leader_rows(enriched)
+    lead = boards.running_leader_rows(enriched, chunk_seconds)
     value = F.to_json(F.struct("id", "description", "price"))
     return lead.select(
         F.col("partition").alias("sale_partition"),
@@ -135,19 +136,19 @@ class FlowOutputs:
         """The point-in-time enriched sales, written once and read back by every output."""
         return _write(data.enriched(as_of=True), self.path("enriched"))
 
-    def publish_summary_changelog(self, enriched: DataFrame) -> DataFrame:
+    def publish_summary_changelog(self, enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
         """Write the summary changelog (one record per enriched sale) and read it back."""
-        return _write(summary_changelog(enriched), self.path("summary_changelog"))
+        return _write(summary_changelog(enriched, chunk_seconds), self.path("summary_changelog"))
 
-    def publish_leader_changelog(self, enriched: DataFrame) -> DataFrame:
+    def publish_leader_changelog(self, enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
         """Write the leader changelog (one record per enriched sale) and read it back."""
-        return _write(leader_changelog(enriched), self.path("leader_changelog"))
+        return _write(leader_changelog(enriched, chunk_seconds), self.path("leader_changelog"))
 
     def serve(self, data: SalesData) -> Served:
         """Publish both changelogs from the enriched log and materialise them into tables."""
         enriched = self.enriched_log(data)
-        summary_log = self.publish_summary_changelog(enriched)
-        leader_log = self.publish_leader_changelog(enriched)
+        summary_log = self.publish_summary_changelog(enriched, data.chunk_seconds)
+        leader_log = self.publish_leader_changelog(enriched, data.chunk_seconds)
         summaries = materialize_summary_table(summary_log, self.path("summaries"))
         leaders = materialize_leader_table(leader_log, self.path("leaders"))
         nested = self.write_boards(enriched)

@@ -136,7 +136,8 @@ def latest_name(spark: SparkSession, base: str) -> DataFrame:
 
 
 def running_summary(spark: SparkSession, base: str) -> DataFrame:
-    return summary.running_summary(SalesData(spark, base).enriched(as_of=False))
+    d = SalesData(spark, base)
+    return summary.running_summary(d.enriched(as_of=False), chunk_seconds=d.chunk_seconds)
 
 
 def salesman_summary_as_of(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -176,15 +177,18 @@ def product_leader_desc(spark: SparkSession, base: str) -> DataFrame:
 
 
 def running_leader(spark: SparkSession, base: str) -> DataFrame:
-    return boards.running_leader(SalesData(spark, base).enriched(as_of=False))
+    d = SalesData(spark, base)
+    return boards.running_leader(d.enriched(as_of=False), d.chunk_seconds)
 
 
 def leader_changes(spark: SparkSession, base: str) -> DataFrame:
-    return boards.leader_changes(SalesData(spark, base).enriched(as_of=True))
+    d = SalesData(spark, base)
+    return boards.leader_changes(d.enriched(as_of=True), d.chunk_seconds)
 
 
 def running_board(spark: SparkSession, base: str) -> DataFrame:
-    return boards.running_board(SalesData(spark, base).enriched(as_of=True))
+    d = SalesData(spark, base)
+    return boards.running_board(d.enriched(as_of=True), chunk_seconds=d.chunk_seconds)
 
 
 def product_board_as_of(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -203,26 +207,30 @@ def incremental_board_merge(spark: SparkSession, base: str, split: str = DEFAULT
 # ---- changelogs, served tables and reports -------------------------------------------------
 
 def sink_summary_changelog(spark: SparkSession, base: str) -> DataFrame:
-    log = summary_changelog(SalesData(spark, base).enriched(as_of=True))
+    d = SalesData(spark, base)
+    log = summary_changelog(d.enriched(as_of=True), d.chunk_seconds)
     return log.select("sale_partition", "sale_offset", "key", "value")
 
 
 def sink_leader_changelog(spark: SparkSession, base: str) -> DataFrame:
-    log = leader_changelog(SalesData(spark, base).enriched(as_of=True))
+    d = SalesData(spark, base)
+    log = leader_changelog(d.enriched(as_of=True), d.chunk_seconds)
     return log.select("sale_partition", "sale_offset", "key", "value")
 
 
 def materialize_leaders(spark: SparkSession, base: str) -> DataFrame:
     """The leader table rebuilt from the published leader changelog, kept on disk."""
     out = FlowOutputs.fresh(spark, "leaders")
-    log = out.publish_leader_changelog(out.enriched_log(SalesData(spark, base)))
+    d = SalesData(spark, base)
+    log = out.publish_leader_changelog(out.enriched_log(d), d.chunk_seconds)
     return materialize_leader_table(log, out.path("leaders"))
 
 
 def materialize_summaries(spark: SparkSession, base: str) -> DataFrame:
     """The summary table rebuilt from the published summary changelog, kept on disk."""
     out = FlowOutputs.fresh(spark, "summaries")
-    log = out.publish_summary_changelog(out.enriched_log(SalesData(spark, base)))
+    d = SalesData(spark, base)
+    log = out.publish_summary_changelog(out.enriched_log(d), d.chunk_seconds)
     return materialize_summary_table(log, out.path("summaries"))
 
 

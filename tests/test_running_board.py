@@ -47,3 +47,31 @@ def test_chunked_running_board_on_a_falling_price(spark, scratch):
     assert got[3] == [D("7.00"), D("8.00"), D("9.00")]
     assert got[4] == [D("7.00"), D("8.00"), D("9.00")]
     assert got[8] == [D("1.00"), D("5.00"), D("6.00")]
+
+
+def test_small_chunks_equal_reference_sql(spark):
+    from compare import data_dir, diff, duckdb_rows, spark_rows
+    from ledgerline.operators import summary
+    from ledgerline.plans.reference_sql import LEADER_CHANGES, RUNNING_LEADER, RUNNING_SUMMARY
+
+    base = data_dir("sf0.001")
+    data = SalesData(spark, base)
+    latest, as_of = data.enriched(as_of=False), data.enriched(as_of=True)
+    for got, sql in [
+        (summary.running_summary(latest, chunk_seconds=1800), RUNNING_SUMMARY),
+        (boards.running_leader(latest, chunk_seconds=1800), RUNNING_LEADER),
+        (boards.leader_changes(as_of, chunk_seconds=1800), LEADER_CHANGES),
+    ]:
+        a, b = spark_rows(got), duckdb_rows(sql, base)
+        assert a == b, diff(a, b)
+
+
+def test_chunk_width_bounds_rows():
+    import datetime as dt
+
+    from ledgerline.operators.running import chunk_width
+
+    t0 = dt.datetime(2026, 3, 1)
+    assert chunk_width(1000, t0, t0 + dt.timedelta(days=120)) == 120 * 86400 + 1
+    width = chunk_width(10**12, t0, t0 + dt.timedelta(days=120), rows_per_chunk=2_000_000)
+    assert 10**12 * width / (120 * 86400) <= 2_100_000
