@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json_fields import id_text
 from ..operators import boards, changelog, enrich, ingest, quality, reports, summary
 from ..operators.decode import SALE_FIELDS
 from ..sources import topics
