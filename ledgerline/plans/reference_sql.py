@@ -391,6 +391,17 @@ SELECT path, line_no, regexp_extract(path, '^console/([^/]+)/', 1) AS topic,
 FROM kept
 """
 
+HISTORY_LEADERS = _BASE + """
+SELECT CAST(product_id AS VARCHAR) AS id,
+       arg_min_null(product_name, (price, ts, "partition", "offset")) AS description,
+       min(price) AS price
+FROM as_of GROUP BY product_id
+"""
+
+# The values the per-sale changelogs carry, as columns (the changelogs hold them as JSON).
+HISTORY_RUNNING_SUMMARY = RUNNING_SUMMARY.replace("FROM enriched", "FROM as_of")
+HISTORY_RUNNING_LEADER = RUNNING_LEADER.replace("FROM enriched", "FROM as_of")
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "scan_sales": SCAN_SALES,
@@ -430,6 +441,7 @@ BY_QUERY = {
 
     "report_summaries": SUMMARY_AS_OF_HISTORY,
     "materialize_summaries": SUMMARY_AS_OF_HISTORY,
+    "materialize_leaders": HISTORY_LEADERS,
     "report_boards": HISTORY_BOARD,
     "backfill_from_history": HISTORY_BOARD,
     "report_leaders": LEADER_REPORT,
