@@ -40,10 +40,14 @@ class SalesData:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = prepare_session(spark)
         self.base = base
+        self._topics: dict[str, DataFrame] = {}
 
     # ---- raw records -------------------------------------------------------
     def topic(self, name: str) -> DataFrame:
-        return topics.read_topic(self.spark, self.base, name)
+        """A topic table, read once per instance (listing files and footers is not free)."""
+        if name not in self._topics:
+            self._topics[name] = topics.read_topic(self.spark, self.base, name)
+        return self._topics[name]
 
     def spread_topic(self, name: str) -> DataFrame:
         """A topic ready for decoding on every core.
