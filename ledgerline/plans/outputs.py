@@ -132,9 +132,14 @@ class FlowOutputs:
         nested = boards.board_arrays(boards.product_board(enriched))
         return _write(nested, self.path("boards"))
 
-    def enriched_log(self, data: SalesData) -> DataFrame:
-        """The point-in-time enriched sales, written once and read back by every output."""
-        return _write(data.enriched(as_of=True), self.path("enriched"))
+    def enriched_log(self, data: SalesData, as_of: bool = True) -> DataFrame:
+        """The enriched sales, written once and read back by every output.
+
+        Running aggregates read their input twice (rows and chunk totals); a
+        written table makes that two scans instead of two rounds of decoding,
+        de-duplication and joins, and cuts the lineage.
+        """
+        return _write(data.enriched(as_of=as_of), self.path("enriched" if as_of else "enriched_latest"))
 
     def publish_summary_changelog(self, enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
         """Write the summary changelog (one record per enriched sale) and read it back."""

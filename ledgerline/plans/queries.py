@@ -136,7 +136,8 @@ def latest_name(spark: SparkSession, base: str) -> DataFrame:
 
 def running_summary(spark: SparkSession, base: str) -> DataFrame:
     d = SalesData(spark, base)
-    return summary.running_summary(d.enriched(as_of=False), chunk_seconds=d.chunk_seconds)
+    enriched = FlowOutputs.fresh(spark, "running-summary").enriched_log(d, as_of=False)
+    return summary.running_summary(enriched, chunk_seconds=d.chunk_seconds)
 
 
 def salesman_summary_as_of(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -177,17 +178,19 @@ def product_leader_desc(spark: SparkSession, base: str) -> DataFrame:
 
 def running_leader(spark: SparkSession, base: str) -> DataFrame:
     d = SalesData(spark, base)
-    return boards.running_leader(d.enriched(as_of=False), d.chunk_seconds)
+    enriched = FlowOutputs.fresh(spark, "running-leader").enriched_log(d, as_of=False)
+    return boards.running_leader(enriched, d.chunk_seconds)
 
 
 def leader_changes(spark: SparkSession, base: str) -> DataFrame:
     d = SalesData(spark, base)
-    return boards.leader_changes(d.enriched(as_of=True), d.chunk_seconds)
+    return boards.leader_changes(FlowOutputs.fresh(spark, "leader-changes").enriched_log(d), d.chunk_seconds)
 
 
 def running_board(spark: SparkSession, base: str) -> DataFrame:
     d = SalesData(spark, base)
-    return boards.running_board(d.enriched(as_of=True), chunk_seconds=d.chunk_seconds)
+    enriched = FlowOutputs.fresh(spark, "running-board").enriched_log(d)
+    return boards.running_board(enriched, chunk_seconds=d.chunk_seconds)
 
 
 def product_board_as_of(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -207,13 +210,13 @@ def incremental_board_merge(spark: SparkSession, base: str, split: str = DEFAULT
 
 def sink_summary_changelog(spark: SparkSession, base: str) -> DataFrame:
     d = SalesData(spark, base)
-    log = summary_changelog(d.enriched(as_of=True), d.chunk_seconds)
+    log = summary_changelog(FlowOutputs.fresh(spark, "summary-changelog").enriched_log(d), d.chunk_seconds)
     return log.select("sale_partition", "sale_offset", "key", "value")
 
 
 def sink_leader_changelog(spark: SparkSession, base: str) -> DataFrame:
     d = SalesData(spark, base)
-    log = leader_changelog(d.enriched(as_of=True), d.chunk_seconds)
+    log = leader_changelog(FlowOutputs.fresh(spark, "leader-changelog").enriched_log(d), d.chunk_seconds)
     return log.select("sale_partition", "sale_offset", "key", "value")
 
 
