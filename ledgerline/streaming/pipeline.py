@@ -202,6 +202,7 @@ class SalesStreamJob:
     max_files_per_trigger: int | None = None
     source: DataFrame | None = None
     queries: list[StreamingQuery] = field(default_factory=list)
+    _dims_cache: tuple | None = field(default=None, repr=False)
 
     @staticmethod
     def fresh(spark: SparkSession, topics_dir: str, **kw) -> "SalesStreamJob":
@@ -246,14 +247,35 @@ class SalesStreamJob:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(join_path(folder, f"batch_id={max(earlier)}"))
 
-    def _publish_batch(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
+    def _timelines(self, spark: SparkSession) -> tuple[LookupSide, LookupSide]:
+        """Version time lines of both dimension topics, rebuilt only when their files change.
+
+        Between micro-batches the decoded time lines are kept while the
+        dimension topics hold the same files; a new file rebuilds them, so every
+        version is seen by the sales that follow it. They are cached from the
+        second batch that uses them on, so a one-batch run pays nothing for it.
+        """
         dims = SalesData(spark, self.topics_dir)
-        sales = fresh.where(F.col("reason_code") == 0).select(*enrich.SALE_COLUMNS)
-        enriched = enrich.enrich_as_of(
-            sales,
+        signature = tuple(sorted(dims.topic(topics.SALESMEN).inputFiles())) + tuple(
+            sorted(dims.topic(topics.PRODUCTS).inputFiles())
+        )
+        cached = self._dims_cache
+        if cached is not None and cached[0] == signature:
+            for side in cached[1]:
+                side.df.persist()
+            return cached[1]
+        self._release_dimensions()
+        sides = (
             LookupSide(changelog.version_timeline(dims.decoded_salesmen), 2 * dims.salesman_rows_bound),
             LookupSide(changelog.version_timeline(dims.decoded_products), 2 * dims.product_rows_bound),
-        ).select(*enrich.ENRICHED_COLUMNS)
+        )
+        self._dims_cache = (signature, sides)
+        return sides
+
+    def _publish_batch(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
+        salesmen, products = self._timelines(spark)
+        sales = fresh.where(F.col("reason_code") == 0).select(*enrich.SALE_COLUMNS)
+        enriched = enrich.enrich_as_of(sales, salesmen, products).select(*enrich.ENRICHED_COLUMNS)
         rejected = fresh.where(F.col("reason_code") != 0).select(
             "topic", "partition", "offset", decode.reason_text(F.col("reason_code")).alias("reason"), "value"
         )
@@ -327,6 +349,7 @@ class SalesStreamJob:
         """Process everything available now: enrich first, then the chosen aggregates over the log."""
         prepare_session(self.spark)
         self.start_enrich().awaitTermination()
+        self._release_dimensions()
         started = ([self.start_summary()] if summary else []) + ([self.start_board()] if board else [])
         for q in started:
             q.awaitTermination()
@@ -344,6 +367,13 @@ class SalesStreamJob:
         for q in self.queries:
             q.stop()
         self.queries.clear()
+        self._release_dimensions()
+
+    def _release_dimensions(self) -> None:
+        if self._dims_cache is not None:
+            for side in self._dims_cache[1]:
+                side.df.unpersist()
+            self._dims_cache = None
 
     # ---- served tables -----------------------------------------------------
     def enriched_log(self) -> DataFrame:
