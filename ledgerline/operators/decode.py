@@ -2,8 +2,7 @@
 
 A record that cannot be used is never dropped silently: every decoder returns a
 ``reason`` column, null for usable records, so callers can split good rows from
-a quarantine without stopping (the payload codecs of the sales service used to
-log and skip them).
+a quarantine without stopping, and lost records can be traced.
 """
 
 from __future__ import annotations

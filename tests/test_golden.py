@@ -1,4 +1,4 @@
-"""The service's sample data end to end: summaries, boards in both directions, leaders and lookups."""
+"""A small sample data set end to end: summaries, boards in both directions, leaders and lookups."""
 
 from decimal import Decimal as D
 

@@ -62,7 +62,7 @@ class Topics:
 
 
 def golden(folder: str) -> str:
-    """The service's own sample data: five salesmen, four product keys (three share id 1), ten sales."""
+    """A small sample data set: five salesmen, four product keys (three share id 1), ten sales."""
     t = Topics()
     for i, name in enumerate(["Charles", "Sarah", "Peter", "Leonard", "Louise"], start=1):
         t.salesman(0, str(i), i, name)
