@@ -102,10 +102,14 @@ def edit_resistance(spark: SparkSession, folder: str) -> DataFrame:
     docs = with_next(docs, "doc_id", {"text": "next_text"}).select("doc_id", "text", edited.alias("edited"))
     marked = phrase_fingerprints.add_fingerprint(docs.select("*", length.cast("bigint").alias("n_chars")))
     marked = phrase_fingerprints.add_fingerprint(marked.drop("text"), "edited", "edited_fingerprint")
-    marked = keep(marked.select("doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
-                                "fingerprint", "edited_fingerprint"), "phrase-fingerprints")
+    marked = marked.withColumn("edited_sha256", F.sha2(F.encode("edited", "UTF-8"), 256))
+    digests = ["edited_sha256", "fingerprint", "edited_fingerprint"]
+    # Hexadecimal digits take twice the room, so digests are kept and moved as bytes.
+    marked = keep(marked.select("doc_id", "n_chars", *[F.unhex(c).alias(c) for c in digests]), "phrase-fingerprints")
+    marked = with_next(marked, "doc_id", {"fingerprint": "next_fingerprint"})
+    marked = marked.withColumns({c: F.lower(F.hex(c)) for c in [*digests, "next_fingerprint"]})
     likeness = phrase_fingerprints.likeness
-    return with_next(marked, "doc_id", {"fingerprint": "next_fingerprint"}).select(
+    return marked.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))

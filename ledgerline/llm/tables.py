@@ -20,7 +20,7 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     executor costs only the tasks it was running.
     """
     path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
