@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_next(df: DataFrame, order: str, columns: dict[str, str], ranges: int | None = None) -> DataFrame:
+def with_next(df: DataFrame, order: str, columns: dict[str, str], ranges: int | None = None,
+              keys: DataFrame | None = None) -> DataFrame:
     """Add columns of the next row by the integer column ``order``; after the last comes the first.
 
     ``columns`` leads from a column's name to that of its copy from the next row.
@@ -16,14 +17,15 @@ def with_next(df: DataFrame, order: str, columns: dict[str, str], ranges: int |
     first row of every range also goes to the end of the range before it: wide
     rows move once. The bounds of the ranges are quantiles of ``order`` (a pass
     over that column alone), as many as ``ranges``, by default four to a shuffle
-    partition. A null order comes first. With one row, its next is itself; an
+    partition; ``keys`` may name a table that gives that column more cheaply than
+    ``df``. A null order comes first. With one row, its next is itself; an
     empty table stays empty.
     """
     spark = df.sparkSession
     ranges = ranges or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.coalesce(F.col(order).cast("bigint"), F.lit(-(2**63)))
     share = [i / ranges for i in range(ranges)]
-    found = df.select(key.alias("k")).agg(
+    found = (keys or df).select(key.alias("k")).agg(
         F.percentile_approx("k", share, max(10_000, 10 * ranges)).alias("cuts"), F.min("k").alias("least")).head()
     # Every bound is a value of the column, so no range is empty and each begins with its bound.
     bounds = sorted({found["least"], *(found["cuts"] or [])} - {None})

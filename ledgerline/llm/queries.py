@@ -24,6 +24,7 @@ from . import (
     toxicity,
 )
 from .neighbours import with_next
+from .packed_text import pack, unpack
 from .tables import fold, keep, read
 
 TOXIC_SCORE = 0.7
@@ -99,7 +100,8 @@ def edit_resistance(spark: SparkSession, folder: str) -> DataFrame:
     length = F.length("text")
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next_text", F.lit(1), half))
-    docs = with_next(docs, "doc_id", {"text": "next_text"}).select("doc_id", "text", edited.alias("edited"))
+    docs = unpack(with_next(pack(docs, "text"), "doc_id", {"text": "next_text"}, keys=docs), "text", "next_text")
+    docs = docs.select("doc_id", "text", edited.alias("edited"))
     marked = phrase_fingerprints.add_fingerprint(docs.select("*", length.cast("bigint").alias("n_chars")))
     marked = phrase_fingerprints.add_fingerprint(marked.drop("text"), "edited", "edited_fingerprint")
     marked = marked.withColumn("edited_sha256", F.sha2(F.encode("edited", "UTF-8"), 256))
