@@ -15,6 +15,9 @@ from pyspark.sql.types import BinaryType, DataType, StringType, StructField, Str
 
 from ..functions.shipping import ship_with_tasks
 
+#: Rows handled at a time: unpacked texts take several times the room of packed ones.
+ROWS = 500
+
 
 def _each(df: DataFrame, columns: list[str], kind: DataType, to: pa.DataType,
           prepare: Callable[[], Callable]) -> DataFrame:
@@ -24,7 +27,7 @@ def _each(df: DataFrame, columns: list[str], kind: DataType, to: pa.DataType,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         change = prepare()
-        for batch in batches:
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
             values = list(batch.columns)
             for i in places:
                 values[i] = pa.array([None if v is None else change(v) for v in values[i].to_pylist()], to)

@@ -100,10 +100,11 @@ def edit_resistance(spark: SparkSession, folder: str) -> DataFrame:
     length = F.length("text")
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next_text", F.lit(1), half))
-    docs = unpack(with_next(pack(docs, "text"), "doc_id", {"text": "next_text"}, keys=docs), "text", "next_text")
-    docs = docs.select("doc_id", "text", edited.alias("edited"))
-    marked = phrase_fingerprints.add_fingerprint(docs.select("*", length.cast("bigint").alias("n_chars")))
-    marked = phrase_fingerprints.add_fingerprint(marked.drop("text"), "edited", "edited_fingerprint")
+    marked = phrase_fingerprints.add_fingerprint(docs).withColumn("fingerprint", F.unhex("fingerprint"))
+    marked = unpack(with_next(pack(marked, "text"), "doc_id", {"text": "next_text"}, keys=docs), "text", "next_text")
+    marked = marked.select("doc_id", length.cast("bigint").alias("n_chars"), F.hex("fingerprint").alias("fingerprint"),
+                           edited.alias("edited"))
+    marked = phrase_fingerprints.add_fingerprint(marked, "edited", "edited_fingerprint")
     marked = marked.withColumn("edited_sha256", F.sha2(F.encode("edited", "UTF-8"), 256))
     digests = ["edited_sha256", "fingerprint", "edited_fingerprint"]
     # Hexadecimal digits take twice the room, so digests are kept and moved as bytes.
