@@ -12,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The widest scale a written price is allowed to set for its group's average.
-MAX_SCALE = 6
-
 
 def _ceil_units(units: Column, divisor: Column) -> Column:
     """ceil(units / divisor) for an integral decimal ``units`` and a positive integral ``divisor``."""
@@ -34,20 +31,21 @@ def ceil_average(total: Column, count: Column, scale: int = 2) -> Column:
 
 
 def ceil_average_at(total: Column, count: Column, scale: Column) -> Column:
-    """total / count rounded toward +infinity to a per-row ``scale`` (0 to MAX_SCALE decimals).
+    """total / count rounded toward +infinity to a per-row ``scale`` of any size, stored as decimal(18,2).
 
-    ``total`` holds whole cents. Returned as decimal(18,2): a result at scale 0 or 1
-    is exact there, and the rare scale above 2 is rounded half-up to cents on storage.
+    ``total`` holds whole cents. A result at scale 0 to 2 is exact there. Above 2 it
+    is rounded half-up to cents on storage, so only one question is left: whether
+    the part of a cent, rounded up at that scale, reaches a half. From 18 more
+    digits on, rounding up can no longer make the difference.
     """
     cents = (total * F.lit(100)).cast("decimal(38,0)")
-    n = count.cast("decimal(20,0)")
-    s = F.least(F.greatest(scale, F.lit(0)), F.lit(MAX_SCALE))
+    n = count.cast("decimal(18,0)")
     result = None
-    for k in range(MAX_SCALE + 1):
-        if k <= 2:
-            q = _ceil_units(cents, n * F.lit(10 ** (2 - k)))
-        else:
-            q = _ceil_units((cents * F.lit(10 ** (k - 2))).cast("decimal(38,0)"), n)
-        value = (q / F.lit(10**k)).cast("decimal(38,6)")
-        result = F.when(s == k, value) if result is None else result.when(s == k, value)
-    return result.cast("decimal(18,2)")
+    for k in range(3):
+        value = (_ceil_units(cents, n.cast("decimal(20,0)") * F.lit(10 ** (2 - k))) / F.lit(10**k)).cast("decimal(38,6)")
+        result = F.when(scale <= k, value) if result is None else result.when(scale <= k, value)
+    rest = F.pmod(cents, n).cast("decimal(18,0)")
+    whole = ((cents - rest) / n).cast("decimal(38,0)")
+    half = F.rpad(F.lit("5"), F.least(scale - 2, F.lit(18)), "0").cast("decimal(19,0)")  # half of 10^(scale - 2)
+    reaches = F.when(cents < 0, rest * 2 > n).otherwise(rest * half * 2 > n * (half - 1))
+    return result.otherwise(((whole + reaches.cast("int")) / 100).cast("decimal(38,6)")).cast("decimal(18,2)")

@@ -19,32 +19,33 @@ LONG_MAX = 2**63 - 1
 # A price must stay below this magnitude.
 PRICE_LIMIT = 10**16
 
-# White space allowed around a JSON document.
-_JSON_SPACE = " \t\r\n"
+# Only standard JSON: no single quotes, no NaN or Infinity.
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_fields(value: Column, fields: list[str]) -> Column:
-    """Parse ``value`` as JSON and pull out ``fields`` as VARIANT, with a ``_corrupt`` marker.
+    """Parse ``value`` as JSON and pull out ``fields`` as VARIANT.
 
     Field names match case-sensitively, unknown fields are skipped, and a
     missing field gives a null variant while a JSON ``null`` gives a variant
-    holding null. Use ``one_object`` on the result, kept in its own column so
-    the parse runs once per row.
+    holding null. The parser stops after the first value, so the text is read as
+    the first of two fields: the second is only found if nothing else stands
+    between them. Use ``one_object`` on the result, kept in its own column so the
+    parse runs once per row.
     """
-    schema = ", ".join([f"`{f}` variant" for f in fields] + ["`_corrupt` string"])
-    return F.from_json(value, schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    inner = ", ".join(f"`{f}`: variant" for f in fields or ["_"])
+    wrapped = F.concat(F.lit('{"object":'), value, F.lit(',"end":1}'))
+    return F.from_json(wrapped, f"object struct<{inner}>, end int", _STRICT)
 
 
-def one_object(parsed: Column, value: Column) -> Column:
-    """``parsed`` when ``value`` is one JSON object, else null (null, empty, truncated, array, scalar)."""
-    # The parser stops after the first object; text after it makes the record not one object.
-    ends_object = F.rtrim(value, F.lit(_JSON_SPACE)).endswith("}")
-    ok = parsed.isNotNull() & parsed["_corrupt"].isNull() & ends_object
-    return F.when(ok, parsed)
+def one_object(parsed: Column) -> Column:
+    """The fields when the text was one JSON object, else null (null, empty, truncated, array, scalar, more text)."""
+    return F.when(F.coalesce(parsed["end"] == 1, F.lit(False)), parsed["object"])
 
 
 def parse_object(value: Column, fields: list[str]) -> Column:
     """``parse_fields`` and ``one_object`` in one expression, for columns read once."""
-    return one_object(parse_fields(value, fields), value)
+    return one_object(parse_fields(value, fields))
 
 
 def json_text(v: Column) -> Column:
@@ -60,9 +61,11 @@ def is_present(v: Column) -> Column:
 def decimal_value(v: Column) -> Column:
     """Exact value of a JSON number or numeric text; null for anything else.
 
-    Booleans would cast to 1 or 0, so they are ruled out by their JSON text.
+    Booleans would cast to 1 or 0, so they are ruled out by their JSON text, as are
+    numbers with digits beyond the 18 decimals kept here, which a cast would round.
     """
-    return F.when(~json_text(v).isin("true", "false"), F.try_variant_get(v, "$", "decimal(38,18)"))
+    other = json_text(v).rlike(r"^(true|false)$|\.\d{18}\d*[1-9]")
+    return F.when(~other, F.try_variant_get(v, "$", "decimal(38,18)"))
 
 
 def whole_number_of(d: Column) -> Column:
@@ -105,13 +108,18 @@ def text_value(v: Column) -> Column:
 
 
 def written_scale(raw: Column, field: str) -> Column:
-    """Number of decimals as written for ``field`` in the raw JSON text, quoted or not.
+    """Number of decimals as written for the top-level ``field`` in the raw JSON text, quoted or not.
 
     ``1000`` has 0, ``9000.0`` has 1, ``12.50`` has 2. Parsers normalise decimals,
-    so the raw text is the only place the written scale survives.
+    so the raw text is the only place the written scale survives. Nested objects,
+    up to four deep, are taken out first.
     """
-    pattern = r'"' + field + r'"\s*:\s*"?\s*-?[0-9]*(?:\.([0-9]*))?'
-    return F.length(F.regexp_extract(raw, pattern, 1))
+    pattern = r'(?<!\\)"' + field + r'"\s*:\s*"?\s*-?[0-9]*(?:\.([0-9]*))?'
+    inner = F.substring(raw, F.instr(raw, "{") + 1, F.length(raw))
+    flat = inner
+    for _ in range(4):
+        flat = F.regexp_replace(flat, r"\{[^{}]*\}", "0")
+    return F.length(F.regexp_extract(F.when(F.instr(inner, "{") > 0, flat).otherwise(inner), pattern, 1))
 
 
 def id_text(c: Column) -> Column:
@@ -119,9 +127,18 @@ def id_text(c: Column) -> Column:
     return c.cast("bigint").cast("string")
 
 
-def snake_case_name(name: str) -> str:
-    """camelCase to snake_case: each upper-case ASCII letter becomes '_' plus its lower case."""
-    return "".join("_" + ch.lower() if "A" <= ch <= "Z" else ch for ch in name)
+def snake_case_keys(value: Column) -> Column:
+    """JSON text with every field name, at any depth, in snake_case; everything else stays as written.
+
+    In valid JSON a string before a colon is a field name. Each of its upper-case
+    ASCII letters becomes '_' and the lower-case letter.
+    """
+    string = r'"(?:[^"\\]|\\.)*+"(?:\s*+:)?'
+    capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    renamed = F.transform(F.regexp_extract_all(value, F.lit(string), F.lit(0)), lambda s: F.when(
+        s.endswith(":"), F.translate(F.regexp_replace(s, "([A-Z])", "_$1"), capitals, small)).otherwise(s))
+    between = F.split(value, string, -1)
+    return F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(renamed, i), F.lit("")))), "")
 
 
 ship_with_tasks(__name__)

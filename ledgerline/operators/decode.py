@@ -83,7 +83,7 @@ def sale_fields(records: DataFrame) -> DataFrame:
     # Staged projections: the parse and each field's exact value are computed once
     # per row and referenced by name, instead of being re-evaluated in every check.
     df = records.withColumn("_parsed", parse_fields(F.col("value"), SALE_FIELDS))
-    df = df.withColumn("_obj", one_object(F.col("_parsed"), F.col("value")))
+    df = df.withColumn("_obj", one_object(F.col("_parsed")))
     df = df.select(
         *records.columns,
         F.col("_obj").isNull().alias("_bad_json"),
@@ -126,7 +126,7 @@ def dimension_fields(records: DataFrame) -> DataFrame:
     key is a delete and is not rejected.
     """
     df = records.withColumn("_parsed", parse_fields(F.col("value"), DIMENSION_FIELDS))
-    df = df.withColumn("_obj", one_object(F.col("_parsed"), F.col("value")))
+    df = df.withColumn("_obj", one_object(F.col("_parsed")))
     df = df.select(
         *records.columns,
         F.col("_obj").isNull().alias("_bad_json"),

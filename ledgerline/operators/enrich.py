@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from ..functions.json_fields import id_text
 from .changelog import in_force
 from .decode import DELETE, UPSERT
-from .joins import LookupSide, lookup_join
 
 SALE_COLUMNS = ["partition", "offset", "timestamp", "salesman_id", "product_id", "price"]
 ENRICHED_COLUMNS = [
@@ -41,16 +40,15 @@ def rekey_sales(sales: DataFrame) -> DataFrame:
                         "salesman_id", "product_id", "price")
 
 
-def _prefixed(side: LookupSide, prefix: str, cols: list[str]) -> LookupSide:
-    df = side.df.select(*[F.col(c).alias(prefix + c) for c in cols])
-    return LookupSide(df, side.max_rows)
+def _prefixed(side: DataFrame, prefix: str, cols: list[str]) -> DataFrame:
+    return side.select(*[F.col(c).alias(prefix + c) for c in cols])
 
 
-def join_salesman(sales: DataFrame, salesmen: LookupSide) -> DataFrame:
+def join_salesman(sales: DataFrame, salesmen: DataFrame) -> DataFrame:
     """Pair each sale with the live salesman whose key is the sale's salesman id text, nested."""
     keyed = rekey_sales(sales)
     s = _prefixed(salesmen, "s_", ["key", "id", "name"])
-    joined = lookup_join(keyed, s, F.col("key") == F.col("s_key"))
+    joined = keyed.join(s, F.col("key") == F.col("s_key"))
     return joined.select(
         "partition",
         "offset",
@@ -71,24 +69,21 @@ def _flatten(joined: DataFrame, extra: list[str]) -> DataFrame:
     )
 
 
-def enrich_latest(sales: DataFrame, salesmen: LookupSide, products: LookupSide) -> DataFrame:
+def enrich_latest(sales: DataFrame, salesmen: DataFrame, products: DataFrame) -> DataFrame:
     """Each sale with the live salesman and product found by record key (latest snapshot)."""
     extra = [c for c in sales.columns if c not in SALE_COLUMNS]
     s = _prefixed(salesmen, "s_", ["key", "id", "name"])
     p = _prefixed(products, "p_", ["key", "id", "name"])
-    joined = lookup_join(sales, s, id_text(F.col("salesman_id")) == F.col("s_key"))
-    joined = lookup_join(joined, p, id_text(F.col("product_id")) == F.col("p_key"))
+    joined = sales.join(s, id_text(F.col("salesman_id")) == F.col("s_key"))
+    joined = joined.join(p, id_text(F.col("product_id")) == F.col("p_key"))
     return _flatten(joined, extra)
 
 
-def _upserts(timeline: LookupSide, prefix: str) -> LookupSide:
-    df = timeline.df.where(F.col("kind") == UPSERT).select(
-        *[F.col(c).alias(prefix + c) for c in ["key", "id", "name", "valid_from", "valid_to"]]
-    )
-    return LookupSide(df, timeline.max_rows)
+def _upserts(timeline: DataFrame, prefix: str) -> DataFrame:
+    return _prefixed(timeline.where(F.col("kind") == UPSERT), prefix, ["key", "id", "name", "valid_from", "valid_to"])
 
 
-def enrich_as_of(sales: DataFrame, salesman_timeline: LookupSide, product_timeline: LookupSide,
+def enrich_as_of(sales: DataFrame, salesman_timeline: DataFrame, product_timeline: DataFrame,
                  after_salesman=None) -> DataFrame:
     """Each sale with the salesman and product versions in force at the sale's timestamp.
 
@@ -101,28 +96,25 @@ def enrich_as_of(sales: DataFrame, salesman_timeline: LookupSide, product_timeli
     s = _upserts(salesman_timeline, "s_")
     p = _upserts(product_timeline, "p_")
     ts = F.col("timestamp")
-    joined = lookup_join(
-        sales, s,
+    joined = sales.join(
+        s,
         (id_text(F.col("salesman_id")) == F.col("s_key")) & in_force(ts, F.col("s_valid_from"), F.col("s_valid_to")),
     )
     if after_salesman is not None:
         joined = after_salesman(joined)
-    joined = lookup_join(
-        joined, p,
+    joined = joined.join(
+        p,
         (id_text(F.col("product_id")) == F.col("p_key")) & in_force(ts, F.col("p_valid_from"), F.col("p_valid_to")),
     )
     return _flatten(joined, extra)
 
 
-def _span_lookup(sales: DataFrame, timeline: LookupSide, prefix: str, id_col: str) -> DataFrame:
-    side = LookupSide(
-        timeline.df.select(*[F.col(c).alias(prefix + c) for c in ["key", "kind", "valid_from", "valid_to", "has_upsert"]]),
-        timeline.max_rows,
-    )
+def _span_lookup(sales: DataFrame, timeline: DataFrame, prefix: str, id_col: str) -> DataFrame:
+    side = _prefixed(timeline, prefix, ["key", "kind", "valid_from", "valid_to", "has_upsert"])
     cond = (id_text(F.col(id_col)) == F.col(prefix + "key")) & in_force(
         F.col("timestamp"), F.col(prefix + "valid_from"), F.col(prefix + "valid_to")
     )
-    return lookup_join(sales, side, cond, "left")
+    return sales.join(side, cond, "left")
 
 
 def _reason(prefix: str, what: str):
@@ -134,7 +126,7 @@ def _reason(prefix: str, what: str):
     )
 
 
-def unmatched_sales(sales: DataFrame, salesman_timeline: LookupSide, product_timeline: LookupSide) -> DataFrame:
+def unmatched_sales(sales: DataFrame, salesman_timeline: DataFrame, product_timeline: DataFrame) -> DataFrame:
     """Sales that point-in-time enrichment drops, with the first reason found (salesman, then product)."""
     looked = _span_lookup(sales, salesman_timeline, "s_", "salesman_id")
     looked = _span_lookup(looked, product_timeline, "p_", "product_id")

@@ -6,23 +6,16 @@ topics' own decoding rules: sale contents are not validated on the way in.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ..functions.json_fields import (
     decimal_value,
     is_present,
     parse_object,
-    snake_case_name,
+    snake_case_keys,
     whole_number,
 )
-from ..functions.shipping import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 # Publishing-API paths and the topic each one feeds.
 SALE_PATH = "/sales/sale"
@@ -39,7 +32,8 @@ def keyed_lines(lines: DataFrame) -> DataFrame:
     bar splits at the first bar into key and value, untrimmed. Other lines are
     kept with ok false. ``topic`` is the folder after 'console/' in the path.
     """
-    text = F.regexp_replace(F.col("line"), r"\r$", "")
+    line = F.col("line")
+    text = F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
     df = lines.select("path", "line_no", text.alias("_t"))
     df = df.where(~F.col("_t").rlike(r"^\s*$") & ~F.col("_t").rlike(r"^\s*#"))
     bare = F.col("_t").rlike(r"^\s*\{")
@@ -71,10 +65,10 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 def published_sales(requests: DataFrame) -> DataFrame:
     """Sale requests as unkeyed sale records; fields by exact camelCase name, nothing validated."""
-    reqs = distinct_requests(requests).where(F.col("path") == SALE_PATH)
+    reqs = distinct_requests(requests.where(F.col("path") == SALE_PATH))
     obj = parse_object(F.col("body"), ["salesmanId", "productId", "price"])
     df = reqs.select("request_id", "received_at", obj.alias("_o")).where(F.col("_o").isNotNull())
-    price = decimal_value(F.col("_o")["price"]).cast("decimal(18,2)")
+    price = decimal_value(F.col("_o")["price"]).try_cast("decimal(18,2)")  # null if too large to hold
     out = df.select(
         "request_id",
         "received_at",
@@ -95,7 +89,7 @@ def published_sales(requests: DataFrame) -> DataFrame:
 
 def published_dimensions(requests: DataFrame) -> DataFrame:
     """Product and salesman requests as records keyed by their id; bodies without an id are not published."""
-    reqs = distinct_requests(requests).where(F.col("path").isin(PRODUCT_PATH, SALESMAN_PATH))
+    reqs = distinct_requests(requests.where(F.col("path").isin(PRODUCT_PATH, SALESMAN_PATH)))
     obj = parse_object(F.col("body"), ["id", "name"])
     df = reqs.select("request_id", "received_at", "path", obj.alias("_o")).where(F.col("_o").isNotNull())
     ident = whole_number(F.col("_o")["id"])
@@ -121,29 +115,9 @@ def published_records(requests: DataFrame) -> DataFrame:
     return sales.unionByName(dims)
 
 
-def _rename_keys(node):
-    if isinstance(node, dict):
-        return {snake_case_name(k): _rename_keys(v) for k, v in node.items()}
-    if isinstance(node, list):
-        return [_rename_keys(v) for v in node]
-    return node
-
-
-@F.pandas_udf(StringType())
-def _snake_case_json(bodies: pd.Series) -> pd.Series:
-    """Rename object field names at every depth; a small per-row helper over Arrow batches."""
-
-    def one(text):
-        if text is None:
-            return None
-        return json.dumps(_rename_keys(json.loads(text)), ensure_ascii=False)
-
-    return bodies.map(one)
-
-
 def snake_case_bodies(requests: DataFrame) -> DataFrame:
     """Request bodies that are one JSON object, with every field name renamed to snake_case."""
     reqs = distinct_requests(requests)
     ok = parse_object(F.col("body"), []).isNotNull()
-    bodies = reqs.where(ok).select("request_id", _snake_case_json(F.col("body")).alias("value"))
+    bodies = reqs.where(ok).select("request_id", snake_case_keys(F.col("body")).alias("value"))
     return bodies.select("request_id", "value", F.sort_array(F.json_object_keys("value")).alias("fields"))

@@ -2,9 +2,8 @@
 
 ``SalesData`` wires the operators together over one folder of topic tables and
 memoises each stage as a lazy DataFrame, so a job that needs several outputs
-builds one plan per stage. Nothing here collects data to the driver; the only
-actions are metadata row counts that bound the size of dimension tables before
-one is broadcast.
+builds one plan per stage. Nothing here collects data to the driver, and Spark
+chooses each join by the sizes it finds.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changelog, decode, enrich, running
-from ..operators.joins import LookupSide
 from ..sources import topics
 
 # Session settings the flow relies on: adaptive execution re-plans joins from
@@ -49,21 +47,6 @@ class SalesData:
             self._topics[name] = topics.read_topic(self.spark, self.base, name)
         return self._topics[name]
 
-    def spread_topic(self, name: str) -> DataFrame:
-        """A topic ready for decoding on every core.
-
-        Large inputs arrive as many files and are decoded where they are read.
-        An input of fewer files than the cluster has cores (one file may hold a
-        single large row group, which Parquet cannot split) is first
-        hash-partitioned by record id, which the de-duplicating aggregate then
-        reuses instead of shuffling again.
-        """
-        df = self.topic(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if len(df.inputFiles()) < cores:
-            df = df.repartition(cores, *topics.RECORD_ID)
-        return df
-
     @cached_property
     def sale_records(self) -> DataFrame:
         """One row per distinct sale record, all topic columns."""
@@ -85,7 +68,7 @@ class SalesData:
     # aggregate then carries only narrow decoded columns through the shuffle.
     @cached_property
     def _raw_decoded_sales(self) -> DataFrame:
-        return decode.sale_fields(self.spread_topic(topics.SALES))
+        return decode.sale_fields(self.topic(topics.SALES))
 
     @cached_property
     def decoded_sales(self) -> DataFrame:
@@ -108,7 +91,7 @@ class SalesData:
 
     def _decoded_dimension(self, name: str) -> DataFrame:
         cols = ["key", "value", "topic", "timestamp", "kind_code", "id", "name", "reason_code"]
-        d = topics.distinct_records(decode.dimension_fields(self.spread_topic(name)), cols)
+        d = topics.distinct_records(decode.dimension_fields(self.topic(name)), cols)
         return d.withColumn("kind", decode.kind_text(F.col("kind_code"))).withColumn(
             "reason", decode.reason_text(F.col("reason_code"))
         )
@@ -122,10 +105,6 @@ class SalesData:
         return self._decoded_dimension(topics.PRODUCTS)
 
     # ---- dimension tables --------------------------------------------------
-    def _bound(self, name: str) -> int:
-        """Records in a dimension topic: an upper bound on keys and versions derived from it."""
-        return self.topic(name).count()
-
     @cached_property
     def salesmen(self) -> DataFrame:
         return changelog.latest_by_key(self.decoded_salesmen)
@@ -142,48 +121,28 @@ class SalesData:
     def product_timeline(self) -> DataFrame:
         return changelog.version_timeline(self.decoded_products)
 
-    @cached_property
-    def salesman_rows_bound(self) -> int:
-        return self._bound(topics.SALESMEN)
-
-    @cached_property
-    def product_rows_bound(self) -> int:
-        return self._bound(topics.PRODUCTS)
-
-    def salesmen_side(self) -> LookupSide:
-        return LookupSide(self.salesmen, self.salesman_rows_bound)
-
-    def products_side(self) -> LookupSide:
-        return LookupSide(self.products, self.product_rows_bound)
-
-    def salesman_timeline_side(self) -> LookupSide:
-        # A timeline holds each record plus one leading span per key: at most twice the records.
-        return LookupSide(self.salesman_timeline, 2 * self.salesman_rows_bound)
-
-    def product_timeline_side(self) -> LookupSide:
-        return LookupSide(self.product_timeline, 2 * self.product_rows_bound)
-
     @cached_property
     def chunk_seconds(self) -> int:
         """Width of the time chunks used by running aggregates, sized from the sales topic.
 
-        One small job reads the record count and the timestamp range of the topic.
+        One small job reads the record count and the span that holds the middle 98 % of
+        the timestamps, so a few stray ones do not widen the chunks.
         """
         row = self.topic(topics.SALES).agg(
-            F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")
+            F.count(F.lit(1)).alias("n"), F.percentile_approx("timestamp", [0.01, 0.99], 1000).alias("span")
         ).first()
-        return running.chunk_width(row["n"], row["lo"], row["hi"])
+        return running.chunk_width(row["n"], *(row["span"] or [None, None]))
 
     # ---- enriched sales ----------------------------------------------------
     @cached_property
     def enriched_latest(self) -> DataFrame:
         """Sales enriched with the latest dimension snapshot (keeps price_scale)."""
-        return enrich.enrich_latest(self.sales, self.salesmen_side(), self.products_side())
+        return enrich.enrich_latest(self.sales, self.salesmen, self.products)
 
     @cached_property
     def enriched_as_of(self) -> DataFrame:
         """Sales enriched with the versions in force at their timestamps."""
-        return enrich.enrich_as_of(self.sales, self.salesman_timeline_side(), self.product_timeline_side())
+        return enrich.enrich_as_of(self.sales, self.salesman_timeline, self.product_timeline)
 
     def enriched(self, as_of: bool) -> DataFrame:
         df = self.enriched_as_of if as_of else self.enriched_latest

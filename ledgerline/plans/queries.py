@@ -93,7 +93,7 @@ def rekey_sales(spark: SparkSession, base: str) -> DataFrame:
 
 def join_salesman(spark: SparkSession, base: str) -> DataFrame:
     d = SalesData(spark, base)
-    return enrich.join_salesman(d.sales, d.salesmen_side())
+    return enrich.join_salesman(d.sales, d.salesmen)
 
 
 def enrich_sales(spark: SparkSession, base: str) -> DataFrame:
@@ -106,7 +106,7 @@ def enrich_as_of(spark: SparkSession, base: str) -> DataFrame:
 
 def unmatched_sales(spark: SparkSession, base: str) -> DataFrame:
     d = SalesData(spark, base)
-    return enrich.unmatched_sales(d.sales, d.salesman_timeline_side(), d.product_timeline_side())
+    return enrich.unmatched_sales(d.sales, d.salesman_timeline, d.product_timeline)
 
 
 def json_encode(spark: SparkSession, base: str) -> DataFrame:
@@ -301,7 +301,7 @@ def stage_counts(spark: SparkSession, base: str) -> DataFrame:
     records = watch(d.decoded_sales, "sale_records")
     sales = watch(enrich.valid_sales(records), "valid_sales")
     enriched = enrich.enrich_as_of(
-        sales, d.salesman_timeline_side(), d.product_timeline_side(),
+        sales, d.salesman_timeline, d.product_timeline,
         after_salesman=lambda df: watch(df, "sales_with_salesman"),
     )
     enriched = watch(enriched.select(*enrich.ENRICHED_COLUMNS), "enriched_sales")

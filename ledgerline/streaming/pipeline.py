@@ -17,10 +17,11 @@ where it left off. Micro-batch outputs are written under their batch id: a
 replayed batch finds its folder already published and writes nothing, so no
 record is counted twice, and a published folder is never rewritten.
 
-Replayed records (identical copies of a (partition, offset)) are dropped by a
-per-partition high-water mark of the offsets already logged, valid because a
-topic partition is delivered in offset order; payloads re-sent under a new offset
-are records of their own and are kept.
+Replayed records (identical copies of a (partition, offset)) are dropped by the
+ranges of offsets already seen in each partition, in whatever order they came;
+payloads re-sent under a new offset are records of their own and are kept. Sales
+whose salesman or product is not known yet wait in a pending table and are tried
+again with every batch and at the end of every run.
 """
 
 from __future__ import annotations
@@ -30,15 +31,14 @@ from dataclasses import dataclass, field
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.decimals import ceil_average
 from ..functions.shipping import ship_with_tasks
-from ..operators import changelog, decode, enrich
-from ..operators.joins import LookupSide
+from ..operators import changelog, decode, enrich, quality
 from ..plans.flow import SalesData, prepare_session
 from ..plans.storage import fresh_folder, join_path
 from ..sources import topics
@@ -55,6 +55,12 @@ BOARD_ROW_SCHEMA = (
 )
 BOARD_STATE_SCHEMA = "entries string"
 BOARD_SIZE = 3
+SEEN_SCHEMA = "partition int, first bigint, last bigint"
+SALE_SCHEMA = "partition int, offset bigint, timestamp timestamp, salesman_id bigint, product_id bigint, price decimal(18,2)"
+#: Unread files are read however old they are.
+ANY_AGE = "36500d"
+#: Outputs of a batch are numbered by its id times this; the numbers between are for later retries.
+RETRIES = 1_000_000
 
 
 def topic_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -65,7 +71,7 @@ def topic_stream(spark: SparkSession, base: str, name: str, max_files: int | Non
     """
     path = topics.table_path(base, name)
     location = path[:-1] + "[" + path[-1] + "]"
-    reader = spark.readStream.schema(topics.TOPIC_SCHEMA)
+    reader = spark.readStream.schema(topics.TOPIC_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     df = reader.parquet(location)
@@ -121,7 +127,8 @@ def publish_once(df: DataFrame, folder: str, batch_id: int) -> bool:
     if fs.exists(dst):
         fs.delete(dst, True)
     fs.mkdirs(dst.getParent())
-    fs.rename(src, dst)
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {staging} to {final}")
     return True
 
 
@@ -141,8 +148,8 @@ def _published_batches(spark: SparkSession, folder: str) -> list[int]:
 def read_published(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All published batches of a folder, with their ``batch_id``."""
     if not _exists(spark, folder):
-        return spark.createDataFrame([], schema + ", batch_id int")
-    return spark.read.schema(schema + ", batch_id int").parquet(folder)
+        return spark.createDataFrame([], schema + ", batch_id bigint")
+    return spark.read.schema(schema + ", batch_id bigint").parquet(folder)
 
 
 def latest_rows(published: DataFrame, key: str) -> DataFrame:
@@ -152,6 +159,16 @@ def latest_rows(published: DataFrame, key: str) -> DataFrame:
     return joined.drop("_last", "batch_id")
 
 
+def merge_ranges(ranges: DataFrame, *within: str) -> DataFrame:
+    """Join overlapping and adjoining ranges (partition, first, last) of offsets."""
+    order = Window.partitionBy("partition", *within).orderBy("first", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(reached.isNull() | (F.col("first") > reached + 1), 1).otherwise(0)
+    marked = ranges.withColumn("_begins", begins).withColumn("_island", F.sum("_begins").over(order))
+    return marked.groupBy("partition", *within, "_island").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")).select("partition", "first", "last")
+
+
 # ---- board state ------------------------------------------------------------------
 
 _ENTRY_COLUMNS = ["price", "ts", "partition", "offset", "salesman_id", "salesman_name", "product_name"]
@@ -214,7 +231,7 @@ class SalesStreamJob:
     # ---- enrich ------------------------------------------------------------
     def _enrich_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _exists(spark, join_path(self.path("log"), f"batch_id={batch_id}", "_SUCCESS")):
+        if _exists(spark, join_path(self.path("log"), f"batch_id={batch_id * RETRIES}", "_SUCCESS")):
             return
         # A micro-batch has one partition per topic partition; spread it by record
         # id so decoding uses every core, and the de-duplicating aggregate below
@@ -223,11 +240,9 @@ class SalesStreamJob:
         decoded = decode.sale_fields(spread)
         cols = ["timestamp", "salesman_id", "product_id", "price", "reason_code", "topic", "value"]
         records = topics.distinct_records(decoded, cols)
-        # Records at or below a partition's high-water mark were logged by an earlier batch.
-        marks = self._marks_before(spark, batch_id).withColumnRenamed("max_offset", "_mark")
-        fresh = records.join(F.broadcast(marks), "partition", "left").where(
-            F.col("_mark").isNull() | (F.col("offset") > F.col("_mark"))
-        ).drop("_mark")
+        seen = self._before(spark, "seen", SEEN_SCHEMA, batch_id * RETRIES).withColumnRenamed("partition", "_partition")
+        fresh = records.join(seen, (F.col("partition") == F.col("_partition"))
+                             & F.col("offset").between(F.col("first"), F.col("last")), "left_anti")
         # Three outputs read the batch; keep it in memory for them (its source can be replayed).
         fresh = fresh.persist()
         try:
@@ -235,19 +250,14 @@ class SalesStreamJob:
         finally:
             fresh.unpersist()
 
-    def _marks_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """Per-partition offset marks published by the latest batch before ``batch_id``.
-
-        One row per topic partition: a proven bound, so the marks are broadcast.
-        """
-        schema = "partition int, max_offset bigint"
-        folder = self.path("progress")
-        earlier = [b for b in _published_batches(spark, folder) if b < batch_id]
+    def _before(self, spark: SparkSession, name: str, schema: str, number: int) -> DataFrame:
+        """The latest published state ``name`` before the output with this number; empty at first."""
+        earlier = [b for b in _published_batches(spark, self.path(name)) if b < number]
         if not earlier:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(join_path(folder, f"batch_id={max(earlier)}"))
+        return spark.read.schema(schema).parquet(join_path(self.path(name), f"batch_id={max(earlier)}"))
 
-    def _timelines(self, spark: SparkSession) -> tuple[LookupSide, LookupSide]:
+    def _timelines(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """Version time lines of both dimension topics, rebuilt only when their files change.
 
         Between micro-batches the decoded time lines are kept while the
@@ -262,33 +272,49 @@ class SalesStreamJob:
         cached = self._dims_cache
         if cached is not None and cached[0] == signature:
             for side in cached[1]:
-                side.df.persist()
+                side.persist()
             return cached[1]
         self._release_dimensions()
         sides = (
-            LookupSide(changelog.version_timeline(dims.decoded_salesmen), 2 * dims.salesman_rows_bound),
-            LookupSide(changelog.version_timeline(dims.decoded_products), 2 * dims.product_rows_bound),
+            changelog.version_timeline(dims.decoded_salesmen),
+            changelog.version_timeline(dims.decoded_products),
         )
         self._dims_cache = (signature, sides)
         return sides
 
     def _publish_batch(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
-        salesmen, products = self._timelines(spark)
-        sales = fresh.where(F.col("reason_code") == 0).select(*enrich.SALE_COLUMNS)
-        enriched = enrich.enrich_as_of(sales, salesmen, products).select(*enrich.ENRICHED_COLUMNS)
+        number = batch_id * RETRIES
         rejected = fresh.where(F.col("reason_code") != 0).select(
             "topic", "partition", "offset", decode.reason_text(F.col("reason_code")).alias("reason"), "value"
         )
-        # Marks are cumulative, so the next batch reads one small folder, however long the stream runs.
-        progress = (
-            fresh.select("partition", F.col("offset").alias("max_offset"))
-            .unionByName(self._marks_before(spark, batch_id))
-            .groupBy("partition").agg(F.max("max_offset").alias("max_offset"))
-        )
-        publish_once(rejected, self.path("rejected"), batch_id)
-        publish_once(progress, self.path("progress"), batch_id)
+        # Offsets are joined to ranges within small blocks first, so no task sees all of a partition's offsets.
+        ranges = fresh.select("partition", F.col("offset").alias("first"), F.col("offset").alias("last"),
+                              F.floor(F.col("offset") / 65536).alias("block"))
+        seen = merge_ranges(merge_ranges(ranges, "block").union(self._before(spark, "seen", SEEN_SCHEMA, number)))
+        publish_once(rejected, self.path("rejected"), number)
+        publish_once(seen, self.path("seen"), number)
+        sales = fresh.where(F.col("reason_code") == 0).select(*enrich.SALE_COLUMNS)
+        self._publish_enriched(spark, sales.unionByName(self._before(spark, "pending", SALE_SCHEMA, number)), number)
+
+    def _publish_enriched(self, spark: SparkSession, sales: DataFrame, number: int) -> None:
+        """Log the sales that find their salesman and product; the others stay pending."""
+        salesmen, products = self._timelines(spark)
+        enriched = enrich.enrich_as_of(sales, salesmen, products).select(*enrich.ENRICHED_COLUMNS)
+        pending = enrich.unmatched_sales(sales, salesmen, products).select(*enrich.SALE_COLUMNS)
+        publish_once(pending, self.path("pending"), number)
         # The log goes last: its marker is what tells a replayed batch it is done.
-        publish_once(enriched, self.path("log"), batch_id)
+        publish_once(enriched, self.path("log"), number)
+
+    def retry_pending(self) -> None:
+        """Try the pending sales again with the dimension records that have arrived since the last batch."""
+        done = _published_batches(self.spark, self.path("log"))
+        if not done:
+            return
+        number = max(done) + 1
+        pending = self._before(self.spark, "pending", SALE_SCHEMA, number)
+        if enrich.enrich_as_of(pending, *self._timelines(self.spark)).isEmpty():
+            return
+        self._publish_enriched(self.spark, pending, number)
 
     def start_enrich(self, available_now: bool = True) -> StreamingQuery:
         stream = self.source
@@ -301,7 +327,7 @@ class SalesStreamJob:
 
     # ---- summary -----------------------------------------------------------
     def log_stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(ENRICHED_SCHEMA + ", batch_id int")
+        reader = self.spark.readStream.schema(ENRICHED_SCHEMA + ", batch_id bigint").option("maxFileAge", ANY_AGE)
         return reader.parquet(self.path("log")).drop("batch_id")
 
     def start_summary(self, available_now: bool = True) -> StreamingQuery:
@@ -349,6 +375,7 @@ class SalesStreamJob:
         """Process everything available now: enrich first, then the chosen aggregates over the log."""
         prepare_session(self.spark)
         self.start_enrich().awaitTermination()
+        self.retry_pending()
         self._release_dimensions()
         started = ([self.start_summary()] if summary else []) + ([self.start_board()] if board else [])
         for q in started:
@@ -358,9 +385,15 @@ class SalesStreamJob:
     def start_continuous(self) -> list[StreamingQuery]:
         """Start all three queries with a processing-time trigger; ``stop`` ends them together."""
         prepare_session(self.spark)
-        self.start_enrich(False)
-        self.start_summary(False)
-        self.start_board(False)
+        fs, log = _hadoop_fs(self.spark, self.path("log"))
+        fs.mkdirs(log)  # the readers of the log need its folder before the first batch is there
+        try:
+            self.start_enrich(False)
+            self.start_summary(False)
+            self.start_board(False)
+        except Exception:
+            self.stop()
+            raise
         return self.queries
 
     def stop(self) -> None:
@@ -372,7 +405,7 @@ class SalesStreamJob:
     def _release_dimensions(self) -> None:
         if self._dims_cache is not None:
             for side in self._dims_cache[1]:
-                side.df.unpersist()
+                side.unpersist()
             self._dims_cache = None
 
     # ---- served tables -----------------------------------------------------
@@ -396,6 +429,16 @@ class SalesStreamJob:
         return latest_rows(self.board_updates(), "product_id")
 
     def rejected(self) -> DataFrame:
-        return read_published(
+        """Unusable records: sales as the stream met them, and those of the dimension topics."""
+        sales = read_published(
             self.spark, self.path("rejected"), "topic string, partition int, offset bigint, reason string, value string"
         ).drop("batch_id")
+        dims = SalesData(self.spark, self.topics_dir)
+        return quality.rejected(dims.decoded_salesmen).unionByName(quality.rejected(dims.decoded_products)).unionByName(sales)
+
+    def leader_changelog(self) -> DataFrame:
+        """The head of every board after each batch that touched it, keyed by product id."""
+        value = F.struct(F.col("product_id").cast("string").alias("id"), F.concat_ws(
+            " ", "salesman_name", "product_name").alias("description"), "price")
+        return self.board_updates().where(F.col("rank") == 1).select(
+            "batch_id", F.col("product_id").cast("string").alias("key"), F.to_json(value).alias("value"))

@@ -5,7 +5,6 @@ from contextlib import redirect_stdout
 
 from compare import data_dir
 from ledgerline.operators import boards
-from ledgerline.operators.joins import LookupSide
 from ledgerline.plans import queries
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -31,13 +30,6 @@ def test_core_batch_plans_run_no_python(spark):
         assert not any(node in plan for node in PYTHON_NODES), name
 
 
-def test_small_dimensions_are_broadcast_and_large_ones_are_not(spark):
-    base = data_dir("sf0.001")
-    assert "BroadcastHashJoin" in plan_of(queries.enrich_sales(spark, base))
-    side = LookupSide(spark.range(3).selectExpr("cast(id as string) as key"), max_rows=10**9)
-    assert side.for_join() is side.df
-
-
 def test_decode_filter_stays_above_the_record_aggregate(spark):
     plan = plan_of(queries.scan_sales(spark, data_dir("sf0.001")))
     # The filter on usable records sits on the de-duplicated rows, not on the parser's input.

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import time
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -89,3 +90,48 @@ def test_copies_in_a_later_batch_count_once(spark, scratch):
     job = SalesStreamJob(spark, scratch, os.path.join(scratch, "state"), max_files_per_trigger=1).run_available()
     assert _same(job.summaries(), queries.report_summaries(spark, src))
     assert _same(job.boards(), queries.report_boards(spark, src))
+
+
+def test_files_out_of_offset_order_and_old_files_are_read(spark, scratch):
+    src = data_dir("sf0.001")
+    files = _split_sales(src, scratch, 3)
+    state = os.path.join(scratch, "state")
+    for f in reversed(files):  # the highest offsets come first, in a file written long ago
+        moved = os.path.join(scratch, "sale_topic.parquet", os.path.basename(f))
+        shutil.move(f, moved)
+        old = time.time() - 86_400 * 30 * (files.index(f) + 1)
+        os.utime(moved, (old, old))
+        SalesStreamJob(spark, scratch, state).run_available(summary=False, board=False)
+    job = SalesStreamJob(spark, scratch, state)
+    assert _same(job.enriched_log(), queries.enrich_as_of(spark, src))
+
+
+def test_sales_wait_for_their_salesman(spark, scratch):
+    src = data_dir("sf0.001")
+    _release(_split_sales(src, scratch, 1), scratch)
+    salesmen = os.path.join(scratch, "salesman_topic.parquet")
+    whole = pq.read_table(salesmen)
+    pq.write_table(whole.slice(0, 0), salesmen)
+    state = os.path.join(scratch, "state")
+    job = SalesStreamJob(spark, scratch, state).run_available()
+    assert job.enriched_log().count() == 0
+    pq.write_table(whole, salesmen)
+    spark.catalog.refreshByPath(salesmen)
+    job = SalesStreamJob(spark, scratch, state).run_available()
+    assert _same(job.enriched_log(), queries.enrich_as_of(spark, src))
+    assert _same(job.summaries(), queries.report_summaries(spark, src))
+
+
+def test_continuous_start_stop_and_restart(spark, scratch):
+    src = data_dir("sf0.001")
+    files = _split_sales(src, scratch, 2)
+    state = os.path.join(scratch, "state")
+    for f in files:
+        _release([f], scratch)
+        job = SalesStreamJob(spark, scratch, state)
+        for query in job.start_continuous():
+            query.processAllAvailable()
+        job.stop()
+    job = SalesStreamJob(spark, scratch, state).run_available()
+    assert _same(job.summaries(), queries.report_summaries(spark, src))
+    assert _same(job.boards(), queries.report_boards(spark, src))
