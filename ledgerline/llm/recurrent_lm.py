@@ -143,12 +143,18 @@ class Network:
             return
         rng = np.random.default_rng(seed)
         w = self.weights
+        # Start from how often the classes and words occur.
+        seen = np.bincount(np.concatenate(texts), minlength=len(self.home)) + 0.5
+        w["class_bias"][:] = np.log(np.bincount(self.home, seen))
+        words = np.arange(self.words)
+        w["word_bias"][self.home[words], self.slot[words]] += np.log(seen[words])
         mean = {k: np.zeros_like(v) for k, v in w.items()}
         spread = {k: np.zeros_like(v) for k, v in w.items()}
         turn = 0
         for _ in range(epochs):
             line = np.concatenate([[0], *[texts[i] for i in rng.permutation(len(texts))]])
-            streams = min(STREAMS, max(1, len(line) // WINDOW))
+            # Small samples get fewer streams, so that there are enough windows to learn from.
+            streams = min(STREAMS, max(8, len(line) // (200 * WINDOW)), len(line) - 1)
             length = (len(line) - 1) // streams
             given = line[:streams * length].reshape(streams, length).T
             following = line[1:streams * length + 1].reshape(streams, length).T
