@@ -15,7 +15,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_with_tasks
@@ -131,9 +131,11 @@ def train(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOC
     id, with texts up to 20,000 characters. Null labels and texts are left out. With
     no toxic document in the sample, the field finds nothing.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-    chosen = (labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_documents).drop("place"))
+    marked = labels.select("doc_id", "toxic")
+    # The first of each label by hash: every task hands on its own first ones only.
+    clean_ids, toxic_ids = (marked.where(F.col("toxic") == label).orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
+                            .limit(sample_documents) for label in (0, 1))
+    chosen = clean_ids.union(toxic_ids)
     # At most twice the sample's size in ids, so it can go to every executor.
     rows = (docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect())
