@@ -31,21 +31,42 @@ def ceil_average(total: Column, count: Column, scale: int = 2) -> Column:
 
 
 def ceil_average_at(total: Column, count: Column, scale: Column) -> Column:
-    """total / count rounded toward +infinity to a per-row ``scale`` of any size, stored as decimal(18,2).
+    """total / count rounded toward +infinity to a per-row ``scale`` of any size, as plain decimal text.
 
-    ``total`` holds whole cents. A result at scale 0 to 2 is exact there. Above 2 it
-    is rounded half-up to cents on storage, so only one question is left: whether
-    the part of a cent, rounded up at that scale, reaches a half. From 18 more
-    digits on, rounding up can no longer make the difference.
+    ``total`` holds whole cents. The quotient of the magnitudes is taken in the
+    coarser of cents and ``scale``, then continued digit by digit, so no number of
+    decimals is too many. Rounding up adds one to the last digit of a positive
+    result and nothing to a negative one.
     """
-    cents = (total * F.lit(100)).cast("decimal(38,0)")
-    n = count.cast("decimal(18,0)")
-    result = None
-    for k in range(3):
-        value = (_ceil_units(cents, n.cast("decimal(20,0)") * F.lit(10 ** (2 - k))) / F.lit(10**k)).cast("decimal(38,6)")
-        result = F.when(scale <= k, value) if result is None else result.when(scale <= k, value)
-    rest = F.pmod(cents, n).cast("decimal(18,0)")
-    whole = ((cents - rest) / n).cast("decimal(38,0)")
-    half = F.rpad(F.lit("5"), F.least(scale - 2, F.lit(18)), "0").cast("decimal(19,0)")  # half of 10^(scale - 2)
-    reaches = F.when(cents < 0, rest * 2 > n).otherwise(rest * half * 2 > n * (half - 1))
-    return result.otherwise(((whole + reaches.cast("int")) / 100).cast("decimal(38,6)")).cast("decimal(18,2)")
+    integer = "decimal(38,0)"
+    cents = (total * F.lit(100)).cast(integer)
+    coarse = F.when(scale <= 0, F.lit(100)).when(scale == 1, F.lit(10)).otherwise(F.lit(1))
+    divisor = (count.cast("decimal(18,0)") * coarse).cast("decimal(21,0)")
+    rest = F.pmod(F.abs(cents), divisor).cast("decimal(21,0)")
+    whole = ((F.abs(cents) - rest) / divisor).cast(integer).cast("string")
+
+    def next_digit(state: Column, _: Column) -> Column:
+        tenfold = (state["rest"] * 10).cast("decimal(22,0)")
+        left = F.pmod(tenfold, divisor).cast("decimal(21,0)")
+        digit = ((tenfold - left) / divisor).cast("int").cast("string")
+        return F.struct(F.concat(state["digits"], digit).alias("digits"), left.alias("rest"))
+
+    places = F.when(scale > 2, F.sequence(F.lit(3), F.greatest(scale, F.lit(3)))).otherwise(F.array().cast("array<int>"))
+    start = F.struct(F.concat(F.lit("0"), whole).alias("digits"), rest.alias("rest"))
+    divided = F.aggregate(places, start, next_digit)
+    last = r"^(.*)([0-8])(9*)$"  # the digit that adding one changes, and the nines it turns to zeros
+
+    def group(digits: Column, i: int) -> Column:
+        return F.regexp_extract(digits, last, i)
+
+    def text(d: Column) -> Column:
+        up = F.concat(group(d["digits"], 1), (group(d["digits"], 2).cast("int") + 1).cast("string"),
+                      F.translate(group(d["digits"], 3), "9", "0"))
+        digits = F.when((cents > 0) & (d["rest"] > 0), up).otherwise(d["digits"])
+        digits = F.lpad(digits, F.greatest(F.length(digits), scale + 1), "0")
+        units = F.regexp_replace(F.substring(digits, F.lit(1), F.length(digits) - scale), r"^0+(?=\d)", "")
+        decimals = F.when(scale > 0, F.concat(F.lit("."), F.right(digits, scale))).otherwise(F.lit(""))
+        sign = F.when((cents < 0) & digits.rlike("[1-9]"), F.lit("-")).otherwise(F.lit(""))
+        return F.concat(sign, units, decimals)
+
+    return F.get(F.transform(F.array(divided), text), F.lit(0))

@@ -38,6 +38,15 @@ def parse_fields(value: Column, fields: list[str]) -> Column:
     return F.from_json(wrapped, f"object struct<{inner}>, end int", _STRICT)
 
 
+def parse_map(value: Column) -> Column:
+    """All top-level fields of a text that is one JSON object, as a map to VARIANT; else null.
+
+    A name that is written twice is kept twice.
+    """
+    wrapped = F.concat(F.lit('{"object":'), value, F.lit(',"end":1}'))
+    return one_object(F.from_json(wrapped, "object map<string, variant>, end int", _STRICT))
+
+
 def one_object(parsed: Column) -> Column:
     """The fields when the text was one JSON object, else null (null, empty, truncated, array, scalar, more text)."""
     return F.when(F.coalesce(parsed["end"] == 1, F.lit(False)), parsed["object"])
@@ -110,16 +119,19 @@ def text_value(v: Column) -> Column:
 def written_scale(raw: Column, field: str) -> Column:
     """Number of decimals as written for the top-level ``field`` in the raw JSON text, quoted or not.
 
-    ``1000`` has 0, ``9000.0`` has 1, ``12.50`` has 2. Parsers normalise decimals,
+    ``1000`` has 0, ``9000.0`` has 1, ``12.50`` has 2; an exponent is subtracted, so
+    ``1.50e1`` has 1. Parsers normalise decimals,
     so the raw text is the only place the written scale survives. Nested objects,
     up to four deep, are taken out first.
     """
-    pattern = r'(?<!\\)"' + field + r'"\s*:\s*"?\s*-?[0-9]*(?:\.([0-9]*))?'
+    pattern = r'(?<!\\)"' + field + r'"\s*:\s*"?\s*-?[0-9]*(?:\.([0-9]*))?(?:[eE]\+?(-?[0-9]+))?'
     inner = F.substring(raw, F.instr(raw, "{") + 1, F.length(raw))
     flat = inner
     for _ in range(4):
         flat = F.regexp_replace(flat, r"\{[^{}]*\}", "0")
-    return F.length(F.regexp_extract(F.when(F.instr(inner, "{") > 0, flat).otherwise(inner), pattern, 1))
+    top = F.when(F.instr(inner, "{") > 0, flat).otherwise(inner)
+    exponent = F.coalesce(F.regexp_extract(top, pattern, 2).try_cast("int"), F.lit(0))
+    return F.greatest(F.length(F.regexp_extract(top, pattern, 1)) - exponent, F.lit(0))
 
 
 def id_text(c: Column) -> Column:

@@ -90,6 +90,22 @@ def version_timeline(decoded: DataFrame) -> DataFrame:
     return spans.drop("_n").unionByName(before)
 
 
+def with_first_version(timeline: DataFrame) -> DataFrame:
+    """A time line on which a key's earliest upsert also covers all time before its first record.
+
+    Such a span keeps ``valid_from`` null, which tells it from the others.
+    """
+    version = F.struct("valid_from", "offset", "id", "name")
+    earliest = F.min(F.when(F.col("kind") == UPSERT, version)).over(Window.partitionBy("key"))
+    rows = timeline.withColumn("_first", earliest)
+    early = (F.col("kind") == BEFORE) & F.col("has_upsert")
+    return rows.withColumns({
+        "id": F.when(early, F.col("_first.id")).otherwise(F.col("id")),
+        "name": F.when(early, F.col("_first.name")).otherwise(F.col("name")),
+        "kind": F.when(early, F.lit(UPSERT)).otherwise(F.col("kind")),
+    }).drop("_first")
+
+
 def dimension_versions(decoded: DataFrame) -> DataFrame:
     """One row per upsert with the span in which it was in force."""
     return version_timeline(decoded).where(F.col("kind") == UPSERT).select(

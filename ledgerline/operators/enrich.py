@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json_fields import id_text
-from .changelog import in_force
+from .changelog import in_force, with_first_version
 from .decode import DELETE, UPSERT
 
 SALE_COLUMNS = ["partition", "offset", "timestamp", "salesman_id", "product_id", "price"]
@@ -93,6 +93,11 @@ def enrich_as_of(sales: DataFrame, salesman_timeline: DataFrame, product_timelin
     may wrap the sales that found their salesman (to observe that stage).
     """
     extra = [c for c in sales.columns if c not in SALE_COLUMNS]
+    return _flatten(_join_as_of(sales, salesman_timeline, product_timeline, after_salesman), extra)
+
+
+def _join_as_of(sales: DataFrame, salesman_timeline: DataFrame, product_timeline: DataFrame,
+                after_salesman=None) -> DataFrame:
     s = _upserts(salesman_timeline, "s_")
     p = _upserts(product_timeline, "p_")
     ts = F.col("timestamp")
@@ -102,11 +107,23 @@ def enrich_as_of(sales: DataFrame, salesman_timeline: DataFrame, product_timelin
     )
     if after_salesman is not None:
         joined = after_salesman(joined)
-    joined = joined.join(
+    return joined.join(
         p,
         (id_text(F.col("product_id")) == F.col("p_key")) & in_force(ts, F.col("p_valid_from"), F.col("p_valid_to")),
     )
-    return _flatten(joined, extra)
+
+
+def recover_early_sales(sales: DataFrame, salesman_timeline: DataFrame, product_timeline: DataFrame) -> DataFrame:
+    """Sales stamped before the first record of their salesman or product, with the earliest version of it.
+
+    They are the sales that point-in-time enrichment drops only because a record
+    came later; those made during a deletion stay dropped.
+    """
+    def early(row: DataFrame) -> DataFrame:
+        return row.where(F.col("s_valid_from").isNull() | F.col("p_valid_from").isNull())
+
+    found = _join_as_of(sales, with_first_version(salesman_timeline), with_first_version(product_timeline))
+    return _flatten(early(found), [])
 
 
 def _span_lookup(sales: DataFrame, timeline: DataFrame, prefix: str, id_col: str) -> DataFrame:

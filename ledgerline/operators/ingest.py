@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.json_fields import (
     decimal_value,
     is_present,
+    json_text,
     parse_object,
     snake_case_keys,
     whole_number,
@@ -21,7 +22,10 @@ from ..functions.json_fields import (
 SALE_PATH = "/sales/sale"
 PRODUCT_PATH = "/sales/products"
 SALESMAN_PATH = "/sales/salesman"
-TOPIC_OF_PATH = {SALE_PATH: "sales", PRODUCT_PATH: "products", SALESMAN_PATH: "salesmen"}
+
+# Where published records stand in a topic.
+PUBLISHED_PARTITION = 2**31 - 1
+PUBLISHED_OFFSETS = 2**62
 
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
@@ -68,13 +72,19 @@ def published_sales(requests: DataFrame) -> DataFrame:
     reqs = distinct_requests(requests.where(F.col("path") == SALE_PATH))
     obj = parse_object(F.col("body"), ["salesmanId", "productId", "price"])
     df = reqs.select("request_id", "received_at", obj.alias("_o")).where(F.col("_o").isNotNull())
-    price = decimal_value(F.col("_o")["price"]).try_cast("decimal(18,2)")  # null if too large to hold
+    sent = F.col("_o")["price"]
+    exact = decimal_value(sent)
+    price = exact.try_cast("decimal(18,2)")
+    # Numbers are sent on with all their digits; numeric text becomes a number, anything else is left out.
+    number = F.when(json_text(sent).rlike(r"^-?\d"), sent).when(
+        exact.isNotNull(), F.try_parse_json(F.variant_get(sent, "$", "string")))
     out = df.select(
         "request_id",
         "received_at",
         whole_number(F.col("_o")["salesmanId"]).alias("salesman_id"),
         whole_number(F.col("_o")["productId"]).alias("product_id"),
-        price.alias("price"),
+        F.when(price == exact, price).alias("price"),  # null if it does not fit exactly
+        number.alias("_sent"),
     )
     return out.select(
         "request_id",
@@ -83,7 +93,7 @@ def published_sales(requests: DataFrame) -> DataFrame:
         "product_id",
         "price",
         F.lit(None).cast("string").alias("key"),
-        F.to_json(F.struct("salesman_id", "product_id", "price")).alias("value"),
+        F.to_json(F.struct("salesman_id", "product_id", F.col("_sent").alias("price"))).alias("value"),
     )
 
 
@@ -115,6 +125,22 @@ def published_records(requests: DataFrame) -> DataFrame:
     return sales.unionByName(dims)
 
 
+def as_topic_records(published: DataFrame) -> DataFrame:
+    """Published requests with the columns of a topic, stamped with the time each request was received.
+
+    They take a partition of their own, and offsets from their request ids beyond
+    any a topic has. So a request published twice is one record, and at equal
+    times the topic's other records come first.
+    """
+    return published.select(
+        "key", "value", "topic",
+        F.lit(PUBLISHED_PARTITION).alias("partition"),
+        (F.col("request_id") + F.lit(PUBLISHED_OFFSETS)).alias("offset"),
+        F.col("received_at").cast("timestamp").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+
+
 def snake_case_bodies(requests: DataFrame) -> DataFrame:
     """Request bodies that are one JSON object, with every field name renamed to snake_case."""
     reqs = distinct_requests(requests)

@@ -44,6 +44,19 @@ def leader_report(leaders: DataFrame) -> DataFrame:
     return with_position(leaders, [F.col("price").desc(), F.col("id").asc()])
 
 
+def leader_pages(leaders: DataFrame, page_size: int = 100) -> DataFrame:
+    """The leader report cut into pages of ``page_size`` positions, both counted from 1."""
+    if page_size < 1:
+        raise ValueError("page_size must be at least 1")
+    page = F.floor((F.col("position") - 1) / page_size) + 1
+    return leader_report(leaders).select(page.cast("bigint").alias("page"), "position", "id", "description", "price")
+
+
+def positions(pages: DataFrame, first: int, last: int) -> DataFrame:
+    """The rows of a kept report from position ``first`` to ``last``; empty beyond its end."""
+    return pages.where(F.col("position").between(first, last)).orderBy("position")
+
+
 def board_by_key(board: DataFrame, product_key: str) -> DataFrame:
     """One product's board entries, looked up by exact product id text; empty when absent."""
     found = board.where(id_text(F.col("product_id")) == F.lit(product_key))

@@ -130,3 +130,32 @@ def merge_summaries(existing: DataFrame, batch: DataFrame) -> DataFrame:
         total.alias("total_amount_sales"),
         ceil_average(total, count).alias("avg_amount_sales"),
     )
+
+
+def monthly_product_sales(enriched: DataFrame) -> DataFrame:
+    """Each product's sales by calendar month (UTC) and the change from the month before.
+
+    A month right after one with sales is listed even if it has none, up to the
+    last month of any sale, so that a stop shows.
+    """
+    month = F.trunc("timestamp", "month")
+    sold = enriched.groupBy("product_id", month.alias("month")).agg(
+        last_in_order(F.col("product_name"), sale_seq()).alias("description"),
+        F.count(F.lit(1)).alias("sales_count"),
+        _total(F.col("price")).alias("total"),
+    )
+    zero = F.lit(0).cast("decimal(28,2)")
+    own = sold.select("*", zero.alias("before"), F.lit(True).alias("own"))
+    after = sold.select(
+        "product_id", F.add_months("month", 1).alias("month"), "description", F.lit(0).cast("bigint").alias("sales_count"),
+        zero.alias("total"), F.col("total").alias("before"), F.lit(False).alias("own"))
+    last = sold.select(F.max("month")).scalar()
+    months = own.unionByName(after.where(F.col("month") <= last)).groupBy("product_id", "month").agg(
+        last_in_order(F.col("description"), F.col("own")).alias("description"),
+        F.sum("sales_count").alias("sales_count"),
+        _total(F.col("total")).alias("total_amount_sales"),
+        _total(F.col("before")).alias("before"),
+    )
+    change = (F.col("total_amount_sales") - F.col("before")).cast("decimal(28,2)")
+    return months.select("product_id", "month", "description", "sales_count", "total_amount_sales",
+                         change.alias("change_amount"))

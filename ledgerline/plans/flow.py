@@ -35,16 +35,20 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 class SalesData:
     """Lazy stages of the sales flow over the topic tables stored under ``base``."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, published: dict[str, DataFrame] | None = None):
+        """``published`` holds more records, by topic table, that count like those under ``base``."""
         self.spark = prepare_session(spark)
         self.base = base
+        self.published = published or {}
         self._topics: dict[str, DataFrame] = {}
 
     # ---- raw records -------------------------------------------------------
     def topic(self, name: str) -> DataFrame:
         """A topic table, read once per instance (listing files and footers is not free)."""
         if name not in self._topics:
-            self._topics[name] = topics.read_topic(self.spark, self.base, name)
+            records = topics.read_topic(self.spark, self.base, name)
+            more = self.published.get(name)
+            self._topics[name] = records if more is None else records.unionByName(more)
         return self._topics[name]
 
     @cached_property
@@ -80,10 +84,28 @@ class SalesData:
     @cached_property
     def rejected_sales(self) -> DataFrame:
         """Unusable sale records with topic, reason and raw value."""
-        d = topics.distinct_records(self._raw_decoded_sales, ["topic", "reason_code", "value"])
+        # The text of usable records stays out of the shuffle.
+        text = F.when(F.col("reason_code") != 0, F.col("value"))
+        raw = self._raw_decoded_sales.withColumn("value", text)
+        d = topics.distinct_records(raw, ["topic", "reason_code", "value"])
         d = d.where(F.col("reason_code") != 0)
         return d.withColumn("reason", decode.reason_text(F.col("reason_code")))
 
+    def rejected_records(self, name: str) -> DataFrame:
+        """Whole topic records that are not usable, of any of the three topics."""
+        columns = ["topic", "timestamp", "key", "value", "reason_code"]
+        fields = decode.sale_fields if name == topics.SALES else decode.dimension_fields
+        raw = fields(self.topic(name))
+        for c in ("key", "value"):
+            raw = raw.withColumn(c, F.when(F.col("reason_code") != 0, F.col(c)))
+        return topics.distinct_records(raw, columns).where(F.col("reason_code") != 0).drop("reason_code")
+
+    @cached_property
+    def sales_with_text(self) -> DataFrame:
+        """Valid sales with the text of their records."""
+        d = topics.distinct_records(self._raw_decoded_sales, [*enrich.SALE_COLUMNS[2:], "reason_code", "value"])
+        return d.where(F.col("reason_code") == 0).drop("reason_code")
+
     @cached_property
     def sales(self) -> DataFrame:
         """Valid sales with the written price scale."""

@@ -5,8 +5,8 @@ sale: the salesman's new summary and the product's current leader. Report
 tables are the last record per key of each changelog. Boards go to no
 changelog; they are kept whole, one row per product.
 
-Tables are written as Parquet under one fresh run folder and read back, so a
-rerun replaces all outputs together.
+Tables are written as Parquet under one new folder and read back; a backfill
+then makes its folder the current version, which replaces all tables together.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from ..operators import boards, quality, reports, summary
 from ..operators.running import DEFAULT_CHUNK_SECONDS
 from ..sources.topics import last_in_order
 from .flow import SalesData
-from .storage import fresh_folder, join_path
+from .storage import TableVersions, fresh_folder, join_path
 
 SUMMARY_VALUE_SCHEMA = (
     "id bigint, name string, sales_count bigint, total_amount_sales decimal(28,2), avg_amount_sales decimal(18,2)"
@@ -95,6 +95,20 @@ class Served:
     boards: DataFrame | None = None
     rejected: DataFrame | None = None
 
+    @staticmethod
+    def current(spark: SparkSession, base: str) -> "Served":
+        """The tables that the last backfill or merge kept, or the same computed from the topics if there are none.
+
+        Tables are kept between jobs where ``spark.ledgerline.tables`` names their folder.
+        """
+        root = spark.conf.get("spark.ledgerline.tables", None)
+        version = TableVersions(spark, root).current() if root else None
+        if version:
+            return Served(*[spark.read.parquet(join_path(version, t)) for t in ("summaries", "leaders", "boards")])
+        enriched = SalesData(spark, base).enriched(as_of=True)
+        board = boards.board_arrays(boards.product_board(enriched))
+        return Served(summary.summarize(enriched), boards.product_leader(enriched), board)
+
     def leader_report(self) -> DataFrame:
         return reports.leader_report(self.leaders)
 
@@ -127,6 +141,10 @@ class FlowOutputs:
     def path(self, table: str) -> str:
         return join_path(self.root, table)
 
+    def written(self, df: DataFrame, table: str) -> DataFrame:
+        """``df`` written as ``table`` of this run and read back."""
+        return _write(df, self.path(table))
+
     def write_boards(self, enriched: DataFrame) -> DataFrame:
         """Whole boards, one row per product with entries sorted by price."""
         nested = boards.board_arrays(boards.product_board(enriched))
@@ -168,12 +186,15 @@ class FlowOutputs:
         """
         # The enriched log is written once and every table reads it back, as the
         # streaming job's aggregates read its enriched log.
-        enriched = self.enriched_log(data)
-        summaries = _write(summary.summarize(enriched), self.path("summaries"))
-        leaders = _write(boards.product_leader(enriched), self.path("leaders"))
-        nested = self.write_boards(enriched)
-        rejected = _write(
+        served = self.write_tables(self.enriched_log(data))
+        served.rejected = _write(
             quality.rejected_records(data.rejected_sales, data.decoded_salesmen, data.decoded_products),
             self.path("rejected"),
         )
-        return Served(summaries, leaders, nested, rejected)
+        return served
+
+    def write_tables(self, enriched: DataFrame) -> Served:
+        """Write the summary, leader and board tables of a written enriched log."""
+        summaries = _write(summary.summarize(enriched), self.path("summaries"))
+        leaders = _write(boards.product_leader(enriched), self.path("leaders"))
+        return Served(summaries, leaders, self.write_boards(enriched))

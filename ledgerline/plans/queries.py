@@ -10,17 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import boards, changelog, enrich, ingest, quality, reports, summary
+from ..operators import boards, changelog, enrich, ingest, quality, repair, reports, summary
 from ..operators.decode import SALE_FIELDS
 from ..sources import topics
 from .flow import SalesData, timestamp_literal
 from .outputs import (
     FlowOutputs,
+    Served,
     leader_changelog,
     materialize_leader_table,
     materialize_summary_table,
     summary_changelog,
 )
+from .storage import TableVersions, append_new, join_path, tables_root
 
 DEFAULT_CUTOFF = "2026-05-01T00:00:00Z"
 DEFAULT_PRODUCT_KEY = "501"
@@ -70,9 +72,36 @@ def skip_malformed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, base: str) -> DataFrame:
-    """Quarantine of unusable records from all three topics."""
+    """Quarantine of unusable records from all three topics, kept as a table that grows with the topics."""
     d = SalesData(spark, base)
-    return quality.rejected_records(d.rejected_sales, d.decoded_salesmen, d.decoded_products)
+    found = quality.rejected_records(d.rejected_sales, d.decoded_salesmen, d.decoded_products)
+    return append_new(found, join_path(tables_root(spark, "rejected"), "quarantine"), ["topic", *topics.RECORD_ID])
+
+
+def reprocess_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected records repaired by renaming fields and filling keys, appended to the repaired records of each topic."""
+    d = SalesData(spark, base)
+    columns = [*repair.REPAIRED_COLUMNS, "salesman_id", "product_id", "price", "id", "name"]
+    sales = repair.repair_sales(d.rejected_records(topics.SALES).withColumn("topic", F.lit("sales")))
+    dims = [repair.repair_dimension(d.rejected_records(table).withColumn("topic", F.lit(topic)))
+            for table, topic in ((topics.SALESMEN, "salesmen"), (topics.PRODUCTS, "products"))]
+    found = sales.unionByName(dims[0].unionByName(dims[1]), allowMissingColumns=True).select(*columns)
+    kept = append_new(found, join_path(tables_root(spark, "repaired"), "repaired"), ["topic", *topics.RECORD_ID])
+    return kept.drop("value")
+
+
+def topic_offset_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """Which offsets of the three topics arrived, and how many are missing in between."""
+    logs = [topics.read_topic(spark, base, table).select(F.lit(topic).alias("topic"), *topics.RECORD_ID)
+            for table, topic in ((topics.SALES, "sales"), (topics.SALESMEN, "salesmen"), (topics.PRODUCTS, "products"))]
+    return quality.offset_ranges(logs[0].union(logs[1]).union(logs[2]))
+
+
+def resent_sales(spark: SparkSession, base: str, max_gap_seconds: int = 3) -> DataFrame:
+    """Sales that their producer probably sent twice, with the sale each repeats."""
+    d = SalesData(spark, base)
+    out = FlowOutputs.fresh(spark, "resent")
+    return quality.resent_sales(out.written(d.sales_with_text, "sales"), max_gap_seconds, d.chunk_seconds)
 
 
 def dimension_versions(spark: SparkSession, base: str) -> DataFrame:
@@ -109,6 +138,17 @@ def unmatched_sales(spark: SparkSession, base: str) -> DataFrame:
     return enrich.unmatched_sales(d.sales, d.salesman_timeline, d.product_timeline)
 
 
+def recover_early_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Sales dropped because their salesman or product came later, added to a new version of the served tables."""
+    d = SalesData(spark, base)
+    versions = TableVersions(spark, tables_root(spark, "recovered"))
+    out = FlowOutputs(versions.next())
+    recovered = out.written(enrich.recover_early_sales(d.sales, d.salesman_timeline, d.product_timeline), "recovered")
+    out.write_tables(out.enriched_log(d).unionByName(recovered))
+    versions.publish(out.root)
+    return recovered
+
+
 def json_encode(spark: SparkSession, base: str) -> DataFrame:
     """Enriched sales as snake_case JSON with null fields left out."""
     e = SalesData(spark, base).enriched(as_of=False)
@@ -130,6 +170,11 @@ def average_at_written_scale(spark: SparkSession, base: str) -> DataFrame:
     return summary.average_at_written_scale(SalesData(spark, base).enriched_latest)
 
 
+def monthly_product_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Each product's sales month by month, with the change from the month before."""
+    return summary.monthly_product_sales(FlowOutputs.fresh(spark, "monthly").enriched_log(SalesData(spark, base)))
+
+
 def latest_name(spark: SparkSession, base: str) -> DataFrame:
     return summary.latest_name(SalesData(spark, base).enriched(as_of=False))
 
@@ -147,9 +192,10 @@ def salesman_summary_as_of(spark: SparkSession, base: str, cutoff: str = DEFAULT
 
 def incremental_summary_merge(spark: SparkSession, base: str, split: str = DEFAULT_CUTOFF) -> DataFrame:
     """Summaries at ``split`` merged with the sales from ``split`` on: equal to a full recompute."""
-    e = SalesData(spark, base).enriched(as_of=True)
+    out = FlowOutputs.fresh(spark, "summary-merge")
+    e = out.enriched_log(SalesData(spark, base))
     at = timestamp_literal(split)
-    existing = summary.summary_as_of(e, at)
+    existing = out.written(summary.summary_as_of(e, at), "summaries")
     return summary.merge_summaries(existing, e.where(F.col("timestamp") >= at))
 
 
@@ -200,24 +246,32 @@ def product_board_as_of(spark: SparkSession, base: str, cutoff: str = DEFAULT_CU
 
 def incremental_board_merge(spark: SparkSession, base: str, split: str = DEFAULT_CUTOFF) -> DataFrame:
     """Boards at ``split`` merged with the sales from ``split`` on: equal to a full recompute."""
-    e = SalesData(spark, base).enriched(as_of=True)
+    out = FlowOutputs.fresh(spark, "board-merge")
+    e = out.enriched_log(SalesData(spark, base))
     at = timestamp_literal(split)
-    existing = boards.product_board(e.where(F.col("timestamp") < at))
+    existing = out.written(boards.product_board(e.where(F.col("timestamp") < at)), "boards")
     return boards.merge_boards(existing, e.where(F.col("timestamp") >= at))
 
 
 # ---- changelogs, served tables and reports -------------------------------------------------
 
+SALE_ID = ["sale_partition", "sale_offset"]
+
+
 def sink_summary_changelog(spark: SparkSession, base: str) -> DataFrame:
+    """The summary changelog, appended to its topic; sales it already holds are not published again."""
     d = SalesData(spark, base)
     log = summary_changelog(FlowOutputs.fresh(spark, "summary-changelog").enriched_log(d), d.chunk_seconds)
-    return log.select("sale_partition", "sale_offset", "key", "value")
+    topic = join_path(tables_root(spark, "summary-topic"), "summary_changelog")
+    return append_new(log.select(*SALE_ID, "key", "value"), topic, SALE_ID)
 
 
 def sink_leader_changelog(spark: SparkSession, base: str) -> DataFrame:
+    """The leader changelog, appended to its topic; sales it already holds are not published again."""
     d = SalesData(spark, base)
     log = leader_changelog(FlowOutputs.fresh(spark, "leader-changelog").enriched_log(d), d.chunk_seconds)
-    return log.select("sale_partition", "sale_offset", "key", "value")
+    topic = join_path(tables_root(spark, "leader-topic"), "leader_changelog")
+    return append_new(log.select(*SALE_ID, "key", "value"), topic, SALE_ID)
 
 
 def materialize_leaders(spark: SparkSession, base: str) -> DataFrame:
@@ -242,32 +296,52 @@ def materialize_boards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def backfill_from_history(spark: SparkSession, base: str) -> DataFrame:
-    """Rebuild every served table from the full topic history; returns the flat board table."""
-    out = FlowOutputs.fresh(spark, "backfill")
+    """Rebuild every served table from the full topic history and make them current; returns the flat board table."""
+    versions = TableVersions(spark, tables_root(spark, "backfill"))
+    out = FlowOutputs(versions.next())
     written = out.backfill(SalesData(spark, base))
+    versions.publish(out.root)
     return boards.flatten_boards(written.boards)
 
 
+def requests_to_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the logged API requests and rebuild the served tables from them and the topics together."""
+    root = tables_root(spark, "requests")
+    published = ingest.published_records(topics.read_table(spark, base, topics.API_REQUESTS))
+    appended = _append_to_topics(published, root)
+    by_topic = {table: appended.where(F.col("topic") == topic)
+                for table, topic in ((topics.SALES, "sales"), (topics.SALESMEN, "salesmen"), (topics.PRODUCTS, "products"))}
+    versions = TableVersions(spark, root)
+    out = FlowOutputs(versions.next())
+    served = out.backfill(SalesData(spark, base, by_topic))
+    versions.publish(out.root)
+    return served.summaries
+
+
 def report_boards(spark: SparkSession, base: str) -> DataFrame:
-    return boards.product_board(SalesData(spark, base).enriched(as_of=True))
+    return boards.flatten_boards(Served.current(spark, base).boards)
 
 
 def report_board_by_id(spark: SparkSession, base: str, product_key: str = DEFAULT_PRODUCT_KEY) -> DataFrame:
-    board = boards.product_board(SalesData(spark, base).enriched(as_of=True))
-    return reports.board_by_key(board, product_key)
+    return Served.current(spark, base).board_of(product_key)
 
 
 def report_summaries(spark: SparkSession, base: str) -> DataFrame:
-    return summary.summarize(SalesData(spark, base).enriched(as_of=True))
+    return Served.current(spark, base).summaries
 
 
 def report_summary_by_id(spark: SparkSession, base: str, salesman_id: int = DEFAULT_SALESMAN_ID) -> DataFrame:
-    summaries = summary.summarize(SalesData(spark, base).enriched(as_of=True))
-    return reports.summary_by_id(summaries, salesman_id)
+    return Served.current(spark, base).summary_of(salesman_id)
 
 
 def report_leaders(spark: SparkSession, base: str) -> DataFrame:
-    return reports.leader_report(boards.product_leader(SalesData(spark, base).enriched(as_of=True)))
+    return Served.current(spark, base).leader_report()
+
+
+def report_leaders_page(spark: SparkSession, base: str, page_size: int = 100) -> DataFrame:
+    """All pages of the leader report, kept as one table from which any range of positions can be read."""
+    pages = reports.leader_pages(Served.current(spark, base).leaders, page_size)
+    return FlowOutputs.fresh(spark, "leader-pages").written(pages, "pages")
 
 
 def report_leaders_desc(spark: SparkSession, base: str) -> DataFrame:
@@ -325,18 +399,31 @@ def load_console_files(spark: SparkSession, base: str) -> DataFrame:
     return ingest.load_lines(topics.read_table(spark, base, topics.CONSOLE_LINES))
 
 
+def _append_to_topics(published: DataFrame, root: str) -> DataFrame:
+    """Append requests to the published records of their topics, in the order received; returns all of them."""
+    records = ingest.as_topic_records(published).repartitionByRange("timestamp", "offset").sortWithinPartitions(
+        "timestamp", "offset")
+    return append_new(records, join_path(root, "published"), ["topic", *topics.RECORD_ID])
+
+
 def publish_api_records(spark: SparkSession, base: str) -> DataFrame:
+    """Requests as records of the three topics, appended to them once."""
     recs = ingest.published_records(topics.read_table(spark, base, topics.API_REQUESTS))
+    _append_to_topics(recs, tables_root(spark, "publish"))
     return recs.select("request_id", "topic", "key", "value")
 
 
 def publish_dimensions(spark: SparkSession, base: str) -> DataFrame:
+    """Salesman and product requests as records keyed by id, appended to their topics once."""
     recs = ingest.published_dimensions(topics.read_table(spark, base, topics.API_REQUESTS))
+    _append_to_topics(recs, tables_root(spark, "publish"))
     return recs.select("request_id", "topic", "key", "id", "name", "value")
 
 
 def publish_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Sale requests as unkeyed records, appended to the sales topic once."""
     recs = ingest.published_sales(topics.read_table(spark, base, topics.API_REQUESTS))
+    _append_to_topics(recs.withColumn("topic", F.lit("sales")), tables_root(spark, "publish"))
     return recs.select("request_id", "salesman_id", "product_id", "price", "key", "value")
 
 

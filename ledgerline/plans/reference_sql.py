@@ -357,7 +357,8 @@ WHERE key IS NULL OR (value IS NOT NULL AND NOT (
 AVERAGE_AT_WRITTEN_SCALE = _BASE + r"""
 , scaled AS (
   SELECT e.salesman_id, e.price,
-         length(regexp_extract(s.value, '"price"\s*:\s*"?\s*-?[0-9]*(?:\.([0-9]*))?', 1)) AS scale
+         greatest(0, length(regexp_extract(s.value, '"price"\s*:\s*"?\s*-?[0-9]*(?:\.([0-9]*))?', 1)) - coalesce(TRY_CAST(
+           regexp_extract(s.value, '"price"\s*:\s*"?\s*-?[0-9]*(?:\.[0-9]*)?[eE]\+?(-?[0-9]+)', 1) AS INTEGER), 0)) AS scale
   FROM enriched e JOIN sale_fields s USING ("partition", "offset")
 ),
 agg AS (
@@ -369,10 +370,14 @@ units AS (
          CASE WHEN s <= 2 THEN cents ELSE cents * CAST(pow(10, s - 2) AS HUGEINT) END AS num,
          CASE WHEN s <= 2 THEN n * CAST(pow(10, 2 - s) AS HUGEINT) ELSE n END AS den
   FROM agg
+),
+rounded AS (
+  SELECT id, n, s, num // den + CASE WHEN num % den > 0 THEN 1 ELSE 0 END AS u, CAST(pow(10, s) AS HUGEINT) AS one FROM units
 )
 SELECT id, n AS sales_count, s AS avg_scale,
-       CAST((num // den + CASE WHEN num % den > 0 THEN 1 ELSE 0 END) / pow(10, s) AS DECIMAL(18, 2)) AS avg_amount_sales
-FROM units
+       CASE WHEN u < 0 THEN '-' ELSE '' END || CAST(abs(u) // one AS VARCHAR)
+         || CASE WHEN s > 0 THEN '.' || lpad(CAST(abs(u) % one AS VARCHAR), s, '0') ELSE '' END AS avg_amount_sales
+FROM rounded
 """
 
 PRODUCT_KEY_GROUPS = _BASE + """
@@ -403,7 +408,88 @@ HISTORY_RUNNING_SUMMARY = RUNNING_SUMMARY.replace("FROM enriched", "FROM as_of")
 HISTORY_RUNNING_LEADER = RUNNING_LEADER.replace("FROM enriched", "FROM as_of")
 
 # Query name -> reference SQL.
+LEADER_PAGES = LEADER_REPORT.replace("SELECT row_number()", "SELECT (position - 1) // 100 + 1 AS page, * FROM (SELECT row_number()") + ")"
+
+MONTHLY_PRODUCT_SALES = _BASE + """
+, sold AS (
+  SELECT product_id, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS n, sum(price) AS total,
+         arg_max_null(product_name, (ts, "partition", "offset")) AS description
+  FROM as_of GROUP BY ALL
+),
+months AS (
+  SELECT product_id, month FROM sold
+  UNION
+  SELECT product_id, CAST(month + INTERVAL 1 MONTH AS DATE) FROM sold WHERE month < (SELECT max(month) FROM sold)
+)
+SELECT m.product_id, m.month, CASE WHEN own.n IS NULL THEN before.description ELSE own.description END AS description,
+       coalesce(own.n, 0) AS sales_count, coalesce(own.total, 0) AS total_amount_sales,
+       coalesce(own.total, 0) - coalesce(before.total, 0) AS change_amount
+FROM months m
+LEFT JOIN sold own ON own.product_id = m.product_id AND own.month = m.month
+LEFT JOIN sold before ON before.product_id = m.product_id AND before.month + INTERVAL 1 MONTH = m.month
+"""
+
+OFFSET_RANGES = """
+WITH records AS (
+  SELECT 'sales' AS topic, "partition", "offset" FROM sale_topic
+  UNION ALL SELECT 'salesmen', "partition", "offset" FROM salesman_topic
+  UNION ALL SELECT 'products', "partition", "offset" FROM product_topic
+),
+offsets AS (SELECT topic, "partition", "offset", count(*) AS n FROM records GROUP BY ALL),
+runs AS (
+  SELECT *, "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS run FROM offsets
+),
+ranges AS (
+  SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, sum(n) - count(*) AS repeats
+  FROM runs GROUP BY topic, "partition", run
+)
+SELECT topic, "partition", first_offset, last_offset,
+       first_offset - lag(last_offset) OVER (PARTITION BY topic, "partition" ORDER BY first_offset) - 1 AS missing_before,
+       repeats
+FROM ranges
+"""
+
+RESENT_SALES = _BASE + """
+, ordered AS (
+  SELECT *, lag(ts) OVER (PARTITION BY value ORDER BY ts, "partition", "offset") AS before
+  FROM sale_status WHERE reason IS NULL
+),
+marked AS (SELECT *, coalesce(ts - before <= INTERVAL 3 SECOND, false) AS again FROM ordered),
+runs AS (
+  SELECT *, max(CASE WHEN NOT again THEN (ts, "partition", "offset") END) OVER (
+    PARTITION BY value ORDER BY ts, "partition", "offset") AS began
+  FROM marked
+)
+SELECT "partition", "offset", ts, sid, pid, price, began[2] AS first_partition, began[3] AS first_offset FROM runs WHERE again
+"""
+
+EARLY_SALES = _BASE + """
+, first_upserts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY ts, "offset") AS n FROM live WHERE kind = 'upsert'
+  ) WHERE n = 1
+),
+begins AS (SELECT topic, key, min(ts) AS began FROM live GROUP BY topic, key),
+spans AS (
+  SELECT topic, key, id, name, valid_from, valid_to, false AS early FROM versions WHERE kind = 'upsert'
+  UNION ALL
+  SELECT topic, key, id, name, TIMESTAMPTZ '0001-01-01 00:00:00+00', began, true FROM first_upserts JOIN begins USING (topic, key)
+)
+SELECT s."partition", s."offset", s.ts, m.id, p.id, m.name, p.name, s.price
+FROM sales s
+JOIN spans m ON m.topic = 'salesmen' AND m.key = CAST(s.salesman_id AS VARCHAR)
+     AND s.ts >= m.valid_from AND (m.valid_to IS NULL OR s.ts < m.valid_to)
+JOIN spans p ON p.topic = 'products' AND p.key = CAST(s.product_id AS VARCHAR)
+     AND s.ts >= p.valid_from AND (p.valid_to IS NULL OR s.ts < p.valid_to)
+WHERE m.early OR p.early
+"""
+
 BY_QUERY = {
+    "report_leaders_page": LEADER_PAGES,
+    "monthly_product_sales": MONTHLY_PRODUCT_SALES,
+    "topic_offset_ranges": OFFSET_RANGES,
+    "resent_sales": RESENT_SALES,
+    "recover_early_sales": EARLY_SALES,
     "scan_sales": SCAN_SALES,
     "skip_malformed": SKIP_MALFORMED,
     "latest_by_key": LATEST_SALESMEN,

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,3 +35,61 @@ def join_path(*parts: str) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of a job."""
     return join_path(shared_root(spark), "ledgerline", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as it takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = file_system(spark, path)
+    return fs.exists(p)
+
+
+def tables_root(spark: SparkSession, name: str) -> str:
+    """The folder that ``spark.ledgerline.tables`` names, which later jobs share; unset, a new one for this run."""
+    return spark.conf.get("spark.ledgerline.tables", None) or fresh_folder(spark, name)
+
+
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append the rows whose ``keys`` the table at ``path`` does not hold yet, and read the whole table.
+
+    Running the same input again adds nothing, so a job that failed can simply be repeated.
+    """
+    spark = rows.sparkSession
+    if exists(spark, path):
+        held = spark.read.schema(rows.schema).parquet(path).select(*keys)
+        rows = rows.join(held, keys, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+class TableVersions:
+    """Tables that are replaced together: each version is a folder, and the last complete one is current.
+
+    Readers of an older version keep their files; a version that failed half-way is never current.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.folder = spark, join_path(root, "versions")
+
+    def _numbers(self, complete: bool) -> list[int]:
+        fs, folder = file_system(self.spark, self.folder)
+        found = fs.listStatus(folder) if fs.exists(folder) else []
+        return [int(f.getPath().getName()) for f in found
+                if not complete or fs.exists(f.getPath().suffix("/complete"))]
+
+    def current(self) -> str | None:
+        done = self._numbers(complete=True)
+        return join_path(self.folder, f"{max(done):08d}") if done else None
+
+    def next(self) -> str:
+        return join_path(self.folder, f"{max(self._numbers(complete=False), default=0) + 1:08d}")
+
+    def publish(self, version: str) -> None:
+        """Make a completely written version the current one."""
+        fs, mark = file_system(self.spark, join_path(version, "complete"))
+        if not fs.mkdirs(mark):
+            raise OSError(f"could not mark {version} as complete")

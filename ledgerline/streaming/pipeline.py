@@ -40,7 +40,7 @@ from ..functions.decimals import ceil_average
 from ..functions.shipping import ship_with_tasks
 from ..operators import changelog, decode, enrich, quality
 from ..plans.flow import SalesData, prepare_session
-from ..plans.storage import fresh_folder, join_path
+from ..plans.storage import exists, file_system, fresh_folder, join_path
 from ..sources import topics
 
 ship_with_tasks(__name__)
@@ -99,17 +99,6 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, **options:
     )
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_fs(spark, path)
-    return fs.exists(p)
-
-
 def publish_once(df: DataFrame, folder: str, batch_id: int) -> bool:
     """Write one micro-batch's rows as ``folder/batch_id=N`` unless that batch is already published.
 
@@ -118,12 +107,12 @@ def publish_once(df: DataFrame, folder: str, batch_id: int) -> bool:
     """
     spark = df.sparkSession
     final = join_path(folder, f"batch_id={batch_id}")
-    if _exists(spark, join_path(final, "_SUCCESS")):
+    if exists(spark, join_path(final, "_SUCCESS")):
         return False
     staging = join_path(folder, "_staging", f"batch_id={batch_id}")
     df.write.mode("overwrite").parquet(staging)
-    fs, src = _hadoop_fs(spark, staging)
-    _, dst = _hadoop_fs(spark, final)
+    fs, src = file_system(spark, staging)
+    _, dst = file_system(spark, final)
     if fs.exists(dst):
         fs.delete(dst, True)
     fs.mkdirs(dst.getParent())
@@ -134,7 +123,7 @@ def publish_once(df: DataFrame, folder: str, batch_id: int) -> bool:
 
 def _published_batches(spark: SparkSession, folder: str) -> list[int]:
     """Batch ids whose folders under ``folder`` are completely published."""
-    fs, p = _hadoop_fs(spark, folder)
+    fs, p = file_system(spark, folder)
     if not fs.exists(p):
         return []
     ids = []
@@ -147,7 +136,7 @@ def _published_batches(spark: SparkSession, folder: str) -> list[int]:
 
 def read_published(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All published batches of a folder, with their ``batch_id``."""
-    if not _exists(spark, folder):
+    if not exists(spark, folder):
         return spark.createDataFrame([], schema + ", batch_id bigint")
     return spark.read.schema(schema + ", batch_id bigint").parquet(folder)
 
@@ -231,7 +220,7 @@ class SalesStreamJob:
     # ---- enrich ------------------------------------------------------------
     def _enrich_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _exists(spark, join_path(self.path("log"), f"batch_id={batch_id * RETRIES}", "_SUCCESS")):
+        if exists(spark, join_path(self.path("log"), f"batch_id={batch_id * RETRIES}", "_SUCCESS")):
             return
         # A micro-batch has one partition per topic partition; spread it by record
         # id so decoding uses every core, and the de-duplicating aggregate below
@@ -239,6 +228,8 @@ class SalesStreamJob:
         spread = batch.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *topics.RECORD_ID)
         decoded = decode.sale_fields(spread)
         cols = ["timestamp", "salesman_id", "product_id", "price", "reason_code", "topic", "value"]
+        # Only the text of unusable records is needed further on.
+        decoded = decoded.withColumn("value", F.when(F.col("reason_code") != 0, F.col("value")))
         records = topics.distinct_records(decoded, cols)
         seen = self._before(spark, "seen", SEEN_SCHEMA, batch_id * RETRIES).withColumnRenamed("partition", "_partition")
         fresh = records.join(seen, (F.col("partition") == F.col("_partition"))
@@ -385,7 +376,7 @@ class SalesStreamJob:
     def start_continuous(self) -> list[StreamingQuery]:
         """Start all three queries with a processing-time trigger; ``stop`` ends them together."""
         prepare_session(self.spark)
-        fs, log = _hadoop_fs(self.spark, self.path("log"))
+        fs, log = file_system(self.spark, self.path("log"))
         fs.mkdirs(log)  # the readers of the log need its folder before the first batch is there
         try:
             self.start_enrich(False)

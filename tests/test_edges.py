@@ -28,10 +28,12 @@ def test_ceiling_average_two_decimals(spark, prices, want):
 
 @pytest.mark.parametrize("prices,scale,want", [
     (["3", "3", "4"], 0, "4"), (["3", "3", "4"], 1, "3.4"), (["3", "3", "4"], 2, "3.34"),
-    (["-3", "-3", "-4"], 0, "-3"), (["0.01", "0", "0"], 2, "0.01"),
+    (["-3", "-3", "-4"], 0, "-3"), (["0.01", "0", "0"], 2, "0.01"), (["3", "3", "4"], 3, "3.334"),
+    (["9.99", "10", "10"], 1, "10.0"), (["-0.01", "0", "0"], 2, "0.00"), (["-3", "-3", "-4"], 4, "-3.3333"),
+    (["5", "5"], 3, "5.000"), (["0", "0"], 1, "0.0"),
 ])
 def test_ceiling_average_at_written_scale(spark, prices, scale, want):
-    assert _avg(spark, prices, scale) == D(want)
+    assert _avg(spark, prices, scale) == want
 
 
 def test_average_never_rounds_an_intermediate(spark):

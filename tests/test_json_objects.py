@@ -35,13 +35,17 @@ def test_written_scale_is_that_of_the_top_level_field(spark):
     scale = written_scale(F.col("v"), "price")
     assert _one(spark, scale, '{"m":{"price":1.00},"price":5}') == 0
     assert _one(spark, scale, '{"m":{"a":{"price":1.00}},"price":5.250}') == 3
+    assert _one(spark, scale, '{"price":1.50e1}') == 1
+    assert _one(spark, scale, '{"price":5E3}') == 0
 
 
-@pytest.mark.parametrize("scale, expected", [(0, "1"), (1, "0.1"), (2, "0.01"), (4, "0.01"), (7, "0"), (25, "0")])
+@pytest.mark.parametrize("scale, expected", [
+    (0, "1"), (1, "0.1"), (2, "0.01"), (4, "0.0050"), (7, "0.0049996"), (25, "0.0049995000499950004999501"),
+])
 def test_average_at_any_written_scale(spark, scale, expected):
     row = spark.range(1).select(ceil_average_at(
         F.lit("50.00").cast("decimal(18,2)"), F.lit(10_001), F.lit(scale)).alias("a")).first()
-    assert float(row.a) == float(expected)
+    assert row.a == expected
 
 
 def test_renamed_fields_keep_their_values(spark):
@@ -54,7 +58,17 @@ def test_renamed_fields_keep_their_values(spark):
 def test_a_huge_price_does_not_stop_publishing(spark):
     body = '{"salesmanId":1,"productId":2,"price":12345678901234567.5}'
     rows = spark.createDataFrame([(1, "2026-03-01", "/sales/sale", body)], "request_id long, received_at string, path string, body string")
-    assert ingest.published_sales(rows).first().price is None
+    row = ingest.published_sales(rows).first()
+    assert row.price is None
+    assert row.value == '{"salesman_id":1,"product_id":2,"price":12345678901234567.5}'
+
+
+def test_a_price_is_published_with_all_its_digits(spark):
+    bodies = ['{"price":10.005}', '{"price":"7.10"}', '{"price":true}', '{"price":null}']
+    rows = spark.createDataFrame([(i, "2026-03-01", "/sales/sale", b) for i, b in enumerate(bodies)],
+                                 "request_id long, received_at string, path string, body string")
+    got = {r.request_id: (r.price and str(r.price), json.loads(r.value)) for r in ingest.published_sales(rows).collect()}
+    assert got == {0: (None, {"price": 10.005}), 1: ("7.10", {"price": 7.1}), 2: (None, {}), 3: (None, {})}
 
 
 def test_a_line_loses_one_carriage_return(spark):
