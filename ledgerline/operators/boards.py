@@ -20,6 +20,8 @@ promises.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,12 +64,15 @@ def distinct_price_first(enriched: DataFrame) -> DataFrame:
     )
 
 
-def rank_board(firsts: DataFrame, n: int = 3, ascending: bool = True) -> DataFrame:
-    """Keep the ``n`` lowest (or highest) prices of each product from first-sale-per-price rows."""
+def rank_board(firsts: DataFrame, n: int = 3, ascending: bool = True, also: Sequence[str] = ()) -> DataFrame:
+    """Keep the ``n`` lowest (or highest) prices of each product from first-sale-per-price rows.
+
+    ``also`` names further columns of ``firsts`` to keep.
+    """
     order = F.col("price").asc() if ascending else F.col("price").desc()
     w = Window.partitionBy("product_id").orderBy(order)
     ranked = firsts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return ranked.select(*BOARD_COLUMNS)
+    return ranked.select(*BOARD_COLUMNS, *also)
 
 
 def product_board(enriched: DataFrame, n: int = 3, ascending: bool = True) -> DataFrame:

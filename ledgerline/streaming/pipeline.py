@@ -8,9 +8,9 @@
 2. **summary** -- reads the enriched log as a stream and keeps per-salesman
    count, exact total and latest name with a streaming aggregation in update
    mode; every micro-batch publishes the new rows of the salesmen it touched.
-3. **board** -- reads the enriched log as a stream and keeps each product's
-   board with ``applyInPandasWithState``; the state of a product is its board,
-   at most three entries, and every micro-batch publishes the touched boards.
+3. **board** -- reads the enriched log as a stream. Each micro-batch is reduced
+   to its own three lowest prices per product, merged with the boards published
+   so far, and publishes the boards of the products it touched.
 
 All state lives in checkpoints under one run folder, so a stopped job resumes
 where it left off. Micro-batch outputs are written under their batch id: a
@@ -26,35 +26,30 @@ again with every batch and at the end of every run.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
-from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.decimals import ceil_average
-from ..functions.shipping import ship_with_tasks
-from ..operators import changelog, decode, enrich, quality
+from ..operators import boards, changelog, decode, enrich, quality
 from ..plans.flow import SalesData, prepare_session
 from ..plans.storage import exists, file_system, fresh_folder, join_path
 from ..sources import topics
 
-ship_with_tasks(__name__)
-
 ENRICHED_SCHEMA = (
     "partition int, offset bigint, timestamp timestamp, salesman_id bigint, product_id bigint, "
     "salesman_name string, product_name string, price decimal(18,2)"
 )
 BOARD_ROW_SCHEMA = (
     "product_id bigint, rank int, price decimal(18,2), salesman_id bigint, salesman_name string, "
-    "product_name string"
+    "product_name string, timestamp timestamp, partition int, offset bigint"
 )
-BOARD_STATE_SCHEMA = "entries string"
-BOARD_SIZE = 3
+#: What orders the sales on a board, so that a late sale can still take a price from a kept one.
+ENTRY_ORDER = ["timestamp", "partition", "offset"]
+#: After so many micro-batches all boards are written together, and earlier updates are read no more.
+SNAPSHOT_EVERY = 50
 SEEN_SCHEMA = "partition int, first bigint, last bigint"
 SALE_SCHEMA = "partition int, offset bigint, timestamp timestamp, salesman_id bigint, product_id bigint, price decimal(18,2)"
 #: Unread files are read however old they are.
@@ -158,44 +153,13 @@ def merge_ranges(ranges: DataFrame, *within: str) -> DataFrame:
         F.min("first").alias("first"), F.max("last").alias("last")).select("partition", "first", "last")
 
 
-# ---- board state ------------------------------------------------------------------
-
-_ENTRY_COLUMNS = ["price", "ts", "partition", "offset", "salesman_id", "salesman_name", "product_name"]
-
+def merged_boards(entries: DataFrame) -> DataFrame:
+    """The board of every product from any of its entries so far, in any order and with repeats.
 
-def _merge_board(product_id, batches, state: GroupState):
-    """Fold a micro-batch of one product's sales into its board (at most three entries).
-
-    Candidates are the kept entries plus the batch's sales; per price the
-    earliest sale in (timestamp, partition, offset) order holds it, and the
-    three lowest prices stay. A late sale can take over a price from a kept
-    entry, and an evicted price can never return, so the result does not
-    depend on how sales are split into batches. Groups are small, so plain
-    Python over column lists beats building pandas frames per group.
+    An entry is a real sale, and a price that left a board never returns. So the
+    boards of earlier batches and the sales of a new one give the same board as all sales.
     """
-    held: dict = {}
-    if state.exists:
-        for price, *rest in json.loads(state.get[0]):
-            held[Decimal(price)] = tuple(rest)
-    for pdf in batches:
-        for price, *rest in zip(*(pdf[c].tolist() for c in _ENTRY_COLUMNS)):
-            cur = held.get(price)
-            if cur is None or rest[:3] < list(cur[:3]):
-                held[price] = tuple(rest)
-    prices = sorted(held)[:BOARD_SIZE]
-    board = [(p, *held[p]) for p in prices]
-    state.update((json.dumps([
-        [str(p), int(ts), int(part), int(off), None if sid is None or sid != sid else int(sid), sn, pn]
-        for p, ts, part, off, sid, sn, pn in board
-    ]),))
-    yield pd.DataFrame({
-        "product_id": [product_id[0]] * len(board),
-        "rank": list(range(1, len(board) + 1)),
-        "price": [b[0] for b in board],
-        "salesman_id": [b[4] for b in board],
-        "salesman_name": [b[5] for b in board],
-        "product_name": [b[6] for b in board],
-    })
+    return boards.rank_board(boards.distinct_price_first(entries), also=ENTRY_ORDER)
 
 
 @dataclass
@@ -340,18 +304,32 @@ class SalesStreamJob:
         return self._start(writer, available_now)
 
     # ---- board -------------------------------------------------------------
+    def _board_entries(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Board entries published before a batch: the last snapshot and the updates since."""
+        snapshots = [b for b in _published_batches(spark, self.path("boards")) if before is None or b < before]
+        updates = read_published(spark, self.path("board_updates"), BOARD_ROW_SCHEMA)
+        if before is not None:
+            updates = updates.where(F.col("batch_id") < before)
+        if not snapshots:
+            return updates.drop("batch_id")
+        last = max(snapshots)
+        snapshot = spark.read.schema(BOARD_ROW_SCHEMA).parquet(join_path(self.path("boards"), f"batch_id={last}"))
+        return updates.where(F.col("batch_id") > last).drop("batch_id").unionByName(snapshot)
+
+    def _publish_boards(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        lowest = merged_boards(batch).persist()  # at most three rows a product, read twice
+        try:
+            held = self._board_entries(spark, batch_id).join(lowest.select("product_id"), "product_id", "left_semi")
+            publish_once(merged_boards(lowest.unionByName(held)), self.path("board_updates"), batch_id)
+        finally:
+            lowest.unpersist()
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            publish_once(merged_boards(self._board_entries(spark, batch_id + 1)), self.path("boards"), batch_id)
+
     def start_board(self, available_now: bool = True) -> StreamingQuery:
-        log = self.log_stream().select(
-            "product_id", "price", "salesman_id", "salesman_name", "product_name", "partition", "offset",
-            F.unix_micros("timestamp").alias("ts"),
-        )
-        boards = log.groupBy("product_id").applyInPandasWithState(
-            _merge_board, BOARD_ROW_SCHEMA, BOARD_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-        )
-        writer = (
-            boards.writeStream.outputMode("update")
-            .foreachBatch(lambda df, bid: publish_once(df, self.path("board_updates"), bid))
-            .option("checkpointLocation", self.path("checkpoints/board"))
+        writer = self.log_stream().writeStream.foreachBatch(self._publish_boards).option(
+            "checkpointLocation", self.path("checkpoints/board")
         )
         return self._start(writer, available_now)
 
@@ -417,7 +395,7 @@ class SalesStreamJob:
         return latest_rows(self.summary_updates(), "id")
 
     def boards(self) -> DataFrame:
-        return latest_rows(self.board_updates(), "product_id")
+        return merged_boards(self._board_entries(self.spark)).drop(*ENTRY_ORDER)
 
     def rejected(self) -> DataFrame:
         """Unusable records: sales as the stream met them, and those of the dimension topics."""

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from compare import data_dir
 from ledgerline.plans import queries
+from ledgerline.streaming import pipeline
 from ledgerline.streaming.pipeline import SalesStreamJob
 
 
@@ -92,7 +93,8 @@ def test_copies_in_a_later_batch_count_once(spark, scratch):
     assert _same(job.boards(), queries.report_boards(spark, src))
 
 
-def test_files_out_of_offset_order_and_old_files_are_read(spark, scratch):
+def test_files_out_of_offset_order_and_old_files_are_read(spark, scratch, monkeypatch):
+    monkeypatch.setattr(pipeline, "SNAPSHOT_EVERY", 2)
     src = data_dir("sf0.001")
     files = _split_sales(src, scratch, 3)
     state = os.path.join(scratch, "state")
@@ -101,9 +103,12 @@ def test_files_out_of_offset_order_and_old_files_are_read(spark, scratch):
         shutil.move(f, moved)
         old = time.time() - 86_400 * 30 * (files.index(f) + 1)
         os.utime(moved, (old, old))
-        SalesStreamJob(spark, scratch, state).run_available(summary=False, board=False)
+        SalesStreamJob(spark, scratch, state).run_available(summary=False)
     job = SalesStreamJob(spark, scratch, state)
     assert _same(job.enriched_log(), queries.enrich_as_of(spark, src))
+    # Earlier sales that came later have taken their prices, across a snapshot of the boards.
+    assert os.path.exists(os.path.join(state, "boards", "batch_id=1", "_SUCCESS"))
+    assert _same(job.boards(), queries.report_boards(spark, src))
 
 
 def test_sales_wait_for_their_salesman(spark, scratch):
