@@ -6,19 +6,23 @@ of the next word and then the word within it. All other words fall into classes
 by how they begin; the network predicts the class, and within it a word is as
 likely as its count in the whole corpus says, with room for unseen words.
 
-The network is trained in numpy by truncated backpropagation through time on a
-bounded sample. Its state is carried from window to window, so a document of any
-length is read from its first word to its end mark.
+The network is trained in numpy by truncated backpropagation through time on all
+documents: Spark tasks each learn from a share of them, and their weights are
+averaged between turns. Its state is carried from window to window, so a document
+of any length is read from its first word to its end mark.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +37,11 @@ HIDDEN = 32
 CLASSES, CLASS_WORDS, BEGINNINGS = 32, 32, 48
 #: Words whose counts every executor holds; the counts of the others are joined.
 LEXICON_WORDS = 200_000
-#: The sample that trains the network: documents, and the longest text taken.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS, EPOCHS = 2500, 20_000, 2
+#: How often training reads all texts, turns in each such epoch, and the fewest words worth a learner of their own.
+EPOCHS, TURNS, LEARNER_WORDS = 2, 4, 500_000
 #: Steps of a window, in training and in scoring; texts read side by side.
 WINDOW, STREAMS, BLOCK_BYTES = 24, 256, 16_000_000
-_WORDS_AT_ONCE = 500_000
+_WORDS_AT_ONCE, _TRAINED_AT_ONCE = 500_000, 2_000_000
 
 
 def words_of(text: str) -> list[bytes]:
@@ -93,6 +97,28 @@ class Network:
         self.slot = np.where(number < self.words, number // CLASSES, -1)
         # Slots without a word can never be predicted.
         self.weights["word_bias"][self.home[frequent:self.words], self.slot[frequent:self.words]] = -30.0
+        self.mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        self.spread = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        self.updates = 0.0
+
+    def expect(self, seen: np.ndarray) -> None:
+        """Start from how often each input occurs."""
+        w, words = self.weights, np.arange(self.words)
+        w["class_bias"][:] = np.log(np.bincount(self.home, seen + 0.5))
+        w["word_bias"][self.home[words], self.slot[words]] += np.log(seen[words] + 0.5)
+
+    def state(self) -> np.ndarray:
+        """All that training changes, in one row of numbers."""
+        return np.concatenate([[np.float32(self.updates)], *[
+            v.ravel() for part in (self.weights, self.mean, self.spread) for v in part.values()]])
+
+    def resume(self, state: np.ndarray) -> None:
+        """Go on from what ``state`` returned."""
+        self.updates, at = float(state[0]), 1
+        for part in (self.weights, self.mean, self.spread):
+            for k, v in part.items():
+                part[k] = state[at:at + v.size].reshape(v.shape).astype(np.float32)
+                at += v.size
 
     def step(self, given: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """Read one input per row; the end mark starts from an empty state."""
@@ -137,59 +163,52 @@ class Network:
                 back[mine] += wrong @ w["word"][c].T
         return result if slopes is None else (result, back)
 
-    def train(self, texts: list[np.ndarray], epochs: int = EPOCHS, seed: int = 5) -> None:
+    def train(self, texts: list[np.ndarray], rng: np.random.Generator) -> None:
         """Truncated backpropagation: streams of documents, a window at a time, with the state carried on."""
-        if not texts:
-            return
-        rng = np.random.default_rng(seed)
-        w = self.weights
-        # Start from how often the classes and words occur.
-        seen = np.bincount(np.concatenate(texts), minlength=len(self.home)) + 0.5
-        w["class_bias"][:] = np.log(np.bincount(self.home, seen))
-        words = np.arange(self.words)
-        w["word_bias"][self.home[words], self.slot[words]] += np.log(seen[words])
-        mean = {k: np.zeros_like(v) for k, v in w.items()}
-        spread = {k: np.zeros_like(v) for k, v in w.items()}
-        turn = 0
-        for _ in range(epochs):
-            line = np.concatenate([[0], *[texts[i] for i in rng.permutation(len(texts))]])
-            # Small samples get fewer streams, so that there are enough windows to learn from.
-            streams = min(STREAMS, max(8, len(line) // (200 * WINDOW)), len(line) - 1)
-            length = (len(line) - 1) // streams
-            given = line[:streams * length].reshape(streams, length).T
-            following = line[1:streams * length + 1].reshape(streams, length).T
-            state = np.zeros((streams, HIDDEN), np.float32)
-            for begin in range(0, length, WINDOW):
-                steps = []
-                for x in given[begin:begin + WINDOW]:
-                    steps.append(self.step(x, state))
-                    state = steps[-1][0]
-                slopes = {k: np.zeros_like(v) for k, v in w.items()}
-                _, back = self.log_likelihood(np.concatenate([s[0] for s in steps]),
-                                              following[begin:begin + WINDOW].ravel(), slopes)
-                back = back.reshape(len(steps), streams, HIDDEN)
-                carried = np.zeros_like(state)
-                own = np.zeros((len(steps), streams, 3 * HIDDEN), np.float32)
-                for t in range(len(steps) - 1, -1, -1):
-                    _, before, update, reset, new = steps[t]
-                    slope = back[t] + carried
-                    d_new = slope * update * (1 - new**2)
-                    d_kept = d_new @ w["new"].T
-                    d_gates = np.concatenate([slope * (new - before) * update * (1 - update),
-                                              d_kept * before * reset * (1 - reset)], axis=1)
-                    slopes["new"] += (reset * before).T @ d_new
-                    slopes["gates"] += before.T @ d_gates
-                    own[t] = np.concatenate([d_gates, d_new], axis=1)
-                    carried = slope * (1 - update) + d_kept * reset + d_gates @ w["gates"].T
-                    carried *= (given[begin + t] != 0)[:, None]
-                np.add.at(slopes["input"], given[begin:begin + WINDOW].ravel(), own.reshape(-1, 3 * HIDDEN))
-                turn += 1
-                for k, slope in slopes.items():
-                    slope /= streams
-                    mean[k] = 0.9 * mean[k] + 0.1 * slope
-                    spread[k] = 0.99 * spread[k] + 0.01 * slope**2
-                    w[k] += (0.01 * (mean[k] / (1 - 0.9**turn)) / (np.sqrt(spread[k] / (1 - 0.99**turn)) + 1e-6)
-                             ).astype(np.float32)
+        w, mean, spread = self.weights, self.mean, self.spread
+        line = np.concatenate([texts[i] for i in rng.permutation(len(texts))]).astype(np.int64)
+        # Small shares get fewer streams, so that there are enough windows to learn from.
+        streams = min(STREAMS, max(8, len(line) // (200 * WINDOW)), len(line))
+        length = -(-len(line) // streams)
+        # The last stream is filled up from the start of the line, so that no word is left out.
+        line = np.concatenate([[0], np.resize(line, streams * length)])
+        given = line[:-1].reshape(streams, length).T
+        following = line[1:].reshape(streams, length).T
+        state = np.zeros((streams, HIDDEN), np.float32)
+        for begin in range(0, length, WINDOW):
+            steps = []
+            for x in given[begin:begin + WINDOW]:
+                steps.append(self.step(x, state))
+                state = steps[-1][0]
+            slopes = {k: np.zeros_like(v) for k, v in w.items()}
+            _, back = self.log_likelihood(np.concatenate([s[0] for s in steps]),
+                                          following[begin:begin + WINDOW].ravel(), slopes)
+            back = back.reshape(len(steps), streams, HIDDEN)
+            carried = np.zeros_like(state)
+            own = np.zeros((len(steps), streams, 3 * HIDDEN), np.float32)
+            for t in range(len(steps) - 1, -1, -1):
+                _, before, update, reset, new = steps[t]
+                slope = back[t] + carried
+                d_new = slope * update * (1 - new**2)
+                d_kept = d_new @ w["new"].T
+                d_gates = np.concatenate([slope * (new - before) * update * (1 - update),
+                                          d_kept * before * reset * (1 - reset)], axis=1)
+                slopes["new"] += (reset * before).T @ d_new
+                slopes["gates"] += before.T @ d_gates
+                own[t] = np.concatenate([d_gates, d_new], axis=1)
+                carried = slope * (1 - update) + d_kept * reset + d_gates @ w["gates"].T
+                carried *= (given[begin + t] != 0)[:, None]
+            read = given[begin:begin + WINDOW].ravel()
+            order = np.argsort(read, kind="stable")
+            inputs, first = np.unique(read[order], return_index=True)
+            slopes["input"][inputs] = np.add.reduceat(own.reshape(-1, 3 * HIDDEN)[order], first, axis=0)
+            self.updates += 1
+            for k, slope in slopes.items():
+                slope /= streams
+                mean[k] = 0.9 * mean[k] + 0.1 * slope
+                spread[k] = 0.99 * spread[k] + 0.01 * slope**2
+                w[k] += (0.01 * (mean[k] / (1 - 0.9**self.updates)) / (np.sqrt(spread[k] / (1 - 0.99**self.updates)) + 1e-6)
+                         ).astype(np.float32)
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each text, a row of inputs that ends with the end mark."""
@@ -239,11 +258,73 @@ class Reader:
         return inputs, float(logs.sum()), float(inside), missing
 
 
+def _average(states: Iterable[tuple[int, np.ndarray]]) -> tuple[int, np.ndarray]:
+    """All words that learners have read, and the mean of their states by words."""
+    words, total = 0, np.zeros(1)
+    for n, state in states:
+        words, total = words + n, total + n * state.astype(np.float64)
+    return words, (total / max(words, 1)).astype(np.float32)
+
+
+def train(network: Network, texts: DataFrame, words: int, seed: int = 5) -> None:
+    """Teach the network all ``texts`` (doc_id, inputs), which hold so many words.
+
+    In every turn, learners in Spark tasks start from the same weights and read a
+    share of the texts each; then their weights are averaged. A corpus too small to
+    share has one learner, which reads all of it in one turn.
+    """
+    turns = TURNS if words >= 2 * TURNS * LEARNER_WORDS else 1
+    learners = max(1, words // (turns * LEARNER_WORDS))
+    fields = "learner int, words bigint, state binary"
+    names = ["learner", "words", "state"]
+
+    def row(learner: int, n: int, state: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([learner], pa.int32()), pa.array([n], pa.int64()), pa.array([state.tobytes()], pa.binary())], names)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (r for batch in batches for r in batch.to_pylist())
+        n, state = _average((r["words"], np.frombuffer(r["state"], np.float32)) for r in rows)
+        if n:
+            yield row(0, n, state)
+
+    for turn in range(EPOCHS * turns):
+        shared = texts.sparkSession.sparkContext.broadcast(network.state())
+
+        def teach(batches: Iterator[pa.RecordBatch], turn: int = turn, shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
+            learner = TaskContext.get().partitionId()
+            pupil, rng = Network(0), np.random.default_rng([seed, turn, learner])
+            pupil.resume(shared.value)
+            held, size, total = [], 0, 0
+            for batch in batches:
+                for text in batch.column(0):
+                    held.append(np.frombuffer(text.as_buffer(), "<u2"))
+                    size, total = size + len(held[-1]), total + len(held[-1])
+                    # Half of the texts wait, so that the last ones are not few.
+                    if size >= 2 * _TRAINED_AT_ONCE:
+                        half = max(1, len(held) // 2)
+                        pupil.train(held[:half], rng)
+                        held = held[half:]
+                        size = sum(map(len, held))
+            if held:
+                pupil.train(held, rng)
+            if total:
+                yield row(learner, total, pupil.state())
+
+        share = texts.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(turns)) == turn % turns).select("inputs")
+        taught = share.coalesce(learners).mapInArrow(teach, fields)
+        # Averaged in two steps, so that the driver gets few of many states.
+        gathered = taught.repartition(math.isqrt(learners)).sortWithinPartitions("learner").mapInArrow(gather, fields)
+        n, state = _average((r["words"], np.frombuffer(r["state"], np.float32)) for r in gathered.collect())
+        if n:
+            network.resume(state)
+        shared.unpersist()
+
+
 def learn(docs: DataFrame, text: str = "text", seed: int = 5) -> tuple[dict, DataFrame]:
     """A model from all documents (doc_id, text), and the counts of the words it does not hold itself.
 
-    Words are counted over every text. The network is fitted on at most 2,500 texts
-    of up to 20,000 characters, chosen by a hash of their id.
+    Words are counted over every text, and the network learns from every text.
     """
     counts = keep(count_words(docs, text), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).head()
@@ -275,11 +356,16 @@ def learn(docs: DataFrame, text: str = "text", seed: int = 5) -> tuple[dict, Dat
         "number": np.array([*number, 0], np.int64), "logs": np.log10(np.array([*(n for n, _ in lexicon), 0.5]) + 0.5),
         "beginnings": beginnings, "room": np.log10([n + 0.5 * (v + 1) for n, v in sizes])}
 
-    sample = (docs.where(F.length(text) <= SAMPLE_CHARS).select("doc_id", text)
-              .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).collect())
-    reader = Reader(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def prepare():
+        reader = Reader(shared.value)
+        return lambda texts: [pa.array([reader.read(t)[0].astype("<u2").tobytes() for t in texts], pa.binary())]
+
     network = Network(frequent, seed)
-    network.train([reader.read(r[text])[0] for r in sample], seed=seed)
+    network.expect(np.array([*(n for n, _ in lexicon[:frequent]), *[0] * (network.words - frequent), *(n for n, _ in sizes)]))
+    texts = add_from_text(docs.select("doc_id", F.col(text).alias("text")), "text", "inputs binary", prepare, BLOCK_BYTES)
+    train(network, keep(texts.drop("text"), "lm-inputs"), tokens, seed)
     model["network"] = network.weights
     model["frequent"] = frequent
     return model, rest

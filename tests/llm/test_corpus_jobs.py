@@ -268,6 +268,16 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     assert found[510].base_score == pytest.approx(base) and found[510].train_tokens == count
 
 
+@pytest.mark.parametrize("learner_words", [recurrent_lm.LEARNER_WORDS, 10_000])
+def test_language_model_learns_word_order_from_long_texts(spark, monkeypatch, learner_words):
+    monkeypatch.setattr(recurrent_lm, "LEARNER_WORDS", learner_words)
+    circle = " ".join(f"w{i}" for i in range(20)) + " "
+    table = docs(spark, [circle * 400] * 20 + [circle * 5])
+    model, rest = recurrent_lm.learn(table.where("doc_id < 20"))
+    found = recurrent_lm.score(table.where("doc_id = 20"), model, rest).first()
+    assert found.score > 0.5 * found.base_score
+
+
 def test_slopes_of_the_network_match_differences():
     network = recurrent_lm.Network(1024, seed=1)
     states = np.random.default_rng(1).standard_normal((6, recurrent_lm.HIDDEN)).astype(np.float32)
