@@ -109,6 +109,15 @@ def test_pseudonyms_keep_the_format_and_stay_linked(spark, value, form):
     assert pseudonyms.pseudonymise(docs(spark, [given[1]]), "key", count="n").first().n == 1
 
 
+@pytest.mark.parametrize("value, after", [
+    ("ES91 2100 0418 4502 0005 1332", " BIC CAIXESBB"), ("BE68 5390 0754 7034", " 2024 EUR"), ("DE89370400440532013000", " BIC")])
+def test_ibans_end_where_their_country_says(spark, value, after):
+    # Published sample numbers, in made-up sentences.
+    found = pseudonyms.pseudonymise(docs(spark, [f"to {value}{after}", f"to {value}."]), "key", count="n").orderBy("doc_id").collect()
+    assert [r.n for r in found] == [1, 1] and value not in found[0].text
+    assert found[0].text.removesuffix(after) == found[1].text.removesuffix(".")
+
+
 def test_values_that_fail_their_check_and_other_texts_stay(spark):
     texts = ODD_TEXTS + ["4111111111111112", "999.1.1.1", "2023-02-30", "000-12-3456", "1.2.3.4.5", "token 12345"]
     found = pseudonyms.pseudonymise(docs(spark, texts), "key").orderBy("doc_id").collect()
