@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from . import alphabets
+
 ROUNDS = 8
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+[\p{L}]{2,}"
@@ -70,7 +72,7 @@ def permute_number(value: Column, high: int, low: int, key: str) -> Column:
 
 
 def permute_text(value: Column, key: str) -> Column:
-    """A keyed permutation of texts that leaves digits digits, A-Z and a-z letters of their case, and the rest as is.
+    """A keyed permutation of texts: digits stay digits, letters stay letters of their script and case, the rest stays as is.
 
     The case of letters has no part in the key, so spellings that differ in case stay alike.
     """
@@ -78,7 +80,7 @@ def permute_text(value: Column, key: str) -> Column:
         code = F.ascii(char)
         base = F.when(code.between(48, 57), 48).when(code.between(65, 90), 65).when(code.between(97, 122), 97)
         size = F.when(base == 48, 10).otherwise(26)
-        return F.coalesce(F.char((code - base + by) % size + base), char)
+        return F.coalesce(F.when(code < 128, F.char((code - base + by) % size + base)).otherwise(alphabets.moved(char, by)), char)
 
     def shifted(half: Column, pad: Column) -> Column:
         chars = F.filter(F.split(half, ""), lambda c: c != "")
@@ -215,5 +217,5 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | Non
     columns = [replaced.alias(c) if c.lower() == text.lower() else F.col("row")[c].alias(c)
                for c in docs.columns if c != count]
     if count:
-        columns.append(F.coalesce(F.size(F.filter("given", lambda g: g.isNotNull())), F.lit(0)).alias(count))
+        columns.append(F.coalesce(F.size(F.filter("given", lambda g, i: g != F.get("found", i))), F.lit(0)).alias(count))
     return rows.select(*columns)

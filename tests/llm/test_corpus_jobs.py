@@ -118,6 +118,18 @@ def test_ibans_end_where_their_country_says(spark, value, after):
     assert found[0].text.removesuffix(after) == found[1].text.removesuffix(".")
 
 
+@pytest.mark.parametrize("value, form", [
+    ("иван@почта.рф", "[а-я]{4}@[а-я]{5}\\.рф"), ("éàèùßÿő@çñöü.fr", "[^\\W\\d_]{7}@[^\\W\\d_]{4}\\.fr"), ("张伟明@例子网.中国", "[一-鿿]{3}@[一-鿿]{3}\\.中国")])
+def test_addresses_in_other_scripts_are_replaced(spark, value, form):
+    # Made-up addresses.
+    texts = [f"to {value} now", f"to {value.upper()} now" if "ß" not in value else ""]
+    found = pseudonyms.pseudonymise(docs(spark, texts), "key", count="n").orderBy("doc_id").collect()
+    given = found[0].text.removeprefix("to ").removesuffix(" now")
+    assert found[0].n == 1 and re.fullmatch(form, given)
+    assert sum(a == b for a, b in zip(value.split(".")[0], given)) <= 2
+    assert not texts[1] or found[1].text.lower() == found[0].text
+
+
 def test_values_that_fail_their_check_and_other_texts_stay(spark):
     texts = ODD_TEXTS + ["4111111111111112", "999.1.1.1", "2023-02-30", "000-12-3456", "1.2.3.4.5", "token 12345"]
     found = pseudonyms.pseudonymise(docs(spark, texts), "key").orderBy("doc_id").collect()
