@@ -29,10 +29,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; rows without an id cannot be compared and stay."""
-    first = simhash.near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    named = docs.join(first.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))
+    """The document with the smallest id of each group; rows without an id cannot be compared and stay.
+
+    Different documents may share an id: rows are told apart by id and content.
+    """
+    named = docs.where(F.col("doc_id").isNotNull()).withColumn("digest", F.xxhash64(*docs.columns))
+    found = simhash.near_duplicates(named.select(F.struct("doc_id", "digest").alias("doc_id"), "text"))
+    first = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id.*").distinct()
+    kept = named.join(first, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
+    return kept.select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

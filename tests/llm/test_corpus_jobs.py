@@ -13,6 +13,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import (
     byte_bpe,
     components,
@@ -225,6 +226,12 @@ def test_near_duplicates_are_grouped(spark):
     assert simhash.near_duplicates(docs(spark, texts).limit(0)).count() == 0
 
 
+def test_different_texts_that_share_an_id_both_stay(spark):
+    rows = [(1, "one two three four"), (1, "five six seven eight"), (2, "one two three four"), (1, "one two three four"), (None, "x")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[4]], key=str)
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     found = components.components(spark.createDataFrame(links, "a long, b long")).collect()
