@@ -1,6 +1,6 @@
 """One job per question about the corpus: functions of (spark, folder) that return a DataFrame.
 
-``folder`` holds the tables ``documents``, ``labels`` and ``embeddings``. Tokenizer
+``folder`` holds the tables ``documents``, ``labels``, ``embeddings`` and ``benchmark``. Tokenizer
 files are read from the folder that TOKENIZER_DIR names, unless one is given.
 """
 
@@ -18,11 +18,13 @@ from . import (
     permutation_index,
     phrase_fingerprints,
     pseudonyms,
+    ranked_search,
     recurrent_lm,
     simhash,
     token_counts,
     toxicity,
 )
+from .line_dedup import LineIndex
 from .neighbours import with_next
 from .packed_text import pack, unpack
 from .tables import fold, keep, read
@@ -140,3 +142,15 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     model, rest = recurrent_lm.learn(docs.where(~held_out))
     return recurrent_lm.score(docs, model, rest).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                                                         "train_tokens", "base_score", "score")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, how many of them other documents repeat, and a digest of the text without those."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return LineIndex.of(docs).clean(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to every benchmark item, where leaked benchmark text would show."""
+    return ranked_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
