@@ -188,10 +188,16 @@ def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids") -> Da
 
     def prepare():
         token = {rank: token for token, rank in shared.value.items()}
+        tokens = pa.array([token.get(i) for i in range(max(token, default=-1) + 1)], pa.large_binary())
 
         def compute(packed: list[bytes]) -> list[pa.Array]:
-            found = (np.frombuffer(x or b"", "<u4").tolist() for x in packed)
-            return [pa.array([b"".join(map(token.__getitem__, x)) for x in found], pa.binary())]
+            # All tokens of the block are laid side by side; a text is what lies between its first and last.
+            taken = tokens.take(pa.array(np.frombuffer(b"".join(x or b"" for x in packed), "<u4")))
+            if taken.null_count:
+                raise ValueError("an id stands for no token")
+            ends = np.cumsum([0, *(len(x or b"") // 4 for x in packed)])
+            places = np.frombuffer(taken.buffers()[1], np.int64)[ends].astype(np.int32)
+            return [pa.Array.from_buffers(pa.binary(), len(packed), [None, pa.py_buffer(places), taken.buffers()[2]])]
 
         return compute
 
