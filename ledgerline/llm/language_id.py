@@ -30,8 +30,9 @@ _OTHER = re.compile(r"[\W\d_]+")
 
 
 def letters(text: str) -> bytes:
-    """The text's words in lower case with one space between them."""
-    return _OTHER.sub(" ", text.lower()).strip().encode("utf-8", "surrogatepass")
+    """The text's words in lower case with one space between them; nothing if they hold signs but no letter, such as ½."""
+    plain = _OTHER.sub(" ", text.lower()).strip()
+    return plain.encode("utf-8", "surrogatepass") if any(map(str.isalpha, plain)) else b""
 
 
 def learn(docs: DataFrame, seed: int = 11) -> dict[str, bytes]:
@@ -42,9 +43,11 @@ def learn(docs: DataFrame, seed: int = 11) -> dict[str, bytes]:
     language or a letter are left out.
     """
     order = Window.partitionBy("lang").orderBy(F.length("text") > 20_000, F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
+    # A dictionary holds no more than the end of a long text.
+    end = F.substring("text", -DICTIONARY_BYTES, DICTIONARY_BYTES)
     rows = (docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", "text")
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_DOCUMENTS)
-            .orderBy("lang", "place").collect())
+            .select("lang", "place", end.alias("text")).orderBy("lang", "place").collect())
     samples: dict[str, list[bytes]] = {}
     for row in rows:
         samples.setdefault(row["lang"], []).append(letters(row["text"]))

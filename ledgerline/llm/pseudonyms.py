@@ -201,8 +201,8 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced; all other columns and rows stay.
 
-    ``count`` names a column to add with the number of values replaced. Null and
-    empty texts stay as they are. The key must be kept secret, and kept: the same
+    ``count`` names a column to add with the number of values replaced; a column that
+    has this name already is replaced by it. Null and empty texts stay as they are. The key must be kept secret, and kept: the same
     key gives the same pseudonyms in later runs.
     """
     whole = F.col(text)
@@ -213,9 +213,9 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | Non
     between = F.split(F.col("row")[text], ANY, -1)
     joined = F.array_join(F.transform(between, lambda part, i: F.concat(
         part, F.coalesce(F.get("given", i), F.get("found", i), F.lit("")))), "")
-    replaced = F.when(F.size("given") > 0, joined).otherwise(F.col("row")[text])
-    columns = [replaced.alias(c) if c.lower() == text.lower() else F.col("row")[c].alias(c)
-               for c in docs.columns if c != count]
-    if count:
-        columns.append(F.coalesce(F.size(F.filter("given", lambda g, i: g != F.get("found", i))), F.lit(0)).alias(count))
-    return rows.select(*columns)
+    changed = F.size(F.filter("given", lambda g, i: g != F.get("found", i)))
+    rows = rows.select("row", F.when(F.size("given") > 0, joined).otherwise(F.col("row")[text]).alias("replaced"),
+                       F.coalesce(changed, F.lit(0)).alias("times"))
+    columns = [F.col("replaced").alias(c) if c.lower() == text.lower() else F.col("row")[c].alias(c)
+               for c in docs.columns if not count or c.lower() != count.lower()]
+    return rows.select(*columns, *([F.col("times").alias(count)] if count else []))

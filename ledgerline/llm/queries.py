@@ -7,6 +7,7 @@ files are read from the folder that TOKENIZER_DIR names, unless one is given.
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key; without one, a published default that links values but keeps no secret."""
-    return spark.conf.get(KEY_SETTING, "ledgerline")
+    """The session's key; without one, a warning and a published default that links values but keeps no secret."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"{KEY_SETTING} is not set: anyone can undo these pseudonyms", stacklevel=2)
+    return key or "ledgerline"
 
 
 def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
