@@ -2,7 +2,9 @@
 
 Toxic documents go, one document of every group of near-duplicates stays,
 personal data is replaced by pseudonyms, sources are mixed to their weights, and
-the texts are encoded. Each stage reads what the one before has written.
+the texts are encoded. Each stage reads what the one before has written. Columns
+beyond those of the documents table pass through all stages but the last, whatever
+their names.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from ledgerline.llm.tables import keep, read
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity threshold; those without text stay."""
     field = toxicity.train(docs, read(spark, sf_dir, "labels"))
-    return toxicity.score(docs, field).where(F.col("toxicity") < TOXIC_SCORE).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    return toxicity.score(rows, field).where(F.col("toxicity") < TOXIC_SCORE).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,11 +36,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Different documents may share an id: rows are told apart by id and content.
     """
-    named = docs.where(F.col("doc_id").isNotNull()).withColumn("digest", F.xxhash64(*docs.columns))
+    named = docs.where(F.col("doc_id").isNotNull()).select(
+        F.struct("*").alias("row"), "doc_id", "text", F.xxhash64(*docs.columns).alias("digest"))
     found = simhash.near_duplicates(named.select(F.struct("doc_id", "digest").alias("doc_id"), "text"))
     first = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id.*").distinct()
     kept = named.join(first, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
-    return kept.select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))
+    return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
