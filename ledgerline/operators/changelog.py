@@ -7,13 +7,15 @@ from it:
 * ``latest_by_key`` -- the table as it stands after the whole log (upsert by key,
   delete on null), ordered by (offset, partition) within a key;
 * ``version_timeline`` -- every version with the time span in which it was in
-  force, ordered by (timestamp, offset), for point-in-time lookups.
+  force, ordered by (timestamp, offset, partition), for point-in-time lookups.
 
 Invalid records change nothing and records without a key are dropped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,10 +52,11 @@ def latest_by_key(decoded: DataFrame) -> DataFrame:
     )
 
 
-def version_timeline(decoded: DataFrame) -> DataFrame:
+def version_timeline(decoded: DataFrame, keys: Sequence[str] = ("key",)) -> DataFrame:
     """Every upsert and delete of a key with its span [valid_from, valid_to), plus the span before it.
 
-    Versions of a key are ordered by (timestamp, offset); a version ends where the
+    ``keys`` are the columns that tell keys apart, for records of several topics.
+    Versions of a key are ordered by (timestamp, offset, partition); a version ends where the
     next record of the key begins (null when none). At equal timestamps the later
     offset wins, so a version may have an empty span. Each key also gets a leading
     row of kind 'before' covering all time up to its first record, so the rows of a
@@ -63,14 +66,15 @@ def version_timeline(decoded: DataFrame) -> DataFrame:
     The window is partitioned by dimension key, which holds a handful of versions,
     so it never meets the skew of the sales keys.
     """
-    versions = live_versions(decoded).select("key", "kind", "id", "name", "offset", "timestamp")
-    by_key = Window.partitionBy("key")
-    ordered = by_key.orderBy("timestamp", "offset")
+    versions = live_versions(decoded).select(*keys, "kind", "id", "name", "partition", "offset", "timestamp")
+    by_key = Window.partitionBy(*keys)
+    ordered = by_key.orderBy("timestamp", "offset", "partition")
     spans = versions.select(
-        "key",
+        *keys,
         "kind",
         "id",
         "name",
+        "partition",
         "offset",
         F.col("timestamp").alias("valid_from"),
         F.lead("timestamp").over(ordered).alias("valid_to"),
@@ -78,10 +82,11 @@ def version_timeline(decoded: DataFrame) -> DataFrame:
         F.max(F.col("kind") == UPSERT).over(by_key).alias("has_upsert"),
     )
     before = spans.where(F.col("_n") == 1).select(
-        "key",
+        *keys,
         F.lit(BEFORE).alias("kind"),
         F.lit(None).cast("bigint").alias("id"),
         F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("bigint").alias("offset"),
         F.lit(None).cast("timestamp").alias("valid_from"),
         F.col("valid_from").alias("valid_to"),

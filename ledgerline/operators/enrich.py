@@ -113,6 +113,27 @@ def _join_as_of(sales: DataFrame, salesman_timeline: DataFrame, product_timeline
     )
 
 
+def with_versions(sales: DataFrame, salesman_timeline: DataFrame, product_timeline: DataFrame) -> DataFrame:
+    """All sales, enriched if a salesman and a product version are in force: ``change`` is then 1, else 0.
+
+    The ids that the sale was made with are kept as ``sale_salesman_id`` and
+    ``sale_product_id``, so that the sale can be looked up again when versions change.
+    """
+    s, p, ts = _upserts(salesman_timeline, "s_"), _upserts(product_timeline, "p_"), F.col("timestamp")
+    found = sales.join(s, (id_text(F.col("salesman_id")) == F.col("s_key"))
+                       & in_force(ts, F.col("s_valid_from"), F.col("s_valid_to")), "left")
+    found = found.join(p, (id_text(F.col("product_id")) == F.col("p_key"))
+                       & in_force(ts, F.col("p_valid_from"), F.col("p_valid_to")), "left")
+    both = F.col("s_key").isNotNull() & F.col("p_key").isNotNull()
+    extra = [c for c in sales.columns if c not in SALE_COLUMNS]
+    return found.select(
+        "partition", "offset", "timestamp",
+        *[F.when(both, F.col(c)).alias(name) for c, name in (
+            ("s_id", "salesman_id"), ("p_id", "product_id"), ("s_name", "salesman_name"), ("p_name", "product_name"))],
+        "price", both.cast("int").alias("change"),
+        F.col("salesman_id").alias("sale_salesman_id"), F.col("product_id").alias("sale_product_id"), *extra)
+
+
 def recover_early_sales(sales: DataFrame, salesman_timeline: DataFrame, product_timeline: DataFrame) -> DataFrame:
     """Sales stamped before the first record of their salesman or product, with the earliest version of it.
 

@@ -32,6 +32,14 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def decoded_dimension(records: DataFrame) -> DataFrame:
+    """One row per salesman or product record, decoded, with its kind and the reason if it is rejected."""
+    cols = ["key", "value", "topic", "timestamp", "kind_code", "id", "name", "reason_code"]
+    d = topics.distinct_records(decode.dimension_fields(records), cols)
+    return d.withColumn("kind", decode.kind_text(F.col("kind_code"))).withColumn(
+        "reason", decode.reason_text(F.col("reason_code")))
+
+
 class SalesData:
     """Lazy stages of the sales flow over the topic tables stored under ``base``."""
 
@@ -112,11 +120,7 @@ class SalesData:
         return enrich.valid_sales(self.decoded_sales, keep_scale=True)
 
     def _decoded_dimension(self, name: str) -> DataFrame:
-        cols = ["key", "value", "topic", "timestamp", "kind_code", "id", "name", "reason_code"]
-        d = topics.distinct_records(decode.dimension_fields(self.topic(name)), cols)
-        return d.withColumn("kind", decode.kind_text(F.col("kind_code"))).withColumn(
-            "reason", decode.reason_text(F.col("reason_code"))
-        )
+        return decoded_dimension(self.topic(name))
 
     @cached_property
     def decoded_salesmen(self) -> DataFrame:

@@ -13,35 +13,39 @@ from pyspark.sql import functions as F
 from .pipeline import SalesStreamJob
 
 
-def _run(spark: SparkSession, base: str) -> SalesStreamJob:
-    return SalesStreamJob.fresh(spark, base).run_available()
-
-
 def process_sales_stream(spark: SparkSession, base: str) -> DataFrame:
     """The whole flow as streams; returns the salesman summary table it keeps."""
-    return _run(spark, base).summaries()
+    return SalesStreamJob.fresh(spark, base).run_available().summaries()
 
 
 def stream_enrich(spark: SparkSession, base: str) -> DataFrame:
     """The enriched sales log written by the stream."""
-    job = SalesStreamJob.fresh(spark, base)
-    job.start_enrich().awaitTermination()
-    return job.enriched_log()
+    return SalesStreamJob.fresh(spark, base).run_available(summary=False, board=False, leaders=False).enriched_log()
+
+
+def stream_dimensions(spark: SparkSession, base: str) -> DataFrame:
+    """The salesman and product versions that the stream keeps, with the time each was in force."""
+    return SalesStreamJob.fresh(spark, base).run_available(summary=False, board=False, leaders=False).versions()
 
 
 def stream_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Salesman summaries kept by the streaming aggregate over the enriched log."""
-    return SalesStreamJob.fresh(spark, base).run_available(board=False).summaries()
+    """Salesman summaries kept by the query that follows the enriched log."""
+    return SalesStreamJob.fresh(spark, base).run_available(board=False, leaders=False).summaries()
 
 
 def stream_board(spark: SparkSession, base: str) -> DataFrame:
-    """Product boards kept by the stateful board operator over the enriched log."""
-    return SalesStreamJob.fresh(spark, base).run_available(summary=False).boards()
+    """Product boards kept by the query that follows the enriched log."""
+    return SalesStreamJob.fresh(spark, base).run_available(summary=False, leaders=False).boards()
+
+
+def stream_leader_changelog(spark: SparkSession, base: str) -> DataFrame:
+    """The leader after every enriched sale, as the stream last published it."""
+    return SalesStreamJob.fresh(spark, base).run_available(summary=False, board=False).leader_changelog()
 
 
 def stream_updates(spark: SparkSession, base: str) -> DataFrame:
     """Every summary and board row published per micro-batch, tagged with its kind and batch id."""
-    job = _run(spark, base)
+    job = SalesStreamJob.fresh(spark, base).run_available(leaders=False)
     summaries = job.summary_updates().select(
         F.lit("summary").alias("kind"), "batch_id", F.col("id").cast("string").alias("key"),
         F.to_json(F.struct("id", "name", "sales_count", "total_amount_sales", "avg_amount_sales")).alias("value"),

@@ -1,61 +1,86 @@
-"""The sales flow as three Structured Streaming queries sharing one enriched log.
-
-1. **enrich** -- reads the sales topic as a stream. Each micro-batch is decoded,
-   de-duplicated, enriched with the dimension versions in force at each sale's
-   timestamp and published as one folder of the append-only enriched log;
-   unusable records go to a quarantine folder. Dimension topics are re-read at
-   every micro-batch, so a version is seen by every sale stamped at or after it.
-2. **summary** -- reads the enriched log as a stream and keeps per-salesman
-   count, exact total and latest name with a streaming aggregation in update
-   mode; every micro-batch publishes the new rows of the salesmen it touched.
-3. **board** -- reads the enriched log as a stream. Each micro-batch is reduced
-   to its own three lowest prices per product, merged with the boards published
-   so far, and publishes the boards of the products it touched.
-
-All state lives in checkpoints under one run folder, so a stopped job resumes
-where it left off. Micro-batch outputs are written under their batch id: a
-replayed batch finds its folder already published and writes nothing, so no
-record is counted twice, and a published folder is never rewritten.
-
-Replayed records (identical copies of a (partition, offset)) are dropped by the
-ranges of offsets already seen in each partition, in whatever order they came;
-payloads re-sent under a new offset are records of their own and are kept. Sales
-whose salesman or product is not known yet wait in a pending table and are tried
-again with every batch and at the end of every run.
+"""The sales flow as Structured Streaming queries that share one enriched log.
+
+1. **enrich** -- reads the sales, salesmen and products topics as one stream. Each
+   micro-batch brings the time lines of the salesmen and products that have new
+   records up to date, enriches its sales with the versions in force at their
+   timestamps, and looks again at earlier sales whose versions have changed.
+2. **summary** -- follows the log and keeps every salesman's count, exact total and
+   latest name.
+3. **board** -- follows the log and keeps every product's three lowest prices.
+4. **leader** -- follows the log and publishes the leader changelog: a record for
+   every sale, and again for those whose leader a late sale changes.
+
+Every micro-batch publishes all of its tables with one rename (see ``batches``). A
+crash leaves the whole batch or nothing of it, and a batch that is replayed finds its
+number taken. The queries that follow the log read it by batch number: what their
+last published batch did not include yet comes next, however the stream was split.
+
+**The log** holds one row for every change of a sale: ``change`` is 1 when an enriched
+row begins to hold, -1 when it no longer does, and 0 when a sale waits for a version.
+So sales that come before their salesman are enriched once the salesman arrives, and a
+version that arrives late corrects the sales it covers. Summaries and boards of a
+salesman or product that lost a row are built anew from the log; the others only add.
+
+Identical copies of a record are dropped by the ranges of offsets seen in each
+partition, in whatever order they came; payloads re-sent under a new offset are
+records of their own and are kept.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.decimals import ceil_average
-from ..operators import boards, changelog, decode, enrich, quality
-from ..plans.flow import SalesData, prepare_session
-from ..plans.storage import exists, file_system, fresh_folder, join_path
+from ..functions.json_fields import id_text
+from ..operators import boards, changelog, decode, enrich
+from ..operators.running import chunk_of
+from ..plans.flow import decoded_dimension, prepare_session
+from ..plans.outputs import LEADER_VALUE_SCHEMA
+from ..plans.storage import file_system, fresh_folder, join_path
 from ..sources import topics
+from .batches import Batches
 
 ENRICHED_SCHEMA = (
     "partition int, offset bigint, timestamp timestamp, salesman_id bigint, product_id bigint, "
     "salesman_name string, product_name string, price decimal(18,2)"
 )
-BOARD_ROW_SCHEMA = (
-    "product_id bigint, rank int, price decimal(18,2), salesman_id bigint, salesman_name string, "
-    "product_name string, timestamp timestamp, partition int, offset bigint"
+LOG_SCHEMA = ENRICHED_SCHEMA + ", change int, sale_salesman_id bigint, sale_product_id bigint"
+VERSION_SCHEMA = (
+    "topic string, key string, kind string, id bigint, name string, partition int, offset bigint, "
+    "valid_from timestamp, valid_to timestamp, has_upsert boolean"
+)
+VERSION_KEY = ["topic", "key"]
+REJECTED_SCHEMA = "topic string, partition int, offset bigint, reason string, value string"
+SEEN_SCHEMA = "partition int, first bigint, last bigint"
+SUMMARY_SCHEMA = (
+    "id bigint, name string, sales_count bigint, total_amount_sales decimal(28,2), avg_amount_sales decimal(18,2), "
+    "last struct<timestamp:timestamp,partition:int,offset:bigint>"
 )
+SUMMARY_COLUMNS = ["id", "name", "sales_count", "total_amount_sales", "avg_amount_sales"]
 #: What orders the sales on a board, so that a late sale can still take a price from a kept one.
 ENTRY_ORDER = ["timestamp", "partition", "offset"]
-#: After so many micro-batches all boards are written together, and earlier updates are read no more.
-SNAPSHOT_EVERY = 50
-SEEN_SCHEMA = "partition int, first bigint, last bigint"
-SALE_SCHEMA = "partition int, offset bigint, timestamp timestamp, salesman_id bigint, product_id bigint, price decimal(18,2)"
+BOARD_SCHEMA = (
+    "product_id bigint, rank int, price decimal(18,2), salesman_id bigint, salesman_name string, "
+    "product_name string, timestamp timestamp, partition int, offset bigint"
+)
+#: The lowest sale of each product in each stretch of time, from which running leaders can start anywhere.
+MARK_SCHEMA = (
+    "product_id bigint, stretch bigint, price decimal(18,2), timestamp timestamp, partition int, offset bigint, "
+    "product_name string"
+)
+STRETCH_SECONDS = 86_400
+RECORD_SCHEMA = "sale_partition int, sale_offset bigint, sale_timestamp timestamp, key string, value string"
 #: Unread files are read however old they are.
 ANY_AGE = "36500d"
-#: Outputs of a batch are numbered by its id times this; the numbers between are for later retries.
-RETRIES = 1_000_000
+#: Seen offsets are looked up by blocks of so many.
+OFFSET_BLOCK = 65536
+TOPICS = {topics.SALES: "sales", topics.SALESMEN: "salesmen", topics.PRODUCTS: "products"}
 
 
 def topic_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -77,7 +102,7 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, **options:
     """A topic read from Kafka with the same columns as the topic tables (key and value as text).
 
     Needs the spark-sql-kafka package on the cluster; ``SalesStreamJob`` takes
-    any stream of these columns through ``source``.
+    any stream of these columns through ``sources``.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -94,55 +119,6 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, **options:
     )
 
 
-def publish_once(df: DataFrame, folder: str, batch_id: int) -> bool:
-    """Write one micro-batch's rows as ``folder/batch_id=N`` unless that batch is already published.
-
-    Rows are first written to a staging folder that stream readers ignore and
-    then renamed into place, so readers never see a half-written batch.
-    """
-    spark = df.sparkSession
-    final = join_path(folder, f"batch_id={batch_id}")
-    if exists(spark, join_path(final, "_SUCCESS")):
-        return False
-    staging = join_path(folder, "_staging", f"batch_id={batch_id}")
-    df.write.mode("overwrite").parquet(staging)
-    fs, src = file_system(spark, staging)
-    _, dst = file_system(spark, final)
-    if fs.exists(dst):
-        fs.delete(dst, True)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {staging} to {final}")
-    return True
-
-
-def _published_batches(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids whose folders under ``folder`` are completely published."""
-    fs, p = file_system(spark, folder)
-    if not fs.exists(p):
-        return []
-    ids = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return ids
-
-
-def read_published(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All published batches of a folder, with their ``batch_id``."""
-    if not exists(spark, folder):
-        return spark.createDataFrame([], schema + ", batch_id bigint")
-    return spark.read.schema(schema + ", batch_id bigint").parquet(folder)
-
-
-def latest_rows(published: DataFrame, key: str) -> DataFrame:
-    """The rows of each key from the last batch that published it."""
-    last = published.groupBy(key).agg(F.max("batch_id").alias("_last"))
-    joined = published.join(last, key).where(F.col("batch_id") == F.col("_last"))
-    return joined.drop("_last", "batch_id")
-
-
 def merge_ranges(ranges: DataFrame, *within: str) -> DataFrame:
     """Join overlapping and adjoining ranges (partition, first, last) of offsets."""
     order = Window.partitionBy("partition", *within).orderBy("first", "last")
@@ -153,6 +129,21 @@ def merge_ranges(ranges: DataFrame, *within: str) -> DataFrame:
         F.min("first").alias("first"), F.max("last").alias("last")).select("partition", "first", "last")
 
 
+def unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
+    """The records whose offsets lie in no seen range.
+
+    Ranges are first cut down to the blocks of offsets that the records fall in, so
+    that a large batch of one partition is compared in many tasks.
+    """
+    block = F.floor(F.col("offset") / OFFSET_BLOCK)
+    blocks = records.select(F.col("partition").alias("_p"), block.alias("_block")).distinct()
+    near = blocks.join(seen, (F.col("_p") == F.col("partition"))
+                       & (F.col("first") < (F.col("_block") + 1) * OFFSET_BLOCK)
+                       & (F.col("last") >= F.col("_block") * OFFSET_BLOCK)).select("_p", "_block", "first", "last")
+    return records.join(near, (F.col("partition") == F.col("_p")) & (block == F.col("_block"))
+                        & F.col("offset").between(F.col("first"), F.col("last")), "left_anti")
+
+
 def merged_boards(entries: DataFrame) -> DataFrame:
     """The board of every product from any of its entries so far, in any order and with repeats.
 
@@ -164,15 +155,17 @@ def merged_boards(entries: DataFrame) -> DataFrame:
 
 @dataclass
 class SalesStreamJob:
-    """The three streaming queries over topic tables under ``topics_dir``, keeping state in ``folder``."""
+    """The streaming queries over topic tables under ``topics_dir``, keeping state in ``folder``.
+
+    ``sources`` may give streams to read instead of topic tables, by table name.
+    """
 
     spark: SparkSession
     topics_dir: str
     folder: str
     max_files_per_trigger: int | None = None
-    source: DataFrame | None = None
+    sources: dict[str, DataFrame] = field(default_factory=dict)
     queries: list[StreamingQuery] = field(default_factory=list)
-    _dims_cache: tuple | None = field(default=None, repr=False)
 
     @staticmethod
     def fresh(spark: SparkSession, topics_dir: str, **kw) -> "SalesStreamJob":
@@ -181,185 +174,280 @@ class SalesStreamJob:
     def path(self, name: str) -> str:
         return join_path(self.folder, name)
 
+    def _batches(self, name: str) -> Batches:
+        return Batches(self.spark, self.path(name))
+
     # ---- enrich ------------------------------------------------------------
     def _enrich_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if exists(spark, join_path(self.path("log"), f"batch_id={batch_id * RETRIES}", "_SUCCESS")):
+        store = Batches(batch.sparkSession, self.path("log"))
+        if batch_id <= store.last():
             return
+        batch = batch.persist()  # three topics are read from it
+        held: list[DataFrame] = [batch]
+
+        def keep(df: DataFrame) -> DataFrame:
+            held.append(df.persist())
+            return held[-1]
+
+        try:
+            records = keep(self._new_dimension_records(batch))
+            touched = keep(changelog.live_versions(records).groupBy(*VERSION_KEY).agg(F.min("timestamp").alias("since")))
+            before = store.current("versions", VERSION_SCHEMA, VERSION_KEY)
+            changed = keep(self._new_versions(records, before.join(touched, VERSION_KEY, "left_semi")))
+            versions = before.join(touched, VERSION_KEY, "left_anti").select(*changed.columns).unionByName(changed)
+            sides = [versions.where(F.col("topic") == TOPICS[t]) for t in (topics.SALESMEN, topics.PRODUCTS)]
+
+            sales, seen = self._new_sales(store, batch, keep)
+            log = enrich.with_versions(sales.where(F.col("reason_code") == 0).select(*enrich.SALE_COLUMNS), *sides)
+            corrected = self._corrections(store, touched, sides)
+            if corrected is not None:
+                log = log.unionByName(corrected)
+            rejected = [r.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "value")
+                        for r in (sales, records)]
+            store.publish(batch_id, {
+                "log": log, "seen": seen, "rejected": rejected[0].unionByName(rejected[1]),
+                **store.updating("versions", VERSION_SCHEMA, VERSION_KEY, changed)})
+        finally:
+            for df in held:
+                df.unpersist()
+
+    @staticmethod
+    def _new_dimension_records(batch: DataFrame) -> DataFrame:
+        """The decoded salesman and product records of a micro-batch."""
+        sides = [decoded_dimension(batch.where(F.col("table") == t).drop("table")).withColumn("topic", F.lit(TOPICS[t]))
+                 for t in (topics.SALESMEN, topics.PRODUCTS)]
+        return sides[0].unionByName(sides[1])
+
+    @staticmethod
+    def _new_versions(records: DataFrame, before: DataFrame) -> DataFrame:
+        """The whole time lines of the keys in ``records``, from what they were and the new records."""
+        known = before.where(F.col("kind") != changelog.BEFORE).withColumnRenamed("valid_from", "timestamp")
+        columns = ["topic", "partition", "offset", "key", "kind", "id", "name", "timestamp"]
+        every = known.select(*columns).unionByName(records.select(*columns)).dropDuplicates(["topic", "partition", "offset"])
+        return changelog.version_timeline(every, VERSION_KEY)
+
+    @staticmethod
+    def _new_sales(store: Batches, batch: DataFrame, keep: Callable) -> tuple[DataFrame, DataFrame]:
+        """The decoded sale records that no earlier batch held, and all offsets seen by now."""
+        spark = batch.sparkSession
         # A micro-batch has one partition per topic partition; spread it by record
         # id so decoding uses every core, and the de-duplicating aggregate below
         # reuses this partitioning instead of shuffling again.
-        spread = batch.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *topics.RECORD_ID)
+        spread = batch.where(F.col("table") == topics.SALES).drop("table").repartition(
+            int(spark.conf.get("spark.sql.shuffle.partitions")), *topics.RECORD_ID)
         decoded = decode.sale_fields(spread)
         cols = ["timestamp", "salesman_id", "product_id", "price", "reason_code", "topic", "value"]
         # Only the text of unusable records is needed further on.
         decoded = decoded.withColumn("value", F.when(F.col("reason_code") != 0, F.col("value")))
-        records = topics.distinct_records(decoded, cols)
-        seen = self._before(spark, "seen", SEEN_SCHEMA, batch_id * RETRIES).withColumnRenamed("partition", "_partition")
-        fresh = records.join(seen, (F.col("partition") == F.col("_partition"))
-                             & F.col("offset").between(F.col("first"), F.col("last")), "left_anti")
-        # Three outputs read the batch; keep it in memory for them (its source can be replayed).
-        fresh = fresh.persist()
-        try:
-            self._publish_batch(spark, fresh, batch_id)
-        finally:
-            fresh.unpersist()
-
-    def _before(self, spark: SparkSession, name: str, schema: str, number: int) -> DataFrame:
-        """The latest published state ``name`` before the output with this number; empty at first."""
-        earlier = [b for b in _published_batches(spark, self.path(name)) if b < number]
-        if not earlier:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(join_path(self.path(name), f"batch_id={max(earlier)}"))
-
-    def _timelines(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        """Version time lines of both dimension topics, rebuilt only when their files change.
-
-        Between micro-batches the decoded time lines are kept while the
-        dimension topics hold the same files; a new file rebuilds them, so every
-        version is seen by the sales that follow it. They are cached from the
-        second batch that uses them on, so a one-batch run pays nothing for it.
-        """
-        dims = SalesData(spark, self.topics_dir)
-        signature = tuple(sorted(dims.topic(topics.SALESMEN).inputFiles())) + tuple(
-            sorted(dims.topic(topics.PRODUCTS).inputFiles())
-        )
-        cached = self._dims_cache
-        if cached is not None and cached[0] == signature:
-            for side in cached[1]:
-                side.persist()
-            return cached[1]
-        self._release_dimensions()
-        sides = (
-            changelog.version_timeline(dims.decoded_salesmen),
-            changelog.version_timeline(dims.decoded_products),
-        )
-        self._dims_cache = (signature, sides)
-        return sides
-
-    def _publish_batch(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
-        number = batch_id * RETRIES
-        rejected = fresh.where(F.col("reason_code") != 0).select(
-            "topic", "partition", "offset", decode.reason_text(F.col("reason_code")).alias("reason"), "value"
-        )
+        last = store.last()
+        seen = store.read("seen", SEEN_SCHEMA, last - 1).drop("batch_id")
+        fresh = topics.distinct_records(decoded, cols)
+        if last >= 0:
+            fresh = unseen(fresh, seen)
+        fresh = keep(fresh.withColumn("reason", decode.reason_text(F.col("reason_code"))))
         # Offsets are joined to ranges within small blocks first, so no task sees all of a partition's offsets.
         ranges = fresh.select("partition", F.col("offset").alias("first"), F.col("offset").alias("last"),
-                              F.floor(F.col("offset") / 65536).alias("block"))
-        seen = merge_ranges(merge_ranges(ranges, "block").union(self._before(spark, "seen", SEEN_SCHEMA, number)))
-        publish_once(rejected, self.path("rejected"), number)
-        publish_once(seen, self.path("seen"), number)
-        sales = fresh.where(F.col("reason_code") == 0).select(*enrich.SALE_COLUMNS)
-        self._publish_enriched(spark, sales.unionByName(self._before(spark, "pending", SALE_SCHEMA, number)), number)
-
-    def _publish_enriched(self, spark: SparkSession, sales: DataFrame, number: int) -> None:
-        """Log the sales that find their salesman and product; the others stay pending."""
-        salesmen, products = self._timelines(spark)
-        enriched = enrich.enrich_as_of(sales, salesmen, products).select(*enrich.ENRICHED_COLUMNS)
-        pending = enrich.unmatched_sales(sales, salesmen, products).select(*enrich.SALE_COLUMNS)
-        publish_once(pending, self.path("pending"), number)
-        # The log goes last: its marker is what tells a replayed batch it is done.
-        publish_once(enriched, self.path("log"), number)
-
-    def retry_pending(self) -> None:
-        """Try the pending sales again with the dimension records that have arrived since the last batch."""
-        done = _published_batches(self.spark, self.path("log"))
-        if not done:
-            return
-        number = max(done) + 1
-        pending = self._before(self.spark, "pending", SALE_SCHEMA, number)
-        if enrich.enrich_as_of(pending, *self._timelines(self.spark)).isEmpty():
-            return
-        self._publish_enriched(self.spark, pending, number)
+                              F.floor(F.col("offset") / OFFSET_BLOCK).alias("block"))
+        return fresh, merge_ranges(merge_ranges(ranges, "block").unionByName(seen))
+
+    @staticmethod
+    def _corrections(store: Batches, touched: DataFrame, sides: list[DataFrame]) -> DataFrame | None:
+        """Changes of earlier sales that new salesman or product records cause.
+
+        A record changes nothing before its own timestamp, so only the part of the
+        log from the earliest new record on is read.
+        """
+        since = touched.agg(F.unix_micros(F.min("since"))).head()[0] if store.last() >= 0 else None
+        if since is None:
+            return None
+        rows = store.read("log", LOG_SCHEMA).where(
+            (F.col("timestamp") >= F.timestamp_micros(F.lit(since))) & (F.col("change") >= 0))
+        reached = []
+        for topic, ident in (("salesmen", "sale_salesman_id"), ("products", "sale_product_id")):
+            keys = touched.where(F.col("topic") == topic).select(F.col("key").alias("_key"), "since")
+            rows = rows.join(keys, id_text(F.col(ident)) == F.col("_key"), "left")
+            rows = rows.withColumn("_" + topic, F.coalesce(F.col("timestamp") >= F.col("since"), F.lit(False)))
+            rows = rows.drop("_key", "since")
+            reached.append(F.col("_" + topic))
+        state = F.struct("batch_id", "change", *[c for c in enrich.ENRICHED_COLUMNS if c not in topics.RECORD_ID],
+                         "sale_salesman_id", "sale_product_id")
+        was = rows.where(reached[0] | reached[1]).groupBy(*topics.RECORD_ID).agg(F.max(state).alias("was"))
+        sales = was.select(*topics.RECORD_ID, "was.timestamp", F.col("was.sale_salesman_id").alias("salesman_id"),
+                           F.col("was.sale_product_id").alias("product_id"), "was.price", "was")
+        found = enrich.with_versions(sales, *sides)
+        content = ["change", "salesman_id", "product_id", "salesman_name", "product_name"]
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col("was")[c]) for c in content])
+        differs = found.where(~same)
+        columns = [c for c in found.columns if c != "was"]
+        old = [F.lit(-1).alias(c) if c == "change" else F.col(c) if c in topics.RECORD_ID else F.col("was")[c].alias(c)
+               for c in columns]
+        return differs.select(*columns).unionByName(differs.where(F.col("was.change") == 1).select(*old))
 
     def start_enrich(self, available_now: bool = True) -> StreamingQuery:
-        stream = self.source
-        if stream is None:
-            stream = topic_stream(self.spark, self.topics_dir, topics.SALES, self.max_files_per_trigger)
-        writer = stream.writeStream.foreachBatch(self._enrich_batch).option(
-            "checkpointLocation", self.path("checkpoints/enrich")
-        )
-        return self._start(writer, available_now)
+        streams = [
+            (self.sources[t] if t in self.sources else topic_stream(self.spark, self.topics_dir, t, self.max_files_per_trigger))
+            .withColumn("table", F.lit(t)) for t in TOPICS]
+        stream = streams[0].unionByName(streams[1]).unionByName(streams[2])
+        return self._start(stream, "enrich", self._enrich_batch, available_now)
+
+    # ---- queries that follow the log ----------------------------------------
+    def _follow(self, name: str, update: Callable[[Batches, DataFrame, int], dict[str, DataFrame]],
+                available_now: bool) -> StreamingQuery:
+        """Start a query that hands ``update`` the log batches it has not published yet, and publishes what comes back.
+
+        The stream only tells that there is something new; which batches are taken
+        follows from what was published, so none is left out or counted twice.
+        """
+        def take(batch: DataFrame, _: int) -> None:
+            spark = batch.sparkSession
+            log, store = Batches(spark, self.path("log")), Batches(spark, self.path(name))
+            done, upto = store.last(), log.last()
+            if upto > done:
+                changes = log.read("log", LOG_SCHEMA, done, upto).where(F.col("change") != 0).persist()
+                try:
+                    store.publish(upto, update(store, changes, upto))
+                finally:
+                    changes.unpersist()
+
+        files = join_path(self.path("log"), "[0-9]*", "log")
+        log = self.spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", ANY_AGE).parquet(files)
+        return self._start(log.select("offset"), name, take, available_now)
+
+    def _log_upto(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The enriched sales as they hold after a log batch."""
+        rows = Batches(spark, self.path("log")).read("log", LOG_SCHEMA, upto=upto)
+        gone = rows.where(F.col("change") == -1).select(
+            *[F.col(c).alias("_" + c) for c in topics.RECORD_ID], F.col("batch_id").alias("_gone"))
+        again = (F.col("partition") == F.col("_partition")) & (F.col("offset") == F.col("_offset"))
+        return rows.where(F.col("change") == 1).join(
+            gone, again & (F.col("_gone") > F.col("batch_id")), "left_anti").select(*enrich.ENRICHED_COLUMNS)
+
+    @staticmethod
+    def _added(changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """Rows of keys that only gained sales, and the keys that lost one."""
+        lost = changes.where(F.col("change") == -1).select(key).distinct()
+        return changes.where(F.col("change") == 1).join(lost, key, "left_anti"), lost
 
     # ---- summary -----------------------------------------------------------
-    def log_stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(ENRICHED_SCHEMA + ", batch_id bigint").option("maxFileAge", ANY_AGE)
-        return reader.parquet(self.path("log")).drop("batch_id")
+    def _update_summaries(self, store: Batches, changes: DataFrame, upto: int) -> dict[str, DataFrame]:
+        added, lost = self._added(changes, "salesman_id")
+        again = self._log_upto(changes.sparkSession, upto).join(lost, "salesman_id", "left_semi")
+
+        def totals(rows: DataFrame) -> DataFrame:
+            order = F.struct(*ENTRY_ORDER)
+            return rows.groupBy(F.col("salesman_id").alias("id")).agg(
+                F.max(F.struct(order.alias("at"), F.col("salesman_name").alias("name"))).alias("_last"),
+                F.count(F.lit(1)).alias("_count"), F.sum("price").cast("decimal(28,2)").alias("_total"))
+
+        held = store.current("updates", SUMMARY_SCHEMA, ["id"]).where(F.col("sales_count") > 0)
+        new = totals(added).join(held, "id", "left").unionByName(totals(again), allowMissingColumns=True)
+        newer = F.col("last").isNull() | (F.col("_last.at") > F.col("last"))
+        count = F.col("_count") + F.coalesce("sales_count", F.lit(0))
+        total = (F.col("_total") + F.coalesce("total_amount_sales", F.lit(0))).cast("decimal(28,2)")
+        rows = new.select(
+            "id", F.when(newer, F.col("_last.name")).otherwise(F.col("name")).alias("name"), count.alias("sales_count"),
+            total.alias("total_amount_sales"), ceil_average(total, count).alias("avg_amount_sales"),
+            F.when(newer, F.col("_last.at")).otherwise(F.col("last")).alias("last"))
+        keys = lost.select(F.col("salesman_id").alias("id"))
+        left = keys.join(rows, "id", "left_anti").select("id", F.lit(0).cast("bigint").alias("sales_count"))
+        return store.updating("updates", SUMMARY_SCHEMA, ["id"], rows.unionByName(left, allowMissingColumns=True))
 
     def start_summary(self, available_now: bool = True) -> StreamingQuery:
-        seq = F.struct(F.col("timestamp").alias("ts"), F.col("partition").alias("p"), F.col("offset").alias("o"))
-        agg = self.log_stream().groupBy("salesman_id").agg(
-            topics.last_in_order(F.col("salesman_name"), seq).alias("name"),
-            F.count(F.lit(1)).alias("sales_count"),
-            F.sum("price").cast("decimal(28,2)").alias("total_amount_sales"),
-        )
-        rows = agg.select(
-            F.col("salesman_id").alias("id"), "name", "sales_count", "total_amount_sales",
-            ceil_average(F.col("total_amount_sales"), F.col("sales_count")).alias("avg_amount_sales"),
-        )
-        writer = (
-            rows.writeStream.outputMode("update")
-            .foreachBatch(lambda df, bid: publish_once(df, self.path("summary_updates"), bid))
-            .option("checkpointLocation", self.path("checkpoints/summary"))
-        )
-        return self._start(writer, available_now)
+        return self._follow("summaries", self._update_summaries, available_now)
 
     # ---- board -------------------------------------------------------------
-    def _board_entries(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Board entries published before a batch: the last snapshot and the updates since."""
-        snapshots = [b for b in _published_batches(spark, self.path("boards")) if before is None or b < before]
-        updates = read_published(spark, self.path("board_updates"), BOARD_ROW_SCHEMA)
-        if before is not None:
-            updates = updates.where(F.col("batch_id") < before)
-        if not snapshots:
-            return updates.drop("batch_id")
-        last = max(snapshots)
-        snapshot = spark.read.schema(BOARD_ROW_SCHEMA).parquet(join_path(self.path("boards"), f"batch_id={last}"))
-        return updates.where(F.col("batch_id") > last).drop("batch_id").unionByName(snapshot)
-
-    def _publish_boards(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lowest = merged_boards(batch).persist()  # at most three rows a product, read twice
-        try:
-            held = self._board_entries(spark, batch_id).join(lowest.select("product_id"), "product_id", "left_semi")
-            publish_once(merged_boards(lowest.unionByName(held)), self.path("board_updates"), batch_id)
-        finally:
-            lowest.unpersist()
-        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
-            publish_once(merged_boards(self._board_entries(spark, batch_id + 1)), self.path("boards"), batch_id)
+    def _update_boards(self, store: Batches, changes: DataFrame, upto: int) -> dict[str, DataFrame]:
+        added, lost = self._added(changes, "product_id")
+        lowest = merged_boards(added)
+        held = store.current("updates", BOARD_SCHEMA, ["product_id"]).where(F.col("rank") > 0)
+        held = held.join(added.select("product_id").distinct(), "product_id", "left_semi")
+        again = self._log_upto(changes.sparkSession, upto).join(lost, "product_id", "left_semi")
+        # Products that lost a sale have no part in the first two.
+        rows = merged_boards(lowest.drop("rank").unionByName(held.drop("rank")).unionByName(again))
+        left = lost.join(rows, "product_id", "left_anti").select("product_id", F.lit(0).alias("rank"))
+        return store.updating("updates", BOARD_SCHEMA, ["product_id"], rows.unionByName(left, allowMissingColumns=True))
 
     def start_board(self, available_now: bool = True) -> StreamingQuery:
-        writer = self.log_stream().writeStream.foreachBatch(self._publish_boards).option(
-            "checkpointLocation", self.path("checkpoints/board")
-        )
-        return self._start(writer, available_now)
+        return self._follow("boards", self._update_boards, available_now)
 
-    def _start(self, writer, available_now: bool) -> StreamingQuery:
+    # ---- leader ------------------------------------------------------------
+    def _update_leaders(self, store: Batches, changes: DataFrame, upto: int) -> dict[str, DataFrame]:
+        """The records of all sales whose leader is new or another than published, and of each product's last sale.
+
+        Leaders run on from the lowest sale of earlier stretches of time, so only
+        the log from the stretch of the earliest change on is read.
+        """
+        stretch = chunk_of(F.col("timestamp"), STRETCH_SECONDS)
+        touched = changes.groupBy("product_id").agg(F.min(stretch).alias("since")).persist()
+        first = touched.agg(F.min("since")).head()[0] or 0
+        begin = F.timestamp_micros(F.lit(first * STRETCH_SECONDS * 1_000_000))
+        later = self._log_upto(changes.sparkSession, upto).where(F.col("timestamp") >= begin)
+        later = later.join(touched, "product_id").where(stretch >= F.col("since")).drop("since")
+
+        sale = ["price", *ENTRY_ORDER, "product_name"]
+        marks = later.groupBy("product_id", stretch.alias("stretch")).agg(F.min(F.struct(*sale)).alias("low")).select(
+            "product_id", "stretch", "low.*")
+        held = store.current("marks", MARK_SCHEMA, ["product_id", "stretch"]).join(touched, "product_id")
+        emptied = held.where(F.col("stretch") >= F.col("since")).join(marks, ["product_id", "stretch"], "left_anti").select(
+            "product_id", "stretch")
+        carried = held.where((F.col("stretch") < F.col("since")) & F.col("price").isNotNull()).groupBy("product_id").agg(
+            F.min(F.struct(*sale)).alias("low")).select("product_id", "low.*", F.lit(True).alias("_carried"))
+
+        rows = later.select("product_id", *sale, F.lit(False).alias("_carried")).unionByName(carried)
+        led = boards.running_leader_rows(rows, STRETCH_SECONDS).join(
+            carried.select(*topics.RECORD_ID, "_carried"), topics.RECORD_ID, "left")
+        value = F.to_json(F.struct("id", "description", "price"))
+        now = led.select(F.col("partition").alias("sale_partition"), F.col("offset").alias("sale_offset"),
+                         F.col("timestamp").alias("sale_timestamp"), F.col("id").alias("key"), value.alias("value"),
+                         F.coalesce("_carried", F.lit(False)).alias("_carried"))
+        ids = ["sale_partition", "sale_offset"]
+        published = store.current("records", RECORD_SCHEMA, ids).where(F.col("sale_timestamp") >= begin)
+        published = published.join(touched.select(id_text(F.col("product_id")).alias("key"), "since"), "key").where(
+            chunk_of(F.col("sale_timestamp"), STRETCH_SECONDS) >= F.col("since")).drop("since")
+        # A sale that moved to another product has a new record there and none here.
+        gone = published.where(F.col("value").isNotNull()).join(now, ids, "left_anti").withColumn(
+            "value", F.lit(None).cast("string"))
+        latest = F.row_number().over(Window.partitionBy("key").orderBy(
+            F.desc("sale_timestamp"), F.desc("sale_partition"), F.desc("sale_offset"))) == 1
+        compared = now.withColumn("_latest", latest).join(
+            published.select(*ids, F.col("key").alias("_key"), F.col("value").alias("_value")), ids, "left")
+        same = F.col("value").eqNullSafe(F.col("_value")) & F.col("key").eqNullSafe(F.col("_key"))
+        # Each product's last sale is published again, so that its key ends with its leader.
+        fresh = compared.where((~same & ~F.col("_carried")) | F.col("_latest")).select(*gone.columns)
+        records = gone.unionByName(fresh).sortWithinPartitions("key", F.col("value").isNotNull(), "sale_timestamp", *ids)
+        return {"records": records, **store.updating(
+            "marks", MARK_SCHEMA, ["product_id", "stretch"], marks.unionByName(emptied, allowMissingColumns=True))}
+
+    def start_leaders(self, available_now: bool = True) -> StreamingQuery:
+        return self._follow("leaders", self._update_leaders, available_now)
+
+    def _start(self, stream: DataFrame, name: str, handle: Callable, available_now: bool) -> StreamingQuery:
+        writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", self.path("checkpoints/" + name))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
         q = writer.start()
         self.queries.append(q)
         return q
 
     # ---- lifecycle ---------------------------------------------------------
-    def run_available(self, summary: bool = True, board: bool = True) -> "SalesStreamJob":
-        """Process everything available now: enrich first, then the chosen aggregates over the log."""
+    def run_available(self, summary: bool = True, board: bool = True, leaders: bool = True) -> "SalesStreamJob":
+        """Process everything available now: enrich first, then the chosen queries over the log."""
         prepare_session(self.spark)
         self.start_enrich().awaitTermination()
-        self.retry_pending()
-        self._release_dimensions()
-        started = ([self.start_summary()] if summary else []) + ([self.start_board()] if board else [])
-        for q in started:
+        if self._batches("log").last() < 0:
+            return self
+        chosen = [(summary, self.start_summary), (board, self.start_board), (leaders, self.start_leaders)]
+        for q in [start() for wanted, start in chosen if wanted]:
             q.awaitTermination()
         return self
 
     def start_continuous(self) -> list[StreamingQuery]:
-        """Start all three queries with a processing-time trigger; ``stop`` ends them together."""
+        """Start all queries with a processing-time trigger; ``stop`` ends them together."""
         prepare_session(self.spark)
         fs, log = file_system(self.spark, self.path("log"))
         fs.mkdirs(log)  # the readers of the log need its folder before the first batch is there
         try:
-            self.start_enrich(False)
-            self.start_summary(False)
-            self.start_board(False)
+            for start in (self.start_enrich, self.start_summary, self.start_board, self.start_leaders):
+                start(False)
         except Exception:
             self.stop()
             raise
@@ -369,45 +457,49 @@ class SalesStreamJob:
         for q in self.queries:
             q.stop()
         self.queries.clear()
-        self._release_dimensions()
-
-    def _release_dimensions(self) -> None:
-        if self._dims_cache is not None:
-            for side in self._dims_cache[1]:
-                side.unpersist()
-            self._dims_cache = None
 
     # ---- served tables -----------------------------------------------------
     def enriched_log(self) -> DataFrame:
-        return read_published(self.spark, self.path("log"), ENRICHED_SCHEMA).drop("batch_id")
+        return self._log_upto(self.spark)
+
+    def versions(self) -> DataFrame:
+        """Every salesman and product version received so far, with the time it was in force."""
+        kept = self._batches("log").current("versions", VERSION_SCHEMA, VERSION_KEY)
+        return kept.where(F.col("kind") == decode.UPSERT).select(
+            "topic", "partition", "offset", "key", "id", "name", "valid_from", "valid_to")
 
     def summary_updates(self) -> DataFrame:
-        return read_published(
-            self.spark, self.path("summary_updates"),
-            "id bigint, name string, sales_count bigint, total_amount_sales decimal(28,2), "
-            "avg_amount_sales decimal(18,2)",
-        )
+        return self._batches("summaries").read("updates", SUMMARY_SCHEMA).where(F.col("sales_count") > 0).drop("last")
 
     def board_updates(self) -> DataFrame:
-        return read_published(self.spark, self.path("board_updates"), BOARD_ROW_SCHEMA)
+        return self._batches("boards").read("updates", BOARD_SCHEMA).where(F.col("rank") > 0)
 
     def summaries(self) -> DataFrame:
-        return latest_rows(self.summary_updates(), "id")
+        kept = self._batches("summaries").current("updates", SUMMARY_SCHEMA, ["id"])
+        return kept.where(F.col("sales_count") > 0).select(*SUMMARY_COLUMNS)
 
     def boards(self) -> DataFrame:
-        return merged_boards(self._board_entries(self.spark)).drop(*ENTRY_ORDER)
+        kept = self._batches("boards").current("updates", BOARD_SCHEMA, ["product_id"])
+        return kept.where(F.col("rank") > 0).drop(*ENTRY_ORDER)
 
     def rejected(self) -> DataFrame:
-        """Unusable records: sales as the stream met them, and those of the dimension topics."""
-        sales = read_published(
-            self.spark, self.path("rejected"), "topic string, partition int, offset bigint, reason string, value string"
-        ).drop("batch_id")
-        dims = SalesData(self.spark, self.topics_dir)
-        return quality.rejected(dims.decoded_salesmen).unionByName(quality.rejected(dims.decoded_products)).unionByName(sales)
+        """Unusable records of all three topics, as the stream met them."""
+        met = self._batches("log").read("rejected", REJECTED_SCHEMA).drop("batch_id")
+        return met.dropDuplicates(["topic", "partition", "offset"])
+
+    def leader_records(self) -> DataFrame:
+        """The leader changelog topic: all records in the batches that published them."""
+        return self._batches("leaders").read("records", RECORD_SCHEMA)
+
+    def leaders(self) -> DataFrame:
+        """The last record of every product in the leader changelog topic: its leader over all sales so far."""
+        order = F.struct("batch_id", F.col("value").isNotNull(), "sale_timestamp", "sale_partition", "sale_offset")
+        last = self.leader_records().groupBy("key").agg(topics.last_in_order(F.col("value"), order).alias("value"))
+        return last.where(F.col("value").isNotNull()).select(F.from_json("value", LEADER_VALUE_SCHEMA).alias("v")).select("v.*")
 
     def leader_changelog(self) -> DataFrame:
-        """The head of every board after each batch that touched it, keyed by product id."""
-        value = F.struct(F.col("product_id").cast("string").alias("id"), F.concat_ws(
-            " ", "salesman_name", "product_name").alias("description"), "price")
-        return self.board_updates().where(F.col("rank") == 1).select(
-            "batch_id", F.col("product_id").cast("string").alias("key"), F.to_json(value).alias("value"))
+        """The last record of every enriched sale: its product's leader after it."""
+        last = self._batches("leaders").current("records", RECORD_SCHEMA, ["sale_partition", "sale_offset"])
+        return last.where(F.col("value").isNotNull()).select(
+            "sale_partition", "sale_offset", "key", F.from_json("value", LEADER_VALUE_SCHEMA).alias("v")).select(
+            "sale_partition", "sale_offset", "key", "v.description", "v.price")

@@ -4,19 +4,27 @@ import os
 import shutil
 import time
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from compare import data_dir
+from ledgerline.operators.changelog import version_timeline
 from ledgerline.plans import queries
-from ledgerline.streaming import pipeline
+from ledgerline.plans.flow import SalesData
+from ledgerline.plans.outputs import LEADER_VALUE_SCHEMA
+from ledgerline.streaming import batches
 from ledgerline.streaming.pipeline import SalesStreamJob
+from topics_fixture import Topics
 
 
 def _split_sales(src: str, dst: str, parts: int) -> list[str]:
     """Copy the topics, writing the sales topic as several files of consecutive offsets per partition."""
     for name in ["salesman_topic", "product_topic"]:
-        shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
     sales = pq.read_table(os.path.join(src, "sale_topic.parquet"))
     top = pc.max(sales["offset"]).as_py() + 1
     files = []
@@ -54,10 +62,9 @@ def test_stream_equals_batch_across_splits_and_restart(spark, scratch):
     assert _same(job.enriched_log(), queries.enrich_as_of(spark, src))
     assert _same(job.summaries(), queries.report_summaries(spark, src))
     assert _same(job.boards(), queries.report_boards(spark, src))
-    rejected = job.rejected().where("topic = 'sales'")
-    assert _same(rejected, queries.rejected_records(spark, src).where("topic = 'sales'"))
-    batches = {r.batch_id for r in job.summary_updates().select("batch_id").distinct().collect()}
-    assert len(batches) >= 2
+    assert _same(job.rejected(), queries.rejected_records(spark, src))
+    published = {r.batch_id for r in job.summary_updates().select("batch_id").distinct().collect()}
+    assert len(published) >= 2
 
 
 def test_replayed_batch_writes_nothing(spark, scratch):
@@ -79,8 +86,6 @@ def test_replayed_batch_writes_nothing(spark, scratch):
 
 
 def test_copies_in_a_later_batch_count_once(spark, scratch):
-    import pyarrow as pa
-
     src = data_dir("sf0.001")
     files = _split_sales(src, scratch, 3)
     # Redeliver the first file's first hundred records inside the last file.
@@ -94,7 +99,7 @@ def test_copies_in_a_later_batch_count_once(spark, scratch):
 
 
 def test_files_out_of_offset_order_and_old_files_are_read(spark, scratch, monkeypatch):
-    monkeypatch.setattr(pipeline, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 2)
     src = data_dir("sf0.001")
     files = _split_sales(src, scratch, 3)
     state = os.path.join(scratch, "state")
@@ -103,28 +108,104 @@ def test_files_out_of_offset_order_and_old_files_are_read(spark, scratch, monkey
         shutil.move(f, moved)
         old = time.time() - 86_400 * 30 * (files.index(f) + 1)
         os.utime(moved, (old, old))
-        SalesStreamJob(spark, scratch, state).run_available(summary=False)
+        SalesStreamJob(spark, scratch, state).run_available(summary=False, leaders=False)
     job = SalesStreamJob(spark, scratch, state)
     assert _same(job.enriched_log(), queries.enrich_as_of(spark, src))
     # Earlier sales that came later have taken their prices, across a snapshot of the boards.
-    assert os.path.exists(os.path.join(state, "boards", "batch_id=1", "_SUCCESS"))
+    assert os.path.exists(os.path.join(state, "boards", "0000000001", "updates_all", "_SUCCESS"))
     assert _same(job.boards(), queries.report_boards(spark, src))
 
 
-def test_sales_wait_for_their_salesman(spark, scratch):
-    src = data_dir("sf0.001")
-    _release(_split_sales(src, scratch, 1), scratch)
-    salesmen = os.path.join(scratch, "salesman_topic.parquet")
-    whole = pq.read_table(salesmen)
-    pq.write_table(whole.slice(0, 0), salesmen)
-    state = os.path.join(scratch, "state")
-    job = SalesStreamJob(spark, scratch, state).run_available()
-    assert job.enriched_log().count() == 0
-    pq.write_table(whole, salesmen)
-    spark.catalog.refreshByPath(salesmen)
-    job = SalesStreamJob(spark, scratch, state).run_available()
+def _scattered(src: str, dst: str, parts: int, seed: int) -> list[list[str]]:
+    """The records of all three topics dealt at random over ``parts`` deliveries of one file a topic."""
+    rng = np.random.default_rng(seed)
+    deliveries = [[] for _ in range(parts)]
+    for name in ["sale_topic", "salesman_topic", "product_topic"]:
+        rows = pq.read_table(os.path.join(src, f"{name}.parquet"))
+        part = rng.integers(parts, size=len(rows))
+        os.makedirs(os.path.join(dst, f"{name}.parquet"))
+        for k in range(parts):
+            path = os.path.join(dst, f"{name}-{k}.parquet")
+            pq.write_table(rows.filter(pa.array(part == k)), path)
+            deliveries[k].append(path)
+    return deliveries
+
+
+def _deliver(files: list[str]) -> None:
+    for f in files:
+        name, k = os.path.basename(f)[:-len(".parquet")].rsplit("-", 1)
+        shutil.move(f, os.path.join(os.path.dirname(f), f"{name}.parquet", f"part-{k}.parquet"))
+
+
+def _expected_versions(spark, base):
+    data = SalesData(spark, base)
+    sides = [version_timeline(d).where("kind = 'upsert'").select(
+        F.lit(topic).alias("topic"), "partition", "offset", "key", "id", "name", "valid_from", "valid_to")
+        for topic, d in (("salesmen", data.decoded_salesmen), ("products", data.decoded_products))]
+    return sides[0].union(sides[1])
+
+
+def _leader_rows(spark, base):
+    log = queries.sink_leader_changelog(spark, base)
+    return log.select("sale_partition", "sale_offset", "key", F.from_json("value", LEADER_VALUE_SCHEMA).alias("v")).select(
+        "sale_partition", "sale_offset", "key", "v.description", "v.price")
+
+
+def test_records_of_all_topics_may_come_in_any_order(spark, scratch):
+    src, state = data_dir("sf0.001"), os.path.join(scratch, "state")
+    for files in _scattered(src, scratch, 3, seed=4):
+        _deliver(files)
+        job = SalesStreamJob(spark, scratch, state).run_available()
+    assert _same(job.versions(), _expected_versions(spark, src))
     assert _same(job.enriched_log(), queries.enrich_as_of(spark, src))
     assert _same(job.summaries(), queries.report_summaries(spark, src))
+    assert _same(job.boards(), queries.report_boards(spark, src))
+    assert _same(job.leader_changelog(), _leader_rows(spark, src))
+    leaders = queries.materialize_leaders(spark, src)
+    assert _same(job.leaders(), leaders)
+
+
+@pytest.mark.parametrize("lost", ["log", "seen", "rejected", "versions", "rename"])
+def test_a_crash_between_two_writes_leaves_nothing_half_done(spark, scratch, monkeypatch, lost):
+    first, second = os.path.join(scratch, "first"), os.path.join(scratch, "second")
+    os.makedirs(first)
+    os.makedirs(second)
+    # Made-up sales: Ann is renamed, Bob comes late, and product 7 is known from the start.
+    early = Topics().salesman(1, "1", 1, "Ann").product(1, "7", 7, "Pen").sale(2, 1, 7, "5.00").sale(3, 2, 7, "4.00")
+    early.write(first)
+    whole = early.sale(9, 1, 7, "6.00").salesman(2.5, "2", 2, "Bob").salesman(1.5, "1", 1, "Anne")
+    whole.write(second)
+    topics_dir, state = os.path.join(scratch, "topics"), os.path.join(scratch, "state")
+
+    def deliver(folder, part):
+        for name in ["sale_topic", "salesman_topic", "product_topic"]:
+            os.makedirs(os.path.join(topics_dir, f"{name}.parquet"), exist_ok=True)
+            shutil.copyfile(os.path.join(folder, f"{name}.parquet"), os.path.join(topics_dir, f"{name}.parquet", part))
+
+    deliver(first, "1.parquet")
+    SalesStreamJob(spark, topics_dir, state).run_available(leaders=False)
+    deliver(second, "2.parquet")  # holds the first records again
+    publish = batches.Batches.publish
+
+    def crash(self, number, tables):
+        written = {}
+        for name, rows in tables.items():
+            if name == lost:
+                break
+            written[name] = rows
+        staging = os.path.join(self.folder, "_staging", "crashed")
+        for name, rows in written.items():
+            rows.write.parquet(os.path.join(staging, name))
+        raise OSError("crashed for the test")
+
+    monkeypatch.setattr(batches.Batches, "publish", crash)
+    with pytest.raises(Exception, match="crashed for the test"):
+        SalesStreamJob(spark, topics_dir, state).run_available(leaders=False)
+    monkeypatch.setattr(batches.Batches, "publish", publish)
+    job = SalesStreamJob(spark, topics_dir, state).run_available(leaders=False)
+    assert _same(job.enriched_log(), queries.enrich_as_of(spark, second))
+    assert sorted((r.name, r.sales_count) for r in job.summaries().collect()) == [("Anne", 2), ("Bob", 1)]
+    assert _same(job.boards(), queries.report_boards(spark, second))
 
 
 def test_continuous_start_stop_and_restart(spark, scratch):
