@@ -72,9 +72,12 @@ def decimal_value(v: Column) -> Column:
 
     Booleans would cast to 1 or 0, so they are ruled out by their JSON text, as are
     numbers with digits beyond the 18 decimals kept here, which a cast would round.
+    Where an exponent hides such digits (1e-30), the value must survive the cast.
     """
-    other = json_text(v).rlike(r"^(true|false)$|\.\d{18}\d*[1-9]")
-    return F.when(~other, F.try_variant_get(v, "$", "decimal(38,18)"))
+    text, value = json_text(v), F.try_variant_get(v, "$", "decimal(38,18)")
+    other = text.rlike(r"^(true|false)$|\.\d{18}\d*[1-9]")
+    kept = ~text.rlike("[eE]") | (value.cast("double") == F.try_variant_get(v, "$", "double"))
+    return F.when(~other & kept, value)
 
 
 def whole_number_of(d: Column) -> Column:
@@ -116,20 +119,36 @@ def text_value(v: Column) -> Column:
     return F.when(is_string(v), F.variant_get(v, "$", "string"))
 
 
+#: A JSON string.
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+
+
+def _top_level(raw: Column) -> Column:
+    """The JSON text of an object without the strings of nested objects and arrays, however deep they are."""
+    def count(text: Column, chars: str) -> Column:
+        return F.length(text) - F.length(F.translate(text, chars, ""))
+
+    def add(state: Column, pair: Column) -> Column:
+        depth = state["depth"] + count(pair["0"], "{[") - count(pair["0"], "}]")
+        string = F.when(depth == 1, F.coalesce(pair["1"], F.lit(""))).otherwise("")
+        return F.struct(depth.alias("depth"), F.concat(state["text"], pair["0"], string).alias("text"))
+
+    # What stands between strings, each with the string behind it.
+    pairs = F.arrays_zip(F.split(raw, _STRING, -1), F.regexp_extract_all(raw, F.lit(_STRING), F.lit(0)))
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("depth"), F.lit("").alias("text")), add, lambda s: s["text"])
+
+
 def written_scale(raw: Column, field: str) -> Column:
     """Number of decimals as written for the top-level ``field`` in the raw JSON text, quoted or not.
 
     ``1000`` has 0, ``9000.0`` has 1, ``12.50`` has 2; an exponent is subtracted, so
-    ``1.50e1`` has 1. Parsers normalise decimals,
-    so the raw text is the only place the written scale survives. Nested objects,
-    up to four deep, are taken out first.
+    ``1.50e1`` has 1. Parsers normalise decimals, so the raw text is the only place
+    the written scale survives.
     """
     pattern = r'(?<!\\)"' + field + r'"\s*:\s*"?\s*-?[0-9]*(?:\.([0-9]*))?(?:[eE]\+?(-?[0-9]+))?'
-    inner = F.substring(raw, F.instr(raw, "{") + 1, F.length(raw))
-    flat = inner
-    for _ in range(4):
-        flat = F.regexp_replace(flat, r"\{[^{}]*\}", "0")
-    top = F.when(F.instr(inner, "{") > 0, flat).otherwise(inner)
+    # Only few texts hold another brace, in a nested object or in a string.
+    nested = F.length(raw) - F.length(F.replace(raw, F.lit("{"))) > 1
+    top = F.when(nested, _top_level(raw)).otherwise(raw)
     exponent = F.coalesce(F.regexp_extract(top, pattern, 2).try_cast("int"), F.lit(0))
     return F.greatest(F.length(F.regexp_extract(top, pattern, 1)) - exponent, F.lit(0))
 

@@ -23,10 +23,6 @@ SALE_PATH = "/sales/sale"
 PRODUCT_PATH = "/sales/products"
 SALESMAN_PATH = "/sales/salesman"
 
-# Where published records stand in a topic.
-PUBLISHED_PARTITION = 2**31 - 1
-PUBLISHED_OFFSETS = 2**62
-
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
     """Parse console load lines into keyed or unkeyed records.
@@ -62,6 +58,17 @@ def load_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def loaded_records(lines: DataFrame) -> DataFrame:
+    """The records of loaded console lines (see ``load_lines``), stamped with the day in their file's path.
+
+    Records of a file without a day in its path count as older than all others.
+    """
+    day = F.try_to_timestamp(F.regexp_extract("path", r"/(\d{4}-\d{2}-\d{2})/", 1), F.lit("yyyy-MM-dd"))
+    return lines.where("loaded").select(
+        "topic", "key", "value", F.coalesce(day, F.timestamp_seconds(F.lit(0))).alias("timestamp"), "path", "line_no",
+        F.concat_ws(":", "path", "line_no").alias("origin"))
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request id: a request logged twice is one request; client retries keep new ids."""
     return requests.dropDuplicates(["request_id"])
@@ -125,22 +132,6 @@ def published_records(requests: DataFrame) -> DataFrame:
     return sales.unionByName(dims)
 
 
-def as_topic_records(published: DataFrame) -> DataFrame:
-    """Published requests with the columns of a topic, stamped with the time each request was received.
-
-    They take a partition of their own, and offsets from their request ids beyond
-    any a topic has. So a request published twice is one record, and at equal
-    times the topic's other records come first.
-    """
-    return published.select(
-        "key", "value", "topic",
-        F.lit(PUBLISHED_PARTITION).alias("partition"),
-        (F.col("request_id") + F.lit(PUBLISHED_OFFSETS)).alias("offset"),
-        F.col("received_at").cast("timestamp").alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    )
-
-
 def snake_case_bodies(requests: DataFrame) -> DataFrame:
     """Request bodies that are one JSON object, with every field name renamed to snake_case."""
     reqs = distinct_requests(requests)

@@ -1,4 +1,4 @@
-"""Record quality: split usable records from rejected ones and count rows per stage.
+"""Record quality: split usable records from rejected ones, and find what is missing or sent twice.
 
 Undecodable or invalid records never stop a job. They are set aside with their
 raw value and the first reason that applies, so lost records can be traced.
@@ -31,15 +31,6 @@ def rejected_records(decoded_sales: DataFrame, decoded_salesmen: DataFrame, deco
     return rejected(decoded_sales).unionByName(rejected(decoded_salesmen)).unionByName(rejected(decoded_products))
 
 
-def stage_counts(stages: list[tuple[str, DataFrame]]) -> DataFrame:
-    """One row per named stage with its exact row count, computed by the cluster."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows") for name, df in stages]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 #: Offsets are joined to ranges within blocks of this many, so no task sees all offsets of a partition.
 OFFSET_BLOCK = 1_000_000
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ..operators import changelog, decode, enrich, running
 from ..sources import topics
+from .storage import kept_root
+from .topic_log import appended
 
 # Session settings the flow relies on: adaptive execution re-plans joins from
 # runtime sizes and splits partitions made oversized by a hot key.
@@ -43,11 +45,11 @@ def decoded_dimension(records: DataFrame) -> DataFrame:
 class SalesData:
     """Lazy stages of the sales flow over the topic tables stored under ``base``."""
 
-    def __init__(self, spark: SparkSession, base: str, published: dict[str, DataFrame] | None = None):
-        """``published`` holds more records, by topic table, that count like those under ``base``."""
+    def __init__(self, spark: SparkSession, base: str, root: str | None = None):
+        """``root`` holds records appended to the topics; by default, those that jobs on ``base`` have kept."""
         self.spark = prepare_session(spark)
         self.base = base
-        self.published = published or {}
+        self.root = root or kept_root(spark, base)
         self._topics: dict[str, DataFrame] = {}
 
     # ---- raw records -------------------------------------------------------
@@ -55,8 +57,10 @@ class SalesData:
         """A topic table, read once per instance (listing files and footers is not free)."""
         if name not in self._topics:
             records = topics.read_topic(self.spark, self.base, name)
-            more = self.published.get(name)
-            self._topics[name] = records if more is None else records.unionByName(more)
+            more = appended(self.spark, self.root)
+            if more is not None:
+                records = records.unionByName(more.where(F.col("topic") == topics.NAMES[name]).select(*records.columns))
+            self._topics[name] = records
         return self._topics[name]
 
     @cached_property

@@ -21,12 +21,18 @@ from ..operators import boards, quality, reports, summary
 from ..operators.running import DEFAULT_CHUNK_SECONDS
 from ..sources.topics import last_in_order
 from .flow import SalesData
-from .storage import TableVersions, fresh_folder, join_path
+from .storage import TableVersions, fresh_folder, join_path, kept_root, write_buckets
 
 SUMMARY_VALUE_SCHEMA = (
     "id bigint, name string, sales_count bigint, total_amount_sales decimal(28,2), avg_amount_sales decimal(18,2)"
 )
 LEADER_VALUE_SCHEMA = "id string, description string, price decimal(18,2)"
+#: The served tables, each with its key and schema.
+SERVED = {
+    "summaries": ("id", SUMMARY_VALUE_SCHEMA),
+    "leaders": ("id", LEADER_VALUE_SCHEMA),
+    "boards": ("product_id", f"product_id bigint, high_sales {boards.ENTRY_TYPE}"),
+}
 
 
 def summary_changelog(enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
@@ -78,12 +84,12 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 def materialize_leader_table(log: DataFrame, path: str) -> DataFrame:
     """The latest leader per product, written to ``path`` and read back."""
-    return _write(leaders_from_changelog(log), path)
+    return write_buckets(leaders_from_changelog(log), path, "id")
 
 
 def materialize_summary_table(log: DataFrame, path: str) -> DataFrame:
     """The latest summary per salesman, written to ``path`` and read back."""
-    return _write(summaries_from_changelog(log), path)
+    return write_buckets(summaries_from_changelog(log), path, "id")
 
 
 @dataclass
@@ -96,22 +102,31 @@ class Served:
     rejected: DataFrame | None = None
 
     @staticmethod
-    def current(spark: SparkSession, base: str) -> "Served":
-        """The tables that the last backfill or merge kept, or the same computed from the topics if there are none.
+    def current(spark: SparkSession, base: str, key: object = None) -> "Served":
+        """The tables that jobs on ``base`` have kept; one that was never kept is computed from the topics.
 
-        Tables are kept between jobs where ``spark.ledgerline.tables`` names their folder.
+        Tables are kept between jobs where ``spark.ledgerline.tables`` names their
+        folder. To look up one ``key``, only its bucket of a kept table is read.
         """
-        root = spark.conf.get("spark.ledgerline.tables", None)
-        version = TableVersions(spark, root).current() if root else None
-        if version:
-            return Served(*[spark.read.parquet(join_path(version, t)) for t in ("summaries", "leaders", "boards")])
-        enriched = SalesData(spark, base).enriched(as_of=True)
-        board = boards.board_arrays(boards.product_board(enriched))
-        return Served(summary.summarize(enriched), boards.product_leader(enriched), board)
+        root = kept_root(spark, base)
+        found = {t: TableVersions(spark, root).read(t, schema, key) if root else None for t, (_, schema) in SERVED.items()}
+        if None in found.values():
+            enriched = SalesData(spark, base).enriched(as_of=True)
+            computed = {"summaries": summary.summarize, "leaders": boards.product_leader,
+                        "boards": lambda e: boards.board_arrays(boards.product_board(e))}
+            found = {t: computed[t](enriched) if kept is None else kept for t, kept in found.items()}
+        return Served(**found)
 
     def leader_report(self) -> DataFrame:
         return reports.leader_report(self.leaders)
 
+    @staticmethod
+    def lookup(spark: SparkSession, base: str, table: str, key: object) -> DataFrame:
+        """A served table for one key: only its bucket is read if jobs on ``base`` have kept the table."""
+        root = kept_root(spark, base)
+        kept = TableVersions(spark, root).read(table, SERVED[table][1], key) if root else None
+        return getattr(Served.current(spark, base), table) if kept is None else kept
+
     def summary_of(self, salesman_id: int) -> DataFrame:
         return reports.summary_by_id(self.summaries, salesman_id)
 
@@ -148,7 +163,7 @@ class FlowOutputs:
     def write_boards(self, enriched: DataFrame) -> DataFrame:
         """Whole boards, one row per product with entries sorted by price."""
         nested = boards.board_arrays(boards.product_board(enriched))
-        return _write(nested, self.path("boards"))
+        return write_buckets(nested, self.path("boards"), "product_id")
 
     def enriched_log(self, data: SalesData, as_of: bool = True) -> DataFrame:
         """The enriched sales, written once and read back by every output.
@@ -195,6 +210,6 @@ class FlowOutputs:
 
     def write_tables(self, enriched: DataFrame) -> Served:
         """Write the summary, leader and board tables of a written enriched log."""
-        summaries = _write(summary.summarize(enriched), self.path("summaries"))
-        leaders = _write(boards.product_leader(enriched), self.path("leaders"))
+        summaries = write_buckets(summary.summarize(enriched), self.path("summaries"), "id")
+        leaders = write_buckets(boards.product_leader(enriched), self.path("leaders"), "id")
         return Served(summaries, leaders, self.write_boards(enriched))

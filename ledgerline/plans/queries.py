@@ -7,12 +7,16 @@ and return what they wrote, read back from disk.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import boards, changelog, enrich, ingest, quality, repair, reports, summary
+from ..operators import boards, changelog, corrections, enrich, ingest, quality, repair, reports, summary
 from ..operators.decode import SALE_FIELDS
 from ..sources import topics
+from . import topic_log
 from .flow import SalesData, timestamp_literal
 from .outputs import (
     FlowOutputs,
@@ -22,9 +26,11 @@ from .outputs import (
     materialize_summary_table,
     summary_changelog,
 )
-from .storage import TableVersions, append_new, join_path, tables_root
+from .storage import TableVersions, append_new, join_path, keep_revised, tables_root, write_buckets
 
 DEFAULT_CUTOFF = "2026-05-01T00:00:00Z"
+#: The outage whose late records are applied by default.
+OUTAGE = ("2026-04-10T00:00:00Z", "2026-05-01T00:00:00Z")
 DEFAULT_PRODUCT_KEY = "501"
 DEFAULT_SALESMAN_ID = 101
 
@@ -75,19 +81,22 @@ def rejected_records(spark: SparkSession, base: str) -> DataFrame:
     """Quarantine of unusable records from all three topics, kept as a table that grows with the topics."""
     d = SalesData(spark, base)
     found = quality.rejected_records(d.rejected_sales, d.decoded_salesmen, d.decoded_products)
-    return append_new(found, join_path(tables_root(spark, "rejected"), "quarantine"), ["topic", *topics.RECORD_ID])
+    return append_new(found, join_path(tables_root(spark, "rejected", base), "quarantine"), ["topic", *topics.RECORD_ID])
 
 
 def reprocess_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Rejected records repaired by renaming fields and filling keys, appended to the repaired records of each topic."""
+    """Rejected records repaired by renaming fields and filling keys, and appended to their topics once."""
     d = SalesData(spark, base)
     columns = [*repair.REPAIRED_COLUMNS, "salesman_id", "product_id", "price", "id", "name"]
     sales = repair.repair_sales(d.rejected_records(topics.SALES).withColumn("topic", F.lit("sales")))
     dims = [repair.repair_dimension(d.rejected_records(table).withColumn("topic", F.lit(topic)))
             for table, topic in ((topics.SALESMEN, "salesmen"), (topics.PRODUCTS, "products"))]
     found = sales.unionByName(dims[0].unionByName(dims[1]), allowMissingColumns=True).select(*columns)
-    kept = append_new(found, join_path(tables_root(spark, "repaired"), "repaired"), ["topic", *topics.RECORD_ID])
-    return kept.drop("value")
+    found = FlowOutputs.fresh(spark, "repaired").written(found, "repaired")
+    records = found.withColumn("origin", F.concat_ws(":", *topics.RECORD_ID))
+    topic_log.append_records(records, tables_root(spark, "repaired", base), topic_log.REPAIRED,
+                             [F.col("timestamp"), *map(F.col, topics.RECORD_ID)])
+    return found.drop("value")
 
 
 def topic_offset_ranges(spark: SparkSession, base: str) -> DataFrame:
@@ -141,7 +150,7 @@ def unmatched_sales(spark: SparkSession, base: str) -> DataFrame:
 def recover_early_sales(spark: SparkSession, base: str) -> DataFrame:
     """Sales dropped because their salesman or product came later, added to a new version of the served tables."""
     d = SalesData(spark, base)
-    versions = TableVersions(spark, tables_root(spark, "recovered"))
+    versions = TableVersions(spark, tables_root(spark, "recovered", base))
     out = FlowOutputs(versions.next())
     recovered = out.written(enrich.recover_early_sales(d.sales, d.salesman_timeline, d.product_timeline), "recovered")
     out.write_tables(out.enriched_log(d).unionByName(recovered))
@@ -149,6 +158,30 @@ def recover_early_sales(spark: SparkSession, base: str) -> DataFrame:
     return recovered
 
 
+def correct_logged_sales(spark: SparkSession, base: str, outage_start: str = OUTAGE[0], outage_end: str = OUTAGE[1]) -> DataFrame:
+    """Corrections of the sales log after an outage of the salesman and product feeds.
+
+    Records stamped within the outage arrived only after all sales were logged. The
+    log, and the tables served from it, are brought in line with them; every sale
+    that changes is returned with what it was.
+    """
+    d = SalesData(spark, base)
+    during = (F.col("timestamp") >= timestamp_literal(outage_start)) & (F.col("timestamp") < timestamp_literal(outage_end))
+    sides = [d.decoded_salesmen, d.decoded_products]
+    late = [changelog.live_versions(s).where(during) for s in sides]
+    old = tuple(changelog.version_timeline(s.where(~during)) for s in sides)
+    versions = TableVersions(spark, tables_root(spark, "corrected", base))
+    out = FlowOutputs(versions.next())
+    sales = out.written(d.sales.select(*enrich.SALE_COLUMNS), "sales")
+    log = out.written(enrich.enrich_as_of(sales, *old).select(*enrich.ENRICHED_COLUMNS), "logged")
+    found = corrections.corrections(corrections.reached_sales(sales, *late), old, (d.salesman_timeline, d.product_timeline))
+    found = out.written(found, "corrections")
+    stamped = found.join(sales.select(*topics.RECORD_ID, "timestamp"), topics.RECORD_ID)
+    out.write_tables(out.written(corrections.corrected_log(log, stamped), "enriched"))
+    versions.publish(out.root)
+    return found
+
+
 def json_encode(spark: SparkSession, base: str) -> DataFrame:
     """Enriched sales as snake_case JSON with null fields left out."""
     e = SalesData(spark, base).enriched(as_of=False)
@@ -190,13 +223,24 @@ def salesman_summary_as_of(spark: SparkSession, base: str, cutoff: str = DEFAULT
     return summary.summary_as_of(e, timestamp_literal(cutoff))
 
 
+def _merged_in_place(out: FlowOutputs, table: DataFrame, key: str, changed: DataFrame,
+                     merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write ``table``, then replace the buckets that hold a changed key by their merged rows."""
+    versions = TableVersions(table.sparkSession, out.root)
+    start = versions.next()
+    write_buckets(table, join_path(start, "merged"), key)
+    versions.publish(start)
+    return versions.update("merged", key, changed, merge, table.schema)
+
+
 def incremental_summary_merge(spark: SparkSession, base: str, split: str = DEFAULT_CUTOFF) -> DataFrame:
     """Summaries at ``split`` merged with the sales from ``split`` on: equal to a full recompute."""
     out = FlowOutputs.fresh(spark, "summary-merge")
     e = out.enriched_log(SalesData(spark, base))
     at = timestamp_literal(split)
-    existing = out.written(summary.summary_as_of(e, at), "summaries")
-    return summary.merge_summaries(existing, e.where(F.col("timestamp") >= at))
+    batch = e.where(F.col("timestamp") >= at)
+    return _merged_in_place(out, summary.summary_as_of(e, at), "id", batch.select(F.col("salesman_id").alias("id")),
+                            lambda held: summary.merge_summaries(held, batch))
 
 
 # ---- boards and leaders ---------------------------------------------------------------
@@ -249,8 +293,9 @@ def incremental_board_merge(spark: SparkSession, base: str, split: str = DEFAULT
     out = FlowOutputs.fresh(spark, "board-merge")
     e = out.enriched_log(SalesData(spark, base))
     at = timestamp_literal(split)
-    existing = out.written(boards.product_board(e.where(F.col("timestamp") < at)), "boards")
-    return boards.merge_boards(existing, e.where(F.col("timestamp") >= at))
+    batch = e.where(F.col("timestamp") >= at)
+    return _merged_in_place(out, boards.product_board(e.where(F.col("timestamp") < at)), "product_id", batch,
+                            lambda held: boards.merge_boards(held, batch))
 
 
 # ---- changelogs, served tables and reports -------------------------------------------------
@@ -259,45 +304,55 @@ SALE_ID = ["sale_partition", "sale_offset"]
 
 
 def sink_summary_changelog(spark: SparkSession, base: str) -> DataFrame:
-    """The summary changelog, appended to its topic; sales it already holds are not published again."""
+    """The summary changelog, kept in its topic: records that are new or have changed are appended."""
     d = SalesData(spark, base)
     log = summary_changelog(FlowOutputs.fresh(spark, "summary-changelog").enriched_log(d), d.chunk_seconds)
-    topic = join_path(tables_root(spark, "summary-topic"), "summary_changelog")
-    return append_new(log.select(*SALE_ID, "key", "value"), topic, SALE_ID)
+    topic = join_path(tables_root(spark, "summary-topic", base), "summary_changelog")
+    return keep_revised(log.select(*SALE_ID, "key", "value"), topic, SALE_ID)
 
 
 def sink_leader_changelog(spark: SparkSession, base: str) -> DataFrame:
-    """The leader changelog, appended to its topic; sales it already holds are not published again."""
+    """The leader changelog, kept in its topic: records that are new or have changed are appended."""
     d = SalesData(spark, base)
     log = leader_changelog(FlowOutputs.fresh(spark, "leader-changelog").enriched_log(d), d.chunk_seconds)
-    topic = join_path(tables_root(spark, "leader-topic"), "leader_changelog")
-    return append_new(log.select(*SALE_ID, "key", "value"), topic, SALE_ID)
+    topic = join_path(tables_root(spark, "leader-topic", base), "leader_changelog")
+    return keep_revised(log.select(*SALE_ID, "key", "value"), topic, SALE_ID)
+
+
+def _publish_table(spark: SparkSession, base: str, table: str, write: Callable[[SalesData, FlowOutputs], DataFrame]) -> DataFrame:
+    """Write one served table and make it the one that reports read."""
+    versions = TableVersions(spark, tables_root(spark, table, base))
+    out = FlowOutputs(versions.next())
+    written = write(SalesData(spark, base), out)
+    versions.publish(out.root)
+    written.createOrReplaceTempView("sales_" + table)
+    return written
 
 
 def materialize_leaders(spark: SparkSession, base: str) -> DataFrame:
-    """The leader table rebuilt from the published leader changelog, kept on disk."""
-    out = FlowOutputs.fresh(spark, "leaders")
-    d = SalesData(spark, base)
-    log = out.publish_leader_changelog(out.enriched_log(d), d.chunk_seconds)
-    return materialize_leader_table(log, out.path("leaders"))
+    """The leader table rebuilt from the published leader changelog, kept on disk for reports."""
+    def write(d: SalesData, out: FlowOutputs) -> DataFrame:
+        return materialize_leader_table(out.publish_leader_changelog(out.enriched_log(d), d.chunk_seconds), out.path("leaders"))
+
+    return _publish_table(spark, base, "leaders", write)
 
 
 def materialize_summaries(spark: SparkSession, base: str) -> DataFrame:
-    """The summary table rebuilt from the published summary changelog, kept on disk."""
-    out = FlowOutputs.fresh(spark, "summaries")
-    d = SalesData(spark, base)
-    log = out.publish_summary_changelog(out.enriched_log(d), d.chunk_seconds)
-    return materialize_summary_table(log, out.path("summaries"))
+    """The summary table rebuilt from the published summary changelog, kept on disk for reports."""
+    def write(d: SalesData, out: FlowOutputs) -> DataFrame:
+        return materialize_summary_table(out.publish_summary_changelog(out.enriched_log(d), d.chunk_seconds), out.path("summaries"))
+
+    return _publish_table(spark, base, "summaries", write)
 
 
 def materialize_boards(spark: SparkSession, base: str) -> DataFrame:
-    out = FlowOutputs.fresh(spark, "boards")
-    return out.write_boards(SalesData(spark, base).enriched(as_of=True))
+    """Every product's whole board as one row, kept on disk for reports."""
+    return _publish_table(spark, base, "boards", lambda d, out: out.write_boards(d.enriched(as_of=True)))
 
 
 def backfill_from_history(spark: SparkSession, base: str) -> DataFrame:
     """Rebuild every served table from the full topic history and make them current; returns the flat board table."""
-    versions = TableVersions(spark, tables_root(spark, "backfill"))
+    versions = TableVersions(spark, tables_root(spark, "backfill", base))
     out = FlowOutputs(versions.next())
     written = out.backfill(SalesData(spark, base))
     versions.publish(out.root)
@@ -306,14 +361,11 @@ def backfill_from_history(spark: SparkSession, base: str) -> DataFrame:
 
 def requests_to_reports(spark: SparkSession, base: str) -> DataFrame:
     """Publish the logged API requests and rebuild the served tables from them and the topics together."""
-    root = tables_root(spark, "requests")
-    published = ingest.published_records(topics.read_table(spark, base, topics.API_REQUESTS))
-    appended = _append_to_topics(published, root)
-    by_topic = {table: appended.where(F.col("topic") == topic)
-                for table, topic in ((topics.SALES, "sales"), (topics.SALESMEN, "salesmen"), (topics.PRODUCTS, "products"))}
+    root = tables_root(spark, "requests", base)
+    _append_requests(ingest.published_records(topics.read_table(spark, base, topics.API_REQUESTS)), root)
     versions = TableVersions(spark, root)
     out = FlowOutputs(versions.next())
-    served = out.backfill(SalesData(spark, base, by_topic))
+    served = out.backfill(SalesData(spark, base, root))
     versions.publish(out.root)
     return served.summaries
 
@@ -323,7 +375,7 @@ def report_boards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_board_by_id(spark: SparkSession, base: str, product_key: str = DEFAULT_PRODUCT_KEY) -> DataFrame:
-    return Served.current(spark, base).board_of(product_key)
+    return Served.current(spark, base, product_key).board_of(product_key)
 
 
 def report_summaries(spark: SparkSession, base: str) -> DataFrame:
@@ -331,7 +383,7 @@ def report_summaries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_summary_by_id(spark: SparkSession, base: str, salesman_id: int = DEFAULT_SALESMAN_ID) -> DataFrame:
-    return Served.current(spark, base).summary_of(salesman_id)
+    return Served.current(spark, base, salesman_id).summary_of(salesman_id)
 
 
 def report_leaders(spark: SparkSession, base: str) -> DataFrame:
@@ -357,6 +409,13 @@ def serve_reports(spark: SparkSession, base: str) -> DataFrame:
     return served.leader_report()
 
 
+def _observed_rows(seen: Observation) -> int:
+    try:
+        return seen.get["rows"]
+    except Py4JJavaError:  # an observation without values cannot be read
+        return 0
+
+
 def stage_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows at each stage of the sales flow, counted by the flow itself while it writes its enriched log.
 
@@ -380,7 +439,8 @@ def stage_counts(spark: SparkSession, base: str) -> DataFrame:
     )
     enriched = watch(enriched.select(*enrich.ENRICHED_COLUMNS), "enriched_sales")
     enriched.write.mode("overwrite").parquet(FlowOutputs.fresh(spark, "stages").path("enriched"))
-    counts = {name: obs.get["rows"] for name, obs in observed.items()}
+    # A stage that Spark skips, as an input is empty, observes nothing.
+    counts = {name: _observed_rows(obs) for name, obs in observed.items()}
     counts["salesman_records"] = d.salesman_records.count()
     counts["product_records"] = d.product_records.count()
     counts["summary_updates"] = counts["leader_updates"] = counts["enriched_sales"]
@@ -396,34 +456,38 @@ def ingest_keyed_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_console_files(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.load_lines(topics.read_table(spark, base, topics.CONSOLE_LINES))
+    """Console lines with their topics, keys and values; those that can be loaded are appended to their topics once."""
+    lines = ingest.load_lines(topics.read_table(spark, base, topics.CONSOLE_LINES))
+    topic_log.append_records(ingest.loaded_records(lines), tables_root(spark, "loaded", base), topic_log.LOADED,
+                             [F.col("path"), F.col("line_no")])
+    return lines
 
 
-def _append_to_topics(published: DataFrame, root: str) -> DataFrame:
-    """Append requests to the published records of their topics, in the order received; returns all of them."""
-    records = ingest.as_topic_records(published).repartitionByRange("timestamp", "offset").sortWithinPartitions(
-        "timestamp", "offset")
-    return append_new(records, join_path(root, "published"), ["topic", *topics.RECORD_ID])
+def _append_requests(published: DataFrame, root: str) -> None:
+    """Append requests to their topics, in the order received; a request is appended once."""
+    records = published.select("topic", "key", "value", F.col("received_at").alias("timestamp"), "request_id",
+                               F.col("request_id").cast("string").alias("origin"))
+    topic_log.append_records(records, root, topic_log.PUBLISHED, [F.col("timestamp"), F.col("request_id")])
 
 
 def publish_api_records(spark: SparkSession, base: str) -> DataFrame:
     """Requests as records of the three topics, appended to them once."""
     recs = ingest.published_records(topics.read_table(spark, base, topics.API_REQUESTS))
-    _append_to_topics(recs, tables_root(spark, "publish"))
+    _append_requests(recs, tables_root(spark, "publish", base))
     return recs.select("request_id", "topic", "key", "value")
 
 
 def publish_dimensions(spark: SparkSession, base: str) -> DataFrame:
     """Salesman and product requests as records keyed by id, appended to their topics once."""
     recs = ingest.published_dimensions(topics.read_table(spark, base, topics.API_REQUESTS))
-    _append_to_topics(recs, tables_root(spark, "publish"))
+    _append_requests(recs, tables_root(spark, "publish", base))
     return recs.select("request_id", "topic", "key", "id", "name", "value")
 
 
 def publish_sales(spark: SparkSession, base: str) -> DataFrame:
     """Sale requests as unkeyed records, appended to the sales topic once."""
     recs = ingest.published_sales(topics.read_table(spark, base, topics.API_REQUESTS))
-    _append_to_topics(recs.withColumn("topic", F.lit("sales")), tables_root(spark, "publish"))
+    _append_requests(recs.withColumn("topic", F.lit("sales")), tables_root(spark, "publish", base))
     return recs.select("request_id", "salesman_id", "product_id", "price", "key", "value")
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 SALES = "sale_topic"
 SALESMEN = "salesman_topic"
 PRODUCTS = "product_topic"
+#: What the records of each topic table name as their topic.
+NAMES = {SALES: "sales", SALESMEN: "salesmen", PRODUCTS: "products"}
 CONSOLE_LINES = "console_lines"
 API_REQUESTS = "api_requests"
 

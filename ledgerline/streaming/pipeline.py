@@ -80,7 +80,6 @@ RECORD_SCHEMA = "sale_partition int, sale_offset bigint, sale_timestamp timestam
 ANY_AGE = "36500d"
 #: Seen offsets are looked up by blocks of so many.
 OFFSET_BLOCK = 65536
-TOPICS = {topics.SALES: "sales", topics.SALESMEN: "salesmen", topics.PRODUCTS: "products"}
 
 
 def topic_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -195,7 +194,7 @@ class SalesStreamJob:
             before = store.current("versions", VERSION_SCHEMA, VERSION_KEY)
             changed = keep(self._new_versions(records, before.join(touched, VERSION_KEY, "left_semi")))
             versions = before.join(touched, VERSION_KEY, "left_anti").select(*changed.columns).unionByName(changed)
-            sides = [versions.where(F.col("topic") == TOPICS[t]) for t in (topics.SALESMEN, topics.PRODUCTS)]
+            sides = [versions.where(F.col("topic") == topics.NAMES[t]) for t in (topics.SALESMEN, topics.PRODUCTS)]
 
             sales, seen = self._new_sales(store, batch, keep)
             log = enrich.with_versions(sales.where(F.col("reason_code") == 0).select(*enrich.SALE_COLUMNS), *sides)
@@ -214,7 +213,7 @@ class SalesStreamJob:
     @staticmethod
     def _new_dimension_records(batch: DataFrame) -> DataFrame:
         """The decoded salesman and product records of a micro-batch."""
-        sides = [decoded_dimension(batch.where(F.col("table") == t).drop("table")).withColumn("topic", F.lit(TOPICS[t]))
+        sides = [decoded_dimension(batch.where(F.col("table") == t).drop("table")).withColumn("topic", F.lit(topics.NAMES[t]))
                  for t in (topics.SALESMEN, topics.PRODUCTS)]
         return sides[0].unionByName(sides[1])
 
@@ -286,7 +285,7 @@ class SalesStreamJob:
     def start_enrich(self, available_now: bool = True) -> StreamingQuery:
         streams = [
             (self.sources[t] if t in self.sources else topic_stream(self.spark, self.topics_dir, t, self.max_files_per_trigger))
-            .withColumn("table", F.lit(t)) for t in TOPICS]
+            .withColumn("table", F.lit(t)) for t in topics.NAMES]
         stream = streams[0].unionByName(streams[1]).unionByName(streams[2])
         return self._start(stream, "enrich", self._enrich_batch, available_now)
 

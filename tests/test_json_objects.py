@@ -1,12 +1,13 @@
 """Payloads count only as one JSON object; numbers and field names keep what was written. All texts are made up."""
 
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.decimals import ceil_average_at
-from ledgerline.functions.json_fields import cent_amount, parse_object, snake_case_keys, written_scale
+from ledgerline.functions.json_fields import cent_amount, decimal_value, parse_object, snake_case_keys, written_scale
 from ledgerline.operators import ingest
 
 SALE = '{"salesman_id":1,"product_id":2,"price":3}'
@@ -74,3 +75,21 @@ def test_a_price_is_published_with_all_its_digits(spark):
 def test_a_line_loses_one_carriage_return(spark):
     rows = spark.createDataFrame([("console/sales/a.txt", 1, "k|v\r\r")], "path string, line_no long, line string")
     assert ingest.keyed_lines(rows).first()["value"] == "v\r"
+
+
+def test_exponents_do_not_hide_digits(spark):
+    values = ["1e-30", '"1e-30"', "1.5e1", "1e2", "-2.5E-1", "0e-30", "1e-18", "12345678901234567.89", "true"]
+    rows = spark.createDataFrame([(i, '{"n": %s}' % v) for i, v in enumerate(values)], "i int, value string")
+    parsed = rows.select("i", parse_object(F.col("value"), ["n"]).alias("o"))
+    found = {r.i: r.d for r in parsed.select("i", decimal_value(F.col("o")["n"]).alias("d")).collect()}
+    expected = [None, None, 15, 100, "-0.25", 0, "1e-18", "12345678901234567.89", None]
+    assert found == {i: None if e is None else Decimal(e) for i, e in enumerate(expected)}
+
+
+def test_the_written_scale_is_that_of_the_top_level(spark):
+    deep = '{"a":' * 9 + '{"price": 1.2345}' + "}" * 9
+    values = {'{"note":"a{b","price":1.00}': 2, '{"x":%s,"price": 7.5}' % deep: 1, '{"price":"3.250","x":{"price":1}}': 3,
+              '{"x":[{"price":1.234}],"price":8}': 0, '{"note":"\\"price\\": 1.234 {","price":1.5e1}': 0, '{"price":12.50}': 2}
+    rows = spark.createDataFrame([(v,) for v in values], "value string")
+    found = {r.value: r.s for r in rows.select("value", written_scale(F.col("value"), "price").alias("s")).collect()}
+    assert found == values

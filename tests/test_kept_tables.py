@@ -9,7 +9,9 @@ import pytest
 
 from ledgerline.operators.quality import offset_ranges, resent_sales
 from ledgerline.plans import queries
-from ledgerline.plans.storage import TableVersions, append_new
+from ledgerline.operators import summary
+from ledgerline.plans.outputs import SERVED
+from ledgerline.plans.storage import BUCKETS, TableVersions, append_new, keep_revised, write_buckets
 from topics_fixture import Topics, at
 
 
@@ -91,6 +93,85 @@ def test_quarantined_records_are_repaired(spark, scratch, tables):
         assert got == [("sales", 4, None, 1, None, None), ("salesmen", 1, "3", None, 3, "Cy"), ("salesmen", 2, "4", None, 4, "Di")]
 
 
+def test_repaired_and_loaded_records_are_read_with_their_topics(spark, scratch, tables):
+    base = _topics(scratch)
+    lines = ["# made-up load", '2|{"id": 2, "name": "Bob"}', "3|no json"], ['{"salesman_id": 2, "product_id": 7, "price": 8}'] * 2
+    rows = [(f"console/{topic}/2026-02-0{i}/load.txt", n, line) for i, (topic, part) in enumerate(
+        zip(("salesmen", "sales"), lines), 1) for n, line in enumerate(part, 1)]
+    pq.write_table(pa.table(dict(zip(("path", "line_no", "line"), map(list, zip(*rows))))),
+                   os.path.join(base, "console_lines.parquet"))
+    before = queries.scan_sales(spark, base).count()
+    for _ in range(2):
+        assert queries.load_console_files(spark, base).where("loaded").count() == 3
+        queries.reprocess_quarantine(spark, base)
+        # Two loaded sales and a repaired one.
+        assert queries.scan_sales(spark, base).count() == before + 3
+        assert {r.name for r in queries.latest_by_key(spark, base).collect()} == {"Ann", "Bob", "Cy", "Di"}
+    loaded = queries.scan_sales(spark, base).where("price = 8").orderBy("offset").collect()
+    assert loaded[1].offset == loaded[0].offset + 1
+
+
+def test_each_folder_has_reports_of_its_own(spark, scratch, tables):
+    first, second = os.path.join(scratch, "a"), os.path.join(scratch, "b")
+    os.makedirs(first)
+    os.makedirs(second)
+    _topics(first)
+    Topics().salesman(1, "5", 5, "Eve").product(1, "7", 7, "Pen").sale(2, 5, 7, "3.00").write(second)
+    for base in (first, second):
+        queries.backfill_from_history(spark, base)
+    assert [r.name for r in queries.report_summaries(spark, first).collect()] == ["Ann"]
+    assert [r.name for r in queries.report_summaries(spark, second).collect()] == ["Eve"]
+
+
+def test_late_sales_revise_the_changelog(spark, scratch, tables):
+    def published(topics):
+        topics.write(scratch)
+        spark.catalog.refreshByPath(scratch)
+        return {r.sale_offset: json.loads(r.value)["sales_count"] for r in queries.sink_summary_changelog(spark, scratch).collect()}
+
+    t = Topics().salesman(1, "1", 1, "Ann").product(1, "7", 7, "Pen").sale(5, 1, 7, "2.00").sale(9, 1, 7, "2.00")
+    assert published(t) == {0: 1, 1: 2}
+    assert published(t.sale(7, 1, 7, "1.00")) == {0: 1, 1: 3, 2: 2}
+
+
+def test_only_changes_are_appended(spark, scratch):
+    def keep(rows):
+        return sorted(map(tuple, keep_revised(spark.createDataFrame(rows, "k long, v string"), path, ["k"]).collect()))
+
+    path = os.path.join(scratch, "log")
+    for rows in ([(1, "a"), (2, "b"), (3, None)], [(1, "a"), (2, "c"), (4, "d")], [(1, "a"), (2, "c"), (4, "d")], [(3, "e")]):
+        assert keep(rows) == rows
+    assert spark.read.parquet(path).groupBy("revision").count().orderBy("revision").collect() == [(0, 3), (1, 3), (2, 4)]
+
+
+def test_an_update_leaves_other_buckets_as_they_were(spark, scratch):
+    tables = TableVersions(spark, scratch)
+    start = tables.next()
+    table = spark.range(500).selectExpr("id", "CAST('n' AS string) AS name", "1L AS sales_count",
+                                        "CAST(1 AS decimal(28,2)) AS total_amount_sales", "CAST(1 AS decimal(18,2)) AS avg_amount_sales")
+    write_buckets(table, os.path.join(start, "summaries"), "id")
+    tables.publish(start)
+    schema = SERVED["summaries"][1]
+    before = set(tables.read("summaries", schema).inputFiles())
+    batch = spark.createDataFrame([(0, 0, at(1), 7, 1, "new", None, 3)], "partition int, offset long, timestamp timestamp, "
+                                  "salesman_id long, product_id long, salesman_name string, product_name string, price int")
+    after = tables.update("summaries", "id", batch.selectExpr("salesman_id AS id"),
+                          lambda held: summary.merge_summaries(held, batch), schema)
+    assert after.count() == 500 and after.where("id = 7").first().sales_count == 2
+    assert len(before - set(after.inputFiles())) == 1 and len(before) == BUCKETS
+    # A lookup reads one bucket.
+    assert len(tables.read("summaries", schema, 7).inputFiles()) == 1
+
+
+def test_tables_made_one_by_one_are_read_by_reports(spark, scratch, tables):
+    base = _topics(scratch)
+    for table, report in ((queries.materialize_leaders, queries.report_leaders), (queries.materialize_summaries, queries.report_summaries),
+                          (queries.materialize_boards, queries.report_boards)):
+        table(spark, base)
+        assert report(spark, base).count() > 0
+    assert all(tables in f for f in queries.report_summaries(spark, base).inputFiles())
+
+
 def test_ranges_join_across_blocks(spark):
     rows = spark.createDataFrame([("t", 0, o) for o in (1, 2, 3, 4, 5, 5, 9, 10)], "topic string, partition int, offset long")
     for block in (2, 3, 100):
