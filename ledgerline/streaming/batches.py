@@ -19,6 +19,7 @@ from ..plans.storage import exists, file_system, join_path
 #: After so many batches all current rows are written together, and earlier updates are read no more.
 SNAPSHOT_EVERY = 50
 SNAPSHOT = "_all"
+COMPACTED = "_compacted"
 
 
 class Batches:
@@ -39,18 +40,43 @@ class Batches:
 
     def publish(self, number: int, tables: dict[str, DataFrame]) -> None:
         """Write the tables of a batch, with its number as ``batch_id``; nothing happens if it is published already."""
-        if exists(self.spark, self.path(number)):
-            return
-        staging = join_path(self.folder, "_staging", f"{number}-{uuid.uuid4().hex[:12]}")
+        if not exists(self.spark, self.path(number)):
+            self._move({t: rows.withColumn("batch_id", F.lit(number).cast("bigint")) for t, rows in tables.items()},
+                       self.path(number))
+
+    def compact(self, number: int, tables: dict[str, DataFrame]) -> None:
+        """Write what still counts of the batches up to ``number``; readers of all batches take this instead of them.
+
+        The rows keep their ``batch_id``. The batches themselves stay for queries that
+        have not followed them yet, and can be deleted once all have.
+        """
+        if not exists(self.spark, self._compacted_path(number)):
+            fs, folder = file_system(self.spark, join_path(self.folder, COMPACTED))
+            fs.mkdirs(folder)
+            self._move(tables, self._compacted_path(number))
+
+    def _compacted_path(self, number: int) -> str:
+        return join_path(self.folder, COMPACTED, f"{number:010d}")
+
+    def _compacted(self, table: str, upto: int | None) -> int:
+        """The last batch whose compaction holds ``table``; -1 if there is none."""
+        done = Batches(self.spark, join_path(self.folder, COMPACTED)).numbers(upto)
+        return next((n for n in reversed(done) if exists(self.spark, join_path(self._compacted_path(n), table))), -1)
+
+    def _move(self, tables: dict[str, DataFrame], path: str) -> None:
+        staging = join_path(self.folder, "_staging", uuid.uuid4().hex)
         for name, rows in tables.items():
-            rows.withColumn("batch_id", F.lit(number).cast("bigint")).write.parquet(join_path(staging, name))
+            rows.write.parquet(join_path(staging, name))
         fs, made = file_system(self.spark, staging)
-        if not fs.rename(made, file_system(self.spark, self.path(number))[1]):
-            raise OSError(f"could not move {staging} to {self.path(number)}")
+        if not fs.rename(made, file_system(self.spark, path)[1]):
+            raise OSError(f"could not move {staging} to {path}")
 
     def read(self, table: str, schema: str, after: int = -1, upto: int | None = None) -> DataFrame:
         """The rows of ``table`` from all batches behind ``after``, up to ``upto``, with their ``batch_id``."""
-        paths = [self.path(n, table) for n in self.numbers(upto) if n > after]
+        paths = []
+        if after < 0 and (after := self._compacted(table, upto)) >= 0:
+            paths.append(join_path(self._compacted_path(after), table))
+        paths += [self.path(n, table) for n in self.numbers(upto) if n > after]
         schema += ", batch_id bigint"
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
@@ -65,12 +91,16 @@ class Batches:
         others = self.current(table, schema, keys).join(rows.select(*keys).distinct(), list(keys), "left_anti")
         return {table: rows, table + SNAPSHOT: others.select(*rows.columns).unionByName(rows)}
 
-    def current(self, table: str, schema: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
-        """The rows of each key from the last batch that wrote any, read from the last snapshot on."""
+    def current(self, table: str, schema: str, keys: Sequence[str], upto: int | None = None,
+                numbered: bool = False) -> DataFrame:
+        """The rows of each key from the last batch that wrote any (``numbered``: with its ``batch_id``)."""
         held = self._snapshot(table, upto)
+        if self._compacted(table, upto) >= held:
+            held = -1
         rows = self.read(table, schema, held, upto)
         if held >= 0:
             rows = rows.unionByName(self.spark.read.schema(schema + ", batch_id bigint").parquet(
                 self.path(held, table + SNAPSHOT)))
         last = F.max("batch_id").over(Window.partitionBy(*keys))
-        return rows.withColumn("_last", last).where(F.col("batch_id") == F.col("_last")).drop("_last", "batch_id")
+        return rows.withColumn("_last", last).where(F.col("batch_id") == F.col("_last")).drop(
+            "_last", *([] if numbered else ["batch_id"]))

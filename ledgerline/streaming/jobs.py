@@ -55,3 +55,10 @@ def stream_updates(spark: SparkSession, base: str) -> DataFrame:
         F.to_json(F.struct("product_id", "rank", "price", "salesman_id", "salesman_name", "product_name")).alias("value"),
     )
     return summaries.unionByName(boards)
+
+
+def compact_stream_outputs(spark: SparkSession, base: str) -> DataFrame:
+    """Compact all that the stream has written; returns both changelogs with the last record of each key."""
+    job = SalesStreamJob.fresh(spark, base).run_available()
+    job.compact()
+    return job.changelogs()

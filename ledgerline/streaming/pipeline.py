@@ -457,6 +457,37 @@ class SalesStreamJob:
             q.stop()
         self.queries.clear()
 
+    # ---- compaction --------------------------------------------------------
+    def compact(self) -> None:
+        """Write anew, in few files, what still counts of all batches so far; results and later batches stay the same.
+
+        Of the log, the last state of every sale counts, and of all other tables the
+        last rows of every key. Run it while the queries are stopped.
+        """
+        log = self._batches("log")
+        states = log.read("log", LOG_SCHEMA)
+        last = F.max("batch_id").over(Window.partitionBy(*topics.RECORD_ID))
+        states = states.withColumn("_last", last).where((F.col("batch_id") == F.col("_last")) & (F.col("change") >= 0))
+        tables = {"log": states.drop("_last").repartitionByRange("timestamp"),
+                  "rejected": log.read("rejected", REJECTED_SCHEMA).dropDuplicates(["topic", *topics.RECORD_ID])}
+        kept = {"log": [("versions", VERSION_SCHEMA, VERSION_KEY)], "summaries": [("updates", SUMMARY_SCHEMA, ["id"])],
+                "boards": [("updates", BOARD_SCHEMA, ["product_id"])],
+                "leaders": [("marks", MARK_SCHEMA, ["product_id", "stretch"]),
+                            ("records", RECORD_SCHEMA, ["sale_partition", "sale_offset"])]}
+        for name, parts in kept.items():
+            store = self._batches(name)
+            if store.last() >= 0:
+                rows = {t: store.current(t, schema, keys, numbered=True) for t, schema, keys in parts}
+                store.compact(store.last(), rows | (tables if name == "log" else {}))
+
+    def changelogs(self) -> DataFrame:
+        """Both changelogs with the last record of each key: topic, key, value."""
+        summary = F.to_json(F.struct(*SUMMARY_COLUMNS))
+        leader = F.to_json(F.struct("id", "description", "price"))
+        return self.summaries().select(F.lit("salesman-sales-average").alias("topic"), id_text(F.col("id")).alias("key"),
+                                       summary.alias("value")).unionByName(
+            self.leaders().select(F.lit("high-sales-product").alias("topic"), F.col("id").alias("key"), leader.alias("value")))
+
     # ---- served tables -----------------------------------------------------
     def enriched_log(self) -> DataFrame:
         return self._log_upto(self.spark)

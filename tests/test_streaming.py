@@ -165,6 +165,28 @@ def test_records_of_all_topics_may_come_in_any_order(spark, scratch):
     assert _same(job.leaders(), leaders)
 
 
+def test_compaction_changes_no_result(spark, scratch):
+    src, state = data_dir("sf0.001"), os.path.join(scratch, "state")
+    *early, late = _scattered(src, scratch, 3, seed=9)
+    for files in early:
+        _deliver(files)
+        job = SalesStreamJob(spark, scratch, state).run_available()
+    tables = ("enriched_log", "versions", "summaries", "boards", "rejected", "leaders", "leader_changelog", "changelogs")
+    before = {t: sorted(map(str, getattr(job, t)().collect())) for t in tables}
+    files = len(job.enriched_log().inputFiles())
+    for _ in range(2):
+        job.compact()
+        assert {t: sorted(map(str, getattr(job, t)().collect())) for t in tables} == before
+    assert len(job.enriched_log().inputFiles()) < files
+    # Later batches go on from what was compacted.
+    _deliver(late)
+    job = SalesStreamJob(spark, scratch, state).run_available()
+    assert _same(job.enriched_log(), queries.enrich_as_of(spark, src))
+    assert _same(job.summaries(), queries.report_summaries(spark, src))
+    assert _same(job.boards(), queries.report_boards(spark, src))
+    assert _same(job.leader_changelog(), _leader_rows(spark, src))
+
+
 @pytest.mark.parametrize("lost", ["log", "seen", "rejected", "versions", "rename"])
 def test_a_crash_between_two_writes_leaves_nothing_half_done(spark, scratch, monkeypatch, lost):
     first, second = os.path.join(scratch, "first"), os.path.join(scratch, "second")
