@@ -17,7 +17,6 @@ from . import (
     language_id,
     mixing,
     permutation_index,
-    phrase_fingerprints,
     pseudonyms,
     ranked_search,
     recurrent_lm,
@@ -26,9 +25,7 @@ from . import (
     toxicity,
 )
 from .line_dedup import LineIndex
-from .neighbours import with_next
-from .packed_text import pack, unpack
-from .tables import fold, keep, read
+from .tables import fold, read
 
 TOXIC_SCORE = 0.7
 TOKEN_LIMIT = 4096
@@ -96,34 +93,6 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def edit_resistance(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents, before and after the end of each is overwritten by the next one's beginning.
-
-    The likeness to the edited text shows what a fingerprint keeps when half of a
-    text changes; the likeness to the next document is the background.
-    """
-    docs = read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    length = F.length("text")
-    half = F.floor(length / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next_text", F.lit(1), half))
-    marked = phrase_fingerprints.add_fingerprint(docs).withColumn("fingerprint", F.unhex("fingerprint"))
-    marked = unpack(with_next(pack(marked, "text"), "doc_id", {"text": "next_text"}, keys=docs), "text", "next_text")
-    marked = marked.select("doc_id", length.cast("bigint").alias("n_chars"), F.hex("fingerprint").alias("fingerprint"),
-                           edited.alias("edited"))
-    marked = phrase_fingerprints.add_fingerprint(marked, "edited", "edited_fingerprint")
-    marked = marked.withColumn("edited_sha256", F.sha2(F.encode("edited", "UTF-8"), 256))
-    digests = ["edited_sha256", "fingerprint", "edited_fingerprint"]
-    # Hexadecimal digits take twice the room, so digests are kept and moved as bytes.
-    marked = keep(marked.select("doc_id", "n_chars", *[F.unhex(c).alias(c) for c in digests]), "phrase-fingerprints")
-    marked = with_next(marked, "doc_id", {"fingerprint": "next_fingerprint"})
-    marked = marked.withColumns({c: F.lower(F.hex(c)) for c in [*digests, "next_fingerprint"]})
-    likeness = phrase_fingerprints.likeness
-    return marked.select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
-
-
 def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Bytes and sentencepiece tokens of every document, and whether it exceeds the context of 4,096 tokens."""
     with open(tokenizer_file("piece_bpe_32k.model", tokenizers), "rb") as file:
