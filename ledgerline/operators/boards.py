@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ..functions.json_fields import id_text
 from ..functions.shipping import ship_with_tasks
 from ..sources.topics import first_in_order, sale_order, sale_seq
-from .running import DEFAULT_CHUNK_SECONDS, chunk_of, running_min
+from .running import KEY_RANGE, running_min
 
 ship_with_tasks(__name__)
 
@@ -41,14 +41,14 @@ ENTRY_TYPE = (
 )
 
 
-def distinct_price_first(enriched: DataFrame) -> DataFrame:
+def distinct_price_first(enriched: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """One row per (product group, distinct price): the earliest sale at that price.
 
-    Prices compare by value, so 500 equals 500.0.
+    Prices compare by value, so 500 equals 500.0. ``also`` names further columns of the sale to keep.
     """
     agg = enriched.groupBy("product_id", "price").agg(
         first_in_order(
-            F.struct("partition", "offset", "timestamp", "salesman_id", "salesman_name", "product_name"),
+            F.struct("partition", "offset", "timestamp", "salesman_id", "salesman_name", "product_name", *also),
             sale_seq(),
         ).alias("first")
     )
@@ -61,6 +61,7 @@ def distinct_price_first(enriched: DataFrame) -> DataFrame:
         F.col("first.salesman_id").alias("salesman_id"),
         F.col("first.salesman_name").alias("salesman_name"),
         F.col("first.product_name").alias("product_name"),
+        *[F.col("first." + c).alias(c) for c in also],
     )
 
 
@@ -124,29 +125,28 @@ def product_leader(enriched: DataFrame, ascending: bool = True) -> DataFrame:
     )
 
 
-def _running_lead(enriched: DataFrame, with_previous: bool = False,
-                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def _running_lead(enriched: DataFrame, with_previous: bool = False) -> DataFrame:
     """Each sale with the leader of its product group over the sales up to and including it.
 
     The leader is the smallest (price, timestamp, partition, offset) so far; the
-    running minimum is taken chunk by chunk of each product's time line (see
+    running minimum is taken range by range of each product's sales (see
     ``running``), so a hot product is spread over many tasks.
     """
     item = F.struct(
         F.col("price").alias("price"), F.col("timestamp").alias("ts"), F.col("partition").alias("partition"),
         F.col("offset").alias("offset"), F.col("product_name").alias("product_name"),
     )
-    base = enriched.select("partition", "offset", "timestamp", "product_id", "price", "product_name")
-    led = running_min(base, "product_id", item, chunk_seconds, with_previous=with_previous)
+    base = enriched.select("partition", "offset", "timestamp", "product_id", "price", "product_name", KEY_RANGE)
+    led = running_min(base, "product_id", item, with_previous)
     cols = ["partition", "offset", "timestamp", "product_id", F.col("_min").alias("lead")]
     if with_previous:
         cols.append(F.col("_prev_min").alias("prev_lead"))
     return led.select(*cols)
 
 
-def running_leader_rows(enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def running_leader_rows(enriched: DataFrame) -> DataFrame:
     """After each sale, the current leader of its product group, with the sale's timestamp."""
-    return _running_lead(enriched, chunk_seconds=chunk_seconds).select(
+    return _running_lead(enriched).select(
         "partition",
         "offset",
         "timestamp",
@@ -156,18 +156,18 @@ def running_leader_rows(enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_
     )
 
 
-def running_leader(enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def running_leader(enriched: DataFrame) -> DataFrame:
     """After each sale, the current leader of its product group, emitted even when unchanged."""
-    return running_leader_rows(enriched, chunk_seconds).drop("timestamp")
+    return running_leader_rows(enriched).drop("timestamp")
 
 
-def leader_changes(enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def leader_changes(enriched: DataFrame) -> DataFrame:
     """Each sale after which its product's leader sale differs from the one before.
 
     The group's first sale always counts; a later sale at the same lowest price
     changes nothing because the earlier sale keeps the lead.
     """
-    leads = _running_lead(enriched, with_previous=True, chunk_seconds=chunk_seconds)
+    leads = _running_lead(enriched, with_previous=True)
     changed = leads.where(F.col("prev_lead").isNull() | (F.col("prev_lead") != F.col("lead")))
     return changed.select(
         "product_id",
@@ -221,9 +221,9 @@ def merge_boards(existing: DataFrame, batch: DataFrame, n: int = 3) -> DataFrame
 
 
 _BOARD_TYPE = ENTRY_TYPE
-_CHUNK_BOARD_SCHEMA = f"product_id bigint, _chunk bigint, board {_BOARD_TYPE}"
+_RANGE_BOARD_SCHEMA = f"product_id bigint, key_range int, board {_BOARD_TYPE}"
 _STATE_SCHEMA = (
-    f"product_id bigint, _chunk bigint, timestamp timestamp, partition int, offset bigint, board {_BOARD_TYPE}"
+    f"product_id bigint, key_range int, timestamp timestamp, partition int, offset bigint, board {_BOARD_TYPE}"
 )
 
 
@@ -241,82 +241,81 @@ def _insert(board: list, entry: dict, n: int) -> list | None:
     return sorted(board + [entry], key=lambda e: e["price"])[:n]
 
 
-def _chunk_end_boards(pdf: pd.DataFrame, n: int) -> pd.DataFrame:
-    """Per product: the board at the end of each chunk, from each chunk's own lowest prices.
+def _range_end_boards(pdf: pd.DataFrame, n: int) -> pd.DataFrame:
+    """Per product: the board at the end of each range, from each range's own lowest prices.
 
-    The input holds at most n rows per chunk, so a group is bounded by the
-    number of chunks in the time line, not by the product's sales.
+    The input holds at most n rows per range, so a group is bounded by the
+    number of ranges, not by the product's sales.
     """
-    pdf = pdf.sort_values(["_chunk", "timestamp", "partition", "offset"], kind="stable")
+    pdf = pdf.sort_values([KEY_RANGE, "timestamp", "partition", "offset"], kind="stable")
     board: list = []
     out = []
-    for chunk, rows in pdf.groupby("_chunk", sort=True):
-        for row in rows.drop(columns=["_chunk"]).itertuples(index=False):
+    for number, rows in pdf.groupby(KEY_RANGE, sort=True):
+        for row in rows.drop(columns=[KEY_RANGE]).itertuples(index=False):
             board = _insert(board, _entry(row), n) or board
-        out.append((int(rows["product_id"].iloc[0]), int(chunk), list(board)))
-    return pd.DataFrame(out, columns=["product_id", "_chunk", "board"])
+        out.append((int(rows["product_id"].iloc[0]), int(number), list(board)))
+    return pd.DataFrame(out, columns=["product_id", KEY_RANGE, "board"])
 
 
-def _chunk_states(pdf: pd.DataFrame, n: int) -> pd.DataFrame:
-    """Per (product, chunk): the board after each first sale that enters it, from the carried-in board."""
+def _range_states(pdf: pd.DataFrame, n: int) -> pd.DataFrame:
+    """Per (product, range): the board after each first sale that enters it, from the carried-in board."""
     pdf = pdf.sort_values(["timestamp", "partition", "offset"], kind="stable")
     first = pdf.iloc[0]
-    product, chunk, carried = int(first["product_id"]), int(first["_chunk"]), first["carry"]
+    product, number, carried = int(first["product_id"]), int(first[KEY_RANGE]), first["carry"]
     board = [dict(e) for e in carried] if carried is not None else []
     out = []
-    for row in pdf.drop(columns=["_chunk", "carry"]).itertuples(index=False):
+    for row in pdf.drop(columns=[KEY_RANGE, "carry"]).itertuples(index=False):
         nxt = _insert(board, _entry(row), n)
         if nxt is not None:
             board = nxt
-            out.append((product, chunk, row.timestamp, row.partition, row.offset, list(board)))
-    return pd.DataFrame(out, columns=["product_id", "_chunk", "timestamp", "partition", "offset", "board"])
+            out.append((product, number, row.timestamp, row.partition, row.offset, list(board)))
+    return pd.DataFrame(out, columns=["product_id", KEY_RANGE, "timestamp", "partition", "offset", "board"])
 
 
-def running_board(enriched: DataFrame, n: int = 3, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def running_board(enriched: DataFrame, n: int = 3) -> DataFrame:
     """After each sale, its product's whole board as it then stood.
 
     The board changes only when a first sale at a new price enters it. Each
-    product's time line is cut into chunks (as for running leaders), and:
+    product's sales come in ranges (as for running leaders), and:
 
-    1. first-sale-per-price rows are trimmed to the n lowest per chunk, and one
+    1. first-sale-per-price rows are trimmed to the n lowest per range, and one
        pass per product over those rows gives the board at the end of every
-       chunk -- bounded by the number of chunks;
-    2. every chunk holding sales takes the end board of the latest earlier chunk
-       as its carried-in board (a running ``last`` over the chunk rows);
-    3. one pass per (product, chunk) over the chunk's first sales that can still
+       range -- bounded by the number of ranges;
+    2. every range holding sales takes the end board of the latest earlier range
+       as its carried-in board (a running ``last`` over the range rows);
+    3. one pass per (product, range) over the range's first sales that can still
        enter (priced below the carried-in board's last entry) gives the boards
-       inside the chunk;
-    4. each sale picks up the latest board at or before it within its chunk.
+       inside the range;
+    4. each sale picks up the latest board at or before it within its range.
 
-    No step holds more than one chunk of one product.
+    No step holds more than one range of one product.
     """
-    firsts = distinct_price_first(enriched).select(
-        "product_id", "price", "timestamp", "partition", "offset", "salesman_id", "salesman_name", "product_name"
-    ).withColumn("_chunk", chunk_of(F.col("timestamp"), chunk_seconds))
-    in_chunk = Window.partitionBy("product_id", "_chunk").orderBy("price")
-    tops = firsts.withColumn("_r", F.row_number().over(in_chunk)).where(F.col("_r") <= n).drop("_r")
-    ends = tops.groupBy("product_id").applyInPandas(lambda pdf: _chunk_end_boards(pdf, n), _CHUNK_BOARD_SCHEMA)
-
-    sale_chunks = enriched.select("product_id", chunk_of(F.col("timestamp"), chunk_seconds).alias("_chunk")).distinct()
-    marks = sale_chunks.select("product_id", "_chunk", F.lit(None).cast(_BOARD_TYPE).alias("board"),
-                               F.lit(0).alias("_end"))
-    chunk_line = marks.unionByName(ends.withColumn("_end", F.lit(1)))
-    before = Window.partitionBy("product_id").orderBy("_chunk", "_end").rowsBetween(Window.unboundedPreceding, 0)
-    carry = chunk_line.withColumn("carry", F.last("board", ignorenulls=True).over(before)).where(F.col("_end") == 0)
-    carry = carry.select("product_id", "_chunk", "carry")
+    firsts = distinct_price_first(enriched, [KEY_RANGE]).select(
+        "product_id", "price", "timestamp", "partition", "offset", "salesman_id", "salesman_name", "product_name",
+        KEY_RANGE)
+    in_range = Window.partitionBy("product_id", KEY_RANGE).orderBy("price")
+    tops = firsts.withColumn("_r", F.row_number().over(in_range)).where(F.col("_r") <= n).drop("_r")
+    ends = tops.groupBy("product_id").applyInPandas(lambda pdf: _range_end_boards(pdf, n), _RANGE_BOARD_SCHEMA)
+
+    marks = enriched.select("product_id", KEY_RANGE).distinct().withColumns(
+        {"board": F.lit(None).cast(_BOARD_TYPE), "_end": F.lit(0)})
+    range_line = marks.unionByName(ends.withColumn("_end", F.lit(1)))
+    before = Window.partitionBy("product_id").orderBy(KEY_RANGE, "_end").rowsBetween(Window.unboundedPreceding, 0)
+    carry = range_line.withColumn("carry", F.last("board", ignorenulls=True).over(before)).where(F.col("_end") == 0)
+    carry = carry.select("product_id", KEY_RANGE, "carry")
 
     limit = F.when(F.size("carry") >= n, F.element_at("carry", n)["price"])
-    candidates = firsts.join(carry, ["product_id", "_chunk"]).where(limit.isNull() | (F.col("price") < limit))
-    states = candidates.groupBy("product_id", "_chunk").applyInPandas(
-        lambda pdf: _chunk_states(pdf, n), _STATE_SCHEMA
+    candidates = firsts.join(carry, ["product_id", KEY_RANGE]).where(limit.isNull() | (F.col("price") < limit))
+    states = candidates.groupBy("product_id", KEY_RANGE).applyInPandas(
+        lambda pdf: _range_states(pdf, n), _STATE_SCHEMA
     )
     opening = carry.select(
-        "product_id", "_chunk", F.lit(None).cast("timestamp").alias("timestamp"),
+        "product_id", KEY_RANGE, F.lit(None).cast("timestamp").alias("timestamp"),
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
         F.col("carry").alias("board"),
     )
     sales = enriched.select(
-        "product_id", chunk_of(F.col("timestamp"), chunk_seconds).alias("_chunk"), "timestamp", "partition",
+        "product_id", KEY_RANGE, "timestamp", "partition",
         "offset", F.lit(None).cast(_BOARD_TYPE).alias("board"),
     )
     timeline = (
@@ -325,7 +324,7 @@ def running_board(enriched: DataFrame, n: int = 3, chunk_seconds: int = DEFAULT_
         .unionByName(sales.withColumn("_row", F.lit(1)))
     )
     w = (
-        Window.partitionBy("product_id", "_chunk")
+        Window.partitionBy("product_id", KEY_RANGE)
         .orderBy(F.col("timestamp").asc_nulls_first(), "partition", "offset", "_row")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .running import DEFAULT_CHUNK_SECONDS, running_min
+from .running import running_min
 
 REJECTED_COLUMNS = ["topic", "partition", "offset", "reason", "value"]
 
@@ -58,20 +58,20 @@ def offset_ranges(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     return ranges.select(*log, "first_offset", "last_offset", missing.alias("missing_before"), "repeats")
 
 
-def resent_sales(sales: DataFrame, max_gap_seconds: int = 3, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def resent_sales(sales: DataFrame, max_gap_seconds: int = 3) -> DataFrame:
     """Sales stamped at most ``max_gap_seconds`` after the one before with the same ``value`` text.
 
     Each names the sale that began its run of repeats. Both the sale before and
-    the beginning of the run are running extremes, taken chunk by chunk (see
+    the beginning of the run are running extremes, taken range by range (see
     ``running``), so a text that very many sales share is spread over many tasks.
     """
     # The latest of the earlier sales is the smallest in reversed order.
     reverse = F.struct((-F.unix_micros("timestamp")).alias("ts"), (-F.col("partition")).alias("p"),
                        (-F.col("offset")).alias("o"))
-    follows = running_min(sales, "value", reverse, chunk_seconds, with_previous=True)
+    follows = running_min(sales, "value", reverse, with_previous=True)
     gap = F.unix_micros("timestamp") + F.col("_prev_min.ts")
     marked = follows.select(*sales.columns, F.coalesce(gap <= max_gap_seconds * 1_000_000, F.lit(False)).alias("again"))
-    runs = running_min(marked, "value", F.when(~F.col("again"), reverse), chunk_seconds)
+    runs = running_min(marked, "value", F.when(~F.col("again"), reverse))
     return runs.where("again").select(
         "partition", "offset", "timestamp", "salesman_id", "product_id", "price",
         (-F.col("_min.p")).cast("int").alias("first_partition"), (-F.col("_min.o")).alias("first_offset"))

@@ -1,106 +1,95 @@
 """Running aggregates per key that stay parallel when one key holds a large share of the rows.
 
 A running count, sum or minimum over each key's rows in sale order is a window
-partitioned by the key, which puts all rows of a key into one task: one hot
-salesman with a tenth of all sales would make that task a tenth of the job. So
-each key's time line is cut into chunks of fixed width:
-
-1. rows are windowed per (key, chunk), which spreads a hot key over as many
-   tasks as it has chunks;
-2. each chunk is reduced to one row (its count, total or minimum), with
-   partial aggregation before the shuffle;
-3. a window over the chunk rows of each key adds up the chunks before each one;
-   it holds one row per chunk, bounded by the time span, not by the data;
-4. the carry of earlier chunks joins back to the rows on (key, chunk), the
+partitioned by the key, which puts all rows of a key into one task. So rows are
+numbered by ranges first:
+
+1. ``split_ranges`` sorts all rows by key and sale order into ranges of about equal
+   length, wherever the rows of a hot key lie in time;
+2. rows are windowed per (key, range), which spreads a hot key over as many tasks
+   as it has ranges;
+3. each (key, range) is reduced to one row (its count, total or minimum), and a
+   window over these rows adds up the ranges before each one;
+4. the carry of earlier ranges joins back to the rows on (key, range), the
    partitioning the rows already have, so only the small side moves.
 
-The result equals the plain window exactly.
+The result equals the plain window exactly, for any numbering of ranges that rises
+with the order of a key's rows.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.topics import last_in_order, sale_order
 
-# Width of a chunk of a key's time line. At the expected rates a chunk of the
-# hottest key holds a few hundred megabytes of rows even at very large scale.
-DEFAULT_CHUNK_SECONDS = 600
+#: The column that numbers the ranges.
+KEY_RANGE = "key_range"
+#: About how many rows a range holds at most.
+ROWS_PER_RANGE = 2_000_000
 
 
-# Rows a chunk may hold if a single key had every row of the input.
-ROWS_PER_CHUNK = 2_000_000
+def split_ranges(rows: DataFrame, key: str, order: Sequence[Column] = (), rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """``rows`` with ``key_range``, the number of their range by ``key`` and ``order`` (by default, sale order).
 
-
-def chunk_width(records: int, first, last, rows_per_chunk: int = ROWS_PER_CHUNK) -> int:
-    """Chunk width in seconds for ``records`` rows stamped between ``first`` and ``last``.
-
-    Sized for the worst case, one key holding every row spread over the span,
-    so no chunk of any key exceeds about ``rows_per_chunk`` rows at that rate.
-    Small inputs get one chunk per key, which is the plain window.
+    Spark draws the limits of the ranges from a sample, anew each time the result is
+    evaluated: write it before use. ``rows`` are read twice, so they should be a written table too.
     """
-    if first is None or last is None:
-        return DEFAULT_CHUNK_SECONDS
-    span = max(1, math.ceil((last - first).total_seconds()) + 1)
-    chunks = max(1, math.ceil(records / rows_per_chunk))
-    return max(1, math.ceil(span / chunks))
+    ranges = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // rows_per_range))
+    return rows.repartitionByRange(ranges, key, *(order or sale_order())).withColumn(KEY_RANGE, F.spark_partition_id())
 
 
-def chunk_of(ts: Column, seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
+def stretch_of(ts: Column, seconds: int) -> Column:
+    """The number of the stretch of ``seconds`` in which an instant lies."""
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
-def _chunked(df: DataFrame, key: str, seconds: int) -> DataFrame:
-    return df.withColumn("_chunk", chunk_of(F.col("timestamp"), seconds))
-
-
-def _in_chunk(key: str) -> Window:
-    return Window.partitionBy(key, "_chunk").orderBy(*sale_order())
+def _in_range(key: str, order: Sequence[Column] = ()) -> Window:
+    return Window.partitionBy(key, KEY_RANGE).orderBy(*(order or sale_order()))
 
 
-def _before_chunk(key: str) -> Window:
-    return Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+def _before_range(key: str) -> Window:
+    return Window.partitionBy(key).orderBy(KEY_RANGE).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def running_count_sum(df: DataFrame, key: str, value: str, seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def running_count_sum(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Add ``_count`` and ``_sum``: rows and total of ``value`` of the key so far, this row included."""
-    rows = _chunked(df, key, seconds)
-    upto = _in_chunk(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    columns = [c for c in rows.columns if c != KEY_RANGE]
+    upto = _in_range(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_c", F.count(F.lit(1)).over(upto)).withColumn("_s", F.sum(value).over(upto))
-    # The rows are partitioned by (key, chunk) now, so the chunk totals need no further shuffle.
-    chunks = rows.groupBy(key, "_chunk").agg(F.max("_c").alias("_cc"), last_in_order(F.col("_s"), F.col("_c")).alias("_cs"))
-    carry = chunks.select(
-        key, "_chunk",
-        F.sum("_cc").over(_before_chunk(key)).alias("_pc"),
-        F.sum("_cs").over(_before_chunk(key)).alias("_ps"),
+    # The rows are partitioned by (key, range) now, so the totals need no further shuffle.
+    totals = rows.groupBy(key, KEY_RANGE).agg(F.max("_c").alias("_rc"), last_in_order(F.col("_s"), F.col("_c")).alias("_rs"))
+    carry = totals.select(
+        key, KEY_RANGE,
+        F.sum("_rc").over(_before_range(key)).alias("_pc"),
+        F.sum("_rs").over(_before_range(key)).alias("_ps"),
     )
-    out = rows.join(carry, [key, "_chunk"])
+    out = rows.join(carry, [key, KEY_RANGE])
     return out.select(
-        *df.columns,
+        *columns,
         (F.col("_c") + F.coalesce(F.col("_pc"), F.lit(0))).alias("_count"),
         (F.col("_s") + F.coalesce(F.col("_ps"), F.lit(0))).alias("_sum"),
     )
 
 
-def running_min(df: DataFrame, key: str, item: Column, seconds: int = DEFAULT_CHUNK_SECONDS,
-                with_previous: bool = False) -> DataFrame:
-    """Add ``_min``: the smallest ``item`` (an orderable struct) of the key so far, this row included.
+def running_min(rows: DataFrame, key: str, item: Column, with_previous: bool = False, order: Sequence[Column] = ()) -> DataFrame:
+    """Add ``_min``: the smallest ``item`` (any orderable value) of the key so far, this row included.
 
     With ``with_previous`` also ``_prev_min``, the running minimum as it stood
-    before this row (null for the key's first row).
+    before this row (null for the key's first row). ``order`` is that of ``split_ranges``.
     """
-    rows = _chunked(df, key, seconds).withColumn("_item", item)
-    upto = _in_chunk(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_m", F.min("_item").over(upto))
+    columns = rows.columns
+    upto = _in_range(key, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_item", item).withColumn("_m", F.min("_item").over(upto))
     if with_previous:
-        rows = rows.withColumn("_pm", F.lag("_m").over(_in_chunk(key)))
-    chunks = rows.groupBy(key, "_chunk").agg(F.min("_m").alias("_cm"))
-    carry = chunks.select(key, "_chunk", F.min("_cm").over(_before_chunk(key)).alias("_carry"))
-    out = rows.join(carry, [key, "_chunk"])
-    cols = [*df.columns, F.least(F.col("_m"), F.col("_carry")).alias("_min")]
+        rows = rows.withColumn("_pm", F.lag("_m").over(_in_range(key, order)))
+    lowest = rows.groupBy(key, KEY_RANGE).agg(F.min("_m").alias("_rm"))
+    carry = lowest.select(key, KEY_RANGE, F.min("_rm").over(_before_range(key)).alias("_carry"))
+    out = rows.join(carry, [key, KEY_RANGE])
+    cols = [*columns, F.least(F.col("_m"), F.col("_carry")).alias("_min")]
     if with_previous:
         cols.append(F.least(F.col("_pm"), F.col("_carry")).alias("_prev_min"))
     return out.select(*cols)

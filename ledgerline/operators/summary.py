@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.decimals import ceil_average, ceil_average_at
 from ..sources.topics import last_in_order, sale_seq
-from .running import DEFAULT_CHUNK_SECONDS, running_count_sum
+from .running import KEY_RANGE, running_count_sum
 
 SUMMARY_COLUMNS = ["id", "name", "sales_count", "total_amount_sales", "avg_amount_sales"]
 
@@ -79,14 +79,14 @@ def latest_name(enriched: DataFrame, key: str = "salesman_id") -> DataFrame:
     )
 
 
-def running_summary(enriched: DataFrame, keep_time: bool = False, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def running_summary(enriched: DataFrame, keep_time: bool = False) -> DataFrame:
     """After each sale, its salesman's summary so far, named after this sale.
 
-    Computed chunk by chunk of each salesman's time line (see ``running``), so a
+    Computed range by range of each salesman's sales (see ``running``), so a
     salesman with a large share of the sales is spread over many tasks.
     """
-    base = enriched.select("partition", "offset", "timestamp", "salesman_id", "salesman_name", "price")
-    running = running_count_sum(base, "salesman_id", "price", chunk_seconds)
+    base = enriched.select("partition", "offset", "timestamp", "salesman_id", "salesman_name", "price", KEY_RANGE)
+    running = running_count_sum(base, "salesman_id", "price")
     total = F.col("_sum").cast("decimal(28,2)")
     return running.select(
         "partition",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json_fields import id_text
 from ..operators import boards, quality, reports, summary
-from ..operators.running import DEFAULT_CHUNK_SECONDS
+from ..operators.running import split_ranges
 from ..sources.topics import last_in_order
 from .flow import SalesData
 from .storage import TableVersions, fresh_folder, join_path, kept_root, write_buckets
@@ -35,9 +35,9 @@ SERVED = {
 }
 
 
-def summary_changelog(enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def summary_changelog(enriched: DataFrame) -> DataFrame:
     """After each sale, its salesman's new summary keyed by salesman id (null name left out)."""
-    running = summary.running_summary(enriched, keep_time=True, chunk_seconds=chunk_seconds)
+    running = summary.running_summary(enriched, keep_time=True)
     value = F.to_json(F.struct(*summary.SUMMARY_COLUMNS))
     return running.select(
         F.col("partition").alias("sale_partition"),
@@ -48,9 +48,9 @@ def summary_changelog(enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SE
     )
 
 
-def leader_changelog(enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def leader_changelog(enriched: DataFrame) -> DataFrame:
     """After each sale, its product's current leader keyed by product id."""
-    lead = boards.running_leader_rows(enriched, chunk_seconds)
+    lead = boards.running_leader_rows(enriched)
     value = F.to_json(F.struct("id", "description", "price"))
     return lead.select(
         F.col("partition").alias("sale_partition"),
@@ -168,25 +168,28 @@ class FlowOutputs:
     def enriched_log(self, data: SalesData, as_of: bool = True) -> DataFrame:
         """The enriched sales, written once and read back by every output.
 
-        Running aggregates read their input twice (rows and chunk totals); a
-        written table makes that two scans instead of two rounds of decoding,
-        de-duplication and joins, and cuts the lineage.
+        A written table is scanned again where it is needed, instead of another
+        round of decoding, de-duplication and joins, and cuts the lineage.
         """
         return _write(data.enriched(as_of=as_of), self.path("enriched" if as_of else "enriched_latest"))
 
-    def publish_summary_changelog(self, enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    def in_ranges(self, log: DataFrame, key: str) -> DataFrame:
+        """A written log in ranges by ``key`` and sale order, as running aggregates take it."""
+        return self.written(split_ranges(log, key), "by_" + key)
+
+    def publish_summary_changelog(self, enriched: DataFrame) -> DataFrame:
         """Write the summary changelog (one record per enriched sale) and read it back."""
-        return _write(summary_changelog(enriched, chunk_seconds), self.path("summary_changelog"))
+        return _write(summary_changelog(self.in_ranges(enriched, "salesman_id")), self.path("summary_changelog"))
 
-    def publish_leader_changelog(self, enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    def publish_leader_changelog(self, enriched: DataFrame) -> DataFrame:
         """Write the leader changelog (one record per enriched sale) and read it back."""
-        return _write(leader_changelog(enriched, chunk_seconds), self.path("leader_changelog"))
+        return _write(leader_changelog(self.in_ranges(enriched, "product_id")), self.path("leader_changelog"))
 
     def serve(self, data: SalesData) -> Served:
         """Publish both changelogs from the enriched log and materialise them into tables."""
         enriched = self.enriched_log(data)
-        summary_log = self.publish_summary_changelog(enriched, data.chunk_seconds)
-        leader_log = self.publish_leader_changelog(enriched, data.chunk_seconds)
+        summary_log = self.publish_summary_changelog(enriched)
+        leader_log = self.publish_leader_changelog(enriched)
         summaries = materialize_summary_table(summary_log, self.path("summaries"))
         leaders = materialize_leader_table(leader_log, self.path("leaders"))
         nested = self.write_boards(enriched)

@@ -108,9 +108,9 @@ def topic_offset_ranges(spark: SparkSession, base: str) -> DataFrame:
 
 def resent_sales(spark: SparkSession, base: str, max_gap_seconds: int = 3) -> DataFrame:
     """Sales that their producer probably sent twice, with the sale each repeats."""
-    d = SalesData(spark, base)
     out = FlowOutputs.fresh(spark, "resent")
-    return quality.resent_sales(out.written(d.sales_with_text, "sales"), max_gap_seconds, d.chunk_seconds)
+    sales = out.written(SalesData(spark, base).sales_with_text, "sales")
+    return quality.resent_sales(out.in_ranges(sales, "value"), max_gap_seconds)
 
 
 def dimension_versions(spark: SparkSession, base: str) -> DataFrame:
@@ -213,9 +213,8 @@ def latest_name(spark: SparkSession, base: str) -> DataFrame:
 
 
 def running_summary(spark: SparkSession, base: str) -> DataFrame:
-    d = SalesData(spark, base)
-    enriched = FlowOutputs.fresh(spark, "running-summary").enriched_log(d, as_of=False)
-    return summary.running_summary(enriched, chunk_seconds=d.chunk_seconds)
+    out = FlowOutputs.fresh(spark, "running-summary")
+    return summary.running_summary(out.in_ranges(out.enriched_log(SalesData(spark, base), as_of=False), "salesman_id"))
 
 
 def salesman_summary_as_of(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -267,20 +266,18 @@ def product_leader_desc(spark: SparkSession, base: str) -> DataFrame:
 
 
 def running_leader(spark: SparkSession, base: str) -> DataFrame:
-    d = SalesData(spark, base)
-    enriched = FlowOutputs.fresh(spark, "running-leader").enriched_log(d, as_of=False)
-    return boards.running_leader(enriched, d.chunk_seconds)
+    out = FlowOutputs.fresh(spark, "running-leader")
+    return boards.running_leader(out.in_ranges(out.enriched_log(SalesData(spark, base), as_of=False), "product_id"))
 
 
 def leader_changes(spark: SparkSession, base: str) -> DataFrame:
-    d = SalesData(spark, base)
-    return boards.leader_changes(FlowOutputs.fresh(spark, "leader-changes").enriched_log(d), d.chunk_seconds)
+    out = FlowOutputs.fresh(spark, "leader-changes")
+    return boards.leader_changes(out.in_ranges(out.enriched_log(SalesData(spark, base)), "product_id"))
 
 
 def running_board(spark: SparkSession, base: str) -> DataFrame:
-    d = SalesData(spark, base)
-    enriched = FlowOutputs.fresh(spark, "running-board").enriched_log(d)
-    return boards.running_board(enriched, chunk_seconds=d.chunk_seconds)
+    out = FlowOutputs.fresh(spark, "running-board")
+    return boards.running_board(out.in_ranges(out.enriched_log(SalesData(spark, base)), "product_id"))
 
 
 def product_board_as_of(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -305,16 +302,16 @@ SALE_ID = ["sale_partition", "sale_offset"]
 
 def sink_summary_changelog(spark: SparkSession, base: str) -> DataFrame:
     """The summary changelog, kept in its topic: records that are new or have changed are appended."""
-    d = SalesData(spark, base)
-    log = summary_changelog(FlowOutputs.fresh(spark, "summary-changelog").enriched_log(d), d.chunk_seconds)
+    out = FlowOutputs.fresh(spark, "summary-changelog")
+    log = summary_changelog(out.in_ranges(out.enriched_log(SalesData(spark, base)), "salesman_id"))
     topic = join_path(tables_root(spark, "summary-topic", base), "summary_changelog")
     return keep_revised(log.select(*SALE_ID, "key", "value"), topic, SALE_ID)
 
 
 def sink_leader_changelog(spark: SparkSession, base: str) -> DataFrame:
     """The leader changelog, kept in its topic: records that are new or have changed are appended."""
-    d = SalesData(spark, base)
-    log = leader_changelog(FlowOutputs.fresh(spark, "leader-changelog").enriched_log(d), d.chunk_seconds)
+    out = FlowOutputs.fresh(spark, "leader-changelog")
+    log = leader_changelog(out.in_ranges(out.enriched_log(SalesData(spark, base)), "product_id"))
     topic = join_path(tables_root(spark, "leader-topic", base), "leader_changelog")
     return keep_revised(log.select(*SALE_ID, "key", "value"), topic, SALE_ID)
 
@@ -332,7 +329,7 @@ def _publish_table(spark: SparkSession, base: str, table: str, write: Callable[[
 def materialize_leaders(spark: SparkSession, base: str) -> DataFrame:
     """The leader table rebuilt from the published leader changelog, kept on disk for reports."""
     def write(d: SalesData, out: FlowOutputs) -> DataFrame:
-        return materialize_leader_table(out.publish_leader_changelog(out.enriched_log(d), d.chunk_seconds), out.path("leaders"))
+        return materialize_leader_table(out.publish_leader_changelog(out.enriched_log(d)), out.path("leaders"))
 
     return _publish_table(spark, base, "leaders", write)
 
@@ -340,7 +337,7 @@ def materialize_leaders(spark: SparkSession, base: str) -> DataFrame:
 def materialize_summaries(spark: SparkSession, base: str) -> DataFrame:
     """The summary table rebuilt from the published summary changelog, kept on disk for reports."""
     def write(d: SalesData, out: FlowOutputs) -> DataFrame:
-        return materialize_summary_table(out.publish_summary_changelog(out.enriched_log(d), d.chunk_seconds), out.path("summaries"))
+        return materialize_summary_table(out.publish_summary_changelog(out.enriched_log(d)), out.path("summaries"))
 
     return _publish_table(spark, base, "summaries", write)
 

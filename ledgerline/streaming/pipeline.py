@@ -39,7 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.decimals import ceil_average
 from ..functions.json_fields import id_text
 from ..operators import boards, changelog, decode, enrich
-from ..operators.running import chunk_of
+from ..operators.running import KEY_RANGE, stretch_of
 from ..plans.flow import decoded_dimension, prepare_session
 from ..plans.outputs import LEADER_VALUE_SCHEMA
 from ..plans.storage import file_system, fresh_folder, join_path
@@ -376,7 +376,7 @@ class SalesStreamJob:
         Leaders run on from the lowest sale of earlier stretches of time, so only
         the log from the stretch of the earliest change on is read.
         """
-        stretch = chunk_of(F.col("timestamp"), STRETCH_SECONDS)
+        stretch = stretch_of(F.col("timestamp"), STRETCH_SECONDS)
         touched = changes.groupBy("product_id").agg(F.min(stretch).alias("since")).persist()
         first = touched.agg(F.min("since")).head()[0] or 0
         begin = F.timestamp_micros(F.lit(first * STRETCH_SECONDS * 1_000_000))
@@ -393,7 +393,7 @@ class SalesStreamJob:
             F.min(F.struct(*sale)).alias("low")).select("product_id", "low.*", F.lit(True).alias("_carried"))
 
         rows = later.select("product_id", *sale, F.lit(False).alias("_carried")).unionByName(carried)
-        led = boards.running_leader_rows(rows, STRETCH_SECONDS).join(
+        led = boards.running_leader_rows(rows.withColumn(KEY_RANGE, stretch)).join(
             carried.select(*topics.RECORD_ID, "_carried"), topics.RECORD_ID, "left")
         value = F.to_json(F.struct("id", "description", "price"))
         now = led.select(F.col("partition").alias("sale_partition"), F.col("offset").alias("sale_offset"),
@@ -402,7 +402,7 @@ class SalesStreamJob:
         ids = ["sale_partition", "sale_offset"]
         published = store.current("records", RECORD_SCHEMA, ids).where(F.col("sale_timestamp") >= begin)
         published = published.join(touched.select(id_text(F.col("product_id")).alias("key"), "since"), "key").where(
-            chunk_of(F.col("sale_timestamp"), STRETCH_SECONDS) >= F.col("since")).drop("since")
+            stretch_of(F.col("sale_timestamp"), STRETCH_SECONDS) >= F.col("since")).drop("since")
         # A sale that moved to another product has a new record there and none here.
         gone = published.where(F.col("value").isNotNull()).join(now, ids, "left_anti").withColumn(
             "value", F.lit(None).cast("string"))

@@ -6,8 +6,10 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators.quality import offset_ranges, resent_sales
+from ledgerline.operators.running import KEY_RANGE, stretch_of
 from ledgerline.plans import queries
 from ledgerline.operators import summary
 from ledgerline.plans.outputs import SERVED
@@ -179,11 +181,12 @@ def test_ranges_join_across_blocks(spark):
         assert got == [("t", 0, 1, 5, None, 1), ("t", 0, 9, 10, 3, 0)]
 
 
-def test_runs_of_resent_sales_join_across_chunks(spark):
+def test_runs_of_resent_sales_join_across_ranges(spark):
     seconds = [0, 3, 6, 6, 10, 12]
     rows = spark.createDataFrame([(0, i, at(s / 60), 1, 1, None, "x") for i, s in enumerate(seconds)],
                                  "partition int, offset long, timestamp timestamp, salesman_id long, product_id long, "
                                  "price decimal(18,2), value string")
-    for chunk in (2, 1000):
-        got = sorted((r.offset, r.first_offset) for r in resent_sales(rows, 3, chunk).collect())
+    for seconds_each in (2, 1000):
+        ranged = rows.withColumn(KEY_RANGE, stretch_of(F.col("timestamp"), seconds_each))
+        got = sorted((r.offset, r.first_offset) for r in resent_sales(ranged, 3).collect())
         assert got == [(1, 0), (2, 0), (3, 0), (5, 4)]

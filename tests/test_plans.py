@@ -3,6 +3,8 @@
 import io
 from contextlib import redirect_stdout
 
+from pyspark.sql import functions as F
+
 from compare import data_dir
 from ledgerline.operators import boards
 from ledgerline.plans import queries
@@ -40,12 +42,13 @@ def test_decode_filter_stays_above_the_record_aggregate(spark):
 def test_running_board_has_no_per_product_window(spark):
     from ledgerline.plans.flow import SalesData
 
-    plan = plan_of(boards.running_board(SalesData(spark, data_dir("sf0.001")).enriched(as_of=True)))
+    sales = SalesData(spark, data_dir("sf0.001")).enriched(as_of=True).withColumn("key_range", F.col("partition"))
+    plan = plan_of(boards.running_board(sales))
     specs = [part.split(")", 1)[0] for line in plan.splitlines() if "Window [" in line
              for part in line.split("windowspecdefinition(")[1:]]
     by_product = [spec for spec in specs if spec.startswith("product_id")]
     assert by_product
-    # Every window keyed by product names the time chunk: rows are windowed per (product, chunk), and the
-    # only window per product runs over the per-chunk rows ordered by chunk. (Dimension time lines are
+    # Every window keyed by product names the range: rows are windowed per (product, range), and the
+    # only window per product runs over the rows per range in their order. (Dimension time lines are
     # windowed by record key, which holds a handful of versions.)
-    assert all("_chunk" in spec for spec in by_product), by_product
+    assert all("key_range" in spec for spec in by_product), by_product
