@@ -55,10 +55,13 @@ def _before_range(key: str) -> Window:
     return Window.partitionBy(key).orderBy(KEY_RANGE).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def running_count_sum(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Add ``_count`` and ``_sum``: rows and total of ``value`` of the key so far, this row included."""
+def running_count_sum(rows: DataFrame, key: str, value: str, order: Sequence[Column] = ()) -> DataFrame:
+    """Add ``_count`` and ``_sum``: rows and total of ``value`` of the key so far, this row included.
+
+    ``order`` is that of ``split_ranges``.
+    """
     columns = [c for c in rows.columns if c != KEY_RANGE]
-    upto = _in_range(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = _in_range(key, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_c", F.count(F.lit(1)).over(upto)).withColumn("_s", F.sum(value).over(upto))
     # The rows are partitioned by (key, range) now, so the totals need no further shuffle.
     totals = rows.groupBy(key, KEY_RANGE).agg(F.max("_c").alias("_rc"), last_in_order(F.col("_s"), F.col("_c")).alias("_rs"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json_fields import id_text
@@ -173,9 +173,9 @@ class FlowOutputs:
         """
         return _write(data.enriched(as_of=as_of), self.path("enriched" if as_of else "enriched_latest"))
 
-    def in_ranges(self, log: DataFrame, key: str) -> DataFrame:
-        """A written log in ranges by ``key`` and sale order, as running aggregates take it."""
-        return self.written(split_ranges(log, key), "by_" + key)
+    def in_ranges(self, log: DataFrame, key: str, *order: Column) -> DataFrame:
+        """A written log in ranges by ``key`` and ``order`` (by default, sale order), as running aggregates take it."""
+        return self.written(split_ranges(log, key, order), "by_" + key)
 
     def publish_summary_changelog(self, enriched: DataFrame) -> DataFrame:
         """Write the summary changelog (one record per enriched sale) and read it back."""

@@ -7,13 +7,28 @@ and return what they wrote, read back from disk.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import boards, changelog, corrections, enrich, ingest, quality, repair, reports, summary
+from ..operators import (
+    boards,
+    changelog,
+    corrections,
+    enrich,
+    erasure,
+    forecast,
+    ingest,
+    prices,
+    quality,
+    repair,
+    reports,
+    statements,
+    summary,
+)
 from ..operators.decode import SALE_FIELDS
 from ..sources import topics
 from . import topic_log
@@ -31,6 +46,7 @@ from .storage import TableVersions, append_new, join_path, keep_revised, tables_
 DEFAULT_CUTOFF = "2026-05-01T00:00:00Z"
 #: The outage whose late records are applied by default.
 OUTAGE = ("2026-04-10T00:00:00Z", "2026-05-01T00:00:00Z")
+FORECAST_FROM = "2026-06-03T00:00:00Z"
 DEFAULT_PRODUCT_KEY = "501"
 DEFAULT_SALESMAN_ID = 101
 
@@ -182,6 +198,40 @@ def correct_logged_sales(spark: SparkSession, base: str, outage_start: str = OUT
     return found
 
 
+def erase_deleted_salesmen(spark: SparkSession, base: str) -> DataFrame:
+    """The sales log without the names of deleted salesmen; every figure stays.
+
+    The log, its summaries and boards, and the salesman versions are written as a
+    version of their own beside the served tables.
+    """
+    d = SalesData(spark, base)
+    versions = TableVersions(spark, join_path(tables_root(spark, "erasure", base), "erased"))
+    out = FlowOutputs(versions.next())
+    timeline = out.written(erasure.erase_deleted(d.salesman_timeline), "salesman_versions")
+    log = out.written(erasure.erased_log(d.sales.select(*enrich.SALE_COLUMNS), timeline, d.product_timeline), "enriched")
+    out.write_tables(log)
+    versions.publish(out.root)
+    return log
+
+
+def mistaken_prices(spark: SparkSession, base: str, factor: int = 10) -> DataFrame:
+    """Sales priced more than ``factor`` times below or above what their product usually costs.
+
+    Summaries, boards and leaders without them are written beside the served tables.
+    """
+    if factor < 2:
+        raise ValueError("factor must be at least 2")
+    versions = TableVersions(spark, join_path(tables_root(spark, "mistaken", base), "plausible"))
+    out = FlowOutputs(versions.next())
+    log = out.enriched_log(SalesData(spark, base))
+    counts = out.in_ranges(out.written(prices.price_counts(log), "price_counts"), "product_id", F.col("price"))
+    judged = log.join(prices.usual_prices(counts), "product_id").withColumn("mistaken", prices.is_mistaken(factor))
+    judged = out.written(judged, "judged")
+    out.write_tables(judged.where(~F.col("mistaken")))
+    versions.publish(out.root)
+    return judged.where("mistaken").select(*enrich.SALE_COLUMNS, "usual_price")
+
+
 def json_encode(spark: SparkSession, base: str) -> DataFrame:
     """Enriched sales as snake_case JSON with null fields left out."""
     e = SalesData(spark, base).enriched(as_of=False)
@@ -208,6 +258,35 @@ def monthly_product_sales(spark: SparkSession, base: str) -> DataFrame:
     return summary.monthly_product_sales(FlowOutputs.fresh(spark, "monthly").enriched_log(SalesData(spark, base)))
 
 
+def salesman_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly statements per salesman; sales that arrived after their month was closed are corrections in a later one.
+
+    Issued statements are kept. A later run leaves those of closed months as they are.
+    """
+    d = SalesData(spark, base)
+    versions = TableVersions(spark, join_path(tables_root(spark, "statements", base), "issued"))
+    held = versions.read("statements", statements.STATEMENT_SCHEMA + ", closed boolean")
+    out = FlowOutputs(versions.next())
+    records = out.written(topics.distinct_records(d.topic(topics.SALES), ["timestamp"]), "records")
+    arrived = statements.arrivals(out.in_ranges(records, "partition", F.col("offset")))
+    computed = statements.monthly_statements(out.enriched_log(d), arrived)
+    if held is not None:
+        last_closed = held.where("closed").agg(F.add_months(F.max("statement_month"), 1)).head()[0]
+        if last_closed is not None:
+            computed = statements.issue(out.written(computed, "computed"), held.drop("closed"), last_closed)
+    closed = F.coalesce(F.col("statement_month") < F.lit(statements.first_open_month(records)), F.lit(False))
+    issued = write_buckets(computed.withColumn("closed", closed), out.path("statements"), "id")
+    versions.publish(out.root)
+    return issued.drop("closed").withColumn("correction", F.col("sales_month") < F.col("statement_month"))
+
+
+def forecast_product_sales(spark: SparkSession, base: str, as_of: str = FORECAST_FROM) -> DataFrame:
+    """How many sales each product will make on each of the 28 days from ``as_of`` (midnight UTC), by earlier sales only."""
+    past = SalesData(spark, base).enriched(as_of=True).where(F.col("timestamp") < timestamp_literal(as_of))
+    daily = FlowOutputs.fresh(spark, "forecast").written(forecast.daily_sales(past), "daily_sales")
+    return forecast.forecast(daily, dt.datetime.fromisoformat(as_of).date())
+
+
 def latest_name(spark: SparkSession, base: str) -> DataFrame:
     return summary.latest_name(SalesData(spark, base).enriched(as_of=False))
 

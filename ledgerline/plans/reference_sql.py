@@ -484,7 +484,54 @@ JOIN spans p ON p.topic = 'products' AND p.key = CAST(s.product_id AS VARCHAR)
 WHERE m.early OR p.early
 """
 
+MISTAKEN_PRICES = _BASE + """,
+usual AS (
+  SELECT product_id, price AS usual_price FROM (
+    SELECT product_id, price, row_number() OVER (PARTITION BY product_id ORDER BY price) AS place,
+           count(*) OVER (PARTITION BY product_id) AS sales
+    FROM as_of
+  ) WHERE place = (sales + 1) // 2
+)
+SELECT a."partition", a."offset", a.ts, a.salesman_id, a.product_id, a.price, u.usual_price
+FROM as_of a JOIN usual u ON a.product_id = u.product_id
+WHERE u.usual_price > 0 AND (CAST(a.price AS DECIMAL(36, 2)) * 10 < u.usual_price
+                             OR a.price > CAST(u.usual_price AS DECIMAL(36, 2)) * 10)
+"""
+
+MONTHLY_STATEMENTS = _BASE + """,
+arrivals AS (
+  SELECT "partition", "offset",
+         max(CAST("timestamp" AS TIMESTAMPTZ)) OVER (PARTITION BY "partition" ORDER BY "offset") AS arrived
+  FROM sale_rec
+),
+months AS (
+  SELECT a.salesman_id AS id, CAST(date_trunc('month', r.arrived) AS DATE) AS statement_month,
+         CAST(date_trunc('month', a.ts) AS DATE) AS sales_month, a.price
+  FROM as_of a JOIN arrivals r ON a."partition" = r."partition" AND a."offset" = r."offset"
+)
+SELECT id, statement_month, sales_month, count(*), CAST(sum(price) AS DECIMAL(28, 2)), sales_month < statement_month
+FROM months GROUP BY id, statement_month, sales_month
+"""
+
+LOG_WITHOUT_DELETED_NAMES = _BASE + """,
+salesman_spans AS (
+  SELECT key, kind, id, name, ts AS valid_from, lead(ts) OVER (PARTITION BY key ORDER BY ts, "offset", "partition") AS valid_to,
+         count(*) FILTER (WHERE kind = 'delete') OVER (
+           PARTITION BY key ORDER BY ts DESC, "offset" DESC, "partition" DESC ROWS UNBOUNDED PRECEDING) > 0 AS erased
+  FROM live WHERE topic = 'salesmen'
+)
+SELECT s."partition", s."offset", s.ts, m.id, p.id, CASE WHEN NOT m.erased THEN m.name END, p.name, s.price, m.erased
+FROM sales s
+JOIN salesman_spans m ON m.kind = 'upsert' AND m.key = CAST(s.salesman_id AS VARCHAR)
+     AND s.ts >= m.valid_from AND (m.valid_to IS NULL OR s.ts < m.valid_to)
+JOIN versions p ON p.topic = 'products' AND p.kind = 'upsert' AND p.key = CAST(s.product_id AS VARCHAR)
+     AND s.ts >= p.valid_from AND (p.valid_to IS NULL OR s.ts < p.valid_to)
+"""
+
 BY_QUERY = {
+    "mistaken_prices": MISTAKEN_PRICES,
+    "salesman_statements": MONTHLY_STATEMENTS,
+    "erase_deleted_salesmen": LOG_WITHOUT_DELETED_NAMES,
     "report_leaders_page": LEADER_PAGES,
     "monthly_product_sales": MONTHLY_PRODUCT_SALES,
     "topic_offset_ranges": OFFSET_RANGES,
