@@ -22,17 +22,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.json_fields import id_text
-from ..functions.shipping import ship_with_tasks
-from ..sources.topics import first_in_order, sale_order, sale_seq
+from ..sources.topics import first_in_order, last_in_order, sale_order, sale_seq
 from .running import KEY_RANGE, running_min
 
-ship_with_tasks(__name__)
-
 BOARD_COLUMNS = ["product_id", "rank", "price", "salesman_id", "salesman_name", "product_name"]
 ENTRY_FIELDS = ["salesman_id", "product_id", "salesman_name", "product_name", "price"]
 ENTRY_TYPE = (
@@ -41,14 +37,14 @@ ENTRY_TYPE = (
 )
 
 
-def distinct_price_first(enriched: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def distinct_price_first(enriched: DataFrame) -> DataFrame:
     """One row per (product group, distinct price): the earliest sale at that price.
 
-    Prices compare by value, so 500 equals 500.0. ``also`` names further columns of the sale to keep.
+    Prices compare by value, so 500 equals 500.0.
     """
     agg = enriched.groupBy("product_id", "price").agg(
         first_in_order(
-            F.struct("partition", "offset", "timestamp", "salesman_id", "salesman_name", "product_name", *also),
+            F.struct("partition", "offset", "timestamp", "salesman_id", "salesman_name", "product_name"),
             sale_seq(),
         ).alias("first")
     )
@@ -61,7 +57,6 @@ def distinct_price_first(enriched: DataFrame, also: Sequence[str] = ()) -> DataF
         F.col("first.salesman_id").alias("salesman_id"),
         F.col("first.salesman_name").alias("salesman_name"),
         F.col("first.product_name").alias("product_name"),
-        *[F.col("first." + c).alias(c) for c in also],
     )
 
 
@@ -220,115 +215,55 @@ def merge_boards(existing: DataFrame, batch: DataFrame, n: int = 3) -> DataFrame
     return rank_board(firsts, n)
 
 
-_BOARD_TYPE = ENTRY_TYPE
-_RANGE_BOARD_SCHEMA = f"product_id bigint, key_range int, board {_BOARD_TYPE}"
-_STATE_SCHEMA = (
-    f"product_id bigint, key_range int, timestamp timestamp, partition int, offset bigint, board {_BOARD_TYPE}"
-)
-
-
-def _entry(row) -> dict:
-    return {
-        "salesman_id": row.salesman_id, "product_id": row.product_id, "salesman_name": row.salesman_name,
-        "product_name": row.product_name, "price": row.price,
-    }
-
-
-def _insert(board: list, entry: dict, n: int) -> list | None:
-    """The board after offering a first sale at a new price; None when the price does not enter."""
-    if len(board) == n and not entry["price"] < board[-1]["price"]:
-        return None
-    return sorted(board + [entry], key=lambda e: e["price"])[:n]
+_SALE_FIELDS = ["price", "timestamp", "partition", "offset", "salesman_id", "salesman_name", "product_name"]
 
 
-def _range_end_boards(pdf: pd.DataFrame, n: int) -> pd.DataFrame:
-    """Per product: the board at the end of each range, from each range's own lowest prices.
+def _boards_so_far(sales: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
+    """Add ``board``: the first sales at the ``n`` lowest distinct prices of the group so far, this row included.
 
-    The input holds at most n rows per range, so a group is bounded by the
-    number of ranges, not by the product's sales.
+    Every sale is offered to the board's first place. A place keeps the lower of what
+    it holds and what it is offered, and offers the other to the next place; a price
+    that a place already holds goes no further. All places share one window order, so
+    the rows are shuffled and sorted once.
     """
-    pdf = pdf.sort_values([KEY_RANGE, "timestamp", "partition", "offset"], kind="stable")
-    board: list = []
-    out = []
-    for number, rows in pdf.groupby(KEY_RANGE, sort=True):
-        for row in rows.drop(columns=[KEY_RANGE]).itertuples(index=False):
-            board = _insert(board, _entry(row), n) or board
-        out.append((int(rows["product_id"].iloc[0]), int(number), list(board)))
-    return pd.DataFrame(out, columns=["product_id", KEY_RANGE, "board"])
-
-
-def _range_states(pdf: pd.DataFrame, n: int) -> pd.DataFrame:
-    """Per (product, range): the board after each first sale that enters it, from the carried-in board."""
-    pdf = pdf.sort_values(["timestamp", "partition", "offset"], kind="stable")
-    first = pdf.iloc[0]
-    product, number, carried = int(first["product_id"]), int(first[KEY_RANGE]), first["carry"]
-    board = [dict(e) for e in carried] if carried is not None else []
-    out = []
-    for row in pdf.drop(columns=[KEY_RANGE, "carry"]).itertuples(index=False):
-        nxt = _insert(board, _entry(row), n)
-        if nxt is not None:
-            board = nxt
-            out.append((product, number, row.timestamp, row.partition, row.offset, list(board)))
-    return pd.DataFrame(out, columns=["product_id", KEY_RANGE, "timestamp", "partition", "offset", "board"])
+    earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    columns = sales.columns
+    rows = sales.withColumn("_offered", F.struct(*_SALE_FIELDS))
+    places = [f"_place{i}" for i in range(n)]
+    for place in places:
+        rows = rows.withColumn("_held", F.min("_offered").over(earlier))
+        rows = rows.withColumns({
+            place: F.least("_offered", "_held"),
+            "_offered": F.when(F.col("_offered.price") != F.col("_held.price"), F.greatest("_offered", "_held")),
+        })
+    return rows.select(*columns, F.filter(F.array(*places), lambda e: e.isNotNull()).alias("board"))
 
 
 def running_board(enriched: DataFrame, n: int = 3) -> DataFrame:
     """After each sale, its product's whole board as it then stood.
 
-    The board changes only when a first sale at a new price enters it. Each
-    product's sales come in ranges (as for running leaders), and:
+    Each product's sales come in ranges (as for running leaders), and:
 
-    1. first-sale-per-price rows are trimmed to the n lowest per range, and one
-       pass per product over those rows gives the board at the end of every
-       range -- bounded by the number of ranges;
-    2. every range holding sales takes the end board of the latest earlier range
-       as its carried-in board (a running ``last`` over the range rows);
-    3. one pass per (product, range) over the range's first sales that can still
-       enter (priced below the carried-in board's last entry) gives the boards
-       inside the range;
-    4. each sale picks up the latest board at or before it within its range.
+    1. each range is reduced to the first sales at its n lowest prices, and boards
+       over these few rows give the board with which every range ends;
+    2. a range opens with the entries of the board before it, as if they were its
+       first sales, and its own sales follow.
 
-    No step holds more than one range of one product.
+    No window holds more than one range of one product, or n rows for each range.
     """
-    firsts = distinct_price_first(enriched, [KEY_RANGE]).select(
-        "product_id", "price", "timestamp", "partition", "offset", "salesman_id", "salesman_name", "product_name",
-        KEY_RANGE)
-    in_range = Window.partitionBy("product_id", KEY_RANGE).orderBy("price")
-    tops = firsts.withColumn("_r", F.row_number().over(in_range)).where(F.col("_r") <= n).drop("_r")
-    ends = tops.groupBy("product_id").applyInPandas(lambda pdf: _range_end_boards(pdf, n), _RANGE_BOARD_SCHEMA)
-
-    marks = enriched.select("product_id", KEY_RANGE).distinct().withColumns(
-        {"board": F.lit(None).cast(_BOARD_TYPE), "_end": F.lit(0)})
-    range_line = marks.unionByName(ends.withColumn("_end", F.lit(1)))
-    before = Window.partitionBy("product_id").orderBy(KEY_RANGE, "_end").rowsBetween(Window.unboundedPreceding, 0)
-    carry = range_line.withColumn("carry", F.last("board", ignorenulls=True).over(before)).where(F.col("_end") == 0)
-    carry = carry.select("product_id", KEY_RANGE, "carry")
-
-    limit = F.when(F.size("carry") >= n, F.element_at("carry", n)["price"])
-    candidates = firsts.join(carry, ["product_id", KEY_RANGE]).where(limit.isNull() | (F.col("price") < limit))
-    states = candidates.groupBy("product_id", KEY_RANGE).applyInPandas(
-        lambda pdf: _range_states(pdf, n), _STATE_SCHEMA
-    )
-    opening = carry.select(
-        "product_id", KEY_RANGE, F.lit(None).cast("timestamp").alias("timestamp"),
-        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
-        F.col("carry").alias("board"),
-    )
-    sales = enriched.select(
-        "product_id", KEY_RANGE, "timestamp", "partition",
-        "offset", F.lit(None).cast(_BOARD_TYPE).alias("board"),
-    )
-    timeline = (
-        opening.withColumn("_row", F.lit(0))
-        .unionByName(states.withColumn("_row", F.lit(0)))
-        .unionByName(sales.withColumn("_row", F.lit(1)))
-    )
-    w = (
-        Window.partitionBy("product_id", KEY_RANGE)
-        .orderBy(F.col("timestamp").asc_nulls_first(), "partition", "offset", "_row")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    filled = timeline.withColumn("_board", F.last("board", ignorenulls=True).over(w))
-    return filled.where(F.col("_row") == 1).select(
-        "partition", "offset", "product_id", F.col("_board").alias("high_sales")
-    )
+    sales = enriched.select("product_id", KEY_RANGE, *_SALE_FIELDS)
+    in_range = ["product_id", KEY_RANGE]
+    firsts = sales.groupBy(*in_range, "price").agg(first_in_order(F.struct(*_SALE_FIELDS[1:]), sale_seq()).alias("first"))
+    by_price = Window.partitionBy(*in_range).orderBy("price")
+    lowest = firsts.withColumn("_r", F.row_number().over(by_price)).where(F.col("_r") <= n)
+    ends = _boards_so_far(lowest.select(*in_range, "price", "first.*"), ["product_id"], [KEY_RANGE, *sale_order()], n)
+    ends = ends.groupBy(*in_range).agg(last_in_order(F.col("board"), sale_seq()).alias("board"))
+    before = F.lag("board").over(Window.partitionBy("product_id").orderBy(KEY_RANGE))
+    opening = ends.select(*in_range, before.alias("board")).select(*in_range, F.inline("board"))
+
+    rows = opening.withColumn("_sold", F.lit(False)).unionByName(sales.withColumn("_sold", F.lit(True)))
+    entry = F.transform("board", lambda e: F.struct(
+        e["salesman_id"].alias("salesman_id"), F.col("product_id"), e["salesman_name"].alias("salesman_name"),
+        e["product_name"].alias("product_name"), e["price"].alias("price")))
+    return _boards_so_far(rows, in_range, sale_order(), n).where("_sold").select(
+        "partition", "offset", "product_id", entry.cast(ENTRY_TYPE).alias("high_sales"))

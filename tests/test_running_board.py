@@ -93,3 +93,24 @@ def test_a_burst_of_one_key_fills_several_balanced_ranges(spark, scratch):
     for r in sorted(rows.collect(), key=lambda r: (r.timestamp, r.partition, r.offset)):
         count, total = count + 1, total + r.price
         assert found[(r.partition, r.offset)] == (count, total)
+
+
+def test_a_hot_product_across_many_ranges_matches_the_model(spark, scratch):
+    # Prices fall slowly and repeat, and many sales share an instant.
+    i = F.col("id")
+    rows = spark.range(3_000).select(
+        (i % 3).cast("int").alias("partition"), i.alias("offset"), F.timestamp_seconds(F.lit(1_772_323_200) + F.floor(i / 7)).alias("timestamp"),
+        F.when(i % 5 == 0, 2).otherwise(1).cast("bigint").alias("product_id"), (i % 9).alias("salesman_id"),
+        F.concat(F.lit("n"), i % 9).alias("salesman_name"), F.lit("Pen").alias("product_name"),
+        (F.lit(90) - F.floor(i / 40) + F.crc32(i.cast("string").cast("binary")) % 30).cast("decimal(18,2)").alias("price"))
+    rows.write.parquet(scratch + "/rows")
+    split_ranges(spark.read.parquet(scratch + "/rows"), "product_id", rows_per_range=100).write.parquet(scratch + "/ranges")
+    ranged = spark.read.parquet(scratch + "/ranges")
+    assert ranged.where("product_id = 1").select(KEY_RANGE).distinct().count() > 10
+    got = {(r.partition, r.offset): [(e.price, e.salesman_name) for e in r.high_sales] for r in boards.running_board(ranged).collect()}
+    state, want = {}, {}
+    for r in sorted(rows.collect(), key=lambda r: (r.timestamp, r.partition, r.offset)):
+        held = state.setdefault(r.product_id, {})
+        held.setdefault(r.price, r.salesman_name)
+        want[(r.partition, r.offset)] = sorted(held.items())[:3]
+    assert got == want
