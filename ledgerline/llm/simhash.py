@@ -96,6 +96,9 @@ def similar(fingerprints: DataFrame, max_bits: int = MAX_BITS, crowded: int = CR
     A half that more than ``crowded`` fingerprints share would pair them all. Those
     fingerprints look up every value within ``max_bits`` of their 64 bits instead,
     so the work per fingerprint is bounded and no pair is lost.
+
+    The values to look up outnumber the fingerprints many times, which Spark cannot
+    know from the size of the table. Merge joins keep them out of the driver's memory.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must be from 0 to 3")
@@ -109,11 +112,11 @@ def similar(fingerprints: DataFrame, max_bits: int = MAX_BITS, crowded: int = CR
                            F.explode(_lookups(F.col("value"), max_bits // 2)).alias("sought"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     calm = table.join(hot, ["half", "value"], "left_anti")
-    met = calm.join(looking, (F.col("half") == F.col("in_half")) & (F.col("value") == F.col("sought"))
+    met = calm.join(looking.hint("merge"), (F.col("half") == F.col("in_half")) & (F.col("value") == F.col("sought"))
                     & (F.col("a") != F.col("b")) & near)
     busy = table.join(hot, ["half", "value"], "left_semi").select("a").distinct()
     around = busy.select("a", F.explode(_around(F.col("a"), max_bits)).alias("b"))
-    found = around.join(values.select(F.col("a").alias("b")), "b").where(F.col("a") != F.col("b"))
+    found = around.hint("merge").join(values.select(F.col("a").alias("b")), "b").where(F.col("a") != F.col("b"))
     return met.select("a", "b").union(found.select("a", "b"))
 
 

@@ -28,6 +28,8 @@ from ledgerline.llm import (
     token_counts,
     toxicity,
 )
+from ledgerline.llm.tables import keep
+from test_plans import plan_of
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 LONG = "word and more " * 30_000
@@ -216,6 +218,13 @@ def test_similar_fingerprints_are_found_whole(spark, crowded):
                          if a != b and ((a ^ b) & (1 << 64) - 1).bit_count() <= bits}
 
 
+def test_looked_up_fingerprints_are_never_broadcast(spark):
+    table = keep(spark.range(50).select(F.xxhash64("id").alias("fingerprint")), "fingerprints")
+    plan = plan_of(simhash.similar(table))
+    # A small table, but dozens of values to look up for each of its rows, thousands for crowded ones.
+    assert re.search(r"SortMergeJoin.*sought", plan) and re.search(r"SortMergeJoin[^\n]*\[b#", plan)
+
+
 def test_near_duplicates_are_grouped(spark):
     texts = ODD_TEXTS + ["A b c d e", "a B c  d\ne", "İ K"]
     found = simhash.near_duplicates(docs(spark, texts)).orderBy("doc_id").collect()
