@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerline.llm import byte_bpe, language_id, pseudonyms, queries
+from ledgerline.llm import byte_bpe, language_id, pseudonyms, queries, simhash
+from test_plans import plan_of
 
 EXTRA = ["digest", "toxicity", "found", "given", "row", "replaced", "times", "size", "draw"]
 
@@ -63,3 +64,11 @@ def test_signs_that_are_no_letters_have_no_language(spark):
     found = language_id.Identifier({"en": b"the house and the garden", "de": b"das haus und der garten"})
     assert [found.identify(t)[0] for t in ("½", "²³ ¾", "12 !", "")] == ["und"] * 4
     assert found.identify("the ½ garden")[0] == "en"
+
+
+def test_near_duplicate_stage_does_not_broadcast_its_lookups(spark, monkeypatch):
+    plans, components = [], simhash.components
+    monkeypatch.setattr(simhash, "components", lambda links: plans.append(plan_of(links)) or components(links))
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(9)], "doc_id long, text string")
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 9
+    assert len(plans) == 1 and "sought" in plans[0].split("SortMergeJoin", 1)[1].splitlines()[0]
