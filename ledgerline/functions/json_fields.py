@@ -95,6 +95,24 @@ def cent_amount_of(d: Column) -> Column:
     return F.when(ok, d.cast("decimal(18,2)"))
 
 
+def plain_whole_number(v: Column) -> Column:
+    """The id of a field written as a whole number without a point, as nearly all are; null for any other form.
+
+    Much cheaper than ``whole_number_of``, which is needed only where this is null.
+    """
+    return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
+
+
+def plain_cent_amount(v: Column) -> Column:
+    """The price of a field written as a number with at most two decimals besides zeros; null for any other form.
+
+    Much cheaper than ``cent_amount_of``, which is needed only where this is null.
+    """
+    kind = F.schema_of_variant(v)  # of 12.50: DECIMAL(3,1)
+    cents = (kind == "BIGINT") | F.substring_index(kind, ",", -1).isin("0)", "1)", "2)")
+    return F.when(cents, F.try_variant_get(v, "$", "decimal(18,2)"))
+
+
 def whole_number(v: Column) -> Column:
     """A 64-bit id from a variant field; null when absent, null, fractional, out of range or not numeric."""
     return whole_number_of(decimal_value(v))
@@ -145,12 +163,17 @@ def written_scale(raw: Column, field: str) -> Column:
     ``1.50e1`` has 1. Parsers normalise decimals, so the raw text is the only place
     the written scale survives.
     """
-    pattern = r'(?<!\\)"' + field + r'"\s*:\s*"?\s*-?[0-9]*(?:\.([0-9]*))?(?:[eE]\+?(-?[0-9]+))?'
+    name = f'"{field}"'
+    pattern = r'(?<!\\)' + name + r'\s*:\s*"?\s*-?[0-9]*((?:\.[0-9]*)?(?:[eE]\+?-?[0-9]+)?)'
     # Only few texts hold another brace, in a nested object or in a string.
     nested = F.length(raw) - F.length(F.replace(raw, F.lit("{"))) > 1
     top = F.when(nested, _top_level(raw)).otherwise(raw)
-    exponent = F.coalesce(F.regexp_extract(top, pattern, 2).try_cast("int"), F.lit(0))
-    return F.greatest(F.length(F.regexp_extract(top, pattern, 1)) - exponent, F.lit(0))
+    # The search begins one character before the name first occurs.
+    rest = F.substring(top, F.greatest(F.instr(top, name) - 1, F.lit(1)), F.length(top))
+    behind = F.lower(F.regexp_extract(rest, pattern, 1))  # what follows the whole digits, as in .50e1
+    decimals = F.greatest(F.length(F.substring_index(behind, "e", 1)) - 1, F.lit(0))
+    exponent = F.when(F.instr(behind, "e") > 0, F.replace(F.substring_index(behind, "e", -1), F.lit("+")).try_cast("int"))
+    return F.greatest(decimals - F.coalesce(exponent, F.lit(0)), F.lit(0))
 
 
 def id_text(c: Column) -> Column:

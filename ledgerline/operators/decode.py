@@ -16,6 +16,8 @@ from ..functions.json_fields import (
     is_present,
     one_object,
     parse_fields,
+    plain_cent_amount,
+    plain_whole_number,
     string_or_null,
     text_value,
     whole_number,
@@ -84,17 +86,21 @@ def sale_fields(records: DataFrame) -> DataFrame:
     # per row and referenced by name, instead of being re-evaluated in every check.
     df = records.withColumn("_parsed", parse_fields(F.col("value"), SALE_FIELDS))
     df = df.withColumn("_obj", one_object(F.col("_parsed")))
+    plain = {"salesman_id": plain_whole_number, "product_id": plain_whole_number, "price": plain_cent_amount}
     df = df.select(
         *records.columns,
         F.col("_obj").isNull().alias("_bad_json"),
         *[is_present(F.col("_obj")[f]).alias(f"_has_{f}") for f in SALE_FIELDS],
-        *[decimal_value(F.col("_obj")[f]).alias(f"_d_{f}") for f in SALE_FIELDS],
+        *[plain[f](F.col("_obj")[f]).alias(f"_plain_{f}") for f in SALE_FIELDS],
+        "_obj",
     )
+    # Numbers in any other form, as text or with an exponent, take the exact but slow way.
+    df = df.withColumns({f"_d_{f}": F.when(F.col(f"_plain_{f}").isNull(), decimal_value(F.col("_obj")[f])) for f in SALE_FIELDS})
     df = df.select(
         *records.columns, "_bad_json", *[f"_has_{f}" for f in SALE_FIELDS],
-        whole_number_of(F.col("_d_salesman_id")).alias("salesman_id"),
-        whole_number_of(F.col("_d_product_id")).alias("product_id"),
-        cent_amount_of(F.col("_d_price")).alias("price"),
+        F.coalesce("_plain_salesman_id", whole_number_of(F.col("_d_salesman_id"))).alias("salesman_id"),
+        F.coalesce("_plain_product_id", whole_number_of(F.col("_d_product_id"))).alias("product_id"),
+        F.coalesce("_plain_price", cent_amount_of(F.col("_d_price"))).alias("price"),
     )
     all_present = F.col("_has_salesman_id") & F.col("_has_product_id") & F.col("_has_price")
     bad_number = F.col("salesman_id").isNull() | F.col("product_id").isNull() | F.col("price").isNull()

@@ -7,7 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.decimals import ceil_average_at
-from ledgerline.functions.json_fields import cent_amount, decimal_value, parse_object, snake_case_keys, written_scale
+from ledgerline.functions.json_fields import (
+    cent_amount,
+    decimal_value,
+    parse_object,
+    plain_cent_amount,
+    plain_whole_number,
+    snake_case_keys,
+    whole_number,
+    written_scale,
+)
 from ledgerline.operators import ingest
 
 SALE = '{"salesman_id":1,"product_id":2,"price":3}'
@@ -93,3 +102,16 @@ def test_the_written_scale_is_that_of_the_top_level(spark):
     rows = spark.createDataFrame([(v,) for v in values], "value string")
     found = {r.value: r.s for r in rows.select("value", written_scale(F.col("value"), "price").alias("s")).collect()}
     assert found == values
+
+
+def test_plain_numbers_are_read_without_the_slow_checks(spark):
+    plain = ["12", "-7", "0", "12.50", "12.0"]
+    other = ['"12"', "1e2", "true", "null", "0.001", "1.0000000000000000001", "99999999999999999.5", '{"n,1)":1.5}']
+    rows = spark.createDataFrame([(v, '{"n": %s}' % v) for v in plain + other], "v string, value string")
+    n = F.col("o")["n"]
+    found = rows.select("v", parse_object(F.col("value"), ["n"]).alias("o")).select(
+        "v", plain_whole_number(n).alias("id"), whole_number(n).alias("exact_id"),
+        plain_cent_amount(n).alias("price"), cent_amount(n).alias("exact_price")).collect()
+    assert {r.v for r in found if r.id is not None} == {"12", "-7", "0"}
+    assert {r.v for r in found if r.price is not None} == set(plain)
+    assert all(r.id in (None, r.exact_id) and r.price in (None, r.exact_price) for r in found)
