@@ -95,6 +95,8 @@ def keep_revised(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
 
     def last() -> DataFrame:
         log = spark.read.schema(schema).parquet(path)
+        if revision == 0:  # nothing has been revised yet
+            return log.where(~F.col("gone")).select(*rows.columns)
         latest = F.max("revision").over(Window.partitionBy(*keys))
         return log.withColumn("_latest", latest).where((F.col("revision") == F.col("_latest")) & ~F.col("gone")).select(*rows.columns)
 
@@ -106,7 +108,7 @@ def keep_revised(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
         was = held.select(*keys, F.struct(*rows.columns).alias("_was"))
         changed = rows.join(was, keys, "left").where(~F.col("_was").eqNullSafe(F.struct(*rows.columns)))
         new = changed.select(*rows.columns, F.lit(False).alias("gone")).unionByName(gone)
-    new.withColumn("revision", F.lit(revision).cast("bigint")).write.mode("append").parquet(path)
+    new.withColumn("revision", F.lit(revision).cast("bigint")).write.mode("append").option("compression", "zstd").parquet(path)
     return last()
 
 
