@@ -66,19 +66,25 @@ class Batches:
     def _move(self, tables: dict[str, DataFrame], path: str) -> None:
         staging = join_path(self.folder, "_staging", uuid.uuid4().hex)
         for name, rows in tables.items():
-            rows.write.parquet(join_path(staging, name))
+            rows.write.option("compression", "zstd").parquet(join_path(staging, name))
         fs, made = file_system(self.spark, staging)
         if not fs.rename(made, file_system(self.spark, path)[1]):
             raise OSError(f"could not move {staging} to {path}")
 
-    def read(self, table: str, schema: str, after: int = -1, upto: int | None = None) -> DataFrame:
-        """The rows of ``table`` from all batches behind ``after``, up to ``upto``, with their ``batch_id``."""
+    def parts(self, table: str, after: int = -1, upto: int | None = None) -> list[str]:
+        """Where ``read`` finds its rows. In a single part no row is replaced by another."""
         paths = []
         if after < 0 and (after := self._compacted(table, upto)) >= 0:
             paths.append(join_path(self._compacted_path(after), table))
-        paths += [self.path(n, table) for n in self.numbers(upto) if n > after]
+        return paths + [self.path(n, table) for n in self.numbers(upto) if n > after]
+
+    def read(self, table: str, schema: str, after: int = -1, upto: int | None = None) -> DataFrame:
+        """The rows of ``table`` from all batches behind ``after``, up to ``upto``, with their ``batch_id``."""
+        paths = self.parts(table, after, upto)
         schema += ", batch_id bigint"
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)  # so Spark plans no joins with it
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _snapshot(self, table: str, upto: int | None) -> int:
         return next((n for n in reversed(self.numbers(upto)) if exists(self.spark, self.path(n, table + SNAPSHOT))), -1)
@@ -101,6 +107,8 @@ class Batches:
         if held >= 0:
             rows = rows.unionByName(self.spark.read.schema(schema + ", batch_id bigint").parquet(
                 self.path(held, table + SNAPSHOT)))
+        if len(self.parts(table, held, upto)) + (held >= 0) < 2:
+            return rows if numbered else rows.drop("batch_id")
         last = F.max("batch_id").over(Window.partitionBy(*keys))
         return rows.withColumn("_last", last).where(F.col("batch_id") == F.col("_last")).drop(
             "_last", *([] if numbered else ["batch_id"]))

@@ -314,7 +314,10 @@ class SalesStreamJob:
 
     def _log_upto(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """The enriched sales as they hold after a log batch."""
-        rows = Batches(spark, self.path("log")).read("log", LOG_SCHEMA, upto=upto)
+        log = Batches(spark, self.path("log"))
+        rows = log.read("log", LOG_SCHEMA, upto=upto)
+        if len(log.parts("log", upto=upto)) < 2:  # only a later batch takes sales back
+            return rows.where(F.col("change") == 1).select(*enrich.ENRICHED_COLUMNS)
         gone = rows.where(F.col("change") == -1).select(
             *[F.col(c).alias("_" + c) for c in topics.RECORD_ID], F.col("batch_id").alias("_gone"))
         again = (F.col("partition") == F.col("_partition")) & (F.col("offset") == F.col("_offset"))
@@ -325,6 +328,8 @@ class SalesStreamJob:
     def _added(changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """Rows of keys that only gained sales, and the keys that lost one."""
         lost = changes.where(F.col("change") == -1).select(key).distinct()
+        if lost.isEmpty():
+            lost = lost.limit(0)  # so Spark plans no joins with it, and no pass over the log
         return changes.where(F.col("change") == 1).join(lost, key, "left_anti"), lost
 
     # ---- summary -----------------------------------------------------------
@@ -466,9 +471,10 @@ class SalesStreamJob:
         """
         log = self._batches("log")
         states = log.read("log", LOG_SCHEMA)
-        last = F.max("batch_id").over(Window.partitionBy(*topics.RECORD_ID))
-        states = states.withColumn("_last", last).where((F.col("batch_id") == F.col("_last")) & (F.col("change") >= 0))
-        tables = {"log": states.drop("_last").repartitionByRange("timestamp"),
+        if len(log.parts("log")) > 1:
+            last = F.max("batch_id").over(Window.partitionBy(*topics.RECORD_ID))
+            states = states.withColumn("_last", last).where(F.col("batch_id") == F.col("_last")).drop("_last")
+        tables = {"log": states.where(F.col("change") >= 0).repartitionByRange("timestamp"),
                   "rejected": log.read("rejected", REJECTED_SCHEMA).dropDuplicates(["topic", *topics.RECORD_ID])}
         kept = {"log": [("versions", VERSION_SCHEMA, VERSION_KEY)], "summaries": [("updates", SUMMARY_SCHEMA, ["id"])],
                 "boards": [("updates", BOARD_SCHEMA, ["product_id"])],
