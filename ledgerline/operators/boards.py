@@ -244,7 +244,7 @@ def running_board(enriched: DataFrame, n: int = 3) -> DataFrame:
 
     Each product's sales come in ranges (as for running leaders), and:
 
-    1. each range is reduced to the first sales at its n lowest prices, and boards
+    1. each range of a product that has several is reduced to the first sales at its n lowest prices, and boards
        over these few rows give the board with which every range ends;
     2. a range opens with the entries of the board before it, as if they were its
        first sales, and its own sales follow.
@@ -253,7 +253,7 @@ def running_board(enriched: DataFrame, n: int = 3) -> DataFrame:
     """
     sales = enriched.select("product_id", KEY_RANGE, *_SALE_FIELDS)
     in_range = ["product_id", KEY_RANGE]
-    firsts = sales.groupBy(*in_range, "price").agg(first_in_order(F.struct(*_SALE_FIELDS[1:]), sale_seq()).alias("first"))
+    firsts = sales.where(F.col(KEY_RANGE).isNotNull()).groupBy(*in_range, "price").agg(first_in_order(F.struct(*_SALE_FIELDS[1:]), sale_seq()).alias("first"))
     by_price = Window.partitionBy(*in_range).orderBy("price")
     lowest = firsts.withColumn("_r", F.row_number().over(by_price)).where(F.col("_r") <= n)
     ends = _boards_so_far(lowest.select(*in_range, "price", "first.*"), ["product_id"], [KEY_RANGE, *sale_order()], n)

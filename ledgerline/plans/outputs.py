@@ -175,7 +175,7 @@ class FlowOutputs:
 
     def in_ranges(self, log: DataFrame, key: str, *order: Column) -> DataFrame:
         """A written log in ranges by ``key`` and ``order`` (by default, sale order), as running aggregates take it."""
-        return self.written(split_ranges(log, key, order), "by_" + key)
+        return split_ranges(log, key, order)
 
     def publish_summary_changelog(self, enriched: DataFrame) -> DataFrame:
         """Write the summary changelog (one record per enriched sale) and read it back."""
