@@ -39,7 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.decimals import ceil_average
 from ..functions.json_fields import id_text
 from ..operators import boards, changelog, decode, enrich
-from ..operators.running import KEY_RANGE, stretch_of
+from ..operators.running import KEY_RANGE, split_ranges, stretch_of
 from ..plans.flow import decoded_dimension, prepare_session
 from ..plans.outputs import LEADER_VALUE_SCHEMA
 from ..plans.storage import file_system, fresh_folder, join_path
@@ -379,8 +379,26 @@ class SalesStreamJob:
         """The records of all sales whose leader is new or another than published, and of each product's last sale.
 
         Leaders run on from the lowest sale of earlier stretches of time, so only
-        the log from the stretch of the earliest change on is read.
+        the log from the stretch of the earliest change on is read. The first batch
+        has nothing published to compare with: every sale gets its record.
         """
+        sale = ["price", *ENTRY_ORDER, "product_name"]
+
+        def lows(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("product_id", stretch.alias("stretch")).agg(F.min(F.struct(*sale)).alias("low")).select(
+                "product_id", "stretch", "low.*")
+
+        def records(led: DataFrame, *also: Column) -> DataFrame:
+            value = F.to_json(F.struct("id", "description", "price"))
+            return led.select(F.col("partition").alias("sale_partition"), F.col("offset").alias("sale_offset"),
+                              F.col("timestamp").alias("sale_timestamp"), F.col("id").alias("key"), value.alias("value"), *also)
+
+        in_order = ["key", F.col("value").isNotNull(), "sale_timestamp", "sale_partition", "sale_offset"]
+        if store.last() < 0:
+            every = self._log_upto(changes.sparkSession, upto)
+            led = boards.running_leader_rows(split_ranges(every, "product_id"))
+            return {"records": records(led).sortWithinPartitions(*in_order),
+                    **store.updating("marks", MARK_SCHEMA, ["product_id", "stretch"], lows(every))}
         stretch = stretch_of(F.col("timestamp"), STRETCH_SECONDS)
         touched = changes.groupBy("product_id").agg(F.min(stretch).alias("since")).persist()
         first = touched.agg(F.min("since")).head()[0] or 0
@@ -388,9 +406,7 @@ class SalesStreamJob:
         later = self._log_upto(changes.sparkSession, upto).where(F.col("timestamp") >= begin)
         later = later.join(touched, "product_id").where(stretch >= F.col("since")).drop("since")
 
-        sale = ["price", *ENTRY_ORDER, "product_name"]
-        marks = later.groupBy("product_id", stretch.alias("stretch")).agg(F.min(F.struct(*sale)).alias("low")).select(
-            "product_id", "stretch", "low.*")
+        marks = lows(later)
         held = store.current("marks", MARK_SCHEMA, ["product_id", "stretch"]).join(touched, "product_id")
         emptied = held.where(F.col("stretch") >= F.col("since")).join(marks, ["product_id", "stretch"], "left_anti").select(
             "product_id", "stretch")
@@ -400,10 +416,7 @@ class SalesStreamJob:
         rows = later.select("product_id", *sale, F.lit(False).alias("_carried")).unionByName(carried)
         led = boards.running_leader_rows(rows.withColumn(KEY_RANGE, stretch)).join(
             carried.select(*topics.RECORD_ID, "_carried"), topics.RECORD_ID, "left")
-        value = F.to_json(F.struct("id", "description", "price"))
-        now = led.select(F.col("partition").alias("sale_partition"), F.col("offset").alias("sale_offset"),
-                         F.col("timestamp").alias("sale_timestamp"), F.col("id").alias("key"), value.alias("value"),
-                         F.coalesce("_carried", F.lit(False)).alias("_carried"))
+        now = records(led, F.coalesce("_carried", F.lit(False)).alias("_carried"))
         ids = ["sale_partition", "sale_offset"]
         published = store.current("records", RECORD_SCHEMA, ids).where(F.col("sale_timestamp") >= begin)
         published = published.join(touched.select(id_text(F.col("product_id")).alias("key"), "since"), "key").where(
@@ -418,8 +431,7 @@ class SalesStreamJob:
         same = F.col("value").eqNullSafe(F.col("_value")) & F.col("key").eqNullSafe(F.col("_key"))
         # Each product's last sale is published again, so that its key ends with its leader.
         fresh = compared.where((~same & ~F.col("_carried")) | F.col("_latest")).select(*gone.columns)
-        records = gone.unionByName(fresh).sortWithinPartitions("key", F.col("value").isNotNull(), "sale_timestamp", *ids)
-        return {"records": records, **store.updating(
+        return {"records": gone.unionByName(fresh).sortWithinPartitions(*in_order), **store.updating(
             "marks", MARK_SCHEMA, ["product_id", "stretch"], marks.unionByName(emptied, allowMissingColumns=True))}
 
     def start_leaders(self, available_now: bool = True) -> StreamingQuery:
