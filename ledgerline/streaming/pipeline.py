@@ -181,8 +181,8 @@ class SalesStreamJob:
         store = Batches(batch.sparkSession, self.path("log"))
         if batch_id <= store.last():
             return
-        batch = batch.persist()  # three topics are read from it
-        held: list[DataFrame] = [batch]
+        # Each topic is read from the batch once. Reading it again costs less than keeping the text of all records.
+        held: list[DataFrame] = []
 
         def keep(df: DataFrame) -> DataFrame:
             held.append(df.persist())
