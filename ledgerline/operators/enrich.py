@@ -124,7 +124,7 @@ def with_versions(sales: DataFrame, salesman_timeline: DataFrame, product_timeli
                        & in_force(ts, F.col("s_valid_from"), F.col("s_valid_to")), "left")
     found = found.join(p, (id_text(F.col("product_id")) == F.col("p_key"))
                        & in_force(ts, F.col("p_valid_from"), F.col("p_valid_to")), "left")
-    both = F.col("s_key").isNotNull() & F.col("p_key").isNotNull()
+    both = F.col("s_id").isNotNull() & F.col("p_id").isNotNull()  # every usable version has an id
     extra = [c for c in sales.columns if c not in SALE_COLUMNS]
     return found.select(
         "partition", "offset", "timestamp",

@@ -80,6 +80,8 @@ RECORD_SCHEMA = "sale_partition int, sale_offset bigint, sale_timestamp timestam
 ANY_AGE = "36500d"
 #: Seen offsets are looked up by blocks of so many.
 OFFSET_BLOCK = 65536
+#: Sale records are spread over tasks in blocks of so many offsets, which keeps neighbours together.
+SPREAD_BLOCK = 1024
 
 
 def topic_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -229,24 +231,24 @@ class SalesStreamJob:
     def _new_sales(store: Batches, batch: DataFrame, keep: Callable) -> tuple[DataFrame, DataFrame]:
         """The decoded sale records that no earlier batch held, and all offsets seen by now."""
         spark = batch.sparkSession
-        # A micro-batch has one partition per topic partition; spread it by record
-        # id so decoding uses every core, and the de-duplicating aggregate below
-        # reuses this partitioning instead of shuffling again.
-        spread = batch.where(F.col("table") == topics.SALES).drop("table").repartition(
-            int(spark.conf.get("spark.sql.shuffle.partitions")), *topics.RECORD_ID)
+        # A micro-batch has one partition per topic partition; spread it by blocks of
+        # offsets so decoding uses every core. The de-duplicating aggregate and the
+        # ranges of offsets below reuse this partitioning instead of shuffling again.
+        blocks = batch.where(F.col("table") == topics.SALES).drop("table").withColumn(
+            "block", F.floor(F.col("offset") / SPREAD_BLOCK))
+        spread = blocks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "partition", "block")
         decoded = decode.sale_fields(spread)
         cols = ["timestamp", "salesman_id", "product_id", "price", "reason_code", "topic", "value"]
         # Only the text of unusable records is needed further on.
         decoded = decoded.withColumn("value", F.when(F.col("reason_code") != 0, F.col("value")))
         last = store.last()
         seen = store.read("seen", SEEN_SCHEMA, last - 1).drop("batch_id")
-        fresh = topics.distinct_records(decoded, cols)
+        fresh = topics.distinct_records(decoded, cols, id_columns=[*topics.RECORD_ID, "block"])
         if last >= 0:
             fresh = unseen(fresh, seen)
         fresh = keep(fresh.withColumn("reason", decode.reason_text(F.col("reason_code"))))
         # Offsets are joined to ranges within small blocks first, so no task sees all of a partition's offsets.
-        ranges = fresh.select("partition", F.col("offset").alias("first"), F.col("offset").alias("last"),
-                              F.floor(F.col("offset") / OFFSET_BLOCK).alias("block"))
+        ranges = fresh.select("partition", F.col("offset").alias("first"), F.col("offset").alias("last"), "block")
         return fresh, merge_ranges(merge_ranges(ranges, "block").unionByName(seen))
 
     @staticmethod
