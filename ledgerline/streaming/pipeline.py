@@ -304,11 +304,8 @@ class SalesStreamJob:
             log, store = Batches(spark, self.path("log")), Batches(spark, self.path(name))
             done, upto = store.last(), log.last()
             if upto > done:
-                changes = log.read("log", LOG_SCHEMA, done, upto).where(F.col("change") != 0).persist()
-                try:
-                    store.publish(upto, update(store, changes, upto))
-                finally:
-                    changes.unpersist()
+                changes = log.read("log", LOG_SCHEMA, done, upto).where(F.col("change") != 0)
+                store.publish(upto, update(store, changes, upto))
 
         files = join_path(self.path("log"), "[0-9]*", "log")
         log = self.spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", ANY_AGE).parquet(files)
