@@ -381,6 +381,7 @@ class SalesStreamJob:
         the log from the stretch of the earliest change on is read. The first batch
         has nothing published to compare with: every sale gets its record.
         """
+        stretch = stretch_of(F.col("timestamp"), STRETCH_SECONDS)
         sale = ["price", *ENTRY_ORDER, "product_name"]
 
         def lows(rows: DataFrame) -> DataFrame:
@@ -398,7 +399,6 @@ class SalesStreamJob:
             led = boards.running_leader_rows(split_ranges(every, "product_id"))
             return {"records": records(led).sortWithinPartitions(*in_order),
                     **store.updating("marks", MARK_SCHEMA, ["product_id", "stretch"], lows(every))}
-        stretch = stretch_of(F.col("timestamp"), STRETCH_SECONDS)
         touched = changes.groupBy("product_id").agg(F.min(stretch).alias("since")).persist()
         first = touched.agg(F.min("since")).head()[0] or 0
         begin = F.timestamp_micros(F.lit(first * STRETCH_SECONDS * 1_000_000))
@@ -481,11 +481,13 @@ class SalesStreamJob:
         last rows of every key. Run it while the queries are stopped.
         """
         log = self._batches("log")
-        states = log.read("log", LOG_SCHEMA)
+        states = log.read("log", LOG_SCHEMA).where(F.col("change") >= 0)
         if len(log.parts("log")) > 1:
             last = F.max("batch_id").over(Window.partitionBy(*topics.RECORD_ID))
-            states = states.withColumn("_last", last).where(F.col("batch_id") == F.col("_last")).drop("_last")
-        tables = {"log": states.where(F.col("change") >= 0).repartitionByRange("timestamp"),
+            states = log.read("log", LOG_SCHEMA).withColumn("_last", last).where(
+                (F.col("batch_id") == F.col("_last")) & (F.col("change") >= 0)).drop("_last").repartitionByRange("timestamp")
+        # Of a single batch every sale counts as it is: its small files are read together, and written as one.
+        tables = {"log": states,
                   "rejected": log.read("rejected", REJECTED_SCHEMA).dropDuplicates(["topic", *topics.RECORD_ID])}
         kept = {"log": [("versions", VERSION_SCHEMA, VERSION_KEY)], "summaries": [("updates", SUMMARY_SCHEMA, ["id"])],
                 "boards": [("updates", BOARD_SCHEMA, ["product_id"])],
