@@ -168,8 +168,11 @@ def recover_early_sales(spark: SparkSession, base: str) -> DataFrame:
     d = SalesData(spark, base)
     versions = TableVersions(spark, tables_root(spark, "recovered", base))
     out = FlowOutputs(versions.next())
-    recovered = out.written(enrich.recover_early_sales(d.sales, d.salesman_timeline, d.product_timeline), "recovered")
-    out.write_tables(out.enriched_log(d).unionByName(recovered))
+    # Decoding costs most, so the sales are written once for both uses.
+    sales = out.written(d.sales.select(*enrich.SALE_COLUMNS), "sales")
+    recovered = out.written(enrich.recover_early_sales(sales, d.salesman_timeline, d.product_timeline), "recovered")
+    log = enrich.enrich_as_of(sales, d.salesman_timeline, d.product_timeline).select(*enrich.ENRICHED_COLUMNS)
+    out.write_tables(out.written(log.unionByName(recovered), "enriched"))
     versions.publish(out.root)
     return recovered
 
