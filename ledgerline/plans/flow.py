@@ -112,6 +112,15 @@ class SalesData:
             raw = raw.withColumn(c, F.when(F.col("reason_code") != 0, F.col(c)))
         return topics.distinct_records(raw, columns).where(F.col("reason_code") != 0).drop("reason_code")
 
+    @cached_property
+    def judged_sales(self) -> DataFrame:
+        """One row per sale record, usable or not; only unusable ones keep their text.
+
+        Jobs that need the sales and the rejected records write this once instead of decoding twice.
+        """
+        raw = self._raw_decoded_sales.withColumn("value", F.when(F.col("reason_code") != 0, F.col("value")))
+        return topics.distinct_records(raw, [*enrich.SALE_COLUMNS[2:], "reason_code", "topic", "value"])
+
     @cached_property
     def sales_with_text(self) -> DataFrame:
         """Valid sales with the text of their records."""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json_fields import id_text
-from ..operators import boards, quality, reports, summary
+from ..operators import boards, decode, enrich, quality, reports, summary
 from ..operators.running import split_ranges
 from ..sources.topics import last_in_order
 from .flow import SalesData
@@ -202,13 +202,15 @@ class FlowOutputs:
         all records. Tables come straight from the aggregates (the last changelog
         record per key equals the aggregate over all of the key's sales).
         """
-        # The enriched log is written once and every table reads it back, as the
-        # streaming job's aggregates read its enriched log.
-        served = self.write_tables(self.enriched_log(data))
+        # Decoding costs most, so decoded records are written once, for the log and the
+        # rejects. The enriched log is written once too and every table reads it back, as
+        # the streaming job's aggregates read its enriched log.
+        decoded = self.written(data.judged_sales, "decoded")
+        log = enrich.enrich_as_of(enrich.valid_sales(decoded), data.salesman_timeline, data.product_timeline)
+        served = self.write_tables(self.written(log.select(*enrich.ENRICHED_COLUMNS), "enriched"))
+        unusable = decoded.withColumn("reason", decode.reason_text(F.col("reason_code")))
         served.rejected = _write(
-            quality.rejected_records(data.rejected_sales, data.decoded_salesmen, data.decoded_products),
-            self.path("rejected"),
-        )
+            quality.rejected_records(unusable, data.decoded_salesmen, data.decoded_products), self.path("rejected"))
         return served
 
     def write_tables(self, enriched: DataFrame) -> Served:
