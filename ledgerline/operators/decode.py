@@ -137,7 +137,7 @@ def dimension_fields(records: DataFrame) -> DataFrame:
         *records.columns,
         F.col("_obj").isNull().alias("_bad_json"),
         is_present(F.col("_obj")["id"]).alias("_has_id"),
-        whole_number(F.col("_obj")["id"]).alias("_id"),
+        F.coalesce(plain_whole_number(F.col("_obj")["id"]), whole_number(F.col("_obj")["id"])).alias("_id"),
         string_or_null(F.col("_obj")["name"]).alias("_name_ok"),
         text_value(F.col("_obj")["name"]).alias("_name"),
     )
