@@ -486,7 +486,7 @@ class SalesStreamJob:
             last = F.max("batch_id").over(Window.partitionBy(*topics.RECORD_ID))
             states = log.read("log", LOG_SCHEMA).withColumn("_last", last).where(
                 (F.col("batch_id") == F.col("_last")) & (F.col("change") >= 0)).drop("_last").repartitionByRange("timestamp")
-        # Of a single batch every sale counts as it is: its small files are read together, and written as one.
+        # Of a single batch every sale counts as it is: its small files are read together and written as few.
         tables = {"log": states,
                   "rejected": log.read("rejected", REJECTED_SCHEMA).dropDuplicates(["topic", *topics.RECORD_ID])}
         kept = {"log": [("versions", VERSION_SCHEMA, VERSION_KEY)], "summaries": [("updates", SUMMARY_SCHEMA, ["id"])],
