@@ -9,6 +9,8 @@ remainder is positive. That is exact for any count and for negative totals.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,9 +27,15 @@ def ceil_average(total: Column, count: Column, scale: int = 2) -> Column:
 
     ``total`` must be a decimal with at most ``scale`` decimals (prices are whole cents).
     """
-    units = (total * F.lit(10**scale)).cast("decimal(38,0)")
-    q = _ceil_units(units, count.cast("decimal(20,0)"))
-    return (q / F.lit(10**scale)).cast(f"decimal(18,{scale})")
+    result = f"decimal(18,{scale})"
+    units = total * F.lit(10**scale)
+    q = _ceil_units(units.cast("decimal(38,0)"), count.cast("decimal(20,0)"))
+    # Units of up to 18 digits fit a 64-bit integer, which divides many times faster than a decimal.
+    whole, n = units.cast("bigint"), count.cast("bigint")
+    rem = F.pmod(whole, n)
+    short = F.call_function("div", whole - rem, n) + F.when(rem > 0, F.lit(1)).otherwise(F.lit(0))
+    return F.when(F.abs(total) < F.lit(10**(18 - scale)), (short.cast("decimal(18,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(result)
+                  ).otherwise((q / F.lit(10**scale)).cast(result))
 
 
 def ceil_average_at(total: Column, count: Column, scale: Column) -> Column:

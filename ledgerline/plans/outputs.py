@@ -165,13 +165,18 @@ class FlowOutputs:
         nested = boards.board_arrays(boards.product_board(enriched))
         return write_buckets(nested, self.path("boards"), "product_id")
 
-    def enriched_log(self, data: SalesData, as_of: bool = True) -> DataFrame:
+    def enriched_log(self, data: SalesData, as_of: bool = True, of: str | None = None) -> DataFrame:
         """The enriched sales, written once and read back by every output.
 
         A written table is scanned again where it is needed, instead of another
-        round of decoding, de-duplication and joins, and cuts the lineage.
+        round of decoding, de-duplication and joins, and cuts the lineage. A log ``of``
+        only the "salesman" or the "product" leaves out the other's id and name, which
+        then need not pass through the joins either.
         """
-        return _write(data.enriched(as_of=as_of), self.path("enriched" if as_of else "enriched_latest"))
+        log = data.enriched(as_of=as_of)
+        if of is not None:
+            log = log.select(*[c for c in log.columns if c.startswith(of) or not c.endswith(("_id", "_name"))])
+        return _write(log, self.path("enriched" if as_of else "enriched_latest"))
 
     def in_ranges(self, log: DataFrame, key: str, *order: Column) -> DataFrame:
         """A written log in ranges by ``key`` and ``order`` (by default, sale order), as running aggregates take it."""

@@ -296,7 +296,7 @@ def latest_name(spark: SparkSession, base: str) -> DataFrame:
 
 def running_summary(spark: SparkSession, base: str) -> DataFrame:
     out = FlowOutputs.fresh(spark, "running-summary")
-    return summary.running_summary(out.in_ranges(out.enriched_log(SalesData(spark, base), as_of=False), "salesman_id"))
+    return summary.running_summary(out.in_ranges(out.enriched_log(SalesData(spark, base), as_of=False, of="salesman"), "salesman_id"))
 
 
 def salesman_summary_as_of(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -385,7 +385,7 @@ SALE_ID = ["sale_partition", "sale_offset"]
 def sink_summary_changelog(spark: SparkSession, base: str) -> DataFrame:
     """The summary changelog, kept in its topic: records that are new or have changed are appended."""
     out = FlowOutputs.fresh(spark, "summary-changelog")
-    log = summary_changelog(out.in_ranges(out.enriched_log(SalesData(spark, base)), "salesman_id"))
+    log = summary_changelog(out.in_ranges(out.enriched_log(SalesData(spark, base), of="salesman"), "salesman_id"))
     topic = join_path(tables_root(spark, "summary-topic", base), "summary_changelog")
     return keep_revised(log.select(*SALE_ID, "key", "value"), topic, SALE_ID)
 

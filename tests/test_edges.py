@@ -43,6 +43,16 @@ def test_average_never_rounds_an_intermediate(spark):
     assert agg.select(ceil_average(F.col("t"), F.col("n"))).first()[0] == D("1.01")
 
 
+@pytest.mark.parametrize("total,count,want", [
+    ("9999999999999999.99", 3, "3333333333333333.33"), ("10000000000000000.00", 3, "3333333333333333.34"),
+    ("-9999999999999999.98", 3, "-3333333333333333.32"), ("-10000000000000000.00", 3, "-3333333333333333.33"),
+    ("123456789012345678901234.56", 10**9, "123456789012345.68"), ("-0.01", 2, "0.00"),
+])
+def test_average_is_exact_for_totals_of_any_length(spark, total, count, want):
+    row = spark.createDataFrame([(D(total), count)], "t decimal(28,2), n bigint")
+    assert row.select(ceil_average(F.col("t"), F.col("n"))).first()[0] == D(want)
+
+
 def _world(spark, folder, build):
     t = Topics()
     t.salesman(0, "1", 1, "Ann").salesman(0, "2", 2, "Bob").product(0, "10", 10, "Pen").product(0, "11", 11, "Ink")
