@@ -258,7 +258,7 @@ def average_at_written_scale(spark: SparkSession, base: str) -> DataFrame:
 
 def monthly_product_sales(spark: SparkSession, base: str) -> DataFrame:
     """Each product's sales month by month, with the change from the month before."""
-    return summary.monthly_product_sales(FlowOutputs.fresh(spark, "monthly").enriched_log(SalesData(spark, base)))
+    return summary.monthly_product_sales(FlowOutputs.fresh(spark, "monthly").enriched_log(SalesData(spark, base), of="product"))
 
 
 def salesman_statements(spark: SparkSession, base: str) -> DataFrame:
@@ -349,12 +349,12 @@ def product_leader_desc(spark: SparkSession, base: str) -> DataFrame:
 
 def running_leader(spark: SparkSession, base: str) -> DataFrame:
     out = FlowOutputs.fresh(spark, "running-leader")
-    return boards.running_leader(out.in_ranges(out.enriched_log(SalesData(spark, base), as_of=False), "product_id"))
+    return boards.running_leader(out.in_ranges(out.enriched_log(SalesData(spark, base), as_of=False, of="product"), "product_id"))
 
 
 def leader_changes(spark: SparkSession, base: str) -> DataFrame:
     out = FlowOutputs.fresh(spark, "leader-changes")
-    return boards.leader_changes(out.in_ranges(out.enriched_log(SalesData(spark, base)), "product_id"))
+    return boards.leader_changes(out.in_ranges(out.enriched_log(SalesData(spark, base), of="product"), "product_id"))
 
 
 def running_board(spark: SparkSession, base: str) -> DataFrame:
@@ -393,7 +393,7 @@ def sink_summary_changelog(spark: SparkSession, base: str) -> DataFrame:
 def sink_leader_changelog(spark: SparkSession, base: str) -> DataFrame:
     """The leader changelog, kept in its topic: records that are new or have changed are appended."""
     out = FlowOutputs.fresh(spark, "leader-changelog")
-    log = leader_changelog(out.in_ranges(out.enriched_log(SalesData(spark, base)), "product_id"))
+    log = leader_changelog(out.in_ranges(out.enriched_log(SalesData(spark, base), of="product"), "product_id"))
     topic = join_path(tables_root(spark, "leader-topic", base), "leader_changelog")
     return keep_revised(log.select(*SALE_ID, "key", "value"), topic, SALE_ID)
 
