@@ -25,14 +25,14 @@ def corrections(sales: DataFrame, old: tuple[DataFrame, DataFrame], new: tuple[D
     """Every sale whose enriched row differs between two pairs of salesman and product time lines.
 
     ``change`` is 'added', 'withdrawn' or 'changed'. The columns of the side that has
-    no row are null; those of the old log begin with ``old_``.
+    no row are null; those of the old log begin with ``old_``. ``timestamp`` is the sale's.
     """
     was = with_versions(sales.select(*SALE_COLUMNS), *old).select(
         *SALE_COLUMNS[:3], "price", F.struct("change", *CONTENT).alias("was"),
         F.col("sale_salesman_id").alias("salesman_id"), F.col("sale_product_id").alias("product_id"))
     both = with_versions(was, *new).withColumn("now", F.struct("change", *CONTENT)).where(F.col("now") != F.col("was"))
     kind = F.when(F.col("was.change") == 0, "added").when(F.col("now.change") == 0, "withdrawn").otherwise("changed")
-    return both.select(*RECORD_ID, kind.alias("change"), "price", *["now." + c for c in CONTENT],
+    return both.select(*RECORD_ID, "timestamp", kind.alias("change"), "price", *["now." + c for c in CONTENT],
                        *[F.col("was." + c).alias("old_" + c) for c in CONTENT])
 
 

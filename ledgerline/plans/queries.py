@@ -195,10 +195,9 @@ def correct_logged_sales(spark: SparkSession, base: str, outage_start: str = OUT
     log = out.written(enrich.enrich_as_of(sales, *old).select(*enrich.ENRICHED_COLUMNS), "logged")
     found = corrections.corrections(corrections.reached_sales(sales, *late), old, (d.salesman_timeline, d.product_timeline))
     found = out.written(found, "corrections")
-    stamped = found.join(sales.select(*topics.RECORD_ID, "timestamp"), topics.RECORD_ID)
-    out.write_tables(out.written(corrections.corrected_log(log, stamped), "enriched"))
+    out.write_tables(out.written(corrections.corrected_log(log, found), "enriched"))
     versions.publish(out.root)
-    return found
+    return found.drop("timestamp")
 
 
 def erase_deleted_salesmen(spark: SparkSession, base: str) -> DataFrame:
