@@ -8,6 +8,9 @@ number, a boolean or a nested object.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -113,6 +116,28 @@ def plain_cent_amount(v: Column) -> Column:
     return F.when(cents, F.try_variant_get(v, "$", "decimal(18,2)"))
 
 
+def plain_object(raw: Column, whole: list[str], cents: list[str]) -> Column:
+    """The text ``raw`` if it is an object that begins with these fields, each once and a number in its usual form; else null.
+
+    ``whole`` fields have up to 18 digits and no decimals but .0, ``cents`` fields at most
+    two decimals. Other fields may follow if they hold simple words. Such a text needs no
+    JSON parser: ``plain_text`` finds each field.
+    """
+    space, names = r"[ \t\r\n]*+", whole + cents
+    number = (rf'{space}"(?:(?:{"|".join(whole)})":{space}-?(?:0|[1-9]\d{{0,17}}+)(?:\.0)?+'
+              rf'|(?:{"|".join(cents)})":{space}-?(?:0|[1-9]\d{{0,14}}+)(?:\.\d{{1,2}}+)?+)')
+    other = rf',{space}"(?!(?:{"|".join(names)})")\w++":{space}"[\w .-]*+"'
+    all_found = reduce(and_, [raw.contains(f'"{f}":') for f in names])
+    form = rf"^{space}\{{{number}(?:,{number}){{{len(names) - 1}}}(?:{other})*+\}}{space}\z"
+    return F.when(all_found & raw.rlike(form), raw)
+
+
+def plain_text(plain: Column, field: str) -> Column:
+    """The number of a field as written in a ``plain_object``."""
+    behind = F.substring_index(plain, f'"{field}":', -1)
+    return F.substring_index(F.substring_index(behind, ",", 1), "}", 1)
+
+
 def whole_number(v: Column) -> Column:
     """A 64-bit id from a variant field; null when absent, null, fractional, out of range or not numeric."""
     return whole_number_of(decimal_value(v))

@@ -7,7 +7,10 @@ a quarantine without stopping, and lost records can be traced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json_fields import (
@@ -17,6 +20,8 @@ from ..functions.json_fields import (
     one_object,
     parse_fields,
     plain_cent_amount,
+    plain_object,
+    plain_text,
     plain_whole_number,
     string_or_null,
     text_value,
@@ -69,6 +74,35 @@ def kind_text(code_col):
     return _code_of(KIND_CODES, code_col)
 
 
+def _parsed_sale(value: Column) -> Column:
+    """The fields of any sale text by the JSON parser, with ``reason_code`` as in ``sale_fields``.
+
+    Every step maps an array of one element, so its result is computed once however
+    often the next step refers to it.
+    """
+    plain = {"salesman_id": plain_whole_number, "product_id": plain_whole_number, "price": plain_cent_amount}
+    exact = {"salesman_id": whole_number_of, "product_id": whole_number_of, "price": cent_amount_of}
+    rc = REASON_CODES
+
+    def read(o: Column) -> Column:
+        return F.struct(o.alias("object"), *[plain[f](o[f]).alias(f) for f in SALE_FIELDS])
+
+    def read_slowly(s: Column) -> Column:
+        # Numbers in any other form, as text or with an exponent, take the exact but slow way.
+        slow = [F.when(s[f].isNull(), decimal_value(s["object"][f])).alias("_" + f) for f in SALE_FIELDS]
+        return F.struct(s["object"].alias("object"), *[s[f].alias(f) for f in SALE_FIELDS], *slow)
+
+    def join(s: Column) -> Column:
+        missing = reduce(or_, [~is_present(s["object"][f]) for f in SALE_FIELDS])
+        problem = F.when(s["object"].isNull(), F.lit(rc[BAD_JSON])).when(missing, F.lit(rc[MISSING_FIELD]))
+        return F.struct(*[F.coalesce(s[f], exact[f](s["_" + f])).alias(f) for f in SALE_FIELDS], problem.alias("problem"))
+
+    steps = F.array(parse_fields(value, SALE_FIELDS))
+    for step in (one_object, read, read_slowly, join):
+        steps = F.transform(steps, step)
+    return F.get(steps, F.lit(0))
+
+
 def sale_fields(records: DataFrame) -> DataFrame:
     """Decode each sale payload field by field, keeping the record columns.
 
@@ -82,43 +116,35 @@ def sale_fields(records: DataFrame) -> DataFrame:
     the optimizer into the parser's input, copying the JSON parse into the
     predicate once per reference.
     """
-    # Staged projections: the parse and each field's exact value are computed once
-    # per row and referenced by name, instead of being re-evaluated in every check.
-    df = records.withColumn("_parsed", parse_fields(F.col("value"), SALE_FIELDS))
-    df = df.withColumn("_obj", one_object(F.col("_parsed")))
-    plain = {"salesman_id": plain_whole_number, "product_id": plain_whole_number, "price": plain_cent_amount}
+    # Nearly all sales are written plainly. Their numbers are read from the text, which
+    # costs a fraction of parsing it; all other texts are parsed.
+    df = records.withColumn("_text", plain_object(F.col("value"), ["salesman_id", "product_id"], ["price"]))
+    plain = F.col("_text").isNotNull()
     df = df.select(
-        *records.columns,
-        F.col("_obj").isNull().alias("_bad_json"),
-        *[is_present(F.col("_obj")[f]).alias(f"_has_{f}") for f in SALE_FIELDS],
-        *[plain[f](F.col("_obj")[f]).alias(f"_plain_{f}") for f in SALE_FIELDS],
-        "_obj",
-    )
-    # Numbers in any other form, as text or with an exponent, take the exact but slow way.
-    df = df.withColumns({f"_d_{f}": F.when(F.col(f"_plain_{f}").isNull(), decimal_value(F.col("_obj")[f])) for f in SALE_FIELDS})
+        *records.columns, plain.alias("_plain"), *[plain_text(F.col("_text"), f).alias(f"_text_{f}") for f in SALE_FIELDS],
+        F.when(~plain & F.col("value").isNotNull(), _parsed_sale(F.col("value"))).alias("_parsed"))
+    number = {f: F.substring_index(f"_text_{f}", ".", 1).try_cast("bigint") for f in ("salesman_id", "product_id")}
+    number["price"] = F.col("_text_price").try_cast("decimal(18,2)")
     df = df.select(
-        *records.columns, "_bad_json", *[f"_has_{f}" for f in SALE_FIELDS],
-        F.coalesce("_plain_salesman_id", whole_number_of(F.col("_d_salesman_id"))).alias("salesman_id"),
-        F.coalesce("_plain_product_id", whole_number_of(F.col("_d_product_id"))).alias("product_id"),
-        F.coalesce("_plain_price", cent_amount_of(F.col("_d_price"))).alias("price"),
-    )
-    all_present = F.col("_has_salesman_id") & F.col("_has_product_id") & F.col("_has_price")
+        *records.columns, "_plain", "_text_price", F.col("_parsed.problem").alias("_problem"),
+        *[F.coalesce(number[f], F.col("_parsed")[f]).alias(f) for f in SALE_FIELDS])
     bad_number = F.col("salesman_id").isNull() | F.col("product_id").isNull() | F.col("price").isNull()
     rc = REASON_CODES
     reason = (
         F.when(F.col("value").isNull(), F.lit(rc[NULL_VALUE]))
-        .when(F.col("_bad_json"), F.lit(rc[BAD_JSON]))
-        .when(~all_present, F.lit(rc[MISSING_FIELD]))
+        .when(F.col("_problem").isNotNull(), F.col("_problem"))
         .when(bad_number, F.lit(rc[BAD_NUMBER]))
         .otherwise(F.lit(0))
     )
+    point = F.instr("_text_price", ".")
+    plain_scale = F.when(point > 0, F.length("_text_price") - point).otherwise(F.lit(0))
     return df.select(
         *records.columns,
         "salesman_id",
         "product_id",
         "price",
-        written_scale(F.col("value"), "price").alias("price_scale"),
-        (F.col("value").isNotNull() & F.col("_bad_json")).alias("corrupt"),
+        F.when(F.col("_plain"), plain_scale).otherwise(written_scale(F.col("value"), "price")).alias("price_scale"),
+        F.coalesce(F.col("_problem") == rc[BAD_JSON], F.lit(False)).alias("corrupt"),
         reason.alias("reason_code"),
     )
 
